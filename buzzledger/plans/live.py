@@ -9,7 +9,7 @@ from buzzledger.sources.folders import output_folder, scratch_folder
 from buzzledger.streaming.completeness import track_completeness
 from buzzledger.streaming.inbox import deliver, deliveries
 from buzzledger.streaming.monitor import run_continuous
-from buzzledger.streaming.trackers import BuzzEpisodes, DailyCounts, NegativeAlerts, Tracker, ViralPosts, track
+from buzzledger.streaming.trackers import BuzzEpisodes, DailyCounts, NegativeAlerts, Tracker, ViralPosts
 
 PAGE_DELIVERIES = 3
 DELIVERIES = 2
@@ -26,30 +26,22 @@ def continuous_monitor(spark: SparkSession, data_dir: str, output: str | None =
 
 def stream_daily_brand_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Live daily counts of brand sightings by sentiment, with those over two days late counted apart."""
-    archive = Archive(spark, data_dir)
-    tracker = DailyCounts(output_folder(spark, output, "counts"), archive.runs, archive.sentiments)
-    return _replay_records(archive, epoch_seconds("stored_at"), tracker)
+    return _replay_records(Archive(spark, data_dir), epoch_seconds("stored_at"), DailyCounts, output)
 
 
 def stream_negative_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Three-day windows in which a quarter or more of a brand's listed posts were negative."""
-    archive = Archive(spark, data_dir)
-    tracker = NegativeAlerts(output_folder(spark, output, "alerts"), archive.runs, archive.sentiments)
-    return _replay_records(archive, epoch_seconds("stored_at"), tracker)
+    return _replay_records(Archive(spark, data_dir), epoch_seconds("stored_at"), NegativeAlerts, output)
 
 
 def stream_viral_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One announcement when a branded post first passes 1,000, 10,000 or 100,000 views."""
-    archive = Archive(spark, data_dir)
-    tracker = ViralPosts(output_folder(spark, output, "viral"), archive.sentiments)
-    return _replay_records(archive, F.col("run_id"), tracker)
+    return _replay_records(Archive(spark, data_dir), F.col("run_id"), ViralPosts, output)
 
 
 def stream_buzz_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Episodes during which negative posts about a brand stayed visible on a board."""
-    archive = Archive(spark, data_dir)
-    tracker = BuzzEpisodes(output_folder(spark, output, "episodes"), archive.runs, archive.sentiments)
-    return _replay_records(archive, epoch_seconds("stored_at"), tracker)
+    return _replay_records(Archive(spark, data_dir), epoch_seconds("stored_at"), BuzzEpisodes, output)
 
 
 def stream_run_completeness(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -65,8 +57,9 @@ def stream_run_completeness(spark: SparkSession, data_dir: str, output: str | No
     return statuses
 
 
-def _replay_records(archive: Archive, arrival: Column, tracker: Tracker) -> DataFrame:
-    inbox = scratch_folder(archive.spark)
+def _replay_records(archive: Archive, arrival: Column, kind: type[Tracker], output: str | None) -> DataFrame:
+    inbox, output = scratch_folder(archive.spark), output_folder(archive.spark, output, kind.__name__)
+    tracker = kind(output, archive.table("crawl_runs"), archive.brands, archive.sentiments, archive.profile)
     for _ in deliver(deliveries(archive.records, arrival, DELIVERIES), inbox):
-        track(archive.spark, inbox, tracker, archive.brands, archive.profile)
+        tracker.follow(inbox)
     return tracker.read()

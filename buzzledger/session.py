@@ -1,21 +1,27 @@
-"""The Spark session that the command line uses."""
+"""The Spark session that the command line uses. The library itself works in any session and changes no setting."""
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.app.name": "buzzledger",
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    # Recording the Python line behind every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply only where the cluster or the caller has not chosen a value.
+SQL_DEFAULTS = {
     # Split a skewed join even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Listings compress tenfold and are costly per byte, so even a small file is worth splitting over all cores.
     "spark.sql.files.openCostInBytes": "256k",
-    # Recording the Python line behind every column expression makes building a plan several times slower.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with the defaults above, which ``settings`` may extend or override."""
-    return SparkSession.builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for key, value in SQL_DEFAULTS.items():
+        if not chosen.contains(key):
+            spark.conf.set(key, value)
+    return spark

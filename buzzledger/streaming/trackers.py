@@ -5,15 +5,18 @@ touches. It reads its tables as they stood before the batch and writes under the
 batch again gives the same tables. Records may arrive more than once.
 """
 
-from typing import Protocol
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzzledger.functions.clock import epoch_seconds
 from buzzledger.operators.lexicon import Lexicon
 from buzzledger.operators.mentions import sightings, tag_sentiment
 from buzzledger.operators.records import POSITION, numbered
+from buzzledger.operators.runs import with_local_time
 from buzzledger.operators.skew import lookup_join
 from buzzledger.profiles import NEGATIVE, POSITIVE, Profile
 from buzzledger.sources import schemas
@@ -24,21 +27,41 @@ from buzzledger.streaming.inbox import handle_arrivals, read_inbox
 POSITION_SCHEMA = "run_id bigint, page_no bigint, row_pos int"
 
 
-class Tracker(Protocol):
+@dataclass
+class Tracker(ABC):
+    """A table in ``output`` that follows the brand sightings among arriving records."""
+
     output: str
+    runs: DataFrame
+    brands: Lexicon
+    sentiments: Lexicon
+    profile: Profile
+
+    def follow(self, inbox: str) -> None:
+        """Take in the records that have arrived in the inbox since the last call."""
+
+        def handle(records: DataFrame, batch: int) -> None:
+            self.update(sightings(records, self.brands, self.profile), batch)
 
-    def update(self, sighted: DataFrame, batch: int) -> None: ...
+        handle_arrivals(read_inbox(self.runs.sparkSession, inbox, schemas.LISTING_RECORDS), handle, self.output)
 
-    def read(self) -> DataFrame: ...
+    @abstractmethod
+    def update(self, sighted: DataFrame, batch: int) -> None:
+        """Take in one batch of sightings."""
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table as it stands."""
 
-def track(spark: SparkSession, inbox: str, tracker: Tracker, brands: Lexicon, profile: Profile) -> None:
-    """Update the tracker with the brand sightings among the records that have arrived."""
+    def _log(self, name: str, schema: str) -> BatchLog:
+        return BatchLog(self.runs.sparkSession, f"{self.output}/{name}", schema)
 
-    def update(records: DataFrame, batch: int) -> None:
-        tracker.update(sightings(records, brands, profile), batch)
+    def _table(self, name: str, schema: str, keys: Sequence[str]) -> UpsertTable:
+        return UpsertTable(self.runs.sparkSession, f"{self.output}/{name}", schema, keys)
 
-    handle_arrivals(read_inbox(spark, inbox, schemas.LISTING_RECORDS), update, tracker.output)
+    def _dated_mentions(self, sighted: DataFrame) -> DataFrame:
+        """The sightings of registered runs, with their sentiment and their run's board and times."""
+        return tag_sentiment(sighted, self.sentiments).join(with_local_time(self.runs, self.profile), "run_id")
 
 
 def _span(rows: DataFrame, column: str) -> tuple[Column, Column]:
@@ -57,25 +80,25 @@ def _log_unseen(log: BatchLog, rows: DataFrame, batch: int) -> DataFrame:
     return log.write(fresh, batch)
 
 
-class DailyCounts:
+@dataclass
+class DailyCounts(Tracker):
     """Sightings per local day and brand. Those stored too long after their run are counted and kept apart."""
 
     KEYS = ("local_day", "brand")
     COUNTS = ("sightings", "positive", "negative", "late")
 
-    def __init__(self, output: str, runs: DataFrame, sentiments: Lexicon, late_hours: int = 48):
-        spark = runs.sparkSession
+    late_hours: int = 48
+
+    def __post_init__(self) -> None:
         sighting = f"{POSITION_SCHEMA}, post_no string, local_day date, brand string, sentiment string, is_late boolean"
         counts = "local_day date, brand string, " + ", ".join(f"{name} bigint" for name in self.COUNTS)
-        self.output, self.runs, self.sentiments, self.late_hours = output, runs, sentiments, late_hours
-        self.sightings = BatchLog(spark, f"{output}/sightings", sighting)
-        self.late_sightings = BatchLog(spark, f"{output}/late_sightings", sighting)
-        self.counts = UpsertTable(spark, f"{output}/daily_counts", counts, self.KEYS)
+        self.sightings = self._log("sightings", sighting)
+        self.late_sightings = self._log("late_sightings", sighting)
+        self.counts = self._table("daily_counts", counts, self.KEYS)
 
     def update(self, sighted: DataFrame, batch: int) -> None:
-        dated = tag_sentiment(sighted, self.sentiments).join(self.runs, "run_id")
         is_late = f"stored_at > run_ts + INTERVAL {self.late_hours} HOURS AS is_late"
-        arrived = dated.selectExpr(*POSITION, "post_no", *self.KEYS, "sentiment", is_late)
+        arrived = self._dated_mentions(sighted).selectExpr(*POSITION, "post_no", *self.KEYS, "sentiment", is_late)
         fresh = _log_unseen(self.sightings, arrived, batch)
         self.late_sightings.write(fresh.where("is_late"), batch)
 
@@ -95,40 +118,35 @@ class DailyCounts:
         return self.counts.read()
 
 
-class NegativeAlerts:
+@dataclass
+class NegativeAlerts(Tracker):
     """Sliding windows of local days in which a brand's listed posts were often negative.
 
     An alert is withdrawn when later rows thin its negative posts out.
     """
 
-    def __init__(
-        self,
-        output: str,
-        runs: DataFrame,
-        sentiments: Lexicon,
-        days: int = 3,
-        min_posts: int = 5,
-        min_share: float = 0.25,
-    ):
-        spark = runs.sparkSession
+    days: int = 3
+    min_posts: int = 5
+    min_share: float = 0.25
+
+    def __post_init__(self) -> None:
         listed = "local_day date, brand string, post_no string, is_negative boolean"
         alert = "window_start date, brand string, posts bigint, negative_posts bigint, negative_share double"
-        self.output, self.runs, self.sentiments = output, runs, sentiments
-        self.reach, self.min_posts, self.min_share = days - 1, min_posts, min_share
-        self.listed_posts = BatchLog(spark, f"{output}/listed_posts", listed)
-        self.alerts = UpsertTable(spark, f"{output}/alerts", alert, ["window_start", "brand"])
+        self.listed_posts = self._log("listed_posts", listed)
+        self.alerts = self._table("alerts", alert, ["window_start", "brand"])
 
     def update(self, sighted: DataFrame, batch: int) -> None:
-        dated = tag_sentiment(numbered(sighted), self.sentiments).join(self.runs, "run_id")
+        dated = self._dated_mentions(numbered(sighted))
         is_negative = F.expr(f"any(sentiment = '{NEGATIVE}') AS is_negative")
         arrived = self.listed_posts.write(dated.groupBy("local_day", "brand", "post_no").agg(is_negative), batch)
 
+        reach = self.days - 1
         first_day, last_day = _span(arrived, "local_day")
-        is_touched = F.col("window_start").between(first_day - self.reach, last_day)
+        is_touched = F.col("window_start").between(first_day - reach, last_day)
         alerts = (
             self.listed_posts.read()
-            .where(F.col("local_day").between(first_day - self.reach, last_day + self.reach))
-            .selectExpr("*", f"explode(sequence(0, {self.reach})) AS days_in")
+            .where(F.col("local_day").between(first_day - reach, last_day + reach))
+            .selectExpr("*", f"explode(sequence(0, {reach})) AS days_in")
             .withColumn("window_start", F.expr("local_day - days_in"))
             .where(is_touched)
             .groupBy("window_start", "brand", "post_no")
@@ -144,19 +162,20 @@ class NegativeAlerts:
         return self.alerts.read()
 
 
-class ViralPosts:
+@dataclass
+class ViralPosts(Tracker):
     """One announcement for each view milestone that a post reaches. Runs must arrive whole and in order."""
 
-    def __init__(self, output: str, sentiments: Lexicon, milestones: tuple[int, ...] = (1000, 10_000, 100_000)):
-        spark = sentiments.rules.sparkSession
+    milestones: tuple[int, ...] = (1000, 10_000, 100_000)
+
+    def __post_init__(self) -> None:
         progress = f"post_no string, best_views bigint, latest struct<{POSITION_SCHEMA}, views bigint>"
         announcement = (
             "post_no string, milestone bigint, run_id bigint, brand string, sentiment string, "
             "views bigint, previous_views bigint"
         )
-        self.output, self.sentiments, self.milestones = output, sentiments, milestones
-        self.progress = UpsertTable(spark, f"{output}/progress", progress, ["post_no"])
-        self.announcements = BatchLog(spark, f"{output}/announcements", announcement)
+        self.progress = self._table("progress", progress, ["post_no"])
+        self.announcements = self._log("announcements", announcement)
 
     def update(self, sighted: DataFrame, batch: int) -> None:
         reading = f"struct({', '.join(POSITION)}, views) AS reading"
@@ -198,26 +217,27 @@ class ViralPosts:
         return self.announcements.read()
 
 
-class BuzzEpisodes:
+@dataclass
+class BuzzEpisodes(Tracker):
     """Episodes in which a board kept listing negative posts about a brand. A late row can join two of them."""
 
     PAIR = ("board", "brand")
 
-    def __init__(self, output: str, runs: DataFrame, sentiments: Lexicon, gap_hours: int = 36):
-        spark = runs.sparkSession
+    gap_hours: int = 36
+
+    def __post_init__(self) -> None:
         sighting = f"{POSITION_SCHEMA}, board string, brand string, run_ts timestamp_ntz, post_no string, views bigint"
         episode = (
             "board string, brand string, first_ts timestamp_ntz, last_ts timestamp_ntz, "
             "sightings bigint, posts bigint, max_views bigint"
         )
-        self.output, self.runs, self.sentiments, self.gap_hours = output, runs, sentiments, gap_hours
-        self.sightings = BatchLog(spark, f"{output}/negative_sightings", sighting)
-        self.episodes = UpsertTable(spark, f"{output}/episodes", episode, [*self.PAIR, "first_ts"])
+        self.sightings = self._log("negative_sightings", sighting)
+        self.episodes = self._table("episodes", episode, [*self.PAIR, "first_ts"])
 
     def update(self, sighted: DataFrame, batch: int) -> None:
         pair = list(self.PAIR)
-        negative = tag_sentiment(numbered(sighted), self.sentiments).where(f"sentiment = '{NEGATIVE}'")
-        arrived = negative.join(self.runs, "run_id").selectExpr(*POSITION, *pair, "run_ts", "post_no", "views")
+        negative = self._dated_mentions(numbered(sighted)).where(f"sentiment = '{NEGATIVE}'")
+        arrived = negative.selectExpr(*POSITION, *pair, "run_ts", "post_no", "views")
         fresh = _log_unseen(self.sightings, arrived, batch)
 
         # Episodes that ended more than the gap before a pair's earliest new sighting stay as they are.
@@ -248,3 +268,6 @@ class BuzzEpisodes:
 
     def read(self) -> DataFrame:
         return self.episodes.read()
+
+
+TRACKERS = {"counts": DailyCounts, "alerts": NegativeAlerts, "viral": ViralPosts, "episodes": BuzzEpisodes}
