@@ -69,8 +69,8 @@ def conflicting_terms(posts: DataFrame, sentiments: Lexicon) -> DataFrame:
             substring(title, at, length(praise)) != praise OR exists(negative, complaint -> {covers})))"""
 
     complaining = Lexicon(sentiments.rules.where(F.col("label") == NEGATIVE)).matching(posts)
-    both_kinds = f"inline(array(struct({terms(POSITIVE)} AS positive, {terms(NEGATIVE)} AS negative)))"
-    conflicts = sentiments.match(complaining).selectExpr("*", both_kinds).where("size(positive) * size(negative) > 0")
+    kinds = sentiments.match(complaining).selectExpr("*", f"{terms(POSITIVE)} positive", f"{terms(NEGATIVE)} negative")
+    conflicts = kinds.where("size(positive) > 0 AND size(negative) > 0")
     return conflicts.selectExpr(
         *posts.drop("title").columns,
         "bigint(size(positive)) AS positive_terms",

@@ -28,10 +28,13 @@ def is_digits(column: str, max_length: int | None = None) -> Column:
     return F.col(column).rlike(rf"\A[0-9]{{1,{max_length or ''}}}\z")
 
 
-def parse_integer(text: Column | str, *, padded: bool = True) -> Column:
+def parse_integer(text: str, *, padded: bool = True) -> Column:
     """An optional sign and ASCII digits as a bigint; null for other text and for numbers beyond 64 bits."""
     padding = r"[\p{IsWhite_Space}\x1c-\x1f]*+" if padded else ""
-    return F.regexp_extract(text, rf"\A{padding}([+-]?[0-9]++){padding}\z", 1).try_cast("bigint")
+    by_pattern = F.regexp_extract(F.expr(text), rf"\A{padding}([+-]?[0-9]++){padding}\z", 1).try_cast("bigint")
+    # Nearly every count is written the way Spark would print it, and those need no pattern.
+    by_cast = f"try_cast({text} AS BIGINT)"
+    return F.coalesce(F.expr(f"if(string({by_cast}) = {text}, {by_cast}, NULL)"), by_pattern)
 
 
 def words(text: Column | str) -> Column:

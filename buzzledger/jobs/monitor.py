@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from buzzledger.jobs.reporting_state import ReportingState
+from buzzledger.jobs.together import run_together
 from buzzledger.operators.extract import PAGE_KEY, page_records
 from buzzledger.operators.ledger import merge_seen
 from buzzledger.operators.lexicon import Lexicon
@@ -57,10 +58,13 @@ def run_snapshot(pages: DataFrame, output: str, watch: Watch) -> DataFrame:
     """
     found = watch.find(pages)
     stamps = stamps_of(pages, watch.runs, watch.profile)
-    replace_runs(rejected(found).distinct(), stamps, f"{output}/quarantine")
     stored = replace_runs(select_mentions(valid(found), watch.sentiments), stamps, f"{output}/mentions")
-    export_csv(stored, stamps, f"{output}/csv")
-    replace_runs(watch.reports(stored, stamps), stamps, f"{output}/reports")
+    run_together(
+        pages.sparkSession,
+        lambda: replace_runs(rejected(found).distinct(), stamps, f"{output}/quarantine"),
+        lambda: export_csv(stored, stamps, f"{output}/csv"),
+        lambda: replace_runs(watch.reports(stored, stamps), stamps, f"{output}/reports"),
+    )
     return stored
 
 
@@ -82,10 +86,13 @@ class IncrementalMonitor:
             return
         found = self.watch.find(batch.rows)
         mentions = batch.write_mentions(valid(found), self.watch.sentiments)
-        batch.write_quarantine(rejected(found))
         stamps = stamps_of(batch.pages, self.watch.runs, self.watch.profile)
-        export_csv(mentions, stamps, f"{self.output}/csv")
-        self.reports.write(self.watch.reports(mentions, stamps), batch.number)
+        run_together(
+            pages.sparkSession,
+            lambda: batch.write_quarantine(rejected(found)),
+            lambda: export_csv(mentions, stamps, f"{self.output}/csv"),
+            lambda: self.reports.write(self.watch.reports(mentions, stamps), batch.number),
+        )
         batch.save_ledger()
 
     def _refuse_late_pages(self, pages: DataFrame) -> None:

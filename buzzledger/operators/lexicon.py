@@ -1,16 +1,19 @@
 """Ordered keyword lists that label a text by the substrings it holds."""
 
+from collections.abc import Callable, Sequence
 from functools import cached_property
-from itertools import groupby
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from buzzledger import limits
+from buzzledger.functions.columns import with_columns_once
 from buzzledger.functions.text import sql_string
 from buzzledger.operators.skew import lookup_join
 from buzzledger.sources.schemas import KEYWORD_RULES
 
+# Each step becomes one generated method, and the JVM only interprets a method of more than 8,000 bytes.
+RULES_PER_STEP = 28
 MAX_ANCHOR_LENGTH = 3
 ROW_OVERHEAD_BYTES = 64
 
@@ -21,7 +24,7 @@ class Lexicon:
     The lowest priority wins, then the smallest label. Where or how often a keyword occurs does not matter,
     and there are no word boundaries, case folding or normalization.
 
-    A short list is compiled into one expression and needs no shuffle. A list of any other size is joined to
+    A short list is compiled into expressions and needs no shuffle. A list of any other size is joined to
     the places in the text where a keyword could begin.
     """
 
@@ -34,13 +37,12 @@ class Lexicon:
 
     def tag(self, rows: DataFrame, name: str, *, text: str = "title", default: str | None = None) -> DataFrame:
         """Add the winning label as column ``name``, or ``default`` where no rule matches."""
-        otherwise = "CAST(NULL AS STRING)" if default is None else sql_string(default)
-        if self._inline is not None:
-            return rows.withColumn(name, F.expr(self._first_label_sql(text, otherwise)))
-        texts = rows.select(text).dropna().distinct()
-        labels = self.match(texts, text=text).where("size(matches) > 0").selectExpr(text, f"matches[0].label AS {name}")
-        tagged = lookup_join(rows, labels, text, "left")
-        return tagged.selectExpr(*rows.columns, f"coalesce({name}, {otherwise}) AS {name}")
+        if self._inline is None:
+            tagged = self._tag_by_join(rows, text)
+        else:
+            tagged = _search(rows, text, _deciding(self._inline), "CAST(NULL AS STRING)", _first_label)
+        label = "_found" if default is None else f"coalesce(_found, {sql_string(default)})"
+        return tagged.selectExpr("* EXCEPT (_found)", f"{label} AS {name}")
 
     def matching(self, rows: DataFrame, *, text: str = "title") -> DataFrame:
         """The rows whose text holds some keyword."""
@@ -54,13 +56,8 @@ class Lexicon:
         """Add ``matches``: every matching rule once, the winner first. Rows must be distinct and have a text."""
         if self._inline is None:
             return self._match_by_join(rows, text)
-        tests = (
-            f"if(contains({text}, {sql_string(keyword)}), "
-            f"struct({priority}, {sql_string(label)}, {sql_string(keyword)}), NULL)"
-            for priority, label, keyword in self._inline
-        )
-        matches = f"CAST(array_compact(array({', '.join(tests)})) AS ARRAY<STRUCT<{KEYWORD_RULES}>>)"
-        return rows.withColumn("matches", F.expr(matches))
+        nothing = f"CAST(array() AS ARRAY<STRUCT<{KEYWORD_RULES}>>)"
+        return _search(rows, text, self._inline, nothing, _all_rules).withColumnRenamed("_found", "matches")
 
     @property
     def longest_keyword(self) -> int:
@@ -74,22 +71,14 @@ class Lexicon:
             f"coalesce(sum(octet_length(label) + octet_length(keyword) + {ROW_OVERHEAD_BYTES}), 0) AS bytes",
         ).first()
 
-    def _first_label_sql(self, text: str, otherwise: str) -> str:
-        branches, tested = [], []
-        for label, rules in groupby(self._inline, key=lambda rule: rule.label):
-            tests = []
-            # A keyword that holds one tested before it can never decide, so it is not searched for.
-            for keyword in sorted((rule.keyword for rule in rules), key=len):
-                if not any(earlier in keyword for earlier in tested):
-                    tested.append(keyword)
-                    tests.append(f"contains({text}, {sql_string(keyword)})")
-            if tests:
-                branches.append(f"WHEN {' OR '.join(tests)} THEN {sql_string(label)}")
-        return f"CASE {' '.join(branches)} ELSE {otherwise} END" if branches else otherwise
+    def _tag_by_join(self, rows: DataFrame, text: str) -> DataFrame:
+        matched = self._match_by_join(rows.select(text).dropna().distinct(), text)
+        labels = matched.where("size(matches) > 0").selectExpr(text, "matches[0].label AS _found")
+        return lookup_join(rows, labels, text, "left").selectExpr(*rows.columns, "_found")
 
     def _match_by_join(self, rows: DataFrame, text: str) -> DataFrame:
         anchor = min(self._measures.shortest, MAX_ANCHOR_LENGTH)
-        rules = self.rules.selectExpr("struct(priority, label, keyword) AS _rule", f"left(keyword, {anchor}) AS _anchor")
+        rules = self.rules.selectExpr("struct(*) AS _rule", f"left(keyword, {anchor}) AS _anchor")
         if self._measures.bytes <= limits.max_broadcast_bytes(rows.sparkSession):
             rules = F.broadcast(rules)
         # One stretch starts at each code point, and an empty one at the end keeps the texts without a match.
@@ -102,3 +91,46 @@ class Lexicon:
             .groupBy(*rows.columns)
             .agg(F.expr("sort_array(collect_set(_rule)) AS matches"))
         )
+
+
+def _deciding(rules: Sequence[Row]) -> list[Row]:
+    """The rules that can win. One whose keyword holds the keyword of a rule tried before it never does."""
+    kept: list[Row] = []
+    for rule in sorted(rules, key=lambda rule: (rule.priority, rule.label, len(rule.keyword))):
+        if not any(earlier.keyword in rule.keyword for earlier in kept):
+            kept.append(rule)
+    return kept
+
+
+def _search(rows: DataFrame, text: str, rules: Sequence[Row], start: str, step: Callable[..., str]) -> DataFrame:
+    """Add ``_found``, which begins as ``start`` and is carried through ``step`` for each group of rules."""
+    # Tests on a text that cannot be null compile to half the code.
+    rows = rows.selectExpr("*", f"coalesce({text}, '') AS _text", "binary(_text) AS _utf8", f"{start} AS _found")
+    for at in range(0, len(rules), RULES_PER_STEP):
+        found = F.expr(f"if({text} IS NULL, _earlier, {step(rules[at : at + RULES_PER_STEP])})")
+        rows = with_columns_once(rows.withColumnRenamed("_found", "_earlier"), _found=found).drop("_earlier")
+    return rows.drop("_text", "_utf8")
+
+
+def _first_label(rules: Sequence[Row]) -> str:
+    branches = " ".join(f"WHEN {_holds(rule.keyword)} THEN {sql_string(rule.label)}" for rule in rules)
+    return f"coalesce(_earlier, CASE {branches} END)"
+
+
+def _all_rules(rules: Sequence[Row]) -> str:
+    found = (
+        f"if({_holds(keyword)}, array(struct({priority} AS priority, {sql_string(label)} AS label, "
+        f"{sql_string(keyword)} AS keyword)), array())"
+        for priority, label, keyword in rules
+    )
+    return f"concat(_earlier, {', '.join(found)})"
+
+
+def _holds(keyword: str) -> str:
+    """SQL for whether the text holds the keyword.
+
+    A search pauses wherever its first byte occurs, and in UTF-8 all Hangul syllables begin with one of four bytes.
+    Looking for the keyword's other bytes first rules most titles out twice as fast.
+    """
+    whole = f"contains(_text, {sql_string(keyword)})"
+    return whole if keyword[:1].isascii() else f"contains(_utf8, X'{keyword.encode()[1:].hex()}') AND {whole}"

@@ -12,18 +12,19 @@ from functools import lru_cache
 
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
+_TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)[^>=]*+)*+"""
 _MARKUP = re.compile(
-    rf"""(<(?:
-        (?:script(?=[\s/>]){_TAG_REST}(?<!/)>.*?(?:</script(?=[\s/>])[^>]*+>|\Z))
-      | (?:style(?=[\s/>]){_TAG_REST}(?<!/)>.*?(?:</style(?=[\s/>])[^>]*+>|\Z))
-      | /?[a-z]{_TAG_REST}>?
-      | !--.*?(?:-->|\Z)
+    rf"""<(
+        /[a-zA-Z]{_TAG_REST}>?
+      | [sS](?i:cript(?=[\s/>]){_TAG_REST}(?<!/)>(?:[^<]++|<(?!/script[\s/>]))*+)
+      | [sS](?i:tyle(?=[\s/>]){_TAG_REST}(?<!/)>(?:[^<]++|<(?!/style[\s/>]))*+)
+      | [a-zA-Z]{_TAG_REST}>?
+      | !--(?:[^-]++|-(?!->))*+(?:-->)?
       | [!?/][^>]*+>?
-    ))""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    )""",
+    re.ASCII | re.VERBOSE,
 )
-_TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)", re.ASCII)
+_TAG_NAME = re.compile(r"(/?)([a-zA-Z][^\s/>]*)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 _LONG_NUMBER_ENTITY = re.compile(r"&#([0-9]{9,})")
 _SELECTOR_STEP = re.compile(r"(?:[a-zA-Z][\w-]*)?(?:\.[\w-]+)*")
@@ -52,7 +53,7 @@ def row_reader(row_selector: str, fields: Sequence[tuple[str, str | None]]) -> C
         first_bits |= 1 << len(steps)
         steps += selector_steps(selector)
         last_bits.append(1 << (len(steps) - 1))
-    row_bit, field_bits = last_bits[0], list(enumerate(last_bits[1:]))
+    row_bit = last_bits[0]
     wanted = [attribute and attribute.lower() for _, attribute in fields]
 
     @lru_cache(maxsize=4096)
@@ -74,49 +75,51 @@ def row_reader(row_selector: str, fields: Sequence[tuple[str, str | None]]) -> C
         closes = name in VOID_ELEMENTS or (markup[-2] == "/" and not (found and found[-1][3].endswith("/")))
         return name, attributes, steps_taken(name, attributes.get("class", "")), closes
 
+    @lru_cache(maxsize=4096)
+    def fields_selected(taken: int) -> list[int]:
+        return [field for field, bit in enumerate(last_bits[1:]) if taken & bit]
+
     def read_rows(page: str) -> list[tuple]:
-        rows, open_rows, texts, stack, open_names = [], [], [], [], defaultdict(int)
-        live = first_bits
         pieces = _MARKUP.split(page)
-        for markup, text in zip(pieces[1::2], pieces[2::2]):
-            name, attributes, taken, closes = read_tag(markup)
+        tags, texts = list(map(read_tag, pieces[1::2])), pieces[2::2]
+        # An element is known by the index of its start tag, and its texts are those up to the tag that ends it.
+        rows, open_rows, stack, ends = [], [], [], {}
+        live, open_names = first_bits, defaultdict(int)
+        for at, (name, attributes, taken, closes) in enumerate(tags):
             if attributes is not None:
                 taken &= live
-                element = [attributes, len(texts), None]
-                stack.append((name, live, taken, element))
+                stack.append((name, at, live, taken))
                 open_names[name] += 1
                 if taken:
                     live |= taken << 1
-                    _offer(element, taken, open_rows, field_bits)
+                    for field in fields_selected(taken):
+                        _offer(open_rows, field, at)
                     if taken & row_bit:
                         rows.append([None] * len(fields))
                         open_rows.append(rows[-1])
             while closes and open_names[name]:
-                closed, live, taken, element = stack.pop()
+                closed, start, live, taken = stack.pop()
                 open_names[closed] -= 1
-                element[2] = len(texts)
+                ends[start] = at
                 if taken & row_bit:
                     open_rows.pop()
                 closes = closed != name
-            if text and open_rows:
-                texts.append(decode_entities(text).strip())
-        return [tuple([_value(element, attribute, texts) for element, attribute in zip(row, wanted)]) for row in rows]
 
-    return read_rows
+        def value(start: int | None, attribute: str | None) -> str | None:
+            if start is None:
+                return None
+            if attribute:
+                return tags[start][1].get(attribute)
+            return "".join([decode_entities(text).strip() for text in texts[start : ends.get(start)] if text])
 
+        return [tuple(map(value, row, wanted)) for row in rows]
 
-def _offer(element: list, taken: int, open_rows: list[list], field_bits: list[tuple[int, int]]) -> None:
-    """Give the element to every enclosing row that has no match yet for a field that selects it."""
-    for field, bit in field_bits:
-        if taken & bit:
-            for row in reversed(open_rows):
-                if row[field] is not None:
-                    break
-                row[field] = element
+    return read_rows
 
 
-def _value(element: list | None, attribute: str | None, texts: list[str]) -> str | None:
-    if element is None:
-        return None
-    attributes, first_text, end_text = element
-    return attributes.get(attribute) if attribute else "".join(texts[first_text:end_text])
+def _offer(open_rows: list[list], field: int, element: int) -> None:
+    """Give the element to every enclosing row that has no match for the field yet."""
+    for row in reversed(open_rows):
+        if row[field] is not None:
+            return
+        row[field] = element

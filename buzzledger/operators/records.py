@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buzzledger.functions.text import is_digits, parse_integer
+from buzzledger.functions.columns import with_columns_once
+from buzzledger.functions.text import is_digits, parse_integer, sql_string
 from buzzledger.profiles import Profile
 
 POSITION = ("run_id", "page_no", "row_pos")
@@ -43,15 +44,10 @@ def normalize_posts(records: DataFrame, base_url: str) -> DataFrame:
 
     The forum groups the digits of views but never of replies, and shows no reply count when there are none.
     """
-    typed = records.withColumns(
-        {
-            "link": F.concat(F.lit(base_url), "href"),
-            "views": parse_integer(F.expr("replace(views_text, ',')")),
-            "replies": parse_integer(F.expr("coalesce(replies_text, '0')")),
-        }
-    )
-    return typed.selectExpr(
+    views, replies = parse_integer("replace(views_text, ',')"), parse_integer("coalesce(replies_text, '0')")
+    return with_columns_once(records, views=views, replies=replies).selectExpr(
         "*",
+        f"{sql_string(base_url)} || href AS link",
         """CASE WHEN href IS NULL THEN 'missing_href'
                 WHEN views IS NULL THEN 'bad_views'
                 WHEN replies IS NULL THEN 'bad_replies' END AS reject_reason""",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from buzzledger.functions.columns import with_columns_once
 from buzzledger.functions.csv_text import split_fields, split_records, unquote
 from buzzledger.functions.text import parse_integer
 from buzzledger.operators.skew import use_all_cores
@@ -31,16 +32,16 @@ def parse_exports(files: DataFrame) -> DataFrame:
         with_export_date(use_all_cores(files))
         .select("path", "export_date", F.posexplode(split_records("content")).alias("record_no", "record"))
         .where("record_no > 0")
-        # Exploding a single element keeps later filters from splitting the record again for each field they test.
-        .withColumn("fields", F.explode(F.array(F.transform(split_fields("record"), unquote))))
     )
-    values, ok = {}, F.expr(f"size(fields) = {len(schema)}")
-    for at, field in enumerate(schema):
-        values[field.name] = F.expr(f"get(fields, {at})")
-        if field.dataType == LongType():
-            values[field.name] = parse_integer(values[field.name], padded=False)
-            ok &= values[field.name].isNotNull()
-    return records.withColumns({"ok": ok, **values}).selectExpr(
+    values = {
+        field.name: parse_integer(f"get(fields, {at})", padded=False)
+        if field.dataType == LongType()
+        else F.expr(f"get(fields, {at})")
+        for at, field in enumerate(schema)
+    }
+    typed = with_columns_once(records.withColumn("fields", F.transform(split_fields("record"), unquote)), **values)
+    ok = " AND ".join([f"size(fields) = {len(schema)}", *(f"{name} IS NOT NULL" for name in schema.names)])
+    return with_columns_once(typed, ok=F.expr(ok)).selectExpr(
         "path",
         "bigint(record_no) AS record_no",
         "export_date",
