@@ -61,12 +61,15 @@ def post_identities(records: DataFrame) -> DataFrame:
     address = "nullif(substring_index(substring_index(href, '?', 1), '#', 1), '') AS address"
     uses = materialize(numbered(records).selectExpr("post_no", address).distinct())
     addressed = uses.where("address IS NOT NULL")
-    # Linking each user of an address to its smallest user connects them all without listing their pairs.
-    users = addressed.groupBy("address").agg(F.expr("min(post_no) AS low"), F.expr("count(*) AS users"))
-    edges = lookup_join(addressed, users.where("users > 1"), "address").where("post_no != low")
-    links = connected_components(edges.selectExpr("post_no AS high", "low"))
+    users = addressed.groupBy("address").agg(F.expr("min(post_no) AS head"), F.expr("count(*) AS users"))
+    # A shared address is stood for by its smallest user, its head, so its other users need no edges at all.
+    heads = materialize(lookup_join(addressed, users.where("users > 1"), "address").select("post_no", "head").distinct())
+    anchors = heads.groupBy("post_no").agg(F.expr("min(head) AS anchor"))
+    bridges = lookup_join(heads, anchors, "post_no").where("head != anchor").selectExpr("head AS high", "anchor AS low")
 
-    sizes = links.groupBy("low").agg(F.expr("count(*) + 1 AS members"))
-    members = lookup_join(links, sizes, "low").unionByName(sizes.selectExpr("*", "low AS high"))
-    posts = uses.select("post_no").distinct().join(members.withColumnRenamed("high", "post_no"), "post_no", "left")
-    return posts.selectExpr("post_no", "coalesce(low, post_no) AS identity_no", "coalesce(members, 1) AS members")
+    roots = connected_components(bridges).withColumnRenamed("high", "anchor")
+    linked = lookup_join(anchors, roots, "anchor", "left").selectExpr("post_no", "coalesce(low, anchor) AS identity_no")
+    linked = materialize(linked)
+    sized = lookup_join(linked, linked.groupBy("identity_no").count(), "identity_no")
+    posts = uses.select("post_no").distinct().join(sized, "post_no", "left")
+    return posts.selectExpr("post_no", "coalesce(identity_no, post_no) AS identity_no", "coalesce(count, 1) AS members")

@@ -19,7 +19,7 @@ from buzzledger.profiles import INCREMENTAL, PROFILES, SNAPSHOT, Profile, Report
 from buzzledger.session import build_session
 from buzzledger.sources import cosmetics, schemas
 from buzzledger.sources.drop_folder import decoded, read_folder
-from buzzledger.sources.tables import write_table
+from buzzledger.sources.tables import publish
 from buzzledger.streaming.completeness import track_completeness
 from buzzledger.streaming.monitor import run_continuous
 from buzzledger.streaming.trackers import TRACKERS
@@ -76,7 +76,7 @@ def query(spark: SparkSession, args: Arguments) -> None:
     stores = "output" in inspect.signature(function).parameters
     result = function(spark, args.data, args.output) if stores else function(spark, args.data)
     if args.output:
-        write_table(result, args.output, "result")
+        publish(result, args.output, "result")
     else:
         result.show(truncate=60)
 

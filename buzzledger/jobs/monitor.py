@@ -52,7 +52,7 @@ class Watch:
 
 
 def run_snapshot(pages: DataFrame, output: str, watch: Watch) -> DataFrame:
-    """Report every mention in the pages, whether or not it was reported before, and return the mention table.
+    """Report every mention in the pages, whether or not it was reported before, and return these mentions.
 
     Running it again replaces the outputs of the runs in ``pages`` and leaves those of other runs.
     """

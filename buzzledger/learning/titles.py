@@ -1,13 +1,14 @@
 """Classifiers that learn from hand-labelled titles what the keyword rules get wrong.
 
-Both are logistic regressions on hashed tokens, so their size does not grow with the vocabulary. The rule's own
-verdict is among the tokens, which leaves a model only the rule's mistakes to learn.
+Both are logistic regressions on the tokens of a title. The rule's own verdict is among the tokens, which
+leaves a model only the rule's mistakes to learn.
 """
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,20 +20,20 @@ from buzzledger.profiles import NEGATIVE, NEUTRAL, POSITIVE
 from buzzledger.sources.tables import materialize
 
 SENTIMENTS = (NEUTRAL, POSITIVE, NEGATIVE)
-HASH_BUCKETS = 1 << 16
+MAX_TOKENS = 1 << 16
 MAX_ITERATIONS = 25
 # The weight of the penalty on coefficients, counted in training rows, so that it fades as labels accumulate.
 PENALTY_ROWS = 3.0
 
 
-def fit_sentiment(labelled: DataFrame, sentiments: Lexicon) -> LogisticRegressionModel:
+def fit_sentiment(labelled: DataFrame, sentiments: Lexicon) -> PipelineModel:
     """Learn ``true_sentiment`` from the titles that are not held out."""
     training = labelled.where("NOT holdout AND title IS NOT NULL").where(F.col("true_sentiment").isin(*SENTIMENTS))
     label = F.array_position(F.lit(list(SENTIMENTS)), F.col("true_sentiment")) - 1
     return _fit(_sentiment_tokens(training, sentiments), label, classes=len(SENTIMENTS))
 
 
-def predict_sentiment(rows: DataFrame, model: LogisticRegressionModel, sentiments: Lexicon) -> DataFrame:
+def predict_sentiment(rows: DataFrame, model: PipelineModel, sentiments: Lexicon) -> DataFrame:
     """Add each title's ``rule_sentiment``, its ``predicted`` sentiment and the ``confidence`` in that."""
     scored = _with_probabilities(_sentiment_tokens(rows, sentiments), model)
     predicted = F.element_at(F.lit(list(SENTIMENTS)), F.expr("int(array_position(chances, array_max(chances)))"))
@@ -50,13 +51,13 @@ def sentiment_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def fit_false_matches(labelled: DataFrame, brands: Lexicon) -> LogisticRegressionModel:
+def fit_false_matches(labelled: DataFrame, brands: Lexicon) -> PipelineModel:
     """Learn, from the titles that are not held out, when the rule's brand is not ``true_brand``."""
     training = labelled.where("NOT holdout AND title IS NOT NULL AND true_brand IS NOT NULL")
     return _fit(_match_tokens(training, brands), F.expr("true_brand != rule_brand"), classes=2)
 
 
-def predict_false_matches(rows: DataFrame, model: LogisticRegressionModel, brands: Lexicon) -> DataFrame:
+def predict_false_matches(rows: DataFrame, model: PipelineModel, brands: Lexicon) -> DataFrame:
     """The distinct rows whose title has a ``rule_brand``, with the probability ``p_false`` that it is wrong."""
     scored = _with_probabilities(_match_tokens(rows, brands), model)
     return scored.selectExpr(*rows.columns, "rule_brand", "chances[1] AS p_false")
@@ -102,19 +103,16 @@ def _with_tokens(rows: DataFrame, extra: Sequence[str]) -> DataFrame:
     return rows.withColumn("words", words("title")).selectExpr("*", f"concat(words, {', '.join(extra)}) AS tokens")
 
 
-def _hashed(rows: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_BUCKETS, binary=True).transform(rows)
-
-
-def _fit(rows: DataFrame, label: Column, classes: int) -> LogisticRegressionModel:
-    # One token-less row of each class smooths the base rates, and keeps a class that no label shows possible.
-    prior = rows.sparkSession.range(classes, numPartitions=1).selectExpr("array()", "double(id)")
+def _fit(rows: DataFrame, label: Column, classes: int) -> PipelineModel:
+    # One blank row of each class smooths the base rates, and keeps a class that no label shows possible.
+    prior = rows.sparkSession.range(classes, numPartitions=1).selectExpr("array('')", "double(id)")
     examples = materialize(rows.select("tokens", label.cast("double").alias("label")).union(prior))
+    counter = CountVectorizer(inputCol="tokens", outputCol="features", minDF=2, vocabSize=MAX_TOKENS, binary=True)
     regression = LogisticRegression(
         maxIter=MAX_ITERATIONS, regParam=PENALTY_ROWS / examples.count(), standardization=False, tol=1e-4
     )
-    return regression.fit(_hashed(examples))
+    return Pipeline(stages=[counter, regression]).fit(examples)
 
 
-def _with_probabilities(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    return model.transform(_hashed(rows)).withColumn("chances", vector_to_array(F.col("probability")))
+def _with_probabilities(rows: DataFrame, model: PipelineModel) -> DataFrame:
+    return model.transform(rows).withColumn("chances", vector_to_array(F.col("probability")))

@@ -1,50 +1,43 @@
 """Discover what the branded titles talk about, with latent Dirichlet allocation."""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buzzledger.analytics.keywords import word_posts
 from buzzledger.functions.text import distinct_words
 from buzzledger.operators.lexicon import Lexicon
 from buzzledger.operators.skew import use_all_cores
 from buzzledger.sources.tables import materialize
 
 TOPIC_SCHEMA = "brand string, topic int, posts bigint, share double, leading_words string"
-VOCABULARY_SIZE = 5000
 MIN_WORD_POSTS = 3
 # A word in more than this share of the titles is filler, and would lead every topic.
 MAX_WORD_SHARE = 0.1
-# The model learns from a fresh random batch of titles in each iteration, and is then applied to all of them.
+# Each iteration learns from a random batch of titles. The batches add up to at least one pass over all of them.
 ITERATIONS = 20
-TITLES_PER_ITERATION = 10_000
+MIN_BATCH_TITLES = 5000
 
 
 def brand_topics(posts: DataFrame, brands: Lexicon, topics: int = 8, leading: int = 8, seed: int = 0) -> DataFrame:
-    """Each brand's mix of topics.
+    """Each brand's mix of topics, from posts with a ``post_no``, a ``brand`` and a ``title``.
 
     ``share`` is the topic's mean weight in the brand's titles, and ``posts`` counts the titles it dominates. Aliases
     are left out, or the topics would only find the brands again. A title with no modelled word has no topic.
     """
-    spark = posts.sparkSession
-    posts = materialize(posts.select("brand", "title"))
-    titles = posts.count()
-    vocabulary = _vocabulary(posts, brands, titles)
+    titles = use_all_cores(materialize(_topical_words(posts, brands)))
+    count = titles.count()
+    most_posts = max(MIN_WORD_POSTS, int(MAX_WORD_SHARE * count))
+    counter = CountVectorizer(inputCol="words", outputCol="features", minDF=MIN_WORD_POSTS, maxDF=most_posts).fit(titles)
+    vocabulary = counter.vocabulary
     if not vocabulary:
-        return spark.createDataFrame([], TOPIC_SCHEMA)
+        return posts.sparkSession.createDataFrame([], TOPIC_SCHEMA)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    documents = counter.transform(use_all_cores(posts).select("brand", distinct_words("title").alias("words")))
-    model = LDA(
-        k=topics,
-        maxIter=ITERATIONS,
-        subsamplingRate=min(1.0, TITLES_PER_ITERATION / titles),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        seed=seed,
-    ).fit(documents)
+    documents = counter.transform(titles)
+    batch_share = min(1.0, max(1 / ITERATIONS, MIN_BATCH_TITLES / count))
+    allocation = LDA(k=topics, maxIter=ITERATIONS, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
+    model = allocation.setOptimizeDocConcentration(False).fit(documents)
 
     mixes = model.transform(documents).select("brand", vector_to_array(F.col("topicDistribution")).alias("mix"))
     weights = mixes.selectExpr(
@@ -57,8 +50,8 @@ def brand_topics(posts: DataFrame, brands: Lexicon, topics: int = 8, leading: in
     return shares.withColumn("leading_words", F.get(F.lit(names), "topic"))
 
 
-def _vocabulary(posts: DataFrame, brands: Lexicon, titles: int) -> list[str]:
-    most_posts = max(MIN_WORD_POSTS, int(MAX_WORD_SHARE * titles))
-    usable = word_posts(posts).where(f"posts BETWEEN {MIN_WORD_POSTS} AND {most_posts}")
-    topical = brands.not_matching(usable.where(F.col("word").rlike(r"\p{L}")), text="word")
-    return [row.word for row in topical.orderBy(F.desc("posts"), "word").take(VOCABULARY_SIZE)]
+def _topical_words(posts: DataFrame, brands: Lexicon) -> DataFrame:
+    """Each title's words without numbers, and without the words of the aliases that it matches."""
+    is_alias = "exists(matches.keyword, alias -> contains(word, alias) OR array_contains(split(alias, ' '), word))"
+    matched = brands.match(posts).withColumn("words", distinct_words("title"))
+    return matched.selectExpr("brand", f"filter(words, word -> btrim(word, '0123456789') != '' AND NOT {is_alias}) words")

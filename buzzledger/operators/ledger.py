@@ -77,4 +77,6 @@ def merge_seen(seen: DataFrame, mentions: DataFrame) -> DataFrame:
 def sort_seen(seen: DataFrame) -> DataFrame:
     """Sort ids by numeric value, however long they are, and then as strings."""
     digits = F.when(is_digits("post_no"), F.expr("trim(LEADING '0' FROM post_no)")).otherwise(str(LABEL_SORT_VALUE))
-    return seen.orderBy(F.length(digits), digits, "post_no")
+    # A sort evaluates its expressions in every comparison, so the keys are made columns first.
+    keyed = seen.withColumn("_digits", digits).selectExpr("*", "length(_digits) AS _length")
+    return keyed.orderBy("_length", "_digits", "post_no").drop("_length", "_digits")

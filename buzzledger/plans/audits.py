@@ -7,7 +7,7 @@ from buzzledger.operators.posts import posted_times
 from buzzledger.plans.archive import Archive
 from buzzledger.sources.csv_archive import parse_exports
 from buzzledger.sources.folders import output_folder
-from buzzledger.sources.tables import write_table
+from buzzledger.sources.tables import publish
 
 
 def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def title_history(spark: SparkSession, data_dir: str, output: str | None = None)
     """The versions of each post's title, showing posts retitled into, out of or between brands."""
     archive = Archive(spark, data_dir)
     versions = post_history.title_versions(archive.listed, archive.brands)
-    return write_table(versions, output_folder(spark, output, "history"), "title_history")
+    return publish(versions, output_folder(spark, output, "history"), "title_history")
 
 
 def view_velocity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from buzzledger.operators.records import POSITION, numbered
 from buzzledger.plans.archive import Archive
 from buzzledger.profiles import MARKET
 from buzzledger.sources.folders import output_folder
-from buzzledger.sources.tables import write_table
+from buzzledger.sources.tables import publish
 
 
 def daily_share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def approx_brand_reach(spark: SparkSession, data_dir: str, output: str | None =
     """Estimated distinct posts per brand and day and per trailing week, from stored daily summaries."""
     archive = Archive(spark, data_dir)
     summaries = engagement.daily_reach_summaries(archive.with_run(numbered(archive.sightings)))
-    return engagement.weekly_reach(write_table(summaries, output_folder(spark, output, "reach"), "reach_summaries"))
+    return engagement.weekly_reach(publish(summaries, output_folder(spark, output, "reach"), "reach_summaries"))
 
 
 def approx_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

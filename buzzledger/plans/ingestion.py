@@ -12,7 +12,7 @@ from buzzledger.operators.records import POSITION, TYPED_COLUMNS, typed_records
 from buzzledger.plans.archive import Archive
 from buzzledger.profiles import LINK_LIST_LAYOUT, SNAPSHOT
 from buzzledger.sources.folders import output_folder
-from buzzledger.sources.tables import replace_runs, write_table
+from buzzledger.sources.tables import replace_runs, publish
 from buzzledger.streaming.inbox import deliveries
 
 ARRIVAL_BATCHES = 3
@@ -76,6 +76,6 @@ def retag_after_alias_change(spark: SparkSession, data_dir: str, output: str | N
     table = mention_table(spark, output)
     if table.next_batch() == 0:
         table.apply(old.mentions, batch=0)
-    changes = write_table(brand_changes(new.typed, old.brands, new.brands), output, "brand_changes")
+    changes = publish(brand_changes(new.typed, old.brands, new.brands), output, "brand_changes")
     merge_brand_changes(table, changes, old.sentiments)
     return changes.selectExpr(*POSITION, "post_no", "old_brand", "new_brand", "change")

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from buzzledger.learning import forecast, nicknames, titles, topics, views
 from buzzledger.operators.posts import first_sighting
 from buzzledger.plans.archive import Archive
-from buzzledger.sources.folders import output_folder
-from buzzledger.sources.tables import write_table
+from buzzledger.sources.folders import next_version, output_folder
+from buzzledger.sources.tables import publish
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +66,7 @@ def suggest_brand_nicknames(spark: SparkSession, data_dir: str) -> DataFrame:
 def _store(
     model: MLWritable, predictions: DataFrame, measure: Callable[[DataFrame], DataFrame], output: str
 ) -> DataFrame:
-    model.write().overwrite().save(f"{output}/model")
-    stored = write_table(predictions, output, "predictions")
-    log.info("Held-out figures: %s", write_table(measure(stored), output, "metrics").first().asDict())
+    model.save(next_version(predictions.sparkSession, f"{output}/model"))
+    stored = publish(predictions, output, "predictions")
+    log.info("Held-out figures: %s", publish(measure(stored), output, "metrics").first().asDict())
     return stored

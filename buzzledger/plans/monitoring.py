@@ -13,7 +13,7 @@ from buzzledger.plans.archive import Archive
 from buzzledger.profiles import INCREMENTAL, SNAPSHOT, Profile
 from buzzledger.sources.folders import output_folder
 from buzzledger.sources.ledger_text import load_seen, read_numbered_lines, save_seen
-from buzzledger.sources.tables import write_table
+from buzzledger.sources.tables import publish
 
 
 def snapshot_monitor(
@@ -87,6 +87,6 @@ def rewrite_ledger(spark: SparkSession, data_dir: str, output: str | None = None
 def approx_seen_filter(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every listed id screened against a stored Bloom filter of the ledger, which never misses a reported id."""
     archive = Archive(spark, data_dir)
-    stored = write_table(build_filter(archive.seen, "post_no"), output_folder(spark, output, "filter"), "seen_filter")
+    stored = publish(build_filter(archive.seen, "post_no"), output_folder(spark, output, "filter"), "seen_filter")
     ids = archive.records.select("post_no").where("post_no != ''").distinct()
     return might_contain(ids, stored, "post_no", "maybe_seen")

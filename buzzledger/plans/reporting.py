@@ -8,7 +8,7 @@ from buzzledger.plans.archive import Archive
 from buzzledger.profiles import INCREMENTAL, SNAPSHOT, ReportTemplate
 from buzzledger.sources.csv_export import export_csv, read_exported_records
 from buzzledger.sources.folders import output_folder
-from buzzledger.sources.tables import materialize, write_table
+from buzzledger.sources.tables import materialize, publish
 
 
 def stamp_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,13 +41,13 @@ def brand_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each registered run's HTML report of its new mentions, with a section per brand."""
     reports = report.run_reports(*_report_inputs(Archive(spark, data_dir)))
-    return write_table(reports, output_folder(spark, output, "reports"), "reports")
+    return publish(reports, output_folder(spark, output, "reports"), "reports")
 
 
 def report_mails(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The same reports as an outbox: with a subject line, and in several parts where one mail would be too long."""
     mails = report.report_mails(*_report_inputs(Archive(spark, data_dir)))
-    return write_table(mails, output_folder(spark, output, "mails"), "mails")
+    return publish(mails, output_folder(spark, output, "mails"), "mails")
 
 
 def _report_inputs(archive: Archive) -> tuple[DataFrame, DataFrame, DataFrame, ReportTemplate]:

@@ -7,6 +7,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python line behind every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A monitor generates more than the default 100 classes for a batch, and needs the same ones for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # These apply only where the cluster or the caller has not chosen a value.

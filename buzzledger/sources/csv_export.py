@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from buzzledger.functions.csv_text import BYTE_ORDER_MARK, csv_record, split_records
 from buzzledger.operators.mentions import MENTION_FIELDS
 from buzzledger.operators.ordering import listing_order
+from buzzledger.operators.skew import lookup_join
 from buzzledger.sources import folders
+from buzzledger.sources.tables import materialize
 
 # The headings of brand, post number, title, link, time, views, replies and sentiment.
 CSV_HEADER = ("브랜드", "글번호", "제목", "링크", "작성시간", "조회수", "댓글수", "감성")
@@ -40,8 +42,9 @@ def export_csv(mentions: DataFrame, stamps: DataFrame, path: str, rows_per_file:
 def csv_lines(mentions: DataFrame, stamps: DataFrame, rows_per_file: int) -> DataFrame:
     """The mentions as text, each with its file and ``record_no``. A run without any has one row of nulls."""
     numbered = listing_order(mentions).number(mentions, "record_no")
-    runs = stamps.select("run_id", "date_key").join(mentions.groupBy("run_id").count(), "run_id", "left")
-    return numbered.join(runs, "run_id", "right").selectExpr(
+    runs = materialize(stamps.select("run_id", "date_key").join(mentions.groupBy("run_id").count(), "run_id", "left"))
+    dated = lookup_join(numbered, runs, "run_id", probe=mentions)
+    return dated.unionByName(runs.where("count IS NULL"), allowMissingColumns=True).selectExpr(
         "date_key",
         "run_id",
         f"coalesce((record_no - 1) DIV {rows_per_file}, 0) AS file_no",
@@ -76,7 +79,7 @@ def write_to_mount(lines: DataFrame, folder: str) -> None:
     """
     header = BYTE_ORDER_MARK + ",".join(CSV_HEADER) + "\n"
 
-    def publish(target: Path, text: str) -> None:
+    def put(target: Path, text: str) -> None:
         draft = target.with_name(f".{uuid.uuid4().hex}.tmp")
         draft.write_bytes(text.encode())
         draft.replace(target)
@@ -87,11 +90,11 @@ def write_to_mount(lines: DataFrame, folder: str) -> None:
             run_folder = Path(folder, f"date_key={date_key}", f"run_id={run_id}")
             run_folder.mkdir(parents=True, exist_ok=True)
             targets = (run_folder / f"part-{number:05d}.csv" for number in itertools.count(file_no))
-            publish(next(targets), header + "".join(f"{record}\n" for *_, record in records if record))
+            put(next(targets), header + "".join(f"{record}\n" for *_, record in records if record))
             if file_no == last_file_no:
                 # An earlier, longer export of this run must not leave records behind.
                 for leftover in itertools.takewhile(Path.exists, targets):
-                    publish(leftover, header)
+                    put(leftover, header)
         yield from ()
 
     records = lines.select(*_FILE, "last_file_no", "record_no", csv_record(MENTION_FIELDS).alias("record"))

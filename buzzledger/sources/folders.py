@@ -1,6 +1,7 @@
 """Paths on whichever Hadoop file system the session uses, and new folders on the cluster's shared storage."""
 
 import logging
+import re
 import tempfile
 import uuid
 from datetime import datetime, timedelta
@@ -9,6 +10,9 @@ from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
+# The write option that leaves a _SUCCESS file in a finished folder, even on a cluster that has turned those off.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -26,9 +30,23 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+def numbered(spark: SparkSession, path: str, prefix: str, *, complete: bool = True) -> list[int]:
+    """The numbers N, ascending, of the folders ``<prefix>=N``; by default only those written to the end."""
+    marker = "/_SUCCESS" if complete else ""
+    file_system, pattern = _locate(spark, f"{path}/{prefix}=*{marker}")
+    found = (status.getPath().toString() for status in file_system.globStatus(pattern) or [])
+    return sorted(int(re.search(f"=([0-9]+){marker}$", name)[1]) for name in found)
+
+
+def next_version(spark: SparkSession, path: str) -> str:
+    """The path of a folder ``version=N`` that follows all that exist."""
+    return f"{path}/version={max(numbered(spark, path, 'version', complete=False), default=-1) + 1}"
+
+
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """The path of the highest version that was written to the end."""
+    versions = numbered(spark, path, "version")
+    return f"{path}/version={versions[-1]}" if versions else None
 
 
 def modified_at(spark: SparkSession, path: str) -> datetime:

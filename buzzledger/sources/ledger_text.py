@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from buzzledger.operators.ledger import seen_ids, sort_seen
 from buzzledger.operators.ordering import ordering
 from buzzledger.sources import folders, schemas
-from buzzledger.sources.state import MARK_COMPLETE, complete_numbers
 
 LINES_PER_FILE = 1_000_000
 
@@ -20,8 +19,7 @@ def load_seen(spark: SparkSession, path: str) -> DataFrame:
         return seen_ids(spark.createDataFrame([], schemas.SEEN_LINES))
     if path.rstrip("/").endswith(".parquet"):
         return seen_ids(spark.read.schema(schemas.SEEN_LINES).parquet(path))
-    versions = complete_numbers(spark, path, "version")
-    return seen_ids(spark.read.text(f"{path}/version={versions[-1]}" if versions else path).selectExpr("value AS line"))
+    return seen_ids(spark.read.text(folders.newest_version(spark, path) or path).selectExpr("value AS line"))
 
 
 def save_seen(seen: DataFrame, path: str, lines_per_file: int = LINES_PER_FILE) -> str:
@@ -30,10 +28,9 @@ def save_seen(seen: DataFrame, path: str, lines_per_file: int = LINES_PER_FILE)
     The version's files, taken in the order of their numbers, are the whole text. Earlier versions are not
     touched, and readers move on only once this one is complete.
     """
-    version = max(complete_numbers(seen.sparkSession, path, "version"), default=-1) + 1
-    target = f"{path}/version={version}"
-    writer = sort_seen(seen.select("post_no")).write.options(maxRecordsPerFile=lines_per_file, **MARK_COMPLETE)
-    writer.mode("overwrite").text(target)
+    target = folders.next_version(seen.sparkSession, path)
+    writer = sort_seen(seen.select("post_no")).write
+    writer.options(maxRecordsPerFile=lines_per_file, **folders.MARK_COMPLETE).text(target)
     return target
 
 

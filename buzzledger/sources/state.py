@@ -4,7 +4,6 @@ State is written in numbered batches. A batch counts once Spark has marked its w
 writes the same number again. So a job that stops at any point neither loses nor doubles anything.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +11,6 @@ from pyspark.sql import functions as F
 
 from buzzledger.sources import folders
 
-MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
-
-def complete_numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """The numbers N, ascending, for which the folder ``<prefix>=N`` has been written to the end."""
-    markers = folders.glob(spark, f"{path}/{prefix}=*/_SUCCESS")
-    return sorted(int(re.search(r"=([0-9]+)/_SUCCESS$", marker)[1]) for marker in markers)
-
 
 class BatchLog:
     """An append-only table, partitioned by ``batch``."""
@@ -28,7 +19,7 @@ class BatchLog:
         self.spark, self.path, self.schema = spark, path, schema
 
     def batches(self, before: int | None = None) -> list[int]:
-        numbers = complete_numbers(self.spark, self.path, "batch")
+        numbers = folders.numbered(self.spark, self.path, "batch")
         return [number for number in numbers if before is None or number < before]
 
     def next_batch(self) -> int:
@@ -36,7 +27,7 @@ class BatchLog:
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store the rows as this batch, in place of any earlier attempt at it, and return them as stored."""
-        rows.write.options(**MARK_COMPLETE).parquet(f"{self.path}/batch={batch}", mode="overwrite")
+        rows.write.options(**folders.MARK_COMPLETE).parquet(f"{self.path}/batch={batch}", mode="overwrite")
         return self.read_batches([batch]).drop("batch")
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzledger.sources import folders
@@ -10,11 +10,20 @@ from buzzledger.sources import folders
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def write_table(rows: DataFrame, output: str, name: str) -> DataFrame:
-    """Write the rows as the whole table ``name`` in ``output`` and return the stored table."""
-    path = f"{output}/{name}"
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def publish(rows: DataFrame, output: str, name: str) -> DataFrame:
+    """Write the rows as the next version of the table ``name`` in ``output``, and return them as stored.
+
+    Nothing is deleted, so a failed write leaves the previous version in force.
+    """
+    return _write_new(rows, folders.next_version(rows.sparkSession, f"{output}/{name}"))
+
+
+def read_published(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """The newest complete version of a published table."""
+    path = folders.newest_version(spark, f"{output}/{name}")
+    if path is None:
+        raise FileNotFoundError(f"{output}/{name} has no complete version")
+    return spark.read.parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -23,39 +32,49 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, it leaves later steps
     with column pruning and with a true size to plan their joins by.
     """
-    return write_table(rows, folders.scratch_folder(rows.sparkSession), "rows")
+    return _write_new(rows, f"{folders.scratch_folder(rows.sparkSession)}/rows")
+
+
+def _write_new(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.options(**folders.MARK_COMPLETE).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def replace_rows(rows: DataFrame, scope: DataFrame, path: str, partition: str, order: Sequence[str]) -> DataFrame:
-    """Make ``rows`` the only stored rows of the keys in ``scope``, and return the stored table.
+    """Make ``rows`` the only stored rows of the keys in ``scope``, and return them as stored.
 
-    ``scope`` has the key columns and the ``partition`` column, which must follow from the key and have few
+    ``scope`` has the key column and the ``partition`` column, which must follow from the key and have few
     values. Only the partitions that it names are read and rewritten.
     """
     reader = rows.sparkSession.read.schema(rows.schema)
-    columns = rows.columns
     folder_name = F.coalesce(F.col(partition).cast("string"), F.lit(NULL_PARTITION))
 
     def partitions_of(table: DataFrame) -> set[str]:
         return {row[0] for row in table.select(folder_name).distinct().collect()}
 
-    emptied = set()
-    if folders.exists(rows.sparkSession, path):
-        keys = scope.drop(partition)
-        stored = reader.parquet(path).where(folder_name.isin(partitions_of(scope)))
-        rows = materialize(stored.join(keys, keys.columns, "left_anti").unionByName(rows))
-        emptied = partitions_of(stored) - partitions_of(rows)
-
-    writer = rows.orderBy(partition, *order).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=partition)
+    def write(table: DataFrame) -> None:
+        writer = table.orderBy(partition, *order).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(path, mode="overwrite", partitionBy=partition)
+
+    if not folders.exists(rows.sparkSession, path):
+        write(rows)
+        return reader.parquet(path).selectExpr(*rows.columns)
+
+    (key,) = scope.drop(partition).columns
+    replaced, is_replaced = scope.selectExpr(f"{key} AS replaced"), F.expr(f"{key} <=> replaced")
+    is_touched = folder_name.isin(partitions_of(scope))
+    stored = reader.parquet(path).where(is_touched)
+    merged = materialize(stored.join(replaced, is_replaced, "left_anti").unionByName(rows))
+    emptied = partitions_of(stored) - partitions_of(merged)
+    write(merged)
     # A dynamic overwrite leaves a partition alone when it has no rows for it.
     for name in emptied:
-        write_table(rows.drop(partition).limit(0), path, f"{partition}={name}")
-    return reader.parquet(path).selectExpr(*columns)
+        merged.drop(partition).limit(0).write.parquet(f"{path}/{partition}={name}", mode="overwrite")
+    return reader.parquet(path).where(is_touched).join(replaced, is_replaced, "left_semi").selectExpr(*rows.columns)
 
 
 def replace_runs(rows: DataFrame, runs: DataFrame, path: str, range_digits: int = 2) -> DataFrame:
-    """Store a table by run: replace the rows of the given runs, keep all other runs, and return the table.
+    """Store a table by run: replace the rows of the given runs, keep all other runs, and return the new rows.
 
     A folder per run would mean millions of tiny files. Instead the runs that share their first
     ``range_digits`` digits share a folder, in which rows are sorted so that Parquet statistics find a run.

@@ -1,4 +1,6 @@
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -63,3 +65,31 @@ def tight_limits(spark):
     }
     with settings(spark, tight):
         yield
+
+
+@pytest.fixture(scope="session")
+def computed() -> dict[tuple, dict[str, Future]]:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, computed) -> Callable:
+    """Call ``compute(name)`` for a test that is parametrized by ``name``, together with the test's other names.
+
+    A small query mostly waits for the scheduler, so running several at once makes the suite much faster.
+    """
+
+    def group(item) -> tuple:
+        others = {key: value for key, value in item.callspec.params.items() if key != "name"}
+        return (item.function, *sorted(others.items()))
+
+    def run(compute: Callable):
+        test = request.node
+        if group(test) not in computed:
+            alike = [item for item in request.session.items if item.function is test.function]
+            names = [item.callspec.params["name"] for item in alike if group(item) == group(test)]
+            with ThreadPoolExecutor(6) as pool:
+                computed[group(test)] = {name: pool.submit(compute, name) for name in names}
+        return computed[group(test)][test.callspec.params["name"]].result()
+
+    return run

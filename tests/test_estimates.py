@@ -14,7 +14,7 @@ from buzzledger.operators.bloom import build_filter, might_contain
 from buzzledger.plans import brands, keywords, monitoring
 from buzzledger.plans.archive import Archive
 from buzzledger.plans.sql import statements
-from buzzledger.sources.tables import write_table
+from buzzledger.sources.tables import publish
 from tests import brute_force
 from tests.helpers import as_tuples, assert_same_rows, read_rows, run_sql, sql_rows
 
@@ -75,7 +75,7 @@ def test_seen_filter_misses_nothing_and_passes_little_else(spark, data_dir):
 
 def test_stored_filter_takes_under_three_bytes_per_id(spark, tmp_path):
     ids = spark.range(400_000).selectExpr("id < 200000 AS is_member", "string(id) AS post_no")
-    stored = write_table(build_filter(ids.where("is_member"), "post_no"), str(tmp_path), "filter")
+    stored = publish(build_filter(ids.where("is_member"), "post_no"), str(tmp_path), "filter")
     passed = dict(might_contain(ids, stored, "post_no", "maybe").where("maybe").groupBy("is_member").count().collect())
     assert passed[True] == 200_000 and passed[False] < 600
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 3 * 200_000

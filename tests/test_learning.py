@@ -6,7 +6,7 @@ from collections import Counter
 from statistics import fmean
 
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from buzzledger.learning import forecast, titles, topics
@@ -14,6 +14,7 @@ from buzzledger.operators.lexicon import Lexicon
 from buzzledger.plans import models
 from buzzledger.plans.archive import Archive
 from buzzledger.sources import schemas
+from buzzledger.sources.tables import read_published
 from tests import brute_force
 from tests.helpers import assert_same_rows, read_rows, sql_rows, write_archive
 
@@ -38,10 +39,10 @@ def test_learned_sentiment_beats_the_rule(spark, large_dir, tmp_path):
     labelled = [(row, label) for row in rows if (label := truth[row.review_id]["true_sentiment"])]
     accuracy = fmean(row.predicted == label for row, label in labelled)
     assert accuracy > fmean(row.rule_sentiment == label for row, label in labelled) + 0.1
-    assert spark.read.parquet(f"{tmp_path}/metrics").first().model_accuracy == pytest.approx(accuracy)
+    assert read_published(spark, str(tmp_path), "metrics").first().model_accuracy == pytest.approx(accuracy)
 
     unusual = spark.createDataFrame([("",), ("neverseen",), ("neverseen",)], "title string")
-    saved = LogisticRegressionModel.load(f"{tmp_path}/model")
+    saved = PipelineModel.load(f"{tmp_path}/model/version=0")
     empty, once, again = titles.predict_sentiment(unusual, saved, Archive(spark, large_dir).sentiments).collect()
     assert once == again and empty.predicted == "중립"
 
@@ -56,7 +57,7 @@ def test_false_matches_are_ranked_above_right_ones(spark, sample_dir, tmp_path):
     right = [row.p_false for row in rows if truth[row.review_id]["true_brand"] == row.rule_brand]
     auc = fmean((a > b) + (a == b) / 2 for a in wrong for b in right)
     assert auc > 0.8
-    assert spark.read.parquet(f"{tmp_path}/metrics").first().auc == pytest.approx(auc)
+    assert read_published(spark, str(tmp_path), "metrics").first().auc == pytest.approx(auc)
 
 
 @pytest.mark.parametrize("fit", [titles.fit_sentiment, titles.fit_false_matches])
@@ -64,8 +65,9 @@ def test_held_out_labels_do_not_reach_a_model(spark, awkward_dir, fit):
     archive = Archive(spark, awkward_dir)
     labelled = archive.table("title_reviews")
     lexicon = archive.sentiments if fit is titles.fit_sentiment else archive.brands
-    with_them, without = (fit(rows, lexicon).coefficientMatrix for rows in (labelled, labelled.where("NOT holdout")))
-    assert abs(with_them.toArray() - without.toArray()).max() < 1e-9
+    with_them, without = (fit(rows, lexicon).stages for rows in (labelled, labelled.where("NOT holdout")))
+    assert with_them[0].vocabulary == without[0].vocabulary
+    assert abs(with_them[1].coefficientMatrix.toArray() - without[1].coefficientMatrix.toArray()).max() < 1e-9
 
 
 def test_titles_get_a_sentiment_without_any_training_label(spark, tmp_path):
@@ -126,7 +128,8 @@ def test_planted_topics_are_recovered(spark):
     themes = {brand: [f"{theme}{at}" for at in range(40)] for brand, theme in (("가람", "lip"), ("누리", "scent"))}
     rows = [(brand, " ".join([brand, "filler", *chance.sample(themes[brand], 5)])) for brand in list(themes) * 300]
     aliases = Lexicon(spark.createDataFrame([(1, brand, brand) for brand in themes], schemas.KEYWORD_RULES))
-    found = topics.brand_topics(spark.createDataFrame(rows, "brand string, title string"), aliases, topics=2).collect()
+    posts = spark.createDataFrame([(at, *row) for at, row in enumerate(rows)], "post_no int, brand string, title string")
+    found = topics.brand_topics(posts, aliases, topics=2).collect()
     for brand, words in themes.items():
         main = max((row for row in found if row.brand == brand), key=lambda row: row.share)
         assert main.share > 0.8 and main.posts == 300

@@ -13,7 +13,8 @@ from buzzledger.jobs import monitor
 from buzzledger.jobs.monitor import IncrementalMonitor, Watch, run_incremental, run_snapshot
 from buzzledger.jobs.reporting_state import OpenBatch, ReportingState
 from buzzledger.operators.lexicon import Lexicon
-from buzzledger.plans import live, monitoring
+from buzzledger.plans import monitoring
+from buzzledger.plans.catalog import QUERIES
 from buzzledger.profiles import INCREMENTAL
 from buzzledger.sources import cosmetics, schemas
 from buzzledger.streaming.monitor import run_continuous
@@ -83,22 +84,21 @@ def run_by_run(data_dir: str, profile: str, ledger: set[str] | None) -> tuple[li
     return mentions, rejects
 
 
-@pytest.mark.parametrize(
-    "query", [monitoring.snapshot_monitor, monitoring.incremental_monitor, live.continuous_monitor]
-)
-def test_monitor_equals_a_loop_over_the_runs(spark, data_dir, tmp_path, query):
-    is_snapshot = query is monitoring.snapshot_monitor
+@pytest.mark.parametrize("name", ["snapshot_monitor", "incremental_monitor", "continuous_monitor"])
+def test_monitor_equals_a_loop_over_the_runs(spark, data_dir, tmp_path, side_by_side, name):
+    is_snapshot = name == "snapshot_monitor"
     seen = None if is_snapshot else brute_force.starting_ledger(data_dir)
     mentions, rejects = run_by_run(data_dir, "snapshot" if is_snapshot else "incremental", seen)
+    output, result = side_by_side(lambda job: (tmp_path / job, QUERIES[job](spark, data_dir, str(tmp_path / job))))
 
-    assert_same_rows(query(spark, data_dir, str(tmp_path)), mentions)
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine").select("run_id", "page_no", "row_pos"), rejects)
-    assert_same_rows(exported(tmp_path), [(row[0], *map(str, row[3:])) for row in mentions])
-    reports = spark.read.parquet(f"{tmp_path}/reports").collect()
+    assert_same_rows(result, mentions)
+    assert_same_rows(spark.read.parquet(f"{output}/quarantine").select("run_id", "page_no", "row_pos"), rejects)
+    assert_same_rows(exported(output), [(row[0], *map(str, row[3:])) for row in mentions])
+    reports = spark.read.parquet(f"{output}/reports").collect()
     per_run, run_ids = Counter(row[0] for row in mentions), {p["run_id"] for p in read_rows(data_dir, "listing_pages")}
     assert_same_rows([(row.run_id, row.mentions) for row in reports], [(run_id, per_run[run_id]) for run_id in run_ids])
     assert any("KST" in row.as_of for row in reports) != is_snapshot
-    assert len(list(tmp_path.glob("csv/*/*/*.csv"))) == len(run_ids)
+    assert len(list(output.glob("csv/*/*/*.csv"))) == len(run_ids)
 
 
 def test_snapshot_rerun_replaces_only_its_own_runs(spark, watch, tmp_path):
@@ -107,7 +107,8 @@ def test_snapshot_rerun_replaces_only_its_own_runs(spark, watch, tmp_path):
     run_snapshot(stored_pages(spark, tmp_path / "a", pages), str(output), watch)
 
     again = stored_pages(spark, tmp_path / "b", [page(101, 1, ("7", "샤넬")), page(205, 1)])
-    assert_same_rows(run_snapshot(again, str(output), watch).select("run_id", "post_no"), [(101, "7"), (102, "102")])
+    assert_same_rows(run_snapshot(again, str(output), watch).select("run_id", "post_no"), [(101, "7")])
+    assert_same_rows(spark.read.parquet(f"{output}/mentions").select("run_id", "post_no"), [(101, "7"), (102, "102")])
     assert_same_rows([(row[0], row[2]) for row in exported(output)], [(101, "7"), (102, "102")])
     assert_same_rows(spark.read.parquet(f"{output}/quarantine").select("run_id"), [(102,)])
     assert_same_rows(spark.read.parquet(f"{output}/reports").select("run_id", "shown"), [(101, 1), (102, 1), (205, 0)])
