@@ -44,7 +44,7 @@ def usage(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
 def priority_losses(posts: DataFrame, brands: Lexicon) -> DataFrame:
     """How many of the posts that name a brand, the ``loser``, go to each brand of higher priority."""
     named = _match_sets(posts, brands).selectExpr(
-        "matches[0].label AS winner", "explode(array_distinct(matches.label)) AS loser", "posts"
+        "get(matches, 0).label AS winner", "explode(array_distinct(matches.label)) AS loser", "posts"
     )
     return (
         named.groupBy("winner", "loser")

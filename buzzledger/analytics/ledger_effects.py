@@ -1,5 +1,7 @@
 """What the ledger did to the reports: what it hid, froze, misdated or lost."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,6 +89,21 @@ def unreported_notices(sighted: DataFrame, seen: DataFrame) -> DataFrame:
     return hidden.selectExpr(*notices.columns, "if(run_id IS NULL, 'ledger', 'earlier_run') AS hidden_by")
 
 
+def repeats_by_retention(sighted: DataFrame, seen: DataFrame, days: Sequence[int] = (1, 2, 3, 7, 14, 28)) -> DataFrame:
+    """For each board and retention, the reported posts that were still listed more than that many days later.
+
+    The ledger only grows. The shortest retention without ``repeated`` posts shows which of its ids still matter.
+    """
+    report = F.expr("min_by(struct(board, local_day), run_id) AS report")
+    spans = numbered(sighted).groupBy("post_no").agg(report, F.expr("max(local_day) AS last_day"))
+    trials = spans.join(seen, "post_no", "left_anti").select("*", F.explode(F.lit(list(days))).alias("retention_days"))
+    counts = trials.groupBy("report.board", "retention_days").agg(
+        F.expr("count(*) AS reported"),
+        F.expr("count_if(datediff(last_day, report.local_day) > retention_days) AS repeated"),
+    )
+    return counts.selectExpr("*", "repeated / reported AS repeated_share")
+
+
 def reconcile(lines: DataFrame, exported: DataFrame) -> DataFrame:
     """Every id in the ledger's lines or the exported records, and whether the other side has it too."""
     exports = exported.where("ok AND post_no != ''").selectExpr("post_no", "false AS in_ledger", "export_date")

@@ -63,7 +63,8 @@ def post_identities(records: DataFrame) -> DataFrame:
     addressed = uses.where("address IS NOT NULL")
     users = addressed.groupBy("address").agg(F.expr("min(post_no) AS head"), F.expr("count(*) AS users"))
     # A shared address is stood for by its smallest user, its head, so its other users need no edges at all.
-    heads = materialize(lookup_join(addressed, users.where("users > 1"), "address").select("post_no", "head").distinct())
+    shared = lookup_join(addressed, users.where("users > 1"), "address")
+    heads = materialize(shared.select("post_no", "head").distinct())
     anchors = heads.groupBy("post_no").agg(F.expr("min(head) AS anchor"))
     bridges = lookup_join(heads, anchors, "post_no").where("head != anchor").selectExpr("head AS high", "anchor AS low")
 

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buzzledger import limits
 from buzzledger.analytics.keywords import word_posts
 from buzzledger.functions.clock import week_start
 from buzzledger.functions.text import distinct_words, words
-from buzzledger.operators.lexicon import ROW_OVERHEAD_BYTES, Lexicon
-from buzzledger.operators.skew import lookup_join, top_rows
+from buzzledger.operators.lexicon import Lexicon
+from buzzledger.operators.skew import fits_broadcast, lookup_join, top_rows
 from buzzledger.profiles import NEGATIVE, POSITIVE
 from buzzledger.sources.tables import materialize
 
@@ -70,7 +69,7 @@ def word_polarity(posts: DataFrame, sentiments: Lexicon, passes: int = 10, min_p
     known = f"CASE label WHEN '{POSITIVE}' THEN 1D WHEN '{NEGATIVE}' THEN 0D END AS known"
     labelled = sentiments.tag(word_posts(posts), "label", text="word")
     vocabulary = materialize(labelled.selectExpr("monotonically_increasing_id() AS id", "word", "posts", known))
-    is_small = vocabulary.count() * ROW_OVERHEAD_BYTES <= limits.max_broadcast_bytes(spark)
+    is_small = fits_broadcast(vocabulary.select("id"))
 
     occurrences = posts.select("post", F.explode(distinct_words("title")).alias("word"))
     links = lookup_join(occurrences, vocabulary, "word").selectExpr("post", "id", "known")

@@ -8,9 +8,10 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from buzzledger.jobs.ingest import PageStore, import_exports, newest_pages
+from buzzledger.functions.text import decode_utf8
+from buzzledger.jobs.ingest import PageStore, import_exports
 from buzzledger.jobs.monitor import Watch, run_incremental, run_snapshot
 from buzzledger.operators.lexicon import Lexicon
 from buzzledger.plans.archive import Archive
@@ -18,7 +19,8 @@ from buzzledger.plans.catalog import QUERIES
 from buzzledger.profiles import INCREMENTAL, PROFILES, SNAPSHOT, Profile, ReportTemplate
 from buzzledger.session import build_session
 from buzzledger.sources import cosmetics, schemas
-from buzzledger.sources.drop_folder import decoded, read_folder
+from buzzledger.sources.drop_folder import read_files
+from buzzledger.sources.pages import PAGE_FORMATS, scan_pages
 from buzzledger.sources.tables import publish
 from buzzledger.streaming.completeness import track_completeness
 from buzzledger.streaming.monitor import run_continuous
@@ -30,13 +32,13 @@ Arguments = argparse.Namespace
 def snapshot(spark: SparkSession, args: Arguments) -> None:
     """Report every mention in the pages."""
     watch = _watch(spark, args, SNAPSHOT)
-    run_snapshot(_pages(spark, args, watch.profile), args.output, watch)
+    run_snapshot(scan_pages(spark, args.pages, args.pages_format, watch.profile), args.output, watch)
 
 
 def incremental(spark: SparkSession, args: Arguments) -> None:
     """Report the mentions that were not reported before."""
     watch = _watch(spark, args)
-    run_incremental(_pages(spark, args, watch.profile), args.ledger, args.output, watch)
+    run_incremental(scan_pages(spark, args.pages, args.pages_format, watch.profile), args.ledger, args.output, watch)
 
 
 def continuous(spark: SparkSession, args: Arguments) -> None:
@@ -60,14 +62,14 @@ def completeness(spark: SparkSession, args: Arguments) -> None:
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Load page files into a page store, and list the files that are not pages."""
     store = PageStore(spark, args.output)
-    store.load(_files(spark, args.files, schemas.PAGE_FILES), _profile(args))
+    store.load(read_files(spark, args.files, schemas.PAGE_FILES), _profile(args))
     store.stray_files().show(truncate=False)
 
 
 def import_csv(spark: SparkSession, args: Arguments) -> None:
     """Load dated CSV exports into a mention table."""
-    files = _files(spark, args.files, schemas.EXPORT_FILES)
-    import_exports(files.select("path", decoded("content").alias("content")), args.output)
+    files = read_files(spark, args.files, schemas.EXPORT_FILES)
+    import_exports(files.select("path", decode_utf8("content").alias("content")), args.output)
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -108,7 +110,7 @@ def build_parser() -> argparse.ArgumentParser:
     watch.add_argument("--template", type=_template, help="JSON file with the report's wording and styling")
     pages = options()
     pages.add_argument("--pages", required=True, help="the stored listing pages")
-    pages.add_argument("--pages-format", choices=("parquet", "files", "store"), default="parquet")
+    pages.add_argument("--pages-format", choices=PAGE_FORMATS, default="parquet")
     ledger = options()
     ledger.add_argument("--ledger", required=True, help="text ledger of reported ids; it need not exist")
     inbox = options()
@@ -156,15 +158,3 @@ def _watch(spark: SparkSession, args: Arguments, default: Profile = INCREMENTAL)
         return Watch(profile, tables.brands, tables.sentiments, tables.table("brand_display"), runs)
     brands = Lexicon(cosmetics.brand_rules(spark, profile.aliases))
     return Watch(profile, brands, Lexicon(cosmetics.sentiment_rules(spark)), cosmetics.brand_display(spark), runs)
-
-
-def _pages(spark: SparkSession, args: Arguments, profile: Profile) -> DataFrame:
-    if args.pages_format == "files":
-        return newest_pages(read_folder(spark, args.pages), profile)
-    if args.pages_format == "store":
-        return PageStore(spark, args.pages).pages.read()
-    return spark.read.schema(schemas.LISTING_PAGES).parquet(args.pages)
-
-
-def _files(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(path) if path.rstrip("/").endswith(".parquet") else read_folder(spark, path)

@@ -19,6 +19,11 @@ def sql_string(value: str) -> str:
     return f"CAST(X'{value.encode().hex()}' AS STRING)"
 
 
+def decode_utf8(column: str) -> Column:
+    """Bytes read as UTF-8, whatever charset they declare. Each ill-formed stretch becomes one U+FFFD."""
+    return F.expr(f"make_valid_utf8(string({column}))")
+
+
 def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 

@@ -4,29 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzledger.operators.extract import PAGE_KEY
-from buzzledger.operators.records import in_page_range
-from buzzledger.operators.skew import last_row
 from buzzledger.profiles import Profile
 from buzzledger.sources.csv_archive import parse_exports, with_export_date
-from buzzledger.sources.drop_folder import decoded, with_page_key
-from buzzledger.sources.state import BatchLog, UpsertTable
+from buzzledger.sources.pages import UPLOAD_SCHEMA, newest_pages, page_table, with_page_key
+from buzzledger.sources.state import BatchLog
 from buzzledger.sources.tables import materialize, replace_rows
 
-UPLOAD_SCHEMA = "run_id bigint, page_no bigint, path string, modified_at timestamp_ntz"
-
-
-def newest_pages(files: DataFrame, profile: Profile) -> DataFrame:
-    """Each page in range with the ``html`` of its newest upload, even if that is empty or cut off."""
-    uploads = in_page_range(with_page_key(files), profile)
-    newest = last_row(uploads, PAGE_KEY, ["modified_at", "path"], ["path", "modified_at", "content"])
-    return newest.withColumn("html", decoded("content")).drop("content")
-
 
 class PageStore:
     """The decoded ``pages``, and the list of all ``uploads`` ever loaded."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.pages = UpsertTable(spark, f"{folder}/pages", f"{UPLOAD_SCHEMA}, html string", PAGE_KEY)
+        self.pages = page_table(spark, folder)
         self.uploads = BatchLog(spark, f"{folder}/uploads", UPLOAD_SCHEMA)
 
     def load(self, files: DataFrame, profile: Profile) -> None:

@@ -4,6 +4,7 @@ An invocation handles all unfinished runs as one numbered batch. Saving the batc
 write and its commit: until then its outputs do not count, and the next invocation writes the same batch again.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,11 @@ from buzzledger.operators.mentions import MENTION_SCHEMA, select_mentions
 from buzzledger.operators.ordering import ordering
 from buzzledger.operators.records import POSITION, REJECT_SCHEMA
 from buzzledger.sources.state import BatchLog
+from buzzledger.sources.tables import materialize
+
+log = logging.getLogger(__name__)
+
+PAGE_KEY_SCHEMA = "run_id bigint, page_no bigint"
 
 
 class ReportingState:
@@ -23,7 +29,8 @@ class ReportingState:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.ledger_log = BatchLog(spark, f"{folder}/ledger", LEDGER_SCHEMA)
-        self.page_log = BatchLog(spark, f"{folder}/handled_pages", "run_id bigint, page_no bigint")
+        self.page_log = BatchLog(spark, f"{folder}/handled_pages", PAGE_KEY_SCHEMA)
+        self.refused_pages = BatchLog(spark, f"{folder}/refused_pages", PAGE_KEY_SCHEMA)
         self.mention_log = BatchLog(spark, f"{folder}/mentions", MENTION_SCHEMA)
         self.quarantine_log = BatchLog(spark, f"{folder}/quarantine", REJECT_SCHEMA)
 
@@ -37,22 +44,20 @@ class ReportingState:
     def mentions(self) -> DataFrame:
         return self.committed(self.mention_log)
 
-    def committed(self, log: BatchLog) -> DataFrame:
+    def committed(self, table: BatchLog) -> DataFrame:
         """The rows of the batches whose ledger additions were saved."""
-        return log.read(before=self.ledger_log.next_batch())
+        return table.read(before=self.ledger_log.next_batch())
 
     def finished_runs(self) -> DataFrame:
         return self.committed(self.page_log).select("run_id").distinct()
 
-    def late_pages(self, pages: DataFrame) -> DataFrame:
-        """The keys of pages whose run was finished without them."""
-        of_finished = pages.selectExpr(*PAGE_KEY).distinct().join(self.finished_runs(), "run_id", "left_semi")
-        return of_finished.join(self.committed(self.page_log), list(PAGE_KEY), "left_anti")
-
     def begin(self, rows: DataFrame, seen: DataFrame | None = None) -> "OpenBatch | None":
         """Open a batch for the unfinished runs among these pages or records; None if there are none."""
         number = self.ledger_log.next_batch()
-        pages = rows.selectExpr(*PAGE_KEY).distinct().join(self.finished_runs(), "run_id", "left_anti")
+        pages = materialize(rows.selectExpr(*PAGE_KEY).distinct())
+        if number > 0:
+            self._refuse(pages.join(self.finished_runs(), "run_id", "left_semi"))
+            pages = pages.join(self.finished_runs(), "run_id", "left_anti")
         first_run = pages.selectExpr("min(run_id)").first()[0]
         if first_run is None:
             return None
@@ -63,6 +68,14 @@ class ReportingState:
             rows = recent.join(pages.select("run_id").distinct(), "run_id", "left_semi")
         return OpenBatch(self, number, rows, pages, seen)
 
+    def _refuse(self, of_finished_runs: DataFrame) -> None:
+        """List the pages that are new to a finished run. Its report has gone out, and later runs have built on it."""
+        known = self.committed(self.page_log).union(self.refused_pages.read())
+        late = of_finished_runs.join(known, list(PAGE_KEY), "left_anti")
+        if count := late.count():
+            self.refused_pages.write(late, self.refused_pages.next_batch())
+            log.warning("Refused %d new pages of finished runs; see %s", count, self.refused_pages.path)
+
     def account(self) -> DataFrame:
         """For each finished run: its mentions, the ids it added, and the size of the ledger after it."""
         entries = self.ledger()

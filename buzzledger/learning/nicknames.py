@@ -28,7 +28,8 @@ def suggest_nicknames(posts: DataFrame, brands: Lexicon, per_brand: int = 10) ->
 
     ``posts`` counts the unbranded posts that the alias would win, and ``context_posts`` those among them with a word
     of the brand's context. ``score`` is near 0 for a word that meets the context by chance and near 1 for one that
-    meets it as often as the listed aliases do.
+    meets it as often as the listed aliases do. ``kind`` tells a new nickname from another spelling of an alias.
+    Single characters are not proposed, since they would match inside countless words.
     """
     titles = tag_brand(posts, brands).select("post_no", "brand", distinct_words("title").alias("words"))
     uses = materialize(titles).selectExpr("post_no", "brand", "explode(words) AS word")
@@ -42,7 +43,7 @@ def suggest_nicknames(posts: DataFrame, brands: Lexicon, per_brand: int = 10) ->
     evidence = hinted_uses.groupBy(F.expr("hinted AS brand"), "word").agg(F.expr("count(*) AS context_posts"))
 
     candidates = (
-        evidence.where(f"context_posts >= {MIN_POSTS}")
+        evidence.where(f"context_posts >= {MIN_POSTS} AND length(word) > 1")
         .join(counts.where("brand IS NULL").selectExpr("word", "count AS posts", "all_posts"), "word")
         .join(counts.selectExpr("brand", "word", "count AS beside_alias"), ["brand", "word"], "left")
         .where(f"coalesce(beside_alias, 0) <= {MAX_BESIDE_ALIAS} * all_posts")
@@ -50,8 +51,15 @@ def suggest_nicknames(posts: DataFrame, brands: Lexicon, per_brand: int = 10) ->
     )
     score = f"least(try_divide({_at_least('context_posts', 'posts')} - by_chance, with_alias - by_chance), 1D) AS score"
     likely = candidates.where("with_alias > by_chance").selectExpr("*", score).where(f"score >= {MIN_SCORE}")
-    best = top_rows(likely, ["brand"], [F.desc("score"), F.desc("posts"), "word"], per_brand)
-    return best.selectExpr("brand", "place", "word", "posts", "context_posts", "score")
+    best = top_rows(_with_kind(likely, brands), ["brand"], [F.desc("score"), F.desc("posts"), "word"], per_brand)
+    return best.selectExpr("brand", "place", "word", "kind", "posts", "context_posts", "score")
+
+
+def _with_kind(candidates: DataFrame, brands: Lexicon) -> DataFrame:
+    aliases = brands.rules.selectExpr("label AS brand", "lower(keyword) AS alias")
+    is_close = "levenshtein(lower(word), alias) <= 1 OR contains(alias, lower(word))"
+    kind = F.expr(f"if(any({is_close}), 'spelling', 'nickname') AS kind")
+    return candidates.join(aliases, "brand").groupBy(*candidates.columns).agg(kind)
 
 
 def _context_rates(uses: DataFrame, hints: DataFrame) -> DataFrame:

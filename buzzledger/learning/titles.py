@@ -86,7 +86,7 @@ def _sentiment_tokens(rows: DataFrame, sentiments: Lexicon) -> DataFrame:
 def _match_tokens(rows: DataFrame, brands: Lexicon) -> DataFrame:
     """Beside the words: which aliases matched, and whether the deciding one is a word, begins one or lies inside."""
     matched = brands.match(brands.matching(rows))
-    decided = matched.selectExpr("*", "matches[0].label AS rule_brand", "matches[0].keyword AS alias")
+    decided = matched.selectExpr("*", "get(matches, 0).label AS rule_brand", "get(matches, 0).keyword AS alias")
     return _with_tokens(
         decided,
         [

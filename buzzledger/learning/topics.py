@@ -1,5 +1,6 @@
 """Discover what the branded titles talk about, with latent Dirichlet allocation."""
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -29,7 +30,8 @@ def brand_topics(posts: DataFrame, brands: Lexicon, topics: int = 8, leading: in
     titles = use_all_cores(materialize(_topical_words(posts, brands)))
     count = titles.count()
     most_posts = max(MIN_WORD_POSTS, int(MAX_WORD_SHARE * count))
-    counter = CountVectorizer(inputCol="words", outputCol="features", minDF=MIN_WORD_POSTS, maxDF=most_posts).fit(titles)
+    counting = CountVectorizer(inputCol="words", outputCol="features", minDF=MIN_WORD_POSTS, maxDF=most_posts)
+    counter = counting.fit(titles)
     vocabulary = counter.vocabulary
     if not vocabulary:
         return posts.sparkSession.createDataFrame([], TOPIC_SCHEMA)
@@ -45,13 +47,18 @@ def brand_topics(posts: DataFrame, brands: Lexicon, topics: int = 8, leading: in
     )
     by_topic = weights.where("weight > 0").groupBy("brand", "topic")
     shares = by_topic.agg(F.expr("count_if(topic = dominant) AS posts"), F.expr("avg(weight) AS share"))
-    strongest = model.topicsMatrix().toArray().T.argsort()[:, ::-1][:, :leading]
-    names = [", ".join(vocabulary[index] for index in indices) for indices in strongest]
+    names = _leading_words(model.topicsMatrix().toArray(), vocabulary, leading)
     return shares.withColumn("leading_words", F.get(F.lit(names), "topic"))
 
 
+def _leading_words(counts: np.ndarray, vocabulary: list[str], leading: int) -> list[str]:
+    """For each topic, the words that are both frequent in it and peculiar to it (Sievert and Shirley, 2014)."""
+    relevance = counts / np.sqrt(counts.sum(axis=1, keepdims=True))
+    return [", ".join(vocabulary[index] for index in np.argsort(-topic)[:leading]) for topic in relevance.T]
+
+
 def _topical_words(posts: DataFrame, brands: Lexicon) -> DataFrame:
     """Each title's words without numbers, and without the words of the aliases that it matches."""
     is_alias = "exists(matches.keyword, alias -> contains(word, alias) OR array_contains(split(alias, ' '), word))"
     matched = brands.match(posts).withColumn("words", distinct_words("title"))
-    return matched.selectExpr("brand", f"filter(words, word -> btrim(word, '0123456789') != '' AND NOT {is_alias}) words")
+    return matched.selectExpr("brand", f"filter(words, word -> word RLIKE '[^0-9]' AND NOT {is_alias}) AS words")

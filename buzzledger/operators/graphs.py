@@ -53,7 +53,7 @@ def _is_contracted(edges: DataFrame) -> bool:
 
 
 def _union_find(edges: DataFrame) -> DataFrame:
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent, schema = {}, None
 
         def root(node):
@@ -71,7 +71,7 @@ def _union_find(edges: DataFrame) -> DataFrame:
         if parent:
             yield pa.record_batch({"high": list(parent), "low": [root(node) for node in parent]}, schema=schema)
 
-    return edges.coalesce(1).mapInArrow(contract, edges.schema)
+    return edges.coalesce(1).mapInArrow(merge, edges.schema)
 
 
 def page_rank(arcs: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:

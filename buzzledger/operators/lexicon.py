@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from buzzledger import limits
 from buzzledger.functions.columns import with_columns_once
 from buzzledger.functions.text import sql_string
-from buzzledger.operators.skew import lookup_join
+from buzzledger.operators.skew import fits_broadcast, lookup_join
 from buzzledger.sources.schemas import KEYWORD_RULES
 
 # Each step becomes one generated method, and the JVM only interprets a method of more than 8,000 bytes.
 RULES_PER_STEP = 28
-MAX_ANCHOR_LENGTH = 3
-ROW_OVERHEAD_BYTES = 64
+MAX_ANCHOR_BYTES = 8
 
 
 class Lexicon:
@@ -66,9 +65,9 @@ class Lexicon:
     @cached_property
     def _measures(self) -> Row:
         return self.rules.selectExpr(
-            "coalesce(min(nullif(length(keyword), 0)), 1) AS shortest",
-            "greatest(max(length(keyword)), 1) AS longest",
-            f"coalesce(sum(octet_length(label) + octet_length(keyword) + {ROW_OVERHEAD_BYTES}), 0) AS bytes",
+            "coalesce(max(length(keyword)), 0) AS longest",
+            "coalesce(min(nullif(octet_length(keyword), 0)), 1) AS fewest_bytes",
+            "greatest(max(octet_length(keyword)), 1) AS most_bytes",
         ).first()
 
     def _tag_by_join(self, rows: DataFrame, text: str) -> DataFrame:
@@ -77,19 +76,22 @@ class Lexicon:
         return lookup_join(rows, labels, text, "left").selectExpr(*rows.columns, "_found")
 
     def _match_by_join(self, rows: DataFrame, text: str) -> DataFrame:
-        anchor = min(self._measures.shortest, MAX_ANCHOR_LENGTH)
-        rules = self.rules.selectExpr("struct(*) AS _rule", f"left(keyword, {anchor}) AS _anchor")
-        if self._measures.bytes <= limits.max_broadcast_bytes(rows.sparkSession):
+        """Work on UTF-8 bytes, which can be sliced in constant time where characters have to be counted."""
+        anchor, reach = min(self._measures.fewest_bytes, MAX_ANCHOR_BYTES), self._measures.most_bytes
+        rules = self.rules.selectExpr("struct(*) AS _rule", "binary(keyword) AS _keyword")
+        if fits_broadcast(rules):
             rules = F.broadcast(rules)
-        # One stretch starts at each code point, and an empty one at the end keeps the texts without a match.
-        stretches = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{0,{self.longest_keyword}}}+))"), 1)
-        begins_here = F.expr(f"left(_stretch, {anchor}) = _anchor AND startswith(_stretch, _rule.keyword)")
+        begins_here = f"left(_stretch, {anchor}) = left(_keyword, {anchor}) AND startswith(_stretch, _keyword)"
+        # One stretch starts at each character, and an empty one at the end keeps the texts without a match.
         return (
-            rows.withColumn("_stretch", F.explode_outer(stretches))
-            .join(rules, begins_here, "left")
-            .where("_rule IS NOT NULL OR _stretch = ''")
+            rows.selectExpr("*", f"binary({text}) AS _utf8")
+            .selectExpr("*", "explode(sequence(1, length(_utf8) + 1)) AS _at")
+            .selectExpr(*rows.columns, f"substring(_utf8, _at, {reach}) AS _stretch")
+            .where("_stretch < X'80' OR _stretch >= X'C0'")
+            .join(rules, F.expr(begins_here), "left")
+            .where("_rule IS NOT NULL OR length(_stretch) = 0")
             .groupBy(*rows.columns)
-            .agg(F.expr("sort_array(collect_set(_rule)) AS matches"))
+            .agg(F.expr("sort_array(array_distinct(collect_list(_rule))) AS matches"))
         )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from buzzledger.functions.text import escape_html, shorten, sql_string
 from buzzledger.operators.ordering import listing_order
+from buzzledger.operators.skew import fits_broadcast, lookup_join
 from buzzledger.profiles import ReportTemplate
 
 TITLE_LENGTH = 50
@@ -22,7 +23,7 @@ def order_mentions(mentions: DataFrame, display: DataFrame, probe: DataFrame | N
     ``probe`` is a cheaper table with at least as many rows per run, to look for oversized runs in.
     """
     in_report = listing_order(mentions if probe is None else probe, "display_rank", "brand")
-    return in_report.number(mentions.join(display, "brand"), "row_no")
+    return in_report.number(_with_rank(mentions, display), "row_no")
 
 
 def report_rows(ordered: DataFrame, title_length: int = TITLE_LENGTH) -> DataFrame:
@@ -34,12 +35,12 @@ def report_rows(ordered: DataFrame, title_length: int = TITLE_LENGTH) -> DataFra
 
 def brand_sections(mentions: DataFrame, display: DataFrame, template: ReportTemplate) -> DataFrame:
     """One headed HTML table for each run and displayed brand that has mentions."""
-    return _sections(mentions.join(display, "brand"), ["run_id"], template)
+    return _sections(_with_rank(mentions, display), ["run_id"], template)
 
 
 def run_reports(mentions: DataFrame, stamps: DataFrame, display: DataFrame, template: ReportTemplate) -> DataFrame:
     """One HTML document for each stamped run. For runs too large for one cell, use :func:`report_mails`."""
-    bodies = _bodies(mentions.join(display, "brand", "left"), ["run_id"], template)
+    bodies = _bodies(_with_rank(mentions, display, "left"), ["run_id"], template)
     reports = _documents(stamps.join(bodies, "run_id", "left"), template)
     return reports.selectExpr("run_id", "report_date", "as_of", "mentions", "shown", "brands", "html")
 
@@ -66,6 +67,12 @@ def report_mails(
     )
 
 
+def _with_rank(mentions: DataFrame, display: DataFrame, how: str = "inner") -> DataFrame:
+    if fits_broadcast(display):
+        return mentions.join(F.broadcast(display), "brand", how)
+    return lookup_join(mentions, display, "brand", how)
+
+
 def _sections(rows: DataFrame, keys: Sequence[str], template: ReportTemplate) -> DataFrame:
     """Mentions without a display rank are counted, but their section is null."""
     cells = [escape_html("post_no"), escape_html("short_title"), "replies", "views"]

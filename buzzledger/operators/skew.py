@@ -11,11 +11,16 @@ from buzzledger import limits
 MAX_HOT_KEYS = 1000
 # A group at the size limit leaves about this many rows in the sample, which measures it to a few percent.
 SAMPLED_ROWS_AT_LIMIT = 1000
+# By default Spark makes no scan task for less than this, however costly the bytes are to process.
+SMALLEST_SPLIT_BYTES = 4 << 20
+ROW_OVERHEAD_BYTES = 64
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
     """The keys whose groups are too large for one task, judged from a sample. They steer plans, never results."""
     limit = limits.max_group_rows(rows.sparkSession)
+    if _estimated_bytes(rows) < limit:
+        return []
     fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
     sizes = rows.selectExpr(*keys).sample(fraction, seed=1).groupBy(*keys).count()
     return sizes.where(f"count > {limit * fraction}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
@@ -64,7 +69,18 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return rows.withColumn("place", place).where(f"place <= {count}")
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure the table, taking its rows as text, against the limit for broadcasts."""
+    size = table.selectExpr(f"sum(octet_length(string(struct(*))) + {ROW_OVERHEAD_BYTES})").first()[0]
+    return (size or 0) <= limits.max_broadcast_bytes(table.sparkSession)
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores. A large scan is not shuffled."""
+    """Spread an input that is too small to have a split for every core. A larger one is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if _estimated_bytes(rows) < cores * SMALLEST_SPLIT_BYTES else rows
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate from file sizes. It runs no job, and is huge where the size is unknown."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -75,6 +75,12 @@ def hidden_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_effects.unreported_notices(archive.sightings, archive.seen)
 
 
+def ledger_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many posts would be reported a second time if the ledger forgot an id some days after its report."""
+    archive = Archive(spark, data_dir)
+    return ledger_effects.repeats_by_retention(archive.with_run(archive.sightings), archive.seen)
+
+
 def reconcile_ledger_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that the ledger holds but no CSV export does, and exported ids that the ledger lost."""
     archive = Archive(spark, data_dir)

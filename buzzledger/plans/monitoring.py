@@ -8,12 +8,14 @@ from buzzledger.jobs.monitor import run_incremental, run_snapshot
 from buzzledger.jobs.reporting_state import ReportingState
 from buzzledger.operators import ledger
 from buzzledger.operators.bloom import build_filter, might_contain
-from buzzledger.operators.records import POSITION
+from buzzledger.operators.extract import page_records
+from buzzledger.operators.records import POSITION, in_page_range
 from buzzledger.plans.archive import Archive
 from buzzledger.profiles import INCREMENTAL, SNAPSHOT, Profile
 from buzzledger.sources.folders import output_folder
 from buzzledger.sources.ledger_text import load_seen, read_numbered_lines, save_seen
-from buzzledger.sources.tables import publish
+from buzzledger.sources.pages import scan_pages
+from buzzledger.sources.tables import materialize, publish
 
 
 def snapshot_monitor(
@@ -40,6 +42,17 @@ def backfill_new_mentions(spark: SparkSession, data_dir: str, output: str | None
     return replay.backfill(archive.records, archive.seen, archive.brands, archive.sentiments, archive.profile, output)
 
 
+def backfill_all_sources(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The same under one ledger for every stored run, be it kept as records, as pages or as uploaded files."""
+    archive = Archive(spark, data_dir)
+    profile, output = archive.profile, output_folder(spark, output, "backfill")
+    records = archive.records.drop("stored_at")
+    for table, page_format in (("listing_pages", "parquet"), ("page_files", "files")):
+        pages = in_page_range(scan_pages(spark, archive.path(table), page_format, profile), profile)
+        records = records.unionByName(materialize(page_records(pages, profile.layout)))
+    return replay.backfill(records, archive.seen, archive.brands, archive.sentiments, profile, output)
+
+
 def resume_stopped_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A recovery drill: what each run committed after the job stopped before saving its ledger and started again."""
     archive = Archive(spark, data_dir)

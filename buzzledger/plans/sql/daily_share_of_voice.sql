@@ -1,7 +1,9 @@
 WITH grid AS (
     SELECT
         label AS brand,
-        unnest((SELECT generate_series(min(local_day), max(local_day), INTERVAL 1 DAY) FROM dated_posts))::DATE AS local_day
+        unnest((
+            SELECT generate_series(min(local_day), max(local_day), INTERVAL 1 DAY) FROM dated_posts
+        ))::DATE AS local_day
     FROM (SELECT DISTINCT label FROM brand_aliases WHERE profile = 'incremental')
 )
 SELECT

@@ -1,7 +1,9 @@
 WITH calendar AS (
     SELECT
         board,
-        unnest(generate_series(min(local_day), (SELECT max(local_day) FROM local_runs), INTERVAL 1 DAY))::DATE AS local_day
+        unnest(
+            generate_series(min(local_day), (SELECT max(local_day) FROM local_runs), INTERVAL 1 DAY)
+        )::DATE AS local_day
     FROM local_runs
     GROUP BY board
 ), missed AS (

@@ -1,7 +1,9 @@
 SELECT
     run_id,
     count(DISTINCT page_no) AS pages,
-    CASE WHEN run_ts IS NOT NULL THEN count(DISTINCT page_no) FILTER (stored_at <= run_ts + INTERVAL 1 HOUR) END AS on_time,
+    CASE WHEN run_ts IS NOT NULL THEN
+        count(DISTINCT page_no) FILTER (stored_at <= run_ts + INTERVAL 1 HOUR)
+    END AS on_time,
     max(stored_at) AS last_stored_at,
     CASE
         WHEN run_ts IS NULL THEN 'unregistered'

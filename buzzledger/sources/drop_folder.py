@@ -3,16 +3,21 @@
 import re
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzledger.functions.clock import EPOCH
 from buzzledger.sources import folders, schemas
 
-PAGE_PATH = r"\A([0-9]{1,18})/page-([0-9]{1,18})\.html\z"
 _SCHEME_AND_HOST = r"^[a-z0-9]+:(//[^/]*)?"
 
 
+def read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A row per file, from a folder of files or from a ``.parquet`` table that has this schema."""
+    is_table = path.rstrip("/").endswith(".parquet")
+    return spark.read.schema(schema).parquet(path) if is_table else read_folder(spark, path)
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under the folder as ``path`` (relative to it), ``modified_at`` and ``content``."""
     root = re.sub(_SCHEME_AND_HOST, "", folders.qualified(spark, folder)).rstrip("/") + "/"
@@ -30,18 +35,3 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     skipped = spark.createDataFrame(paths, "path string").join(filled, "path", "left_anti")
     empty = [(path, folders.modified_at(spark, f"{folder}/{path}"), b"") for (path,) in skipped.toLocalIterator()]
     return filled.unionByName(spark.createDataFrame(empty, schemas.PAGE_FILES))
-
-
-def decoded(content: str) -> Column:
-    """Bytes read as UTF-8, whatever charset they declare. Each ill-formed stretch becomes one U+FFFD."""
-    return F.expr(f"make_valid_utf8(string({content}))")
-
-
-def with_page_key(files: DataFrame) -> DataFrame:
-    """Add ``run_id`` and ``page_no`` from a path ``<run_id>/page-<page_no>.html``; both null for other files."""
-    return files.withColumns(
-        {
-            "run_id": F.regexp_extract("path", PAGE_PATH, 1).try_cast("bigint"),
-            "page_no": F.regexp_extract("path", PAGE_PATH, 2).try_cast("bigint"),
-        }
-    )

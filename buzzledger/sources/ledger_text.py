@@ -39,7 +39,7 @@ def read_numbered_lines(spark: SparkSession, version_path: str) -> DataFrame:
     files = spark.read.text(version_path, wholetext=True).selectExpr(
         "bigint(regexp_extract(_metadata.file_name, '^part-([0-9]+)', 1)) AS task_no",
         "bigint(regexp_extract(_metadata.file_name, 'c([0-9]+)[.]txt', 1)) AS file_no",
-        "split(rtrim('\n', value), '\n') AS ids",
+        "split(trim(TRAILING '\n' FROM value), '\n') AS ids",
     )
     file_key = ["task_no", "file_no"]
     sizes = files.selectExpr(*file_key, "size(ids) AS lines")

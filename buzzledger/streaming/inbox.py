@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 def read_inbox(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
     """The rows of every file that appears under the folder. A file must appear whole and never change."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
+    # By default Spark ignores a new file that was last modified a week before one it has seen.
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d").parquet(inbox)
 
 
 def handle_arrivals(

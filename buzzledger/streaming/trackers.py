@@ -59,9 +59,11 @@ class Tracker(ABC):
     def _table(self, name: str, schema: str, keys: Sequence[str]) -> UpsertTable:
         return UpsertTable(self.runs.sparkSession, f"{self.output}/{name}", schema, keys)
 
-    def _dated_mentions(self, sighted: DataFrame) -> DataFrame:
-        """The sightings of registered runs, with their sentiment and their run's board and times."""
-        return tag_sentiment(sighted, self.sentiments).join(with_local_time(self.runs, self.profile), "run_id")
+    def _dated_mentions(self, sighted: DataFrame, *columns: str) -> DataFrame:
+        """Each position of a registered run once, with its post, brand, sentiment, these columns and its run's."""
+        mentions = tag_sentiment(sighted, self.sentiments)
+        distinct = mentions.selectExpr(*POSITION, "post_no", "brand", "sentiment", *columns).distinct()
+        return distinct.join(with_local_time(self.runs, self.profile), "run_id")
 
 
 def _span(rows: DataFrame, column: str) -> tuple[Column, Column]:
@@ -72,12 +74,11 @@ def _span(rows: DataFrame, column: str) -> tuple[Column, Column]:
 
 def _log_unseen(log: BatchLog, rows: DataFrame, batch: int) -> DataFrame:
     """Store and return the rows at positions that no earlier batch brought."""
-    fresh = rows.distinct()
     if log.batches(before=batch):
-        fresh = materialize(fresh)
-        earlier = log.read(before=batch).where(F.col("run_id").between(*_span(fresh, "run_id")))
-        fresh = fresh.join(earlier, list(POSITION), "left_anti")
-    return log.write(fresh, batch)
+        rows = materialize(rows)
+        earlier = log.read(before=batch).where(F.col("run_id").between(*_span(rows, "run_id")))
+        rows = rows.join(earlier, list(POSITION), "left_anti")
+    return log.write(rows, batch)
 
 
 @dataclass
@@ -98,7 +99,8 @@ class DailyCounts(Tracker):
 
     def update(self, sighted: DataFrame, batch: int) -> None:
         is_late = f"stored_at > run_ts + INTERVAL {self.late_hours} HOURS AS is_late"
-        arrived = self._dated_mentions(sighted).selectExpr(*POSITION, "post_no", *self.KEYS, "sentiment", is_late)
+        dated = self._dated_mentions(sighted, "stored_at")
+        arrived = dated.selectExpr(*POSITION, "post_no", *self.KEYS, "sentiment", is_late)
         fresh = _log_unseen(self.sightings, arrived, batch)
         self.late_sightings.write(fresh.where("is_late"), batch)
 
@@ -137,8 +139,8 @@ class NegativeAlerts(Tracker):
 
     def update(self, sighted: DataFrame, batch: int) -> None:
         dated = self._dated_mentions(numbered(sighted))
-        is_negative = F.expr(f"any(sentiment = '{NEGATIVE}') AS is_negative")
-        arrived = self.listed_posts.write(dated.groupBy("local_day", "brand", "post_no").agg(is_negative), batch)
+        is_negative = f"sentiment = '{NEGATIVE}' AS is_negative"
+        arrived = self.listed_posts.write(dated.selectExpr("local_day", "brand", "post_no", is_negative), batch)
 
         reach = self.days - 1
         first_day, last_day = _span(arrived, "local_day")
@@ -236,7 +238,7 @@ class BuzzEpisodes(Tracker):
 
     def update(self, sighted: DataFrame, batch: int) -> None:
         pair = list(self.PAIR)
-        negative = self._dated_mentions(numbered(sighted)).where(f"sentiment = '{NEGATIVE}'")
+        negative = self._dated_mentions(numbered(sighted), "views").where(f"sentiment = '{NEGATIVE}'")
         arrived = negative.selectExpr(*POSITION, *pair, "run_ts", "post_no", "views")
         fresh = _log_unseen(self.sightings, arrived, batch)
 

@@ -26,10 +26,11 @@ WORDS = [keyword for *_, keyword in ALIASES + TERMS] + ["가람", "별로", "싫
 WORDS += ["틴트", "쿠션", "향수", "솜사탕", "안좋좋좋", "nuri", "ＮＵＲＩ", "NUR1", "숨은갓", "숨은", "axb", "누 리", "옛말", "💄", "7"]
 WORDS += ['"', ",", "<b>", "&amp;", "\n", "\r\n", "\r", "\\", "#", unicodedata.normalize("NFD", "가람"), "𠀀𠀁𠀂", "𠀀𠀃𠀂"]
 ODD_IDS = ["", "", "알림", "알림", "공지", "행사", " 12", "12\n", "1\n2", "007", "7", "-3", "１２", "9" * 19, "9" * 45, None]
-ODD_COUNTS = ["", "1.2만", "[3]", "1,024", "+5", "-7", "1_0", "１", "1.0", "9" * 19, "\N{NO-BREAK SPACE}8\x1f", "3\n", None]
-ODD_COUNTS += ["9007199254740993", "0" * 25 + "4"]
-TIMES = ["00:00", "12:59", "13:00", "23:59", "24:00", "12.31", "01.01", "02.29", "13.01", "24.02.29", "23.02.29", "9:05"]
-TIMES += [" 12:00", "12:00\n", "00.00", "", None]
+ODD_COUNTS = ["", "1.2만", "[3]", "1,024", "+5", "-7", "1_0", "１", "1.0", "9" * 19, "\N{NO-BREAK SPACE}8\x1f"]
+ODD_COUNTS += ["3\n", None, "9007199254740993", "0" * 25 + "4"]
+TIMES = ["00:00", "12:59", "13:00", "23:59", "24:00", "12.31", "01.01", "02.29", "13.01", "24.02.29", "23.02.29"]
+TIMES += ["9:05", " 12:00", "12:00\n", "00.00", "", None]
+LEDGER_LINES = ["", " ", "101", "101", "\t103\N{IDEOGRAPHIC SPACE}", "공지", "007", "+5", "2" * 13]
 
 
 def tables(seed: int = 5) -> dict[str, list[tuple]]:
@@ -41,7 +42,7 @@ def tables(seed: int = 5) -> dict[str, list[tuple]]:
         "listing_records": records,
         "listing_pages": _pages(chance, records),
         "page_files": _page_files(chance),
-        "seen_lines": [(line,) for line in ["", " ", "101", "101", "\t103\N{IDEOGRAPHIC SPACE}", "공지", "007", "+5", "2" * 13]],
+        "seen_lines": [(line,) for line in LEDGER_LINES],
         "export_files": _export_files(),
         "title_reviews": [
             (at, chance.choice([_title(chance)] * 9 + [None]), chance.choice(["가람", "누리", "none", None]))
@@ -89,7 +90,8 @@ def _records(chance: random.Random, runs: list[tuple]) -> list[tuple]:
             for row_pos in chance.sample([-1, 0, 1, 2, 3, 4, 70_000], chance.randint(1, 7)):
                 post_no = sometimes(ODD_IDS + ["555"] * 8, str(100 + 3 * at + chance.randrange(14)), 0.3)
                 title = titles[post_no] = sometimes([_title(chance)], titles.get(post_no) or _title(chance), 0.25)
-                href = sometimes([None, "", "?page=2", "/shared#c", f"/p/{100 + 3 * at}", "http://x/?a&b"], f"/p/{post_no}?x", 0.1)
+                odd_hrefs = [None, "", "?page=2", "/shared#c", f"/p/{100 + 3 * at}", "http://x/?a&b"]
+                href = sometimes(odd_hrefs, f"/p/{post_no}?x", 0.1)
                 views = sometimes(ODD_COUNTS, f"{chance.choice([0, 5, 999, 1000, 20_000, 100_000]):,}", 0.05)
                 cells = (post_no, sometimes([None], title, 0.03), href, chance.choice(TIMES), views)
                 replies = sometimes(ODD_COUNTS, chance.choice([None, "2"]), 0.04)
@@ -120,7 +122,8 @@ def _pages(chance: random.Random, records: list[tuple]) -> list[tuple]:
 
 
 def _page_files(chance: random.Random) -> list[tuple]:
-    pieces = [b"<p>", "가💄".encode(), b"\xef\xbb\xbf", b"\xed\xa0\x80", b"\xf0\x9f\x92", b"\xc0\xaf", b"\xff", b"\xef\xbf\xbd"]
+    pieces = [b"<p>", "가💄".encode(), b"\xef\xbb\xbf", b"\xed\xa0\x80", b"\xf0\x9f\x92"]
+    pieces += [b"\xc0\xaf", b"\xff", b"\xef\xbf\xbd"]
     paths = ["1/page-1.html", "01/page-01.html", "1/page-20.html", "2/page-2.html", "2/page-3.html", "2/page-21.html"]
     paths += ["2/page-0.html", "2/page-4.html.tmp", "x/2/page-5.html", "2/page-6.html\n", "9" * 19 + "/page-1.html"]
     files = [

@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import dataclass, field
+from functools import cache
 from html.parser import HTMLParser
 from itertools import groupby
 
@@ -74,11 +75,23 @@ def page_rows(html: str | None, layout: Layout = BOARD_LAYOUT) -> list[tuple]:
     return [tuple(value(row, part.selector, part.attribute) for part in layout.fields) for row in rows]
 
 
+@cache
 def page_records(data_dir: str) -> list[tuple]:
     pages = {(page["run_id"], page["page_no"]): page["html"] for page in read_rows(data_dir, "listing_pages")}
     return [(*key, row_pos, *row) for key, html in pages.items() for row_pos, row in enumerate(page_rows(html))]
 
 
+def page_uploads(data_dir: str) -> dict[tuple, set]:
+    """The (time, path, text) of every upload of each page in range."""
+    uploads: dict[tuple, set] = {}
+    for file in read_rows(data_dir, "page_files"):
+        name = re.fullmatch(r"([0-9]{1,18})/page-([0-9]{1,18})\.html", file["path"])
+        if name and 1 <= int(name[2]) <= 20:
+            upload = (file["modified_at"], file["path"], file["content"].decode(errors="replace"))
+            uploads.setdefault((int(name[1]), int(name[2])), set()).add(upload)
+    return uploads
+
+
 def rules(data_dir: str, profile: str | None = None) -> list[tuple]:
     """The aliases of a profile, or else the sentiment terms, best first."""
     rows = read_rows(data_dir, "brand_aliases" if profile else "sentiment_terms")

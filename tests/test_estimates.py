@@ -106,7 +106,8 @@ def test_brand_centrality_solves_the_page_rank_equations(spark, data_dir):
     weights = np.zeros((len(names), len(names)))
     for a, b, together, *_ in pairs:
         weights[names.index(a), names.index(b)] = weights[names.index(b), names.index(a)] = together
-    scores = np.linalg.solve(np.eye(len(names)) - 0.85 * weights / weights.sum(0), np.full(len(names), 0.15 / len(names)))
+    equations = np.eye(len(names)) - 0.85 * weights / weights.sum(0)
+    scores = np.linalg.solve(equations, np.full(len(names), 0.15 / len(names)))
     expected = zip(names, (weights > 0).sum(0).tolist(), weights.sum(0).astype(int).tolist(), scores.tolist())
     assert_same_rows(brands.brand_centrality(spark, data_dir), expected)
 

@@ -66,7 +66,8 @@ def archive_records(files: list[dict]) -> list[tuple]:
 
 
 def test_import_csv_archive(spark, data_dir):
-    assert_same_rows(ingestion.import_csv_archive(spark, data_dir), archive_records(read_rows(data_dir, "export_files")))
+    expected = archive_records(read_rows(data_dir, "export_files"))
+    assert_same_rows(ingestion.import_csv_archive(spark, data_dir), expected)
 
 
 def test_arbitrary_text_is_split_like_a_character_by_character_reader(spark):
@@ -120,14 +121,8 @@ def test_saved_ledger_is_in_numeric_order_and_only_complete_versions_count(spark
 
 
 def page_summaries(data_dir: str) -> list[tuple]:
-    uploads: dict[tuple, set] = {}
-    for file in read_rows(data_dir, "page_files"):
-        name = re.fullmatch(r"([0-9]{1,18})/page-([0-9]{1,18})\.html", file["path"])
-        if name and 1 <= int(name[2]) <= 20:
-            upload = (file["modified_at"], file["path"], file["content"].decode(errors="replace"))
-            uploads.setdefault((int(name[1]), int(name[2])), set()).add(upload)
     rows = []
-    for key, versions in uploads.items():
+    for key, versions in brute_force.page_uploads(data_dir).items():
         modified_at, _, text = max(versions)
         measures = (len(text), text.count("\N{REPLACEMENT CHARACTER}"), hashlib.sha256(text.encode()).hexdigest())
         rows.append((*key, modified_at, len(versions), *measures))

@@ -105,7 +105,8 @@ def test_forecast(spark, request, tables):
             SELECT DISTINCT board, brand, (SELECT max(local_day) FROM dated_posts) - unnest(range(7))::INT AS test_day
             FROM dated_posts WHERE local_day < (SELECT max(local_day) - 6 FROM dated_posts)
         )
-        SELECT board, brand, test_day, count(*) FILTER (local_day = test_day), count(*) FILTER (local_day = test_day - 7)
+        SELECT board, brand, test_day,
+            count(*) FILTER (local_day = test_day), count(*) FILTER (local_day = test_day - 7)
         FROM test_days JOIN dated_posts USING (board, brand) GROUP BY ALL
     """
     data_dir = request.getfixturevalue(tables)
@@ -117,7 +118,8 @@ def test_forecast(spark, request, tables):
 
 
 def test_the_last_week_does_not_reach_its_forecast(spark):
-    posts = spark.range(900).selectExpr("id % 2 AS board", "id % 3 AS brand", "DATE '2025-01-01' + int(id % 29) local_day")
+    day = "DATE '2025-01-01' + int(id % 29) AS local_day"
+    posts = spark.range(900).selectExpr("id % 2 AS board", "id % 3 AS brand", day)
     burst = posts.where("local_day > DATE '2025-01-22'")
     plain, with_burst = (forecast.backtest_last_week(rows).drop("actual") for rows in (posts, posts.union(burst)))
     assert_same_rows(plain, with_burst)
@@ -128,7 +130,8 @@ def test_planted_topics_are_recovered(spark):
     themes = {brand: [f"{theme}{at}" for at in range(40)] for brand, theme in (("가람", "lip"), ("누리", "scent"))}
     rows = [(brand, " ".join([brand, "filler", *chance.sample(themes[brand], 5)])) for brand in list(themes) * 300]
     aliases = Lexicon(spark.createDataFrame([(1, brand, brand) for brand in themes], schemas.KEYWORD_RULES))
-    posts = spark.createDataFrame([(at, *row) for at, row in enumerate(rows)], "post_no int, brand string, title string")
+    numbered = [(str(at), *row) for at, row in enumerate(rows)]
+    posts = spark.createDataFrame(numbered, "post_no string, brand string, title string")
     found = topics.brand_topics(posts, aliases, topics=2).collect()
     for brand, words in themes.items():
         main = max((row for row in found if row.brand == brand), key=lambda row: row.share)

@@ -100,7 +100,7 @@ def test_misspelled_alias_candidates(spark, data_dir):
         for word in posts
         if len(word) >= 3 and posts[word] >= 2 and not brute_force.label(word, rules)
         for _, label, keyword in rules
-        if len(keyword) >= 3 and one_slip_apart(word, keyword)
+        if len(keyword) >= 3 and (word[0] == keyword[0] or word[-1] == keyword[-1]) and one_slip_apart(word, keyword)
     }
     assert smallest
     expected = [(word, label, keyword, posts[word]) for (word, label), keyword in smallest.items()]

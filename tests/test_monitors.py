@@ -62,11 +62,11 @@ def fail(*_):
     raise OSError("stopped on purpose")
 
 
-def run_by_run(data_dir: str, profile: str, ledger: set[str] | None) -> tuple[list[tuple], list[tuple]]:
+def run_by_run(listed: list[tuple], data_dir: str, profile: str, ledger: set[str] | None) -> tuple[list, list]:
     """The mentions and the positions of the rejects. ``ledger`` is updated after each run."""
     brands, terms = brute_force.rules(data_dir, profile), brute_force.rules(data_dir)
     mentions, rejects = [], []
-    for _, records in groupby(sorted(brute_force.page_records(data_dir)), key=lambda row: row[0]):
+    for _, records in groupby(sorted(listed, key=lambda row: row[:3]), key=lambda row: row[0]):
         reported = set()
         for *position, post_no, title, href, posted, views_text, replies_text in records:
             if not 1 <= position[1] <= 20 or None in (post_no, title, posted, views_text) or post_no in (ledger or ()):
@@ -88,7 +88,8 @@ def run_by_run(data_dir: str, profile: str, ledger: set[str] | None) -> tuple[li
 def test_monitor_equals_a_loop_over_the_runs(spark, data_dir, tmp_path, side_by_side, name):
     is_snapshot = name == "snapshot_monitor"
     seen = None if is_snapshot else brute_force.starting_ledger(data_dir)
-    mentions, rejects = run_by_run(data_dir, "snapshot" if is_snapshot else "incremental", seen)
+    aliases = "snapshot" if is_snapshot else "incremental"
+    mentions, rejects = run_by_run(brute_force.page_records(data_dir), data_dir, aliases, seen)
     output, result = side_by_side(lambda job: (tmp_path / job, QUERIES[job](spark, data_dir, str(tmp_path / job))))
 
     assert_same_rows(result, mentions)
@@ -148,7 +149,7 @@ def test_continuous_monitor_resumes_and_refuses_late_pages(spark, watch, ledger,
 
     assert_same_rows(deliver("third", THREE_RUNS[3:]).select("run_id", "post_no"), REPORTED)
     finished = IncrementalMonitor(str(output), watch)
-    assert_same_rows(finished.refused_pages.read(), [(1, 3)])
+    assert_same_rows(finished.state.refused_pages.read(), [(1, 3)])
     assert_same_rows(finished.reports.read().select("run_id", "mentions"), [(1, 4), (2, 2), (3, 0)])
     assert first_csv.stat().st_mtime_ns == written_at
 
@@ -165,7 +166,22 @@ def test_backfill_can_be_repeated_and_stores_first_runs(spark, awkward_dir, tmp_
     assert_same_rows(monitoring.backfill_new_mentions(spark, awkward_dir, str(tmp_path)), first)
     entries = {(row.post_no, row.run_id) for row in first if row.post_no}
     entries |= {(post_no, None) for post_no in brute_force.starting_ledger(awkward_dir)}
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/ledger"), entries)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/ledger").drop("run_range"), entries)
+
+
+def test_one_ledger_serves_records_pages_and_files(spark, sample_dir):
+    sources = [
+        list({tuple(row.values())[:-1] for row in read_rows(sample_dir, "listing_records")}),
+        brute_force.page_records(sample_dir),
+        [
+            (*key, row_pos, *row)
+            for key, versions in brute_force.page_uploads(sample_dir).items()
+            for row_pos, row in enumerate(brute_force.page_rows(max(versions)[-1]))
+        ],
+    ]
+    mentions, _ = run_by_run(sum(sources, []), sample_dir, "incremental", brute_force.starting_ledger(sample_dir))
+    assert all({row[0] for row in source} & {row[0] for row in mentions} for source in sources)
+    assert_same_rows(monitoring.backfill_all_sources(spark, sample_dir), mentions)
 
 
 def strict_outcomes(data_dir: str) -> list[tuple]:

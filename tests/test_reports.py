@@ -15,7 +15,8 @@ TEMPLATE = ReportTemplate(subject="News {report_date}", header="<p>100% {as_of}<
 
 @pytest.fixture(scope="module")
 def inputs(spark):
-    listed = [(1, "late", "💄" * 50), (1, "unlisted", "t"), (1, "early", "<" * 51), (1, "late", "t"), (2, "unlisted", "t")]
+    listed = [(1, "late", "💄" * 50), (1, "unlisted", "t"), (1, "early", "<" * 51), (1, "late", "t")]
+    listed += [(2, "unlisted", "t")]
     rows = [(run, 1, at, brand, str(at), title, 'l"', "p", 1, 0, "중립") for at, (run, brand, title) in enumerate(listed)]
     stamps = [(run_id, "2025-01-06", "noon") for run_id in (1, 2, 3)]
     return (

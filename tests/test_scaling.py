@@ -50,7 +50,8 @@ def test_blocked_windows_equal_plain_ones(skewed, keys):
     assert in_order.add_block(skewed).groupBy("_block").count().agg(F.max("count")).first()[0] < 2000
     blocked = in_order.number(in_order.following(in_order.previous(skewed, "id"), "id"), "place")
     window = f"OVER ({'PARTITION BY key' if keys else ''} ORDER BY id)"
-    agrees = f"place = row_number() {window} AND previous.id <=> lag(id) {window} AND following.id <=> lead(id) {window}"
+    neighbours_agree = f"previous.id <=> lag(id) {window} AND following.id <=> lead(id) {window}"
+    agrees = f"place = row_number() {window} AND {neighbours_agree}"
     assert blocked.selectExpr(f"{agrees} AS agrees").where("agrees").count() == 900_000
 
 
@@ -81,10 +82,10 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir, plan_of):
     assert "Python" not in plan and "Join" not in plan
 
 
-def test_pages_of_a_large_scan_are_parsed_without_a_shuffle(spark, sample_dir, plan_of):
+def test_pages_of_a_large_scan_are_parsed_without_a_shuffle(spark, sample_dir, plan_of, monkeypatch):
     archive = Archive(spark, sample_dir)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.files.openCostInBytes": 0}):
-        plan = plan_of(findings(page_records(archive.table("listing_pages")), archive.brands, archive.profile))
+    monkeypatch.setattr("buzzledger.operators.skew.SMALLEST_SPLIT_BYTES", 100)
+    plan = plan_of(findings(page_records(archive.table("listing_pages")), archive.brands, archive.profile))
     assert "Exchange" not in plan
     assert "ReadSchema: struct<run_id:bigint,page_no:bigint,html:string>" in plan
 

@@ -1,5 +1,6 @@
 """Stored state, and the jobs that must not depend on the order, batching or repetition of their input."""
 
+import os
 import random
 from datetime import date, timedelta
 from types import SimpleNamespace
@@ -130,11 +131,13 @@ def test_a_late_row_joins_two_episodes(spark, tmp_path):
     assert_same_rows(tracker.read(), episodes)
 
 
-def test_run_status_is_updated_whichever_side_comes_first(spark, awkward_dir, tmp_path):
+def test_run_status_follows_either_side_and_files_of_any_age(spark, awkward_dir, tmp_path):
     pages, runs = table_rows(awkward_dir, "listing_pages"), table_rows(awkward_dir, "crawl_runs")
     for step, (some_pages, some_runs) in enumerate([(pages[::3], runs[::2]), (pages, runs[1::2])]):
         write_rows(tmp_path / f"pages/{step}.parquet", "listing_pages", some_pages)
         write_rows(tmp_path / f"runs/{step}.parquet", "crawl_runs", some_runs)
+        if step == 1:
+            os.utime(tmp_path / "pages/1.parquet", (86_400, 86_400))
         statuses = track_completeness(spark, f"{tmp_path}/pages", f"{tmp_path}/runs", f"{tmp_path}/out", INCREMENTAL)
     expected = run_sql(awkward_dir, statements()["stream_run_completeness"])
     assert set(expected["status"].to_pylist()) == {"unregistered", "incomplete", "late", "complete"}
