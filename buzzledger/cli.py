@@ -106,8 +106,10 @@ def build_parser() -> argparse.ArgumentParser:
     watch = options(site)
     watch.add_argument("--runs", required=True, help="Parquet table of run_id, run_ts and board")
     watch.add_argument("--keywords", help="folder of the three keyword tables (default: built-in cosmetics lists)")
-    watch.add_argument("--base-url", help="the site's origin, which is put before each href")
-    watch.add_argument("--template", type=_template, help="JSON file with the report's wording and styling")
+    monitor = options(watch)
+    monitor.add_argument("--strict", action="store_true", help="fail, reporting nothing, on an unreadable record")
+    monitor.add_argument("--base-url", help="the site's origin, which is put before each href")
+    monitor.add_argument("--template", type=_template, help="JSON file with the report's wording and styling")
     pages = options()
     pages.add_argument("--pages", required=True, help="the stored listing pages")
     pages.add_argument("--pages-format", choices=PAGE_FORMATS, default="parquet")
@@ -118,9 +120,9 @@ def build_parser() -> argparse.ArgumentParser:
     files = options()
     files.add_argument("--files", required=True, help="folder of files, or a .parquet table with a row for each")
 
-    command(snapshot, pages, watch)
-    command(incremental, pages, ledger, watch)
-    command(continuous, inbox, ledger, watch)
+    command(snapshot, pages, monitor)
+    command(incremental, pages, ledger, monitor)
+    command(continuous, inbox, ledger, monitor)
     command(track, inbox, watch).add_argument("table", choices=TRACKERS)
     command(completeness, inbox, site).add_argument("--run-inbox", required=True, help="inbox of run announcements")
     command(ingest, files, site)

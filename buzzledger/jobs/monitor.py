@@ -29,6 +29,10 @@ REPORT_SCHEMA = (
 )
 
 
+class UnreadableRecordError(ValueError):
+    """A strict monitor met a record without a link or with an unreadable count."""
+
+
 @dataclass(frozen=True)
 class Watch:
     """What a monitor looks for and how it presents it. ``runs`` dates the runs; ``display`` orders the brands."""
@@ -44,6 +48,12 @@ class Watch:
         records = page_records(in_page_range(pages, self.profile), self.profile.layout)
         return materialize(findings(records, self.brands, self.profile))
 
+    def check(self, rejects: DataFrame) -> DataFrame:
+        """Return the rejects, unless the profile is strict and there are any."""
+        if self.profile.strict and (reject := rejects.first()):
+            raise UnreadableRecordError(f"Unreadable record: {reject.asDict()}")
+        return rejects
+
     def reports(self, mentions: DataFrame, stamps: DataFrame) -> DataFrame:
         return report_mails(mentions, stamps, self.display, self.profile.template)
 
@@ -54,11 +64,12 @@ def run_snapshot(pages: DataFrame, output: str, watch: Watch) -> DataFrame:
     Running it again replaces the outputs of the runs in ``pages`` and leaves those of other runs.
     """
     found = watch.find(pages)
+    rejects = watch.check(rejected(found).distinct())
     stamps = stamps_of(pages, watch.runs, watch.profile)
     stored = replace_runs(select_mentions(valid(found), watch.sentiments), stamps, f"{output}/mentions")
     run_together(
         pages.sparkSession,
-        lambda: replace_runs(rejected(found).distinct(), stamps, f"{output}/quarantine"),
+        lambda: replace_runs(rejects, stamps, f"{output}/quarantine"),
         lambda: export_csv(stored, stamps, f"{output}/csv"),
         lambda: replace_runs(watch.reports(stored, stamps), stamps, f"{output}/reports"),
     )
@@ -81,10 +92,11 @@ class IncrementalMonitor:
             return
         found = self.watch.find(batch.rows)
         mentions = batch.write_mentions(valid(found), self.watch.sentiments)
+        rejects = self.watch.check(batch.unhidden(rejected(found)))
         stamps = stamps_of(batch.pages, self.watch.runs, self.watch.profile)
         run_together(
             pages.sparkSession,
-            lambda: batch.write_quarantine(rejected(found)),
+            lambda: batch.write_quarantine(rejects),
             lambda: export_csv(mentions, stamps, f"{self.output}/csv"),
             lambda: self.reports.write(self.watch.reports(mentions, stamps), batch.number),
         )

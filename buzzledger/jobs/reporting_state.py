@@ -106,11 +106,12 @@ class OpenBatch:
         mentions = select_mentions(unreported(sighted, self._known_among(sighted)), sentiments)
         return self.state.mention_log.write(mentions.sortWithinPartitions(*POSITION), self.number)
 
+    def unhidden(self, rejects: DataFrame) -> DataFrame:
+        """The distinct rejects that the ledger did not hide from their run. Call it after :meth:`write_mentions`."""
+        return not_yet_seen(rejects.distinct(), ledger_entries(self._written_mentions(), self._known_among(rejects)))
+
     def write_quarantine(self, rejects: DataFrame) -> None:
-        """Store the rejects that the ledger did not hide. Call it after :meth:`write_mentions`."""
-        entries = ledger_entries(self._written_mentions(), self._known_among(rejects))
-        kept = not_yet_seen(rejects.distinct(), entries)
-        self.state.quarantine_log.write(kept.sortWithinPartitions(*POSITION), self.number)
+        self.state.quarantine_log.write(rejects.sortWithinPartitions(*POSITION), self.number)
 
     def save_ledger(self) -> None:
         """Commit the batch by adding the ids of its stored mentions, and any new starting ids, to the ledger."""

@@ -12,7 +12,7 @@ from buzzledger.functions.text import sql_string
 from buzzledger.operators.skew import fits_broadcast, lookup_join
 from buzzledger.sources.schemas import KEYWORD_RULES
 
-# Each step becomes one generated method, and the JVM only interprets a method of more than 8,000 bytes.
+# Each step becomes one generated method, and the JVM does not compile a method of more than 8,000 bytes.
 RULES_PER_STEP = 28
 MAX_ANCHOR_BYTES = 8
 
@@ -23,7 +23,7 @@ class Lexicon:
     The lowest priority wins, then the smallest label. Where or how often a keyword occurs does not matter,
     and there are no word boundaries, case folding or normalization.
 
-    A short list is compiled into expressions and needs no shuffle. A list of any other size is joined to
+    A short list is compiled into expressions and needs no shuffle. A longer one is joined to
     the places in the text where a keyword could begin.
     """
 

@@ -75,9 +75,10 @@ def _with_rank(mentions: DataFrame, display: DataFrame, how: str = "inner") -> D
 
 def _sections(rows: DataFrame, keys: Sequence[str], template: ReportTemplate) -> DataFrame:
     """Mentions without a display rank are counted, but their section is null."""
-    cells = [escape_html("post_no"), escape_html("short_title"), "replies", "views"]
-    cells += [escape_html("sentiment"), escape_html("posted_text"), escape_html("link")]
-    row_html = F.format_string(f'<tr>{"<td>%s</td>" * 6}<td><a href="%s">{LINK_TEXT}</a></td></tr>', *cells)
+    link = F.concat(F.lit('<a href="'), escape_html("link"), F.lit(f'">{LINK_TEXT}</a>'))
+    texts = ("post_no", "short_title", "string(replies)", "string(views)", "sentiment", "posted_text")
+    cells = F.concat_ws("</td><td>", *map(escape_html, texts), link)
+    row_html = F.concat(F.lit("<tr><td>"), cells, F.lit("</td></tr>"))
     headings = "".join(f"<th>{heading}</th>" for heading in HEADINGS)
     opening = F.lit(f"</h3>{template.table_start}<tr>{headings}</tr>")
     return (

@@ -10,7 +10,7 @@ from buzzledger.operators import extract
 from buzzledger.operators.mentions import tag_brand, tag_sentiment
 from buzzledger.operators.records import POSITION, TYPED_COLUMNS, typed_records
 from buzzledger.plans.archive import Archive
-from buzzledger.profiles import LINK_LIST_LAYOUT, SNAPSHOT
+from buzzledger.profiles import BOARD_LAYOUT, LINK_LIST_LAYOUT, SNAPSHOT, Layout
 from buzzledger.sources.folders import output_folder
 from buzzledger.sources.tables import replace_runs, publish
 from buzzledger.streaming.inbox import deliveries
@@ -31,10 +31,12 @@ def import_csv_archive(spark: SparkSession, data_dir: str, output: str | None =
     return import_exports(Archive(spark, data_dir).table("export_files"), output_folder(spark, output, "exports"))
 
 
-def extract_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def extract_records(
+    spark: SparkSession, data_dir: str, output: str | None = None, layout: Layout = BOARD_LAYOUT
+) -> DataFrame:
     """The untyped record of every table row in the stored listing pages."""
-    pages = Archive(spark, data_dir).table("listing_pages")
-    return replace_runs(extract.extract_records(pages), pages, f"{output_folder(spark, output, 'extract')}/records")
+    pages, output = Archive(spark, data_dir).table("listing_pages"), output_folder(spark, output, "extract")
+    return replace_runs(extract.extract_records(pages, layout), pages, f"{output}/records")
 
 
 def extract_list_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,11 @@ class ReportTemplate:
 
 @dataclass(frozen=True)
 class Profile:
-    """Settings of one monitor. ``aliases`` names its rows in the ``brand_aliases`` table."""
+    """Settings of one monitor.
+
+    ``aliases`` names its rows in the ``brand_aliases`` table. A ``strict`` monitor stops at an unreadable record,
+    before it reports anything, instead of setting the record aside.
+    """
 
     aliases: str
     as_of_suffix: str
@@ -60,6 +64,7 @@ class Profile:
     last_page: int = 20
     base_url: str = "https://forum.example.com"
     utc_offset_hours: int = 9
+    strict: bool = False
     layout: Layout = BOARD_LAYOUT
     template: ReportTemplate = ReportTemplate()
 

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzledger.functions.csv_text import BYTE_ORDER_MARK, csv_record, split_records
@@ -26,6 +26,7 @@ CSV_HEADER = ("브랜드", "글번호", "제목", "링크", "작성시간", "조
 ROWS_PER_FILE = 100_000
 
 _FILE = ("date_key", "run_id", "file_no")
+_FILE_PATH = r"/date_key=([^/]+)/run_id=([^/]+)/part-([0-9]+)[^/]*?(?:[.-]c([0-9]+))?\.csv$"
 _MOUNTED = "file:"
 
 
@@ -89,7 +90,7 @@ def write_to_mount(lines: DataFrame, folder: str) -> None:
         for (date_key, run_id, file_no, last_file_no), records in itertools.groupby(rows, key=lambda row: row[:-1]):
             run_folder = Path(folder, f"date_key={date_key}", f"run_id={run_id}")
             run_folder.mkdir(parents=True, exist_ok=True)
-            targets = (run_folder / f"part-{number:05d}.csv" for number in itertools.count(file_no))
+            targets = (run_folder / f"part-{number:05d}_{date_key}.csv" for number in itertools.count(file_no))
             put(next(targets), header + "".join(f"{record}\n" for *_, record in records if record))
             if file_no == last_file_no:
                 # An earlier, longer export of this run must not leave records behind.
@@ -106,17 +107,16 @@ def read_exported_records(spark: SparkSession, path: str, rows_per_file: int = R
     """The text of every record in the exported files, by run and ``record_no``. Record 0 is the header."""
     if not folders.exists(spark, path):
         return spark.createDataFrame([], "run_id bigint, record_no bigint, date_key string, record string")
-    layout = "'/date_key=([^/]+)/run_id=([^/]+)/part-([0-9]+)[^/]*?(?:[.-]c([0-9]+))?[.]csv$'"
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="part-*.csv").selectExpr(
-        f"regexp_extract(path, {layout}, 1) AS date_key",
-        f"bigint(regexp_extract(path, {layout}, 2)) AS run_id",
-        f"array(bigint(regexp_extract(path, {layout}, 3)), bigint('0' || regexp_extract(path, {layout}, 4))) AS name",
-        "string(content) AS content",
-    )
-    file_no = F.row_number().over(Window.partitionBy("run_id").orderBy("name")) - 1
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="part-*.csv")
+    parts = enumerate(("date_key", "run_id", "task_no", "split_no"), 1)
+    named = files.withColumns({name: F.regexp_extract("path", _FILE_PATH, group) for group, name in parts})
+    # Only names are ranked, and only a run's further files are joined back, so no file's content is shuffled.
+    rank = "row_number() OVER (PARTITION BY run_id ORDER BY int(task_no), try_cast(split_no AS INT)) - 1L AS file_no"
+    further = materialize(named.selectExpr("path", rank).where("file_no > 0"))
     return (
-        files.withColumn("file_no", file_no.cast("bigint"))
-        .select(*_FILE, F.posexplode(split_records("content")).alias("at", "record"))
-        .where("at > 0 OR file_no = 0")
-        .selectExpr("run_id", f"file_no * {rows_per_file} + at AS record_no", "date_key", "record")
+        named.join(further, "path", "left")
+        .select(*_FILE, F.posexplode(split_records(F.expr("string(content)"))).alias("at", "record"))
+        .where("at > 0 OR file_no IS NULL")
+        .withColumn("record_no", F.expr(f"coalesce(file_no, 0) * {rows_per_file} + at"))
+        .selectExpr("bigint(run_id) AS run_id", "record_no", "date_key", "record")
     )

@@ -68,7 +68,8 @@ class Tracker(ABC):
 
 def _span(rows: DataFrame, column: str) -> tuple[Column, Column]:
     """The column's least and greatest value as constants, by which a scan can skip files."""
-    low, high = rows.selectExpr(f"min({column})", f"max({column})").first()
+    # They travel as text, because a Python datetime would be shifted into the session's time zone.
+    low, high = rows.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
     return F.lit(low).cast(rows.schema[column].dataType), F.lit(high).cast(rows.schema[column].dataType)
 
 

@@ -2,6 +2,7 @@
 
 import csv
 from collections import Counter
+from dataclasses import replace
 from itertools import groupby
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from buzzledger import limits
 from buzzledger.jobs import monitor
-from buzzledger.jobs.monitor import IncrementalMonitor, Watch, run_incremental, run_snapshot
+from buzzledger.jobs.monitor import IncrementalMonitor, UnreadableRecordError, Watch, run_incremental, run_snapshot
 from buzzledger.jobs.reporting_state import OpenBatch, ReportingState
 from buzzledger.operators.lexicon import Lexicon
 from buzzledger.plans import monitoring
@@ -133,6 +134,18 @@ def test_incremental_retry_loses_and_doubles_nothing(spark, watch, ledger, tmp_p
     assert Path(ledger).read_text() == "100\n"
 
 
+def test_strict_monitor_stops_only_at_unreadable_records_that_are_unseen(spark, watch, ledger, tmp_path):
+    strict, pages = replace(watch, profile=replace(INCREMENTAL, strict=True)), stored_pages(spark, tmp_path, THREE_RUNS)
+    with pytest.raises(UnreadableRecordError):
+        run_snapshot(pages, f"{tmp_path}/snapshot", strict)
+    with pytest.raises(UnreadableRecordError, match="'103'"):
+        run_incremental(pages, ledger, f"{tmp_path}/out", strict)
+    assert not [*tmp_path.glob("*/csv"), *tmp_path.glob("*/reports"), *tmp_path.glob("*/ledger*")]
+
+    Path(ledger).write_text("100\n103\n")
+    assert_same_rows(run_incremental(pages, ledger, f"{tmp_path}/out", strict).select("run_id", "post_no"), REPORTED)
+
+
 def test_continuous_monitor_resumes_and_refuses_late_pages(spark, watch, ledger, tmp_path, monkeypatch):
     inbox, output = tmp_path / "inbox", tmp_path / "out"
 
