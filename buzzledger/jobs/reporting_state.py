@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from buzzledger.operators.extract import PAGE_KEY
 from buzzledger.operators.ledger import LEDGER_SCHEMA, ledger_entries, not_yet_seen, unreported
 from buzzledger.operators.lexicon import Lexicon
-from buzzledger.operators.mentions import MENTION_SCHEMA, select_mentions
+from buzzledger.operators.mentions import MENTION_SCHEMA, SIGHTING_COLUMNS, select_mentions
 from buzzledger.operators.ordering import ordering
 from buzzledger.operators.records import POSITION, REJECT_SCHEMA
 from buzzledger.sources.state import BatchLog
@@ -54,18 +54,22 @@ class ReportingState:
     def begin(self, rows: DataFrame, seen: DataFrame | None = None) -> "OpenBatch | None":
         """Open a batch for the unfinished runs among these pages or records; None if there are none."""
         number = self.ledger_log.next_batch()
-        pages = materialize(rows.selectExpr(*PAGE_KEY).distinct())
-        if number > 0:
-            self._refuse(pages.join(self.finished_runs(), "run_id", "left_semi"))
-            pages = pages.join(self.finished_runs(), "run_id", "left_anti")
-        first_run = pages.selectExpr("min(run_id)").first()[0]
-        if first_run is None:
+        finished = self.finished_runs().selectExpr("run_id", "true AS is_finished")
+        pages = materialize(rows.selectExpr(*PAGE_KEY).distinct().join(finished, "run_id", "left"))
+        last_finished, first_open = pages.selectExpr(
+            "max(run_id) FILTER (WHERE is_finished)", "min(run_id) FILTER (WHERE is_finished IS NULL)"
+        ).first()
+        if last_finished is not None:
+            self._refuse(pages.where("is_finished").drop("is_finished"))
+        if first_open is None:
             return None
-        pages = self.page_log.write(pages, number)
-        if number > 0:
-            # The bound reaches the scan, which then skips the files of older runs.
-            recent = rows.where(F.col("run_id") >= first_run)
-            rows = recent.join(pages.select("run_id").distinct(), "run_id", "left_semi")
+
+        pages = self.page_log.write(pages.where("is_finished IS NULL").drop("is_finished"), number)
+        if last_finished is not None:
+            # The bound lets the scan skip the files of older runs. Only runs that came out of order need a join.
+            rows = rows.where(F.col("run_id") >= first_open)
+            if last_finished > first_open:
+                rows = lookup_join(rows, pages.select("run_id").distinct(), "run_id", "left_semi")
         return OpenBatch(self, number, rows, pages, seen)
 
     def _refuse(self, of_finished_runs: DataFrame) -> None:
@@ -103,7 +107,8 @@ class OpenBatch:
 
     def write_mentions(self, sighted: DataFrame, sentiments: Lexicon) -> DataFrame:
         """Store and return the sightings that are due to be reported."""
-        mentions = select_mentions(unreported(sighted, self._known_among(sighted)), sentiments)
+        due = unreported(sighted.selectExpr(*SIGHTING_COLUMNS), self._known_among(sighted))
+        mentions = select_mentions(due, sentiments)
         return self.state.mention_log.write(mentions.sortWithinPartitions(*POSITION), self.number)
 
     def unhidden(self, rejects: DataFrame) -> DataFrame:

@@ -48,11 +48,11 @@ def ledger_entries(sighted: DataFrame, seen: DataFrame) -> DataFrame:
 def unreported(sighted: DataFrame, seen: DataFrame) -> DataFrame:
     """The sightings that get reported when the runs are taken in ``run_id`` order, starting from ``seen``.
 
-    No run has to wait for the one before: an id is reported by the lowest run that sights it. Joining on the id
-    and that run also spreads a notice label, which every run lists, over the runs.
+    No run has to wait for the one before: an id is reported by the lowest run that sights it.
     """
-    due = first_reports(sighted, seen).selectExpr("post_no", "run_id", "true AS due")
-    return sighted.join(due, ["post_no", "run_id"], "left").where("due OR post_no = ''").selectExpr(*sighted.columns)
+    due = first_reports(sighted, seen).withColumnRenamed("run_id", "due_run_id")
+    with_due = lookup_join(sighted, due, "post_no", "left")
+    return with_due.where("run_id = due_run_id OR post_no = ''").selectExpr(*sighted.columns)
 
 
 def mark_seen(rows: DataFrame, entries: DataFrame) -> DataFrame:

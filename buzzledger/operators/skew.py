@@ -39,8 +39,9 @@ def lookup_join(
         return rows.join(lookup, key, how)
     salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.col(key).isNull() | F.col(key).isin(hot)
-    # The salt is a hash of the row, so a retried task sends every row where it went the first time.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0))
+    # The input partition separates exact copies. Unlike a random number, it is the same when a task is retried.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from buzzledger import limits
 from buzzledger.jobs import monitor
 from buzzledger.jobs.monitor import IncrementalMonitor, UnreadableRecordError, Watch, run_incremental, run_snapshot
+from buzzledger.jobs.replay import report_unfinished_runs
 from buzzledger.jobs.reporting_state import OpenBatch, ReportingState
 from buzzledger.operators.lexicon import Lexicon
 from buzzledger.plans import monitoring
@@ -174,6 +175,15 @@ def test_one_more_invocation_changes_nothing(spark, awkward_dir, tmp_path):
     assert sorted(tmp_path.rglob("*")) == files
 
 
+def test_a_run_that_arrives_out_of_order_reports_only_what_is_still_unreported(spark, watch, tmp_path):
+    listed = [record(1, "10", "디올"), record(1, "11", "디올", row_pos=1), record(2, "10", "디올")]
+    records = spark.createDataFrame([*listed, record(2, "", "디올", row_pos=1)], schemas.LISTING_RECORDS)
+    state, seen = ReportingState(spark, str(tmp_path)), records.select("post_no").limit(0)
+    for arrived in (records.where("run_id = 2"), records):
+        report_unfinished_runs(state, arrived, seen, watch.brands, watch.sentiments, watch.profile)
+    assert_same_rows(state.mentions().select("run_id", "post_no"), [(2, "10"), (2, ""), (1, "11")])
+
+
 def test_backfill_can_be_repeated_and_stores_first_runs(spark, awkward_dir, tmp_path):
     first = monitoring.backfill_new_mentions(spark, awkward_dir, str(tmp_path)).collect()
     assert_same_rows(monitoring.backfill_new_mentions(spark, awkward_dir, str(tmp_path)), first)

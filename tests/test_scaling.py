@@ -35,11 +35,22 @@ def skewed(spark):
     return spark.range(900_000).selectExpr("id", "if(id % 3 = 0, -1, id % 1000) AS key")
 
 
-def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, skewed):
+def task_sizes(rows) -> list[int]:
+    """The rows that each task gets when they are joined to an aggregate on their own key."""
+    with settings(rows.sparkSession, SHUFFLED_JOINS):
+        joined = lookup_join(rows, rows.groupBy("key").agg(F.count("key")), "key")
+        return [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_a_hot_key_is_spread_over_the_tasks_of_a_join(skewed):
     assert [row.key for row in hot_keys(skewed, ["key"])] == [-1]
-    with settings(spark, SHUFFLED_JOINS):
-        joined = lookup_join(skewed, skewed.groupBy("key").agg(F.min("id")), "key")
-        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    sizes = task_sizes(skewed)
+    assert sum(sizes) == 900_000
+    assert max(sizes) < 180_000
+
+
+def test_exact_copies_from_many_input_partitions_do_not_meet_in_one_task(spark):
+    sizes = task_sizes(spark.range(900_000, numPartitions=100).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key"))
     assert sum(sizes) == 900_000
     assert max(sizes) < 180_000
 
