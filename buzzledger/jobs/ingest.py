@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buzzledger.jobs.together import run_together
 from buzzledger.operators.extract import PAGE_KEY
 from buzzledger.profiles import Profile
 from buzzledger.sources.csv_archive import parse_exports, with_export_date
@@ -55,11 +56,12 @@ def import_exports(files: DataFrame, output: str) -> DataFrame:
     partitioned by export date. A file that is imported again replaces its own rows.
     """
     records = materialize(parse_exports(files))
-    scope = with_export_date(files.select("path"))
-    tables = {
-        "mentions": records.where("ok").drop("ok", "record"),
-        "quarantine": records.where("NOT ok").select("path", "record_no", "export_date", "record"),
-    }
-    for name, rows in tables.items():
-        replace_rows(rows, scope, f"{output}/{name}", "export_date", ["path", "record_no"])
+    scope, place = with_export_date(files.select("path")), ("path", "record_no")
+    good = records.where("ok").drop("ok", "record")
+    damaged = records.where("NOT ok").select(*place, "export_date", "record")
+    run_together(
+        files.sparkSession,
+        lambda: replace_rows(good, scope, f"{output}/mentions", "export_date", place),
+        lambda: replace_rows(damaged, scope, f"{output}/quarantine", "export_date", place),
+    )
     return records.drop("record")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzzledger.functions.clock import epoch_seconds
+from buzzledger.jobs.together import run_together
 from buzzledger.operators.lexicon import Lexicon
 from buzzledger.operators.mentions import sightings, tag_sentiment
 from buzzledger.operators.records import POSITION, numbered
@@ -184,13 +185,15 @@ class ViralPosts(Tracker):
         reading = f"struct({', '.join(POSITION)}, views) AS reading"
         arrived = materialize(numbered(sighted).selectExpr("post_no", reading, "brand", "title"))
         stored = self.progress.read(before=batch)
-        self.announcements.write(self._announce(arrived, stored), batch)
-
         offered = arrived.groupBy("post_no").agg(F.expr("max(reading.views) AS most"), F.expr("max(reading) AS last"))
         progress = offered.join(stored, "post_no", "left").selectExpr(
             "post_no", "greatest(most, best_views) AS best_views", "greatest(last, latest) AS latest"
         )
-        self.progress.apply(progress, batch)
+        run_together(
+            sighted.sparkSession,
+            lambda: self.announcements.write(self._announce(arrived, stored), batch),
+            lambda: self.progress.apply(progress, batch),
+        )
 
     def _announce(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
         """The crossing and the sighting before it are both found by aggregates, so no post is sorted in one task."""
