@@ -1,4 +1,4 @@
-"""Control over where a costly expression is evaluated."""
+"""Control over where and when an expression is evaluated."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,3 +11,13 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     towards the scan. It does not do so with the output of a generator, so the values pass through one.
     """
     return rows.select("*", F.inline(F.array(F.struct(*columns.values()))).alias(*columns))
+
+
+def constants(rows: DataFrame, *aggregates: str) -> list[Column]:
+    """Compute aggregates over all rows now, and return them as constants, by which a scan can skip files.
+
+    They travel as text, because a Python datetime would be shifted into the session's time zone.
+    """
+    computed = rows.selectExpr(*(f"{aggregate} AS value_{at}" for at, aggregate in enumerate(aggregates)))
+    texts = computed.selectExpr(*(f"string({name})" for name in computed.columns)).first()
+    return [F.lit(text).cast(field.dataType) for text, field in zip(texts, computed.schema)]

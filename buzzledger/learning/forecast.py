@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buzzledger.functions.columns import constants
 from buzzledger.sources.tables import materialize
 
 # Posts that are added to both sides of a weekday's ratio, which draws it towards 1 while there is little data.
@@ -42,7 +43,7 @@ def forecast_week(history: DataFrame) -> DataFrame:
 def backtest_last_week(posts: DataFrame) -> DataFrame:
     """Forecast the latest seven days from the days before, beside the ``actual`` and the week-old ``naive`` count."""
     counts = materialize(daily_posts(posts))
-    dated = counts.withColumn("last_day", F.lit(counts.selectExpr("max(local_day) - 7").first()[0]).cast("date"))
+    dated = counts.withColumn("last_day", constants(counts, "max(local_day) - 7")[0])
     key = ["board", "brand", "local_day"]
     return (
         forecast_week(dated.where("local_day <= last_day"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buzzledger.functions.clock import seconds_between
+from buzzledger.functions.columns import constants
 from buzzledger.operators.posts import first_sighting, with_posted_time
 from buzzledger.operators.records import POSITION, numbered
 from buzzledger.operators.skew import lookup_join
@@ -38,8 +39,8 @@ def next_day_examples(sighted: DataFrame, runs: DataFrame) -> DataFrame:
     next_day = lookup_join(readings, firsts, "post_no").where(f"local_ts BETWEEN {earliest} AND {latest}")
     pairs = first_sighting(next_day, "first", "views").selectExpr("post_no", "first.*", "views AS actual_views")
     examples = materialize(pairs.where("views >= 0 AND actual_views >= 0").withColumnRenamed("views", "first_views"))
-    last_training_day = examples.selectExpr(f"date(max(local_ts)) - {HOLDOUT_DAYS}").first()[0]
-    return examples.withColumn("holdout", F.expr("date(local_ts)") > F.lit(last_training_day))
+    (last_training_day,) = constants(examples, f"date(max(local_ts)) - {HOLDOUT_DAYS}")
+    return examples.withColumn("holdout", F.expr("date(local_ts)") > last_training_day)
 
 
 def fit_growth(examples: DataFrame) -> LinearRegressionModel:

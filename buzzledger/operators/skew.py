@@ -19,6 +19,7 @@ ROW_OVERHEAD_BYTES = 64
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
     """The keys whose groups are too large for one task, judged from a sample. They steer plans, never results."""
     limit = limits.max_group_rows(rows.sparkSession)
+    # Input with fewer bytes than a task may take rows is not worth a job to sample it.
     if _estimated_bytes(rows) < limit:
         return []
     fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)

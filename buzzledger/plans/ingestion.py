@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buzzledger.functions.clock import epoch_seconds
 from buzzledger.jobs.ingest import PageStore, import_exports
 from buzzledger.jobs.post_tables import PostState, brand_changes, mention_table, merge_brand_changes
 from buzzledger.operators import extract
@@ -11,18 +10,23 @@ from buzzledger.operators.mentions import tag_brand, tag_sentiment
 from buzzledger.operators.records import POSITION, TYPED_COLUMNS, typed_records
 from buzzledger.plans.archive import Archive
 from buzzledger.profiles import BOARD_LAYOUT, LINK_LIST_LAYOUT, SNAPSHOT, Layout
+from buzzledger.sources import schemas
+from buzzledger.sources.drop_folder import read_files
 from buzzledger.sources.folders import output_folder
-from buzzledger.sources.tables import replace_runs, publish
+from buzzledger.sources.tables import publish, replace_runs
 from buzzledger.streaming.inbox import deliveries
 
 ARRIVAL_BATCHES = 3
 
 
-def ingest_page_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The page table after loading the crawler's uploads: each page's newest upload, decoded leniently."""
-    archive = Archive(spark, data_dir)
-    store = PageStore(spark, output_folder(spark, output, "pages"))
-    store.load(archive.table("page_files"), archive.profile)
+def ingest_page_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: str | None = None
+) -> DataFrame:
+    """Each page's newest upload, decoded leniently, after loading the table of uploads or a folder of files."""
+    archive, output = Archive(spark, data_dir), output_folder(spark, output, "pages")
+    store = PageStore(spark, output)
+    store.load(read_files(spark, files or archive.path("page_files"), schemas.PAGE_FILES), archive.profile)
+    publish(store.stray_files(), output, "stray_files")
     return store.summary()
 
 
@@ -66,7 +70,7 @@ def upsert_post_state(spark: SparkSession, data_dir: str, output: str | None = N
     """Every post's current title, brand and counts, after taking the records in batches as they reached storage."""
     archive = Archive(spark, data_dir)
     state = PostState(spark, output_folder(spark, output, "posts"))
-    for records in deliveries(archive.records, epoch_seconds("stored_at"), ARRIVAL_BATCHES):
+    for records in deliveries(archive.records, "stored_at", ARRIVAL_BATCHES):
         state.upsert(typed_records(records, archive.profile), archive.brands, archive.sentiments)
     return state.read()
 

@@ -1,9 +1,7 @@
 """The streaming jobs, fed with a stored table in several deliveries. Each job stops after one and starts again."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from buzzledger.functions.clock import epoch_seconds
 from buzzledger.plans.archive import Archive
 from buzzledger.sources.folders import output_folder, scratch_folder
 from buzzledger.streaming.completeness import track_completeness
@@ -19,29 +17,29 @@ def continuous_monitor(spark: SparkSession, data_dir: str, output: str | None =
     """The mention table after the stored pages have arrived as a stream, each post reported in one run only."""
     archive = Archive(spark, data_dir)
     inbox, output = scratch_folder(spark), output_folder(spark, output, "continuous")
-    for _ in deliver(deliveries(archive.table("listing_pages"), F.col("run_id"), PAGE_DELIVERIES), inbox):
+    for _ in deliver(deliveries(archive.table("listing_pages"), "run_id", PAGE_DELIVERIES), inbox):
         mentions = run_continuous(spark, inbox, archive.path("seen_lines"), output, archive.watch)
     return mentions
 
 
 def stream_daily_brand_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Live daily counts of brand sightings by sentiment, with those over two days late counted apart."""
-    return _replay_records(Archive(spark, data_dir), epoch_seconds("stored_at"), DailyCounts, output)
+    return _replay_records(Archive(spark, data_dir), "stored_at", DailyCounts, output)
 
 
 def stream_negative_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Three-day windows in which a quarter or more of a brand's listed posts were negative."""
-    return _replay_records(Archive(spark, data_dir), epoch_seconds("stored_at"), NegativeAlerts, output)
+    return _replay_records(Archive(spark, data_dir), "stored_at", NegativeAlerts, output)
 
 
 def stream_viral_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One announcement when a branded post first passes 1,000, 10,000 or 100,000 views."""
-    return _replay_records(Archive(spark, data_dir), F.col("run_id"), ViralPosts, output)
+    return _replay_records(Archive(spark, data_dir), "run_id", ViralPosts, output)
 
 
 def stream_buzz_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Episodes during which negative posts about a brand stayed visible on a board."""
-    return _replay_records(Archive(spark, data_dir), epoch_seconds("stored_at"), BuzzEpisodes, output)
+    return _replay_records(Archive(spark, data_dir), "stored_at", BuzzEpisodes, output)
 
 
 def stream_run_completeness(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -50,14 +48,14 @@ def stream_run_completeness(spark: SparkSession, data_dir: str, output: str | No
     page_inbox, run_inbox = scratch_folder(spark), scratch_folder(spark)
     output = output_folder(spark, output, "completeness")
     # The job never looks at a page's content, so that is not copied into the inbox.
-    pages = deliveries(archive.table("listing_pages").drop("html"), epoch_seconds("stored_at"), DELIVERIES)
-    runs = deliveries(archive.table("crawl_runs"), epoch_seconds("run_ts"), DELIVERIES)
+    pages = deliveries(archive.table("listing_pages").drop("html"), "stored_at", DELIVERIES)
+    runs = deliveries(archive.table("crawl_runs"), "run_ts", DELIVERIES)
     for _ in zip(deliver(pages, page_inbox), deliver(runs, run_inbox)):
         statuses = track_completeness(spark, page_inbox, run_inbox, output, archive.profile)
     return statuses
 
 
-def _replay_records(archive: Archive, arrival: Column, kind: type[Tracker], output: str | None) -> DataFrame:
+def _replay_records(archive: Archive, arrival: str, kind: type[Tracker], output: str | None) -> DataFrame:
     inbox, output = scratch_folder(archive.spark), output_folder(archive.spark, output, kind.__name__)
     tracker = kind(output, archive.table("crawl_runs"), archive.brands, archive.sentiments, archive.profile)
     for _ in deliver(deliveries(archive.records, arrival, DELIVERIES), inbox):

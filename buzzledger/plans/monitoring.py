@@ -1,7 +1,6 @@
 """The monitors from end to end, and the jobs that keep their ledger."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from buzzledger.jobs import replay
 from buzzledger.jobs.monitor import run_incremental, run_snapshot
@@ -16,6 +15,7 @@ from buzzledger.sources.folders import output_folder
 from buzzledger.sources.ledger_text import load_seen, read_numbered_lines, save_seen
 from buzzledger.sources.pages import scan_pages
 from buzzledger.sources.tables import materialize, publish
+from buzzledger.streaming.inbox import deliveries
 
 
 def snapshot_monitor(
@@ -58,8 +58,7 @@ def resume_stopped_monitor(spark: SparkSession, data_dir: str, output: str | Non
     archive = Archive(spark, data_dir)
     output = output_folder(spark, output, "resume")
     inputs = (archive.seen, archive.brands, archive.sentiments, archive.profile)
-    midpoint = archive.records.selectExpr("min(run_id) DIV 2 + max(run_id) DIV 2").first()[0]
-    earlier_runs = archive.records.where(F.col("run_id") <= midpoint)
+    earlier_runs, _ = deliveries(archive.records, "run_id", 2)
 
     replay.report_unfinished_runs(ReportingState(spark, output), earlier_runs, *inputs)
     replay.write_unfinished_mentions(ReportingState(spark, output), archive.records, *inputs)

@@ -2,9 +2,11 @@
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buzzledger.functions.columns import constants
+
 
 def read_inbox(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
     """The rows of every file that appears under the folder. A file must appear whole and never change."""
@@ -23,11 +25,11 @@ def handle_arrivals(
     writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
 
 
-def deliveries(table: DataFrame, arrival: Column, count: int) -> list[DataFrame]:
-    """Cut a table into ``count`` consecutive spans of a non-null number. Rows of equal value stay together."""
-    low, high = (int(value or 0) for value in table.select(F.min(arrival), F.max(arrival)).first())
-    cuts = [low + (high - low) * step // count for step in range(1, count)]
-    is_after = [F.lit(True), *(arrival > cut for cut in cuts), F.lit(False)]
+def deliveries(table: DataFrame, column: str, count: int) -> list[DataFrame]:
+    """Cut a table into ``count`` consecutive spans of a non-null number or time. Rows of equal value stay together."""
+    quantiles = (f"percentile_approx({column}, {step / count})" for step in range(1, count))
+    cuts = constants(table.select(column).distinct(), *quantiles) if count > 1 else []
+    is_after = [F.lit(True), *(F.col(column) > cut for cut in cuts), F.lit(False)]
     return [table.where(start & ~end) for start, end in zip(is_after, is_after[1:])]
 
 

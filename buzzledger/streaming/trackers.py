@@ -2,17 +2,19 @@
 
 A tracker keeps its history in Parquet and, for each batch, works only on the days or posts that the batch
 touches. It reads its tables as they stood before the batch and writes under the batch's number, so handling a
-batch again gives the same tables. Records may arrive more than once.
+batch again gives the same tables. Records may arrive more than once. A tracker that dates its rows needs a run to
+be registered before the run's records arrive.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buzzledger.functions.clock import epoch_seconds
+from buzzledger.functions.columns import constants
 from buzzledger.jobs.together import run_together
 from buzzledger.operators.lexicon import Lexicon
 from buzzledger.operators.mentions import sightings, tag_sentiment
@@ -67,18 +69,12 @@ class Tracker(ABC):
         return distinct.join(with_local_time(self.runs, self.profile), "run_id")
 
 
-def _span(rows: DataFrame, column: str) -> tuple[Column, Column]:
-    """The column's least and greatest value as constants, by which a scan can skip files."""
-    # They travel as text, because a Python datetime would be shifted into the session's time zone.
-    low, high = rows.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
-    return F.lit(low).cast(rows.schema[column].dataType), F.lit(high).cast(rows.schema[column].dataType)
-
-
 def _log_unseen(log: BatchLog, rows: DataFrame, batch: int) -> DataFrame:
     """Store and return the rows at positions that no earlier batch brought."""
     if log.batches(before=batch):
         rows = materialize(rows)
-        earlier = log.read(before=batch).where(F.col("run_id").between(*_span(rows, "run_id")))
+        first_run, last_run = constants(rows, "min(run_id)", "max(run_id)")
+        earlier = log.read(before=batch).where(F.col("run_id").between(first_run, last_run))
         rows = rows.join(earlier, list(POSITION), "left_anti")
     return log.write(rows, batch)
 
@@ -145,7 +141,7 @@ class NegativeAlerts(Tracker):
         arrived = self.listed_posts.write(dated.selectExpr("local_day", "brand", "post_no", is_negative), batch)
 
         reach = self.days - 1
-        first_day, last_day = _span(arrived, "local_day")
+        first_day, last_day = constants(arrived, "min(local_day)", "max(local_day)")
         is_touched = F.col("window_start").between(first_day - reach, last_day)
         alerts = (
             self.listed_posts.read()
@@ -252,7 +248,7 @@ class BuzzEpisodes(Tracker):
         reopened = stored.where(f"last_ts + INTERVAL {self.gap_hours} HOURS >= since")
         starts = earliest.union(reopened.select(*pair, "first_ts")).groupBy(pair).agg(F.expr("min(since) AS since"))
         starts = materialize(starts)
-        recent = self.sightings.read().where(F.col("run_ts") >= _span(starts, "since")[0])
+        recent = self.sightings.read().where(F.col("run_ts") >= constants(starts, "min(since)")[0])
         episodes = self._episodes(recent.join(starts, pair).where("run_ts >= since"))
         self.episodes.apply(materialize(episodes), batch, replacing=reopened)
 

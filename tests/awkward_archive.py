@@ -98,6 +98,9 @@ def _records(chance: random.Random, runs: list[tuple]) -> list[tuple]:
                 records += [(run_id, page_no, row_pos, *cells, replies, stored_at)] * sometimes([2, 3], 1, 0.1)
     burst_run, burst_ts, _ = runs[30]
     records += [(burst_run, 3, at, str(900 + at), "숨은것 별로", "/p", "12:00", "5", None, burst_ts) for at in range(6)]
+    for run_id, run_ts, _ in runs[20:22]:
+        sponsored = enumerate(["5", "5", "?"])
+        records += [(run_id, 4, at, "", "가람 광고", "/ad", "12:00", views, None, run_ts) for at, views in sponsored]
     chance.shuffle(records)
     return records
 

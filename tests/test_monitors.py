@@ -14,8 +14,10 @@ from buzzledger.jobs import monitor
 from buzzledger.jobs.monitor import IncrementalMonitor, UnreadableRecordError, Watch, run_incremental, run_snapshot
 from buzzledger.jobs.replay import report_unfinished_runs
 from buzzledger.jobs.reporting_state import OpenBatch, ReportingState
+from buzzledger.operators.ledger import unreported
 from buzzledger.operators.lexicon import Lexicon
 from buzzledger.plans import monitoring
+from buzzledger.plans.archive import Archive
 from buzzledger.plans.catalog import QUERIES
 from buzzledger.profiles import INCREMENTAL
 from buzzledger.sources import cosmetics, schemas
@@ -191,6 +193,9 @@ def test_backfill_can_be_repeated_and_stores_first_runs(spark, awkward_dir, tmp_
     entries |= {(post_no, None) for post_no in brute_force.starting_ledger(awkward_dir)}
     assert_same_rows(spark.read.parquet(f"{tmp_path}/ledger").drop("run_range"), entries)
 
+    again = unreported(Archive(spark, awkward_dir).sightings, spark.read.parquet(f"{tmp_path}/ledger"))
+    assert {row.post_no for row in again.collect()} == {""}
+
 
 def test_one_ledger_serves_records_pages_and_files(spark, sample_dir):
     sources = [

@@ -18,6 +18,7 @@ from buzzledger.sources.folders import shared_folder
 from buzzledger.sources.state import UpsertTable
 from buzzledger.sources.tables import materialize
 from buzzledger.streaming.completeness import track_completeness
+from buzzledger.streaming.inbox import deliveries
 from buzzledger.streaming.trackers import BuzzEpisodes, DailyCounts, NegativeAlerts, ViralPosts
 from tests.helpers import NOON, assert_same_rows, read_rows, record, run_sql, write_archive, write_rows
 
@@ -57,6 +58,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(cluster)
 
 
+@pytest.mark.parametrize("column", ["run_id", "stored_at"])
+def test_deliveries_are_consecutive_and_hold_every_row_once(spark, awkward_dir, column):
+    records = Archive(spark, awkward_dir).records
+    parts = [[row[0] for row in part.select(column).collect()] for part in deliveries(records, column, 3)]
+    assert max(parts[0]) < min(parts[1]) and max(parts[1]) < min(parts[2])
+    assert sum(map(len, parts)) == records.count()
+
+
 def test_post_state_ignores_order_and_repetition(spark, awkward_dir, tmp_path):
     archive, state = Archive(spark, awkward_dir), PostState(spark, str(tmp_path))
     for condition in ("run_id > 3000 AND page_no > 1", "run_id <= 3000 OR page_no <= 1", "page_no = 2"):
