@@ -28,10 +28,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while edges.count() > limits.max_group_rows(edges.sparkSession):
         if _is_contracted(edges):
             return edges
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = _contract(edges)
     return materialize(_union_find(edges))
 
 
+def star_components(edges: DataFrame) -> DataFrame:
+    """The result of :func:`connected_components` by joins alone, for edges that nothing has reduced beforehand."""
+    edges = materialize(edges.select("high", "low").distinct())
+    while not _is_contracted(edges):
+        edges = _contract(edges)
+    return edges
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    return materialize(_small_star(materialize(_large_star(edges))))
+
+
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.expr("min(low) AS smallest"))
 

@@ -49,6 +49,15 @@ def newest_version(spark: SparkSession, path: str) -> str | None:
     return f"{path}/version={versions[-1]}" if versions else None
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that Spark has just written to the folder the suffix that their format calls for."""
+    file_system, pattern = _locate(spark, f"{folder}/part-*{old}")
+    for status in file_system.globStatus(pattern):
+        name = status.getPath().getName()
+        if not file_system.rename(status.getPath(), _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")[1]):
+            raise OSError(f"Could not rename {name} in {folder}")
+
+
 def modified_at(spark: SparkSession, path: str) -> datetime:
     """When the file was last changed, in UTC."""
     file_system, location = _locate(spark, path)
