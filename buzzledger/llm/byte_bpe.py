@@ -46,8 +46,12 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token
     A null or empty list gives no bytes. A list with a null id, or one that the vocabulary lacks, gives null.
     """
     tokens = vocabulary.tokens
-    decode = batch_function(lambda ids: struct_of({"decoded": decode_batch(ids, tokens)}), "decoded binary", SLICE_TOKENS)
-    return add_fields(rows, decode(F.coalesce(F.col(ids_col), F.array().cast("array<int>"))))
+
+    def decode(lists: pa.Array) -> pa.StructArray:
+        return struct_of({"decoded": decode_batch(lists, tokens)})
+
+    ids = F.coalesce(F.col(ids_col), F.array().cast("array<int>"))
+    return add_fields(rows, batch_function(decode, "decoded binary", SLICE_TOKENS)(ids))
 
 
 def encode_batch(texts: pa.Array, vocabulary: Vocabulary, leaf_bytes: int) -> pa.ListArray:
@@ -120,7 +124,8 @@ def decode_batch(lists: pa.Array, tokens: pa.Array, leaf_tokens: int = 64) -> pa
     """The bytes of each list of ids: tokens are concatenated into leaves, then neighbours until one node is left."""
     ids = lists.flatten()
     is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-    nodes, counts, width = tokens.take(pc.if_else(is_known, ids, None)), pc.list_value_length(lists).to_numpy(), leaf_tokens
+    nodes = tokens.take(pc.if_else(is_known, ids, None))
+    counts, width = pc.list_value_length(lists).to_numpy(), leaf_tokens
     while (counts != 1).any():
         parents = np.maximum(-(-counts // width), 1)
         row, number = count_up(parents)

@@ -16,7 +16,7 @@ SYMBOLS = b"#*$%&|<>"
 ROLLING_BASE = np.uint64(0x100000001B3)
 SLICE_BYTES = 1 << 20
 # The largest share of a text's characters that may lie in repeated n-grams, by n.
-NGRAM_LIMITS = {2: 0.70, 3: 0.55, 5: 0.50, 8: 0.45, 10: 0.40}
+NGRAM_LIMITS = {3: 0.40, 5: 0.20, 7: 0.18, 10: 0.15}
 
 
 def measure_repetition(docs: DataFrame, lengths: tuple[int, ...] = tuple(NGRAM_LIMITS), text_col: str = "text"):
@@ -47,7 +47,7 @@ def apply_quality_rules(
     text_col: str = "text",
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    max_line_coverage: float = 0.40,
+    max_line_coverage: float = 0.20,
     ngram_limits: Mapping[int, float] = NGRAM_LIMITS,
 ) -> DataFrame:
     """Add the columns of :func:`measure_repetition` and the verdict on each text.
@@ -75,7 +75,7 @@ def _measure(texts: pa.Array, lengths: tuple[int, ...]) -> pa.StructArray:
     words, rows = flattened(pc.ascii_split_whitespace(texts))
     widths = pc.utf8_length(words).to_numpy()
     word_chars = per_text(rows, widths)
-    repeats = _repeated_ngrams(words, rows, max(3, *lengths, 1))
+    repeats = _repeated_ngrams(words, rows, max([3, *lengths]))
 
     def covered(starts: np.ndarray, n: int) -> np.ndarray:
         inside = np.zeros(len(rows), bool)
