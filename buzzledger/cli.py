@@ -1,4 +1,4 @@
-"""Monitor forum listings for brand mentions. Every path may be on any file system that Spark can reach."""
+"""Monitor forum listings for brand mentions. Paths may be local or on a cluster's file system or object store."""
 
 import argparse
 import dataclasses
@@ -11,6 +11,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from buzzledger.functions.text import decode_utf8
+from buzzledger.jobs import monitor as monitors
 from buzzledger.jobs.ingest import PageStore, import_exports
 from buzzledger.jobs.monitor import Watch, run_incremental, run_snapshot
 from buzzledger.operators.lexicon import Lexicon
@@ -43,7 +44,12 @@ def incremental(spark: SparkSession, args: Arguments) -> None:
 
 def continuous(spark: SparkSession, args: Arguments) -> None:
     """Report the runs that have arrived in an inbox since the last call."""
-    run_continuous(spark, args.inbox, args.ledger, args.output, _watch(spark, args))
+    run_continuous(spark, args.inbox, args.ledger, args.output, _watch(spark, args), args.save_ledger)
+
+
+def export_ledger(spark: SparkSession, args: Arguments) -> None:
+    """Save a monitor's stored ledger as sorted text, and print where."""
+    print(monitors.export_ledger(spark, args.output))
 
 
 def track(spark: SparkSession, args: Arguments) -> None:
@@ -68,7 +74,7 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
 
 def import_csv(spark: SparkSession, args: Arguments) -> None:
     """Load dated CSV exports into a mention table."""
-    files = read_files(spark, args.files, schemas.EXPORT_FILES)
+    files = read_files(spark, args.files, schemas.EXPORT_FILES).where("path NOT RLIKE '(^|/)[._]'")
     import_exports(files.select("path", decode_utf8("content").alias("content")), args.output)
 
 
@@ -107,7 +113,8 @@ def build_parser() -> argparse.ArgumentParser:
     watch.add_argument("--runs", required=True, help="Parquet table of run_id, run_ts and board")
     watch.add_argument("--keywords", help="folder of the three keyword tables (default: built-in cosmetics lists)")
     monitor = options(watch)
-    monitor.add_argument("--strict", action="store_true", help="fail, reporting nothing, on an unreadable record")
+    monitor.add_argument("--strict", action="store_true", help="let an unreadable record fail its whole run")
+    monitor.add_argument("--rows-per-mail", type=int, help="continue a report in a further part after so many rows")
     monitor.add_argument("--base-url", help="the site's origin, which is put before each href")
     monitor.add_argument("--template", type=_template, help="JSON file with the report's wording and styling")
     pages = options()
@@ -122,7 +129,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(snapshot, pages, monitor)
     command(incremental, pages, ledger, monitor)
-    command(continuous, inbox, ledger, monitor)
+    live = command(continuous, inbox, ledger, monitor)
+    live.add_argument("--save-ledger", action="store_true", help="also save the whole ledger as text")
+    command(export_ledger, job)
     command(track, inbox, watch).add_argument("table", choices=TRACKERS)
     command(completeness, inbox, site).add_argument("--run-inbox", required=True, help="inbox of run announcements")
     command(ingest, files, site)

@@ -1,12 +1,14 @@
 """The monitor from end to end: listing pages in; mentions, CSV files and reports out.
 
 The output folder gets ``mentions``, ``quarantine`` (unreadable records with their reason), ``csv`` and ``reports``.
-The incremental monitor also keeps its state there.
+The incremental monitor also keeps its state there. Under a strict profile, a run with a quarantined record fails: it
+gets no mentions, file or report and adds nothing to the ledger, while the other runs go ahead.
 """
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from buzzledger.jobs.reporting_state import ReportingState
 from buzzledger.jobs.together import run_together
@@ -17,20 +19,14 @@ from buzzledger.operators.mentions import findings, select_mentions
 from buzzledger.operators.records import in_page_range, rejected, valid
 from buzzledger.operators.report import report_mails
 from buzzledger.operators.runs import stamps_of
+from buzzledger.operators.skew import lookup_join
 from buzzledger.profiles import Profile
 from buzzledger.sources.csv_export import export_csv
+from buzzledger.sources.folders import scratch_scope
 from buzzledger.sources.ledger_text import load_seen, save_seen
-from buzzledger.sources.state import BatchLog
 from buzzledger.sources.tables import materialize, replace_runs
 
-REPORT_SCHEMA = (
-    "run_id bigint, part int, report_date string, as_of string, subject string, "
-    "mentions bigint, shown bigint, brands string, html string"
-)
-
-
-class UnreadableRecordError(ValueError):
-    """A strict monitor met a record without a link or with an unreadable count."""
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -43,19 +39,27 @@ class Watch:
     display: DataFrame
     runs: DataFrame
 
-    def find(self, pages: DataFrame) -> DataFrame:
-        """Parse the pages once, and store their sightings and unreadable records for the steps that follow."""
+    def read(self, pages: DataFrame, page_keys: DataFrame) -> list[DataFrame]:
+        """Store and return the pages' sightings and unreadable records, and the stamps of their runs."""
         records = page_records(in_page_range(pages, self.profile), self.profile.layout)
-        return materialize(findings(records, self.brands, self.profile))
+        return run_together(
+            pages.sparkSession,
+            lambda: materialize(findings(records, self.brands, self.profile)),
+            lambda: materialize(stamps_of(page_keys, self.runs, self.profile)),
+        )
 
-    def check(self, rejects: DataFrame) -> DataFrame:
-        """Return the rejects, unless the profile is strict and there are any."""
-        if self.profile.strict and (reject := rejects.first()):
-            raise UnreadableRecordError(f"Unreadable record: {reject.asDict()}")
-        return rejects
+    def passing(self, stamps: DataFrame, rejects: DataFrame) -> DataFrame:
+        """The stamps of the runs that these rejects do not fail."""
+        if not self.profile.strict:
+            return stamps
+        failed = rejects.select("run_id").distinct()
+        count, first = failed.selectExpr("count(*)", "min(run_id)").first()
+        if count:
+            log.error("Unreadable records failed %d runs, from run %d on; see the quarantine", count, first)
+        return stamps.join(failed, "run_id", "left_anti")
 
     def reports(self, mentions: DataFrame, stamps: DataFrame) -> DataFrame:
-        return report_mails(mentions, stamps, self.display, self.profile.template)
+        return report_mails(mentions, stamps, self.display, self.profile.template, self.profile.rows_per_mail)
 
 
 def run_snapshot(pages: DataFrame, output: str, watch: Watch) -> DataFrame:
@@ -63,54 +67,59 @@ def run_snapshot(pages: DataFrame, output: str, watch: Watch) -> DataFrame:
 
     Running it again replaces the outputs of the runs in ``pages`` and leaves those of other runs.
     """
-    found = watch.find(pages)
-    rejects = watch.check(rejected(found).distinct())
-    stamps = stamps_of(pages, watch.runs, watch.profile)
-    stored = replace_runs(select_mentions(valid(found), watch.sentiments), stamps, f"{output}/mentions")
-    run_together(
-        pages.sparkSession,
-        lambda: replace_runs(rejects, stamps, f"{output}/quarantine"),
-        lambda: export_csv(stored, stamps, f"{output}/csv"),
-        lambda: replace_runs(watch.reports(stored, stamps), stamps, f"{output}/reports"),
-    )
+    with scratch_scope(pages.sparkSession):
+        found, all_runs = watch.read(pages, pages)
+        rejects, sighted = rejected(found).distinct(), valid(found)
+        stamps = watch.passing(all_runs, rejects)
+        if watch.profile.strict:
+            sighted = lookup_join(sighted, stamps, "run_id", "left_semi")
+        stored = replace_runs(select_mentions(sighted, watch.sentiments), stamps, f"{output}/mentions")
+        run_together(
+            pages.sparkSession,
+            lambda: replace_runs(rejects, all_runs, f"{output}/quarantine"),
+            lambda: export_csv(stored, stamps, f"{output}/csv"),
+            lambda: replace_runs(watch.reports(stored, stamps), stamps, f"{output}/reports"),
+        )
     return stored
 
 
-class IncrementalMonitor:
-    """Reports each post in one run only, remembering reported posts and finished runs in ``output``."""
-
-    def __init__(self, output: str, watch: Watch):
-        spark = watch.runs.sparkSession
-        self.output, self.watch = output, watch
-        self.state = ReportingState(spark, output)
-        self.reports = BatchLog(spark, f"{output}/reports", REPORT_SCHEMA)
+def report_new_runs(pages: DataFrame, seen: DataFrame | None, output: str, watch: Watch) -> None:
+    """Finish the runs among ``pages`` that ``output`` does not know as finished. The ids in ``seen`` join the ledger.
 
-    def process(self, pages: DataFrame, seen: DataFrame | None = None) -> None:
-        """Finish the runs among ``pages`` that are not finished yet. The ids in ``seen`` join the ledger."""
-        batch = self.state.begin(pages, seen)
+    A post is reported in one run only. The work follows these runs, apart from one scan of the ledger's ids.
+    """
+    spark = watch.runs.sparkSession
+    state = ReportingState(spark, output)
+    with scratch_scope(spark):
+        batch = state.begin(pages, seen)
         if batch is None:
             return
-        found = self.watch.find(batch.rows)
-        mentions = batch.write_mentions(valid(found), self.watch.sentiments)
-        rejects = self.watch.check(batch.unhidden(rejected(found)))
-        stamps = stamps_of(batch.pages, self.watch.runs, self.watch.profile)
+        found, all_runs = watch.read(batch.rows, batch.pages)
+        unseen = batch.unseen(found, watch.profile.strict)
+        mentions, stamps = batch.write_mentions(unseen, watch.sentiments), watch.passing(all_runs, rejected(unseen))
         run_together(
-            pages.sparkSession,
-            lambda: batch.write_quarantine(rejects),
-            lambda: export_csv(mentions, stamps, f"{self.output}/csv"),
-            lambda: self.reports.write(self.watch.reports(mentions, stamps), batch.number),
+            spark,
+            lambda: state.quarantine_log.draft(rejected(unseen), batch.number),
+            lambda: export_csv(mentions, stamps, f"{output}/csv"),
+            lambda: state.report_log.draft(watch.reports(mentions, stamps), batch.number),
         )
         batch.save_ledger()
 
 
+def export_ledger(spark: SparkSession, output: str, seen: DataFrame | None = None) -> str:
+    """Save the ledger stored in ``output``, and ``seen``, as the next version of ``ledger_text``; return its path."""
+    stored = ReportingState(spark, output).ledger()
+    return save_seen(merge_seen(stored.limit(0) if seen is None else seen, stored), f"{output}/ledger_text")
+
+
 def run_incremental(pages: DataFrame, ledger: str, output: str, watch: Watch) -> DataFrame:
     """Report the mentions that neither the text ledger nor an earlier run has, and return the mention table.
 
     The next text ledger is saved last, in ``ledger_text`` under the output folder. After a stop at any point, the
     same call picks up where the job left off.
     """
-    seen = load_seen(pages.sparkSession, ledger)
-    monitor = IncrementalMonitor(output, watch)
-    monitor.process(pages, seen)
-    save_seen(merge_seen(seen, monitor.state.ledger()), f"{output}/ledger_text")
-    return monitor.state.mentions()
+    spark = pages.sparkSession
+    seen = load_seen(spark, ledger)
+    report_new_runs(pages, seen, output, watch)
+    export_ledger(spark, output, seen)
+    return ReportingState(spark, output).mentions()

@@ -1,22 +1,24 @@
 """What the incremental jobs remember between invocations.
 
 An invocation handles all unfinished runs as one numbered batch. Saving the batch's ledger additions is its last
-write and its commit: until then its outputs do not count, and the next invocation writes the same batch again.
+write and its commit. Until then its tables are drafts, and the next invocation writes the same batch again.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzledger.operators.extract import PAGE_KEY
-from buzzledger.operators.ledger import LEDGER_SCHEMA, ledger_entries, not_yet_seen, unreported
+from buzzledger.operators.ledger import ENTERING_RUN, LEDGER_SCHEMA, not_yet_seen
 from buzzledger.operators.lexicon import Lexicon
-from buzzledger.operators.mentions import MENTION_SCHEMA, SIGHTING_COLUMNS, select_mentions
+from buzzledger.operators.mentions import MENTION_SCHEMA, SIGHTING_COLUMNS, tag_sentiment
 from buzzledger.operators.ordering import ordering
-from buzzledger.operators.records import POSITION, REJECT_SCHEMA
+from buzzledger.operators.records import POSITION, REJECT_SCHEMA, rejected, valid
+from buzzledger.operators.report import MAIL_SCHEMA
 from buzzledger.operators.skew import lookup_join
+from buzzledger.operators.strict import failed_runs
 from buzzledger.sources.state import BatchLog
 from buzzledger.sources.tables import materialize
 
@@ -26,7 +28,7 @@ PAGE_KEY_SCHEMA = "run_id bigint, page_no bigint"
 
 
 class ReportingState:
-    """The ledger, the pages of finished runs, and the mentions and rejects of those runs."""
+    """The ledger, the pages of finished runs, and the mentions, rejects and reports of those runs."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.ledger_log = BatchLog(spark, f"{folder}/ledger", LEDGER_SCHEMA)
@@ -34,9 +36,10 @@ class ReportingState:
         self.refused_pages = BatchLog(spark, f"{folder}/refused_pages", PAGE_KEY_SCHEMA)
         self.mention_log = BatchLog(spark, f"{folder}/mentions", MENTION_SCHEMA)
         self.quarantine_log = BatchLog(spark, f"{folder}/quarantine", REJECT_SCHEMA)
+        self.report_log = BatchLog(spark, f"{folder}/reports", MAIL_SCHEMA)
 
     def has_started(self) -> bool:
-        return self.ledger_log.next_batch() > 0
+        return self.ledger_log.has(0)
 
     def ledger(self) -> DataFrame:
         """Each known id with the run that reported it, or null if it came from a starting ledger."""
@@ -47,36 +50,41 @@ class ReportingState:
 
     def committed(self, table: BatchLog) -> DataFrame:
         """The rows of the batches whose ledger additions were saved."""
-        return table.read(before=self.ledger_log.next_batch())
+        return table.read(before=self.publish())
 
     def finished_runs(self) -> DataFrame:
         return self.committed(self.page_log).select("run_id").distinct()
 
+    def publish(self) -> int:
+        """Bring out the last committed batch's drafts, which a stop may have left, and return the next number."""
+        number = self.ledger_log.next_batch()
+        for table in (self.mention_log, self.quarantine_log, self.report_log):
+            table.publish(number - 1)
+        return number
+
     def begin(self, rows: DataFrame, seen: DataFrame | None = None) -> "OpenBatch | None":
         """Open a batch for the unfinished runs among these pages or records; None if there are none."""
-        number = self.ledger_log.next_batch()
-        finished = self.finished_runs().selectExpr("run_id", "true AS is_finished")
-        pages = materialize(rows.selectExpr(*PAGE_KEY).distinct().join(finished, "run_id", "left"))
-        last_finished, first_open = pages.selectExpr(
-            "max(run_id) FILTER (WHERE is_finished)", "min(run_id) FILTER (WHERE is_finished IS NULL)"
-        ).first()
-        if last_finished is not None:
-            self._refuse(pages.where("is_finished").drop("is_finished"))
-        if first_open is None:
+        number = self.publish()
+        first_run, last_run = rows.selectExpr("min(run_id)", "max(run_id)").first()
+        if first_run is None:
             return None
-
-        pages = self.page_log.write(pages.where("is_finished IS NULL").drop("is_finished"), number)
-        if last_finished is not None:
-            # The bound lets the scan skip the files of older runs. Only runs that came out of order need a join.
-            rows = rows.where(F.col("run_id") >= first_open)
-            if last_finished > first_open:
-                rows = lookup_join(rows, pages.select("run_id").distinct(), "run_id", "left_semi")
-        return OpenBatch(self, number, rows, pages, seen)
-
-    def _refuse(self, of_finished_runs: DataFrame) -> None:
+        pages = rows.selectExpr(*PAGE_KEY).distinct()
+        # The bounds let the scan skip the files of other days. Usually nothing is left, and all the runs are new.
+        handled = self.page_log.read(before=number).where(F.col("run_id").between(first_run, last_run))
+        if number > 0 and handled.count():
+            finished = handled.selectExpr("run_id", "true AS is_finished").distinct()
+            marked = materialize(pages.join(finished, "run_id", "left"))
+            self._refuse(marked.where("is_finished").drop("is_finished"), handled)
+            pages = marked.where("is_finished IS NULL").drop("is_finished")
+            (first_open,) = pages.selectExpr("min(run_id)").first()
+            if first_open is None:
+                return None
+            rows = lookup_join(rows.where(F.col("run_id") >= first_open), finished, "run_id", "left_anti")
+        return OpenBatch(self, number, rows, self.page_log.write(pages, number), seen)
+
+    def _refuse(self, of_finished_runs: DataFrame, handled: DataFrame) -> None:
         """List the pages that are new to a finished run. Its report has gone out, and later runs have built on it."""
-        known = self.committed(self.page_log).union(self.refused_pages.read())
-        late = of_finished_runs.join(known, list(PAGE_KEY), "left_anti")
+        late = of_finished_runs.join(handled.union(self.refused_pages.read()), list(PAGE_KEY), "left_anti")
         if count := late.count():
             self.refused_pages.write(late, self.refused_pages.next_batch())
             log.warning("Refused %d new pages of finished runs; see %s", count, self.refused_pages.path)
@@ -96,7 +104,7 @@ class ReportingState:
         return added.withColumn("ledger_size", F.col("ledger_size") + starting_size)
 
 
-@dataclass(frozen=True)
+@dataclass
 class OpenBatch:
     """A batch that is not committed yet. ``rows`` is the input of its runs, and ``pages`` their page keys."""
 
@@ -105,30 +113,37 @@ class OpenBatch:
     rows: DataFrame
     pages: DataFrame
     seen: DataFrame | None
-
-    def write_mentions(self, sighted: DataFrame, sentiments: Lexicon) -> DataFrame:
-        """Store and return the sightings that are due to be reported."""
-        due = unreported(sighted.selectExpr(*SIGHTING_COLUMNS), self._known_among(sighted))
-        mentions = select_mentions(due, sentiments)
-        return self.state.mention_log.write(mentions.sortWithinPartitions(*POSITION), self.number)
-
-    def unhidden(self, rejects: DataFrame) -> DataFrame:
-        """The distinct rejects that the ledger did not hide from their run. Call it after :meth:`write_mentions`."""
-        return not_yet_seen(rejects.distinct(), ledger_entries(self._written_mentions(), self._known_among(rejects)))
-
-    def write_quarantine(self, rejects: DataFrame) -> None:
-        self.state.quarantine_log.write(rejects.sortWithinPartitions(*POSITION), self.number)
+    _entries: DataFrame = field(init=False)
+
+    def unseen(self, found: DataFrame, strict: bool = False) -> DataFrame:
+        """The distinct findings that the ledger did not hide from their run. This is the batch's one scan of it.
+
+        If ``strict``, a run that is left with an unreadable record fails: it keeps those records and nothing else.
+        """
+        known = self._known_ids(found)
+        if strict:
+            known = materialize(known)
+            failed = materialize(failed_runs(rejected(found), valid(found), known.select("post_no").distinct()))
+            passing = lookup_join(valid(found), failed, "run_id", "left_anti")
+            found = passing.unionByName(found.where("reject_reason IS NOT NULL"))
+        offered = valid(found).where("post_no != ''").selectExpr("post_no", "run_id", "false AS is_stored")
+        ids = offered.unionByName(known, allowMissingColumns=True).groupBy("post_no")
+        self._entries = materialize(ids.agg(F.expr(ENTERING_RUN), F.expr("any(is_stored) AS is_stored")))
+        return materialize(not_yet_seen(found, self._entries).distinct().sortWithinPartitions(*POSITION))
+
+    def write_mentions(self, unseen: DataFrame, sentiments: Lexicon) -> DataFrame:
+        """Store and return the mentions among the result of :meth:`unseen`."""
+        mentions = tag_sentiment(valid(unseen).selectExpr(*SIGHTING_COLUMNS), sentiments)
+        return self.state.mention_log.draft(mentions, self.number)
 
     def save_ledger(self) -> None:
-        """Commit the batch by adding the ids of its stored mentions, and any new starting ids, to the ledger."""
-        stored = self.state.ledger().select("post_no")
-        imported = stored.limit(0) if self.seen is None else self.seen.join(stored, "post_no", "left_anti")
-        self.state.ledger_log.write(ledger_entries(self._written_mentions(), imported), self.number)
-
-    def _written_mentions(self) -> DataFrame:
-        return self.state.mention_log.read_batches([self.number])
-
-    def _known_among(self, rows: DataFrame) -> DataFrame:
-        """The ledger narrowed to these rows' ids, so that a small batch scans a large ledger without shuffling it."""
-        known = self.state.ledger().select("post_no").join(rows.select("post_no").distinct(), "post_no", "left_semi")
-        return known if self.seen is None else known.union(self.seen)
+        """Commit the batch by adding the ids of its mentions, and any new starting ids, to the ledger."""
+        self.state.ledger_log.write(self._entries.where("NOT is_stored").drop("is_stored"), self.number)
+        self.state.publish()
+
+    def _known_ids(self, found: DataFrame) -> DataFrame:
+        """The starting ids, and the ledger narrowed to those and the found ones, so that it need not be shuffled."""
+        starting = found.select("post_no").limit(0) if self.seen is None else self.seen.select("post_no")
+        asked = found.select("post_no").union(starting).distinct()
+        stored = self.state.ledger_log.read(before=self.number).join(asked, "post_no", "left_semi")
+        return stored.selectExpr("post_no", "true AS is_stored").union(starting.selectExpr("post_no", "false"))

@@ -2,16 +2,18 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit the steps side by side, so that short stages do not leave the cluster idle.
 
-    It returns, or raises the first failure, only when all have ended. They inherit the caller's job group.
+    It returns their results, or raises the first failure, only when all have ended. They inherit the caller's job
+    group and scope for scratch folders.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        for started in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
-            started.result()
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]

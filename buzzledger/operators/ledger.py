@@ -12,6 +12,8 @@ from buzzledger.functions.text import is_digits, strip
 from buzzledger.operators.skew import lookup_join
 
 LEDGER_SCHEMA = "post_no string, run_id bigint"
+# An id's reporting run, as an aggregate over its offers. A null offer means that the id was known beforehand.
+ENTERING_RUN = "if(every(run_id IS NOT NULL), min(run_id), NULL) AS run_id"
 # The numeric value at which ids that are not numbers are sorted.
 LABEL_SORT_VALUE = 10**12
 
@@ -42,7 +44,7 @@ def ledger_entries(sighted: DataFrame, seen: DataFrame) -> DataFrame:
     """The ledger after all runs: each id with its reporting ``run_id``, which is null for the ids in ``seen``."""
     offered = sighted.where("post_no != ''").selectExpr("post_no", "run_id")
     entries = offered.unionByName(seen.select("post_no"), allowMissingColumns=True)
-    return entries.groupBy("post_no").agg(F.expr("if(every(run_id IS NOT NULL), min(run_id), NULL) AS run_id"))
+    return entries.groupBy("post_no").agg(F.expr(ENTERING_RUN))
 
 
 def unreported(sighted: DataFrame, seen: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buzzledger.functions.text import escape_html, shorten, sql_string
@@ -12,6 +12,14 @@ from buzzledger.profiles import ReportTemplate
 
 TITLE_LENGTH = 50
 ROWS_PER_MAIL = 5000
+MAIL_SCHEMA = (
+    "run_id bigint, part int, report_date string, as_of string, subject string, "
+    "mentions bigint, shown bigint, brands string, html string"
+)
+# Rows are first joined within blocks of this many positions of one page.
+BLOCK_POSITIONS = 1024
+# Spark holds no row of 2 GiB, and a section has its rows in two cells.
+MAX_CELL_BYTES = 1000 << 20
 # The column headings of a section, and the text of each row's link.
 HEADINGS = ("글번호", "제목", "댓글수", "조회수", "감성", "작성시간", "링크")
 LINK_TEXT = "바로가기"
@@ -35,7 +43,7 @@ def report_rows(ordered: DataFrame, title_length: int = TITLE_LENGTH) -> DataFra
 
 def brand_sections(mentions: DataFrame, display: DataFrame, template: ReportTemplate) -> DataFrame:
     """One headed HTML table for each run and displayed brand that has mentions."""
-    return _sections(_with_rank(mentions, display), ["run_id"], template)
+    return _sections(_with_rank(mentions, display), ["run_id"], ["run_id", "brand"], template)
 
 
 def run_reports(mentions: DataFrame, stamps: DataFrame, display: DataFrame, template: ReportTemplate) -> DataFrame:
@@ -50,17 +58,20 @@ def report_mails(
     stamps: DataFrame,
     display: DataFrame,
     template: ReportTemplate,
-    rows_per_mail: int = ROWS_PER_MAIL,
+    rows_per_mail: int | None = ROWS_PER_MAIL,
 ) -> DataFrame:
     """Each stamped run's report with its subject, continued in a further ``part`` after ``rows_per_mail`` rows.
 
     ``mentions`` counts the whole run; ``shown`` and ``brands`` describe the part. A run that fits one part gets
-    the document of :func:`run_reports`, and no task ever holds more than a part.
+    the document of :func:`run_reports`, and no task ever holds more than a part. Without a limit, every run has one.
     """
-    rows = order_mentions(mentions, display).selectExpr("*", f"int((row_no - 1) DIV {rows_per_mail}) + 1 AS part")
-    bodies = _bodies(rows, ["run_id", "part"], template).drop("mentions")
-    totals = mentions.groupBy("run_id").agg(F.expr("count(*) AS mentions"))
-    mails = _documents(stamps.join(totals, "run_id", "left").join(bodies, "run_id", "left"), template)
+    if rows_per_mail is None:
+        bodies = _bodies(_with_rank(mentions, display, "left"), ["run_id"], template).withColumn("part", F.lit(1))
+    else:
+        rows = order_mentions(mentions, display).selectExpr("*", f"int((row_no - 1) DIV {rows_per_mail}) + 1 AS part")
+        totals = mentions.groupBy("run_id").agg(F.expr("count(*) AS mentions"))
+        bodies = totals.join(_bodies(rows, ["run_id", "part"], template).drop("mentions"), "run_id", "left")
+    mails = _documents(stamps.join(bodies, "run_id", "left"), template)
     subject = F.concat(_filled(template.subject), F.expr("if(part > 1, ' (' || part || ')', '')"))
     return mails.withColumn("subject", subject).selectExpr(
         "run_id", "coalesce(part, 1) AS part", "report_date", "as_of", "subject", "mentions", "shown", "brands", "html"
@@ -73,21 +84,36 @@ def _with_rank(mentions: DataFrame, display: DataFrame, how: str = "inner") -> D
     return lookup_join(mentions, display, "brand", how)
 
 
-def _sections(rows: DataFrame, keys: Sequence[str], template: ReportTemplate) -> DataFrame:
-    """Mentions without a display rank are counted, but their section is null."""
+def row_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table rows of each brand, rendered, sorted and joined within small blocks that spread a run over all tasks.
+
+    Mentions without a display rank are counted, but their ``rows_html`` is null.
+    """
     link = F.concat(F.lit('<a href="'), escape_html("link"), F.lit(f'">{LINK_TEXT}</a>'))
     texts = ("post_no", "short_title", "string(replies)", "string(views)", "sentiment", "posted_text")
     cells = F.concat_ws("</td><td>", *map(escape_html, texts), link)
     row_html = F.concat(F.lit("<tr><td>"), cells, F.lit("</td></tr>"))
-    headings = "".join(f"<th>{heading}</th>" for heading in HEADINGS)
-    opening = F.lit(f"</h3>{template.table_start}<tr>{headings}</tr>")
     return (
         rows.withColumn("short_title", shorten("title", TITLE_LENGTH))
         .withColumn("row_html", F.when(F.expr("display_rank IS NOT NULL"), row_html))
+        .groupBy(*keys, "brand", "display_rank", "page_no", F.expr(f"row_pos DIV {BLOCK_POSITIONS} AS block"))
+        .agg(F.expr("count(*) AS mentions"), F.expr("listagg(row_html) WITHIN GROUP (ORDER BY row_pos) AS rows_html"))
+    )
+
+
+def _sections(rows: DataFrame, keys: Sequence[str], cell: Sequence[str], template: ReportTemplate) -> DataFrame:
+    """Join the blocks in order. Those that agree in ``cell`` end up in one string, whose size is checked first."""
+    headings = "".join(f"<th>{heading}</th>" for heading in HEADINGS)
+    opening = F.lit(f"</h3>{template.table_start}<tr>{headings}</tr>")
+    cell_bytes = F.sum(F.octet_length("rows_html")).over(Window.partitionBy(*cell))
+    refusal = F.raise_error(F.expr("'The report of run ' || run_id || ' cannot fit one cell; write it in parts'"))
+    return (
+        row_blocks(rows, keys)
+        .withColumn("rows_html", F.when(cell_bytes > MAX_CELL_BYTES, refusal).otherwise(F.col("rows_html")))
         .groupBy(*keys, "brand", "display_rank")
         .agg(
-            F.expr("count(*) AS mentions"),
-            F.expr("listagg(row_html) WITHIN GROUP (ORDER BY page_no, row_pos) AS rows_html"),
+            F.expr("sum(mentions) AS mentions"),
+            F.expr("listagg(rows_html) WITHIN GROUP (ORDER BY page_no, block) AS rows_html"),
         )
         .withColumn("html", F.concat(F.lit("<h3>"), escape_html("brand"), opening, "rows_html", F.lit("</table>")))
     )
@@ -95,7 +121,7 @@ def _sections(rows: DataFrame, keys: Sequence[str], template: ReportTemplate) ->
 
 def _bodies(rows: DataFrame, keys: Sequence[str], template: ReportTemplate) -> DataFrame:
     in_display_order = "WITHIN GROUP (ORDER BY display_rank, brand)"
-    sections = _sections(rows, keys, template)
+    sections = _sections(rows, keys, keys, template)
     return sections.groupBy(*keys).agg(
         F.expr("sum(mentions) AS mentions"),
         F.expr("sum(if(display_rank IS NULL, 0, mentions)) AS shown"),

@@ -35,7 +35,11 @@ def lookup_join(
     Adaptive execution cannot split a skewed join whose other side was just aggregated on the same key, which
     is the usual case here. ``probe`` is a cheaper table with the same hot keys, to sample in place of ``rows``.
     """
-    hot = [row[key] for row in hot_keys(rows if probe is None else probe, [key])]
+    return salted_join(rows, lookup, key, [row[key] for row in hot_keys(rows if probe is None else probe, [key])], how)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how: str = "inner") -> DataFrame:
+    """:func:`lookup_join` for ``hot`` keys that are already known."""
     if not hot:
         return rows.join(lookup, key, how)
     salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from buzzledger import limits
 from buzzledger.operators.ledger import mark_seen, not_yet_seen
-from buzzledger.operators.skew import lookup_join
+from buzzledger.operators.skew import hot_keys, lookup_join
 from buzzledger.sources.tables import materialize
 
 
@@ -23,7 +23,8 @@ def failed_runs(rejects: DataFrame, sighted: DataFrame, seen: DataFrame) -> Data
 
     A run *needs* the ids of its rejects and *offers* the ids of its sightings. Runs with a need that nothing
     earlier offers fail at once. The rest are cut into stretches of consecutive runs, which tasks replay side by
-    side; what passes in one stretch then meets needs in later ones, until no further need is met.
+    side; what passes in one stretch then meets needs in later ones, until no further need is met. A run that
+    is too large for a stretch is never replayed: the joins between the rounds alone meet its needs.
     """
     needs = lookup_join(rejects.select("run_id", "post_no").distinct(), seen, "post_no", "left_anti", probe=rejects)
     wanted = rejects.select("post_no").where("post_no != ''").distinct()
@@ -31,15 +32,18 @@ def failed_runs(rejects: DataFrame, sighted: DataFrame, seen: DataFrame) -> Data
 
     hopes = materialize(mark_seen(needs, _first_offers(offers)))
     hopeless = hopes.where("NOT is_seen").select("run_id").distinct()
-    offers = offers.join(hopeless, "run_id", "left_anti")
-    needs = hopes.drop("is_seen").join(hopeless, "run_id", "left_anti")
+    offers = lookup_join(offers, hopeless, "run_id", "left_anti")
+    needs = lookup_join(hopes.drop("is_seen"), hopeless, "run_id", "left_anti")
 
     earlier_count = None
     while True:
         events = materialize(_open_events(needs, offers))
         count = events.count()
         stretches = max(1, math.ceil(count / limits.max_group_rows(seen.sparkSession)))
-        needs = materialize(_replay(events.repartitionByRange(stretches, "run_id")))
+        large = [row.run_id for row in hot_keys(events, ["run_id"])] if stretches > 1 else []
+        is_large = F.col("run_id").isin(large)
+        replayed = _replay(events.where(~is_large).repartitionByRange(stretches, "run_id"))
+        needs = materialize(replayed.unionByName(events.where(is_large & F.col("is_need")).drop("is_need")))
         if stretches == 1 or count == earlier_count:
             return needs.select("run_id").union(hopeless).distinct()
         earlier_count = count
@@ -52,8 +56,8 @@ def _first_offers(offers: DataFrame) -> DataFrame:
 def _open_events(needs: DataFrame, offers: DataFrame) -> DataFrame:
     """The needs that the runs known to pass do not meet, and the offers of the runs still in doubt."""
     blocked = needs.select("run_id").distinct()
-    unmet = not_yet_seen(needs, _first_offers(offers.join(blocked, "run_id", "left_anti")))
-    withheld = offers.join(blocked, "run_id", "left_semi")
+    unmet = not_yet_seen(needs, _first_offers(lookup_join(offers, blocked, "run_id", "left_anti")))
+    withheld = lookup_join(offers, blocked, "run_id", "left_semi")
     return unmet.selectExpr("*", "true AS is_need").unionByName(withheld.selectExpr("*", "false AS is_need"))
 
 

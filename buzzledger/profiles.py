@@ -54,8 +54,8 @@ class ReportTemplate:
 class Profile:
     """Settings of one monitor.
 
-    ``aliases`` names its rows in the ``brand_aliases`` table. A ``strict`` monitor stops at an unreadable record,
-    before it reports anything, instead of setting the record aside.
+    ``aliases`` names its rows in the ``brand_aliases`` table. Under ``strict``, an unreadable record fails its
+    whole run. A run has one report, unless ``rows_per_mail`` asks for parts of that many rows.
     """
 
     aliases: str
@@ -65,6 +65,7 @@ class Profile:
     base_url: str = "https://forum.example.com"
     utc_offset_hours: int = 9
     strict: bool = False
+    rows_per_mail: int | None = None
     layout: Layout = BOARD_LAYOUT
     template: ReportTemplate = ReportTemplate()
 

@@ -1,122 +1,57 @@
-"""Dated, spreadsheet-ready CSV files of each run's mentions.
+"""A dated, spreadsheet-ready CSV file of each run's mentions.
 
-A run's file lies in ``date_key=<yyyyMMdd>/run_id=<id>/``. It begins with a byte order mark and the header, even
-if the run has no mentions. A run with more mentions than ``rows_per_file`` continues in further files, each with
-its own mark and header, so that every file opens in a spreadsheet and no run has to pass through one task.
+A run of any size has the one file ``run_id=<id>/mentions_<yyyyMMdd>.csv``. It begins with a byte order mark and the
+header, even if the run has no mentions. The date is in the file's name and not in its folder's, so that exporting a
+run again replaces its file even when its date has become known in between.
 """
 
-import itertools
-import uuid
-from collections.abc import Iterator
-from pathlib import Path
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzledger.functions.csv_text import BYTE_ORDER_MARK, csv_record, split_records
 from buzzledger.operators.mentions import MENTION_FIELDS
-from buzzledger.operators.ordering import listing_order
-from buzzledger.operators.skew import lookup_join
+from buzzledger.operators.records import POSITION
 from buzzledger.sources import folders
-from buzzledger.sources.tables import materialize
 
 # The headings of brand, post number, title, link, time, views, replies and sentiment.
 CSV_HEADER = ("브랜드", "글번호", "제목", "링크", "작성시간", "조회수", "댓글수", "감성")
-ROWS_PER_FILE = 100_000
-
-_FILE = ("date_key", "run_id", "file_no")
-_FILE_PATH = r"/date_key=([^/]+)/run_id=([^/]+)/part-([0-9]+)[^/]*?(?:[.-]c([0-9]+))?\.csv$"
-_MOUNTED = "file:"
-
 
-def export_csv(mentions: DataFrame, stamps: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write the files of the stamped runs, with mentions in the order they were met. Other runs' files stay."""
-    lines = csv_lines(mentions, stamps, rows_per_file)
-    location = folders.qualified(mentions.sparkSession, path)
-    if location.startswith(_MOUNTED):
-        write_to_mount(lines, location.removeprefix(_MOUNTED))
-    else:
-        write_through_hadoop(lines, location, rows_per_file)
+_FILE_PATH = r"/run_id=([^/]+)/mentions_([^/]+)\.csv$"
 
 
-def csv_lines(mentions: DataFrame, stamps: DataFrame, rows_per_file: int) -> DataFrame:
-    """The mentions as text, each with its file and ``record_no``. A run without any has one row of nulls."""
-    numbered = listing_order(mentions).number(mentions, "record_no")
-    runs = materialize(stamps.select("run_id", "date_key").join(mentions.groupBy("run_id").count(), "run_id", "left"))
-    dated = lookup_join(numbered, runs, "run_id", probe=mentions)
-    return dated.unionByName(runs.where("count IS NULL"), allowMissingColumns=True).selectExpr(
-        "date_key",
-        "run_id",
-        f"coalesce((record_no - 1) DIV {rows_per_file}, 0) AS file_no",
-        f"coalesce((count - 1) DIV {rows_per_file}, 0) AS last_file_no",
-        "record_no",
-        *(f"string({name}) AS {name}" for name in MENTION_FIELDS),
-    )
-
+def export_csv(mentions: DataFrame, stamps: DataFrame, path: str) -> None:
+    """Write the file of each stamped run, with its mentions in the order they were met. Other runs' files stay.
 
-def write_through_hadoop(lines: DataFrame, path: str, rows_per_file: int) -> None:
-    """Write with Spark's CSV writer. It writes no file without rows, so the headers are passed as rows."""
-    headings = (BYTE_ORDER_MARK + CSV_HEADER[0], *CSV_HEADER[1:])
-    files = lines.where(f"record_no IS NULL OR (record_no - 1) % {rows_per_file} = 0")
-    headers = files.selectExpr(*_FILE, "0L", *(f"'{heading}'" for heading in headings))
-    rows = lines.where("record_no IS NOT NULL").drop("last_file_no").union(headers)
+    Every mention must be of a stamped run. Lines are rendered where the mentions lie, so a run's task only sorts them,
+    spilling if it must, and streams them into the file. A file gets its dated name once Spark has committed it.
+    """
+    spark = mentions.sparkSession
+    texts = mentions.selectExpr(*POSITION, *(f"string({name}) AS {name}" for name in MENTION_FIELDS))
+    # A header has no position, which sorts it first.
+    headers = stamps.select("run_id", F.lit(BYTE_ORDER_MARK + ",".join(CSV_HEADER)).alias("line"))
+    lines = texts.select(*POSITION, csv_record(MENTION_FIELDS).alias("line")).unionByName(headers, True)
     (
-        rows.repartitionByRange(*_FILE)
-        .sortWithinPartitions(*_FILE, "record_no")
-        .drop("file_no", "record_no")
-        .write.partitionBy("date_key", "run_id")
-        .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=rows_per_file + 1)
-        .options(escape='"', comment="\0", emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        .csv(path, mode="overwrite")
+        lines.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "run_id")
+        .sortWithinPartitions(*POSITION)
+        .select("run_id", "line")
+        .write.options(partitionOverwriteMode="dynamic", compression="none", **folders.NO_CHECKSUM_FILES)
+        .save(path, "text", "overwrite", partitionBy="run_id")
     )
+    dates = stamps.select("run_id", "date_key").toLocalIterator()
+    folders.name_files(spark, path, ((f"run_id={run_id}", f"mentions_{date_key}.csv") for run_id, date_key in dates))
 
 
-def write_to_mount(lines: DataFrame, folder: str) -> None:
-    """Write from the tasks to a folder that all executors have mounted.
+def read_exported_records(spark: SparkSession, path: str) -> DataFrame:
+    """The text of every record in the exported files, by run and ``record_no``. Record 0 is the header.
 
-    On such a folder Hadoop starts a process for every file and directory, which costs far more than a run's
-    few kilobytes. A file gets its final name only when it is whole, and a retried task writes the same bytes.
+    A field may hold line breaks, so a file is read by one task.
     """
-    header = BYTE_ORDER_MARK + ",".join(CSV_HEADER) + "\n"
-
-    def put(target: Path, text: str) -> None:
-        draft = target.with_name(f".{uuid.uuid4().hex}.tmp")
-        draft.write_bytes(text.encode())
-        draft.replace(target)
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for (date_key, run_id, file_no, last_file_no), records in itertools.groupby(rows, key=lambda row: row[:-1]):
-            run_folder = Path(folder, f"date_key={date_key}", f"run_id={run_id}")
-            run_folder.mkdir(parents=True, exist_ok=True)
-            targets = (run_folder / f"part-{number:05d}_{date_key}.csv" for number in itertools.count(file_no))
-            put(next(targets), header + "".join(f"{record}\n" for *_, record in records if record))
-            if file_no == last_file_no:
-                # An earlier, longer export of this run must not leave records behind.
-                for leftover in itertools.takewhile(Path.exists, targets):
-                    put(leftover, header)
-        yield from ()
-
-    records = lines.select(*_FILE, "last_file_no", "record_no", csv_record(MENTION_FIELDS).alias("record"))
-    in_files = records.repartition(*_FILE).sortWithinPartitions(*_FILE, "record_no").drop("record_no")
-    in_files.mapInArrow(write_files, "written boolean").write.format("noop").mode("append").save()
-
-
-def read_exported_records(spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """The text of every record in the exported files, by run and ``record_no``. Record 0 is the header."""
     if not folders.exists(spark, path):
         return spark.createDataFrame([], "run_id bigint, record_no bigint, date_key string, record string")
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="part-*.csv")
-    parts = enumerate(("date_key", "run_id", "task_no", "split_no"), 1)
-    named = files.withColumns({name: F.regexp_extract("path", _FILE_PATH, group) for group, name in parts})
-    # Only names are ranked, and only a run's further files are joined back, so no file's content is shuffled.
-    rank = "row_number() OVER (PARTITION BY run_id ORDER BY int(task_no), try_cast(split_no AS INT)) - 1L AS file_no"
-    further = materialize(named.selectExpr("path", rank).where("file_no > 0"))
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="mentions_*.csv")
+    run_id, date_key = (F.regexp_extract("path", _FILE_PATH, group) for group in (1, 2))
     return (
-        named.join(further, "path", "left")
-        .select(*_FILE, F.posexplode(split_records(F.expr("string(content)"))).alias("at", "record"))
-        .where("at > 0 OR file_no IS NULL")
-        .withColumn("record_no", F.expr(f"coalesce(file_no, 0) * {rows_per_file} + at"))
-        .selectExpr("bigint(run_id) AS run_id", "record_no", "date_key", "record")
+        files.withColumns({"run_id": run_id.cast("bigint"), "date_key": date_key})
+        .select("run_id", "date_key", F.posexplode(split_records(F.expr("string(content)"))).alias("at", "record"))
+        .selectExpr("run_id", "bigint(at) AS record_no", "date_key", "record")
     )

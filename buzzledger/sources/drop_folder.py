@@ -1,15 +1,17 @@
 """Read the folders in which the crawler leaves page files and earlier monitors left their exports."""
 
 import re
-from urllib.parse import unquote
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buzzledger.functions.clock import EPOCH
-from buzzledger.sources import folders, schemas
+from buzzledger.sources import folders
+from buzzledger.sources.tables import materialize
 
-_SCHEME_AND_HOST = r"^[a-z0-9]+:(//[^/]*)?"
+ENTRY_SCHEMA = "path string, modified_at timestamp_ntz, is_folder boolean"
 
 
 def read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -19,19 +21,40 @@ def read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under the folder as ``path`` (relative to it), ``modified_at`` and ``content``."""
-    root = re.sub(_SCHEME_AND_HOST, "", folders.qualified(spark, folder)).rstrip("/") + "/"
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    filled = files.select(
-        F.substr(F.regexp_replace("path", _SCHEME_AND_HOST, ""), F.lit(len(root) + 1)).alias("path"),
-        F.expr(f"{EPOCH} + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND AS modified_at"),
-        "content",
-    )
-    # Spark lists empty files but does not scan them, and an empty upload is a fact about its page.
-    listed = files.inputFiles()
-    if len(listed) == files.count():
-        return filled
-    paths = [(unquote(re.sub(_SCHEME_AND_HOST, "", uri)).removeprefix(root),) for uri in listed]
-    skipped = spark.createDataFrame(paths, "path string").join(filled, "path", "left_anti")
-    empty = [(path, folders.modified_at(spark, f"{folder}/{path}"), b"") for (path,) in skipped.toLocalIterator()]
-    return filled.unionByName(spark.createDataFrame(empty, schemas.PAGE_FILES))
+    """Every file under the folder as ``path`` (relative to it), ``modified_at`` and ``content``.
+
+    Spark's own scan passes over empty files and names that begin with '.' or '_', but an empty upload is a fact about
+    its page and a hidden file is a stray. So tasks list each subfolder and read the files, on any file system that
+    PyArrow reaches. The listing is taken once, and a file is opened only if its content is asked for.
+    """
+    address = re.sub("^s3[an]:", "s3:", folders.uri(spark, folder))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def opened(entries: DataFrame, recursive: bool) -> DataFrame:
+        """Replace each folder with what it holds."""
+
+        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, root = fs.FileSystem.from_uri(address)
+            for batch in batches:
+                yield batch.filter([not is_folder for is_folder in batch["is_folder"].to_pylist()])
+                for path in batch["path"].filter(batch["is_folder"]).to_pylist():
+                    found = store.get_file_info(fs.FileSelector(f"{root}/{path}".rstrip("/"), recursive=recursive))
+                    columns = [
+                        [info.path.removeprefix(f"{root}/") for info in found],
+                        [info.mtime for info in found],
+                        [info.type == fs.FileType.Directory for info in found],
+                    ]
+                    yield pa.record_batch(columns, schema=batch.schema)
+
+        return entries.mapInArrow(list_folders, ENTRY_SCHEMA).repartition(tasks, "path")
+
+    def read_contents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        store, root = fs.FileSystem.from_uri(address)
+        for paths in batches:
+            for path in paths.to_pylist():
+                with store.open_input_stream(f"{root}/{path}", compression=None) as file:
+                    yield pa.array([file.read()], pa.binary())
+
+    top = spark.sql("SELECT '' AS path, CAST(NULL AS TIMESTAMP_NTZ) AS modified_at, true AS is_folder")
+    files = materialize(opened(opened(top, recursive=False), recursive=True).where("NOT is_folder").drop("is_folder"))
+    return files.withColumn("content", F.arrow_udf(read_contents, "binary")("path"))

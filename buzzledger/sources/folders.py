@@ -4,7 +4,9 @@ import logging
 import re
 import tempfile
 import uuid
-from datetime import datetime, timedelta
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +14,10 @@ log = logging.getLogger(__name__)
 
 # The write option that leaves a _SUCCESS file in a finished folder, even on a cluster that has turned those off.
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# The options under which Hadoop neither writes nor checks the hidden checksum file beside each local file.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+_scratch_in_scope: ContextVar[list[str]] = ContextVar("scratch_in_scope")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -24,10 +30,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute path with its scheme, such as ``file:/mnt/out`` or ``hdfs://host/out``."""
+def uri(spark: SparkSession, path: str) -> str:
+    """The absolute path as an escaped address, such as ``file:///mnt/drop%20folder`` or ``hdfs://host/out``."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
+    return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def numbered(spark: SparkSession, path: str, prefix: str, *, complete: bool = True) -> list[int]:
@@ -38,6 +44,12 @@ def numbered(spark: SparkSession, path: str, prefix: str, *, complete: bool = Tr
     return sorted(int(re.search(f"=([0-9]+){marker}$", name)[1]) for name in found)
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> set[str]:
+    """The values V of the folders ``<column>=V``."""
+    file_system, pattern = _locate(spark, f"{path}/{column}=*")
+    return {status.getPath().getName().partition("=")[2] for status in file_system.globStatus(pattern) or []}
+
+
 def next_version(spark: SparkSession, path: str) -> str:
     """The path of a folder ``version=N`` that follows all that exist."""
     return f"{path}/version={max(numbered(spark, path, 'version', complete=False), default=-1) + 1}"
@@ -49,19 +61,30 @@ def newest_version(spark: SparkSession, path: str) -> str | None:
     return f"{path}/version={versions[-1]}" if versions else None
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    file_system, location = _locate(spark, source)
+    _rename(file_system, location, _locate(spark, target)[1])
+
+
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the files that Spark has just written to the folder the suffix that their format calls for."""
     file_system, pattern = _locate(spark, f"{folder}/part-*{old}")
     for status in file_system.globStatus(pattern):
         name = status.getPath().getName()
-        if not file_system.rename(status.getPath(), _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")[1]):
-            raise OSError(f"Could not rename {name} in {folder}")
+        rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix(old)}{new}")
 
 
-def modified_at(spark: SparkSession, path: str) -> datetime:
-    """When the file was last changed, in UTC."""
-    file_system, location = _locate(spark, path)
-    return datetime(1970, 1, 1) + timedelta(milliseconds=file_system.getFileStatus(location).getModificationTime())
+def name_files(spark: SparkSession, path: str, names: Iterable[tuple[str, str]]) -> None:
+    """For each pair of a folder in ``path`` and a name, give that name to the one file Spark has just written there."""
+    file_system, root = _locate(spark, path)
+    for folder, name in names:
+        (written,) = file_system.listStatus(root.suffix(f"/{folder}"))
+        _rename(file_system, written.getPath(), root.suffix(f"/{folder}/{name}"))
+
+
+def _rename(file_system, source, target) -> None:
+    if not file_system.rename(source, target):
+        raise OSError(f"Could not rename {source.toString()} to {target.toString()}")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -77,14 +100,30 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder for intermediate data. It is removed when this application ends."""
+    """Make a new folder for intermediate data. It is removed at the end of its scope, or of this application."""
     path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _scratch_in_scope.get([]).append(path)
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the scratch folders that were made inside. Nothing that reads them may outlive the scope."""
+    made: list[str] = []
+    outer = _scratch_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _scratch_in_scope.reset(outer)
+        for path in made:
+            file_system, location = _locate(spark, path)
+            if file_system.delete(location, True):
+                file_system.cancelDeleteOnExit(location)
+
+
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     """The folder that the caller chose, or else a new one in the shared folder. Either is kept."""
     path = chosen or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"

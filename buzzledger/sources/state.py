@@ -1,46 +1,97 @@
 """Parquet folders that hold a job's state between invocations.
 
-State is written in numbered batches. A batch counts once Spark has marked its write as complete, and a retry
-writes the same number again. So a job that stops at any point neither loses nor doubles anything.
+State is written in batches that are numbered from 0 without gaps. A batch counts once Spark has marked its write as
+complete, and a retry writes the same number again. So a job that stops at any point neither loses nor doubles anything.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzledger.sources import folders
+from buzzledger.sources.tables import read_folders
 
+MERGE_EVERY = 8
 
-class BatchLog:
-    """An append-only table, partitioned by ``batch``."""
+
+class Batches:
+    """The folders ``batch=<n>`` of one table."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, schema
 
-    def batches(self, before: int | None = None) -> list[int]:
-        numbers = folders.numbered(self.spark, self.path, "batch")
-        return [number for number in numbers if before is None or number < before]
+    def folder(self, batch: int) -> str:
+        return f"{self.path}/batch={batch}"
+
+    def has(self, batch: int) -> bool:
+        return folders.exists(self.spark, f"{self.folder(batch)}/_SUCCESS")
 
     def next_batch(self) -> int:
-        return max(self.batches(), default=-1) + 1
+        """The first number without a complete batch. It is found by bisection, so the history is never listed."""
+        beyond = 1
+        while self.has(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, beyond // 2, key=lambda batch: not self.has(batch))
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store the rows as this batch, in place of any earlier attempt at it, and return them as stored."""
-        rows.write.options(**folders.MARK_COMPLETE).parquet(f"{self.path}/batch={batch}", mode="overwrite")
-        return self.read_batches([batch]).drop("batch")
+        rows.write.options(**folders.MARK_COMPLETE).parquet(self.folder(batch), mode="overwrite")
+        return read_folders(self.spark, self.schema, [self.folder(batch)])
+
+    def read_batches(self, batches: Sequence[int]) -> DataFrame:
+        """The rows of these batches, with the ``batch`` column."""
+        return read_folders(self.spark, f"{self.schema}, batch bigint", list(map(self.folder, batches)), self.path)
+
+
+class BatchLog(Batches):
+    """An append-only table.
+
+    Every 8 batches are also merged into one folder, every 8 of those into another, and so on. A read therefore opens
+    a number of folders that grows only with the logarithm of the history. The merged copies and the drafts lie under
+    names that a plain Parquet reader passes over.
+    """
+
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        self._merge_before(batch)
+        return super().write(rows, batch)
+
+    def draft(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Write the batch where readers do not see it until it is published."""
+        self._merge_before(batch)
+        return self._beside("_drafts").write(rows, batch)
+
+    def publish(self, batch: int) -> None:
+        """Make the batch's draft part of the table, unless there is none or that has been done."""
+        drafts = self._beside("_drafts")
+        if drafts.has(batch):
+            folders.rename(self.spark, drafts.folder(batch), self.folder(batch))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those numbered below ``before``."""
-        return self.read_batches(self.batches(before)).drop("batch")
+        paths, end = [], self.next_batch() if before is None else before
+        merged = self._beside("_merged")
+        while end > 0:
+            span = _merged_span(end) if end % MERGE_EVERY == 0 and merged.has(end - 1) else 1
+            paths.append((merged if span > 1 else self).folder(end - 1))
+            end -= span
+        return read_folders(self.spark, self.schema, paths)
 
-    def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of these batches, with the ``batch`` column."""
-        schema = f"{self.schema}, batch bigint"
-        if not batches:
-            return self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
-        paths = [f"{self.path}/batch={batch}" for batch in batches]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+    def _merge_before(self, batch: int) -> None:
+        """Once a batch is begun, those before it can no longer be written again."""
+        merged = self._beside("_merged")
+        if batch > 0 and batch % MERGE_EVERY == 0 and not merged.has(batch - 1):
+            parts = [self.folder(number) for number in range(batch - _merged_span(batch), batch)]
+            merged.write(read_folders(self.spark, self.schema, parts), batch - 1)
+
+    def _beside(self, name: str) -> Batches:
+        return Batches(self.spark, f"{self.path}/{name}", self.schema)
+
+
+def _merged_span(end: int) -> int:
+    """How many batches the merged folder that ends before ``end`` holds."""
+    return 1 if end % MERGE_EVERY else MERGE_EVERY * _merged_span(end // MERGE_EVERY)
 
 
 class UpsertTable:
@@ -52,29 +103,29 @@ class UpsertTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 16):
         self.keys = list(keys)
         self._snapshot_every = snapshot_every
-        self._changes = BatchLog(spark, f"{path}/changes", f"{schema}, removed boolean")
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", f"{schema}, removed boolean")
+        self._changes = Batches(spark, f"{path}/changes", f"{schema}, removed boolean")
+        self._snapshots = Batches(spark, f"{path}/snapshots", f"{schema}, removed boolean")
 
     def next_batch(self) -> int:
         return self._changes.next_batch()
 
     def apply(self, rows: DataFrame, batch: int, replacing: DataFrame | None = None) -> None:
         """Insert or update ``rows``. Keys of ``replacing`` that are not among them are removed."""
+        if batch > 0 and batch % self._snapshot_every == 0 and not self._snapshots.has(batch - 1):
+            self._snapshots.write(self.read(before=batch).withColumn("removed", F.lit(False)), batch - 1)
         changes = rows.withColumn("removed", F.lit(False))
         if replacing is not None:
             gone = replacing.select(self.keys).join(rows, self.keys, "left_anti")
             changes = changes.unionByName(gone.withColumn("removed", F.lit(True)), allowMissingColumns=True)
         self._changes.write(changes, batch)
-        if (batch + 1) % self._snapshot_every == 0 and batch not in self._snapshots.batches():
-            self._snapshots.write(self.read().withColumn("removed", F.lit(False)), batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood when batch ``before`` began."""
-        changes = self._changes.batches(before)
-        snapshot = self._snapshots.batches(before)[-1:]
-        base = snapshot or changes[:1]
-        rows = (self._snapshots if snapshot else self._changes).read_batches(base)
-        if later := [batch for batch in changes if batch > base[0]]:
+        changes = range(self.next_batch() if before is None else before)
+        due = reversed(changes[self._snapshot_every - 1 :: self._snapshot_every])
+        snapshot = next(filter(self._snapshots.has, due), None)
+        rows = self._changes.read_batches(changes[:1]) if snapshot is None else self._snapshots.read_batches([snapshot])
+        if later := changes[(snapshot or 0) + 1 :]:
             changed = self._changes.read_batches(later)
             if len(later) > 1:
                 newest = changed.groupBy(self.keys).agg(F.max("batch").alias("batch"))

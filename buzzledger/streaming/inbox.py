@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzledger.functions.columns import constants
+from buzzledger.sources.folders import scratch_scope
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
@@ -19,10 +20,15 @@ def handle_arrivals(
 ) -> None:
     """Pass all that has arrived since the checkpoint in ``output`` to ``handle``, with its batch number, and stop.
 
-    After a failure, the next call passes the same rows under the same number.
+    After a failure, the next call passes the same rows under the same number. A batch's scratch tables end with it.
     """
+
+    def handle_batch(rows: DataFrame, batch: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            handle(rows, batch)
+
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")
-    writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
+    writer.foreachBatch(handle_batch).trigger(availableNow=True).start().awaitTermination()
 
 
 def deliveries(table: DataFrame, column: str, count: int) -> list[DataFrame]:

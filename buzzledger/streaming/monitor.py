@@ -2,25 +2,34 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buzzledger.jobs.monitor import IncrementalMonitor, Watch
+from buzzledger.jobs.monitor import Watch, export_ledger, report_new_runs
+from buzzledger.jobs.reporting_state import ReportingState
 from buzzledger.sources import schemas
 from buzzledger.sources.ledger_text import load_seen
 from buzzledger.streaming.inbox import handle_arrivals, read_inbox
 
 
-def run_continuous(spark: SparkSession, inbox: str, ledger: str, output: str, watch: Watch) -> DataFrame:
+def run_continuous(
+    spark: SparkSession, inbox: str, ledger: str, output: str, watch: Watch, save_text_ledger: bool = False
+) -> DataFrame:
     """Report the runs whose pages have arrived since the last call, and return the mention table.
 
     A run has to arrive whole, as one file or one folder moved into the inbox. Pages that come after their run was
     reported are listed in ``refused_pages``. The text ledger only starts the stored one, which never forgets an id.
+    ``save_text_ledger`` also exports that at the end, which is the one step that rewrites the whole history.
 
     Streaming de-duplication does not serve here: it would keep one arbitrary row of a post, where the monitor
     keeps all rows of the post's first run.
     """
-    monitor = IncrementalMonitor(output, watch)
+    state = ReportingState(spark, output)
+
+    def starting_ids() -> DataFrame | None:
+        return None if state.has_started() else load_seen(spark, ledger)
 
     def report(pages: DataFrame, _batch: int) -> None:
-        monitor.process(pages, None if monitor.state.has_started() else load_seen(spark, ledger))
+        report_new_runs(pages, starting_ids(), output, watch)
 
     handle_arrivals(read_inbox(spark, inbox, schemas.LISTING_PAGES), report, output)
-    return monitor.state.mentions()
+    if save_text_ledger:
+        export_ledger(spark, output, starting_ids())
+    return state.mentions()

@@ -2,8 +2,7 @@
 
 A tracker keeps its history in Parquet and, for each batch, works only on the days or posts that the batch
 touches. It reads its tables as they stood before the batch and writes under the batch's number, so handling a
-batch again gives the same tables. Records may arrive more than once. A tracker that dates its rows needs a run to
-be registered before the run's records arrive.
+batch again gives the same tables. Records may arrive more than once, and before their run is registered.
 """
 
 from abc import ABC, abstractmethod
@@ -23,7 +22,8 @@ from buzzledger.operators.runs import with_local_time
 from buzzledger.operators.skew import lookup_join
 from buzzledger.profiles import NEGATIVE, POSITIVE, Profile
 from buzzledger.sources import schemas
-from buzzledger.sources.state import BatchLog, UpsertTable
+from buzzledger.sources.folders import scratch_scope
+from buzzledger.sources.state import Batches, BatchLog, UpsertTable
 from buzzledger.sources.tables import materialize
 from buzzledger.streaming.inbox import handle_arrivals, read_inbox
 
@@ -62,16 +62,45 @@ class Tracker(ABC):
     def _table(self, name: str, schema: str, keys: Sequence[str]) -> UpsertTable:
         return UpsertTable(self.runs.sparkSession, f"{self.output}/{name}", schema, keys)
 
+
+class DatedTracker(Tracker):
+    """A tracker that needs the time and board of each record's run.
+
+    Sightings of a run that is not registered yet wait in the table ``pending``, and are offered again in each batch.
+    Writing that table ends a batch, so it also numbers them: a call may make one although nothing has arrived.
+    """
+
+    def follow(self, inbox: str) -> None:
+        spark, registered = self.runs.sparkSession, self.runs.select("run_id")
+        pending = Batches(spark, f"{self.output}/pending", schemas.LISTING_RECORDS)
+
+        def waiting(batch: int) -> DataFrame:
+            return pending.read_batches(range(batch)[-1:]).drop("batch")
+
+        def take_in(arrived: DataFrame) -> None:
+            batch = pending.next_batch()
+            records = arrived.unionByName(waiting(batch))
+            sighted = materialize(sightings(records, self.brands, self.profile))
+            self.update(sighted, batch)
+            unregistered = lookup_join(sighted.select(records.columns), registered, "run_id", "left_anti")
+            pending.write(unregistered.distinct(), batch)
+
+        before = pending.next_batch()
+        handle_arrivals(read_inbox(spark, inbox, schemas.LISTING_RECORDS), lambda rows, _: take_in(rows), self.output)
+        if pending.next_batch() == before and not waiting(before).join(registered, "run_id", "left_semi").isEmpty():
+            with scratch_scope(spark):
+                take_in(waiting(0))
+
     def _dated_mentions(self, sighted: DataFrame, *columns: str) -> DataFrame:
         """Each position of a registered run once, with its post, brand, sentiment, these columns and its run's."""
         mentions = tag_sentiment(sighted, self.sentiments)
         distinct = mentions.selectExpr(*POSITION, "post_no", "brand", "sentiment", *columns).distinct()
-        return distinct.join(with_local_time(self.runs, self.profile), "run_id")
+        return lookup_join(distinct, with_local_time(self.runs, self.profile), "run_id", probe=sighted)
 
 
 def _log_unseen(log: BatchLog, rows: DataFrame, batch: int) -> DataFrame:
     """Store and return the rows at positions that no earlier batch brought."""
-    if log.batches(before=batch):
+    if batch > 0:
         rows = materialize(rows)
         first_run, last_run = constants(rows, "min(run_id)", "max(run_id)")
         earlier = log.read(before=batch).where(F.col("run_id").between(first_run, last_run))
@@ -80,7 +109,7 @@ def _log_unseen(log: BatchLog, rows: DataFrame, batch: int) -> DataFrame:
 
 
 @dataclass
-class DailyCounts(Tracker):
+class DailyCounts(DatedTracker):
     """Sightings per local day and brand. Those stored too long after their run are counted and kept apart."""
 
     KEYS = ("local_day", "brand")
@@ -119,7 +148,7 @@ class DailyCounts(Tracker):
 
 
 @dataclass
-class NegativeAlerts(Tracker):
+class NegativeAlerts(DatedTracker):
     """Sliding windows of local days in which a brand's listed posts were often negative.
 
     An alert is withdrawn when later rows thin its negative posts out.
@@ -220,7 +249,7 @@ class ViralPosts(Tracker):
 
 
 @dataclass
-class BuzzEpisodes(Tracker):
+class BuzzEpisodes(DatedTracker):
     """Episodes in which a board kept listing negative posts about a brand. A late row can join two of them."""
 
     PAIR = ("board", "brand")

@@ -7,7 +7,7 @@ import re
 from datetime import date, datetime
 from pathlib import Path
 
-import pytest
+import pyarrow as pa
 
 from buzzledger.jobs.ingest import PageStore, import_exports
 from buzzledger.operators.mentions import MENTION_SCHEMA
@@ -17,38 +17,50 @@ from buzzledger.sources import csv_export, schemas
 from buzzledger.sources.csv_archive import parse_exports
 from buzzledger.sources.drop_folder import read_folder
 from buzzledger.sources.ledger_text import load_seen, read_numbered_lines, save_seen
+from buzzledger.sources.tables import replace_runs
 from tests import brute_force
 from tests.helpers import assert_same_rows, read_rows
 
 HEADER = "\N{BYTE ORDER MARK}브랜드,글번호,제목,링크,작성시간,조회수,댓글수,감성\n"
 TITLES = {" plain \\ ": " plain \\ ", 'a,"b"': '"a,""b"""', "a\r\nb\n": '"a\r\nb\n"', "": "", "a\rb": '"a\rb"'}
-WRITERS = {
-    "mounted": lambda lines, path: csv_export.write_to_mount(lines, path),
-    "hadoop": lambda lines, path: csv_export.write_through_hadoop(lines, path, 2),
-}
 
 
 def file_texts(folder: Path) -> list[str]:
     return [path.read_bytes().decode() for path in sorted(folder.glob("part-*"))]
 
 
-@pytest.mark.parametrize("writer", WRITERS)
-def test_csv_files_hold_exactly_these_bytes(spark, tmp_path, writer):
-    def export(titles: dict[int, list[str]]) -> None:
+def test_csv_files_hold_exactly_these_bytes_and_a_rerun_replaces_them_under_any_date(spark, tmp_path):
+    def export(titles: dict[int, list[str]], date_key: str) -> dict[str, str]:
         rows = [(run, 1, at, "#b", "", t, "l", "p", -1, 0, "중립") for run in titles for at, t in enumerate(titles[run])]
-        stamps = spark.createDataFrame([(run_id, "20250106") for run_id in titles], "run_id bigint, date_key string")
-        WRITERS[writer](csv_export.csv_lines(spark.createDataFrame(rows, MENTION_SCHEMA), stamps, 2), str(tmp_path))
+        stamps = spark.createDataFrame([(run_id, date_key) for run_id in titles], "run_id bigint, date_key string")
+        csv_export.export_csv(spark.createDataFrame(rows, MENTION_SCHEMA), stamps, str(tmp_path))
+        return {str(path.relative_to(tmp_path)): path.read_bytes().decode() for path in tmp_path.glob("*/*")}
 
     records = [f"#b,,{quoted},l,p,-1,0,중립\n" for quoted in TITLES.values()]
-    day = tmp_path / "date_key=20250106"
-    export({1: list(TITLES), 2: [], 3: list(TITLES)})
-    assert file_texts(day / "run_id=1") == [HEADER + "".join(records[at : at + 2]) for at in (0, 2, 4)]
-    assert file_texts(day / "run_id=2") == [HEADER]
+    whole = HEADER + "".join(records)
+    others = {"run_id=1/mentions_unknown.csv": whole, "run_id=2/mentions_unknown.csv": HEADER}
+    assert export({1: [*TITLES], 2: [], 3: [*TITLES]}, "unknown") == others | {"run_id=3/mentions_unknown.csv": whole}
+    assert export({3: [*TITLES][:1]}, "20250106") == others | {"run_id=3/mentions_20250106.csv": HEADER + records[0]}
 
-    export({3: list(TITLES)[:2]})
-    kept = {1: records, 2: [], 3: records[:2]}
-    expected = [(run, at, "20250106", text[:-1]) for run in kept for at, text in enumerate([HEADER[1:], *kept[run]])]
-    assert_same_rows(csv_export.read_exported_records(spark, str(tmp_path), rows_per_file=2), expected)
+    kept = [(1, "unknown", records), (2, "unknown", []), (3, "20250106", records[:1])]
+    expected = [(run, at, day, text[:-1]) for run, day, texts in kept for at, text in enumerate([HEADER[1:], *texts])]
+    assert_same_rows(csv_export.read_exported_records(spark, str(tmp_path)), expected)
+
+
+def test_storing_a_run_costs_only_that_run(spark, tmp_path):
+    def store(run_ids: list[int], value: str) -> set[Path]:
+        rows = spark.createDataFrame(pa.table({"run_id": run_ids, "value": [value] * len(run_ids)}))
+        assert_same_rows(replace_runs(rows, rows, str(tmp_path)), rows)
+        return set(tmp_path.glob("*/*.parquet"))
+
+    first, *middle, last = history = list(range(1_736_000_000, 1_736_060_000, 60))
+    before, after = store(history, "old"), store([last + 60], "new")
+    assert before < after and sum(path.stat().st_size for path in after - before) < 2000
+    assert after < store([first + 1], "between")
+
+    assert after - before < store([first, last], "again")
+    stored = {**dict.fromkeys(middle, "old"), first: "again", last: "again", first + 1: "between", last + 60: "new"}
+    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("run_range"), stored.items())
 
 
 def archive_records(files: list[dict]) -> list[tuple]:
@@ -142,9 +154,10 @@ def test_older_and_repeated_uploads_change_no_page(spark, awkward_dir, tmp_path)
     assert {row.path for row in store.stray_files().collect()} == strays
 
 
-def test_folder_of_files_is_read_with_its_empty_files(spark, tmp_path):
+def test_folder_of_files_is_read_with_its_empty_and_hidden_files(spark, tmp_path):
     folder = tmp_path / "drop folder"
     contents = {"7/page-1.html": b"\xff<p>", "7/page-2.html": b"", "7/a note.log": b"", "8/100%.tmp": b"x"}
+    contents |= {"7/.page-2.html.tmp": b"half", "_crawl.log": b"log", "8/_old/deep/쪽.gz": b"raw"}
     for name, content in contents.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(content)

@@ -1,6 +1,7 @@
 """The monitors against a plain loop over the runs, and their behaviour across reruns and failures."""
 
 import csv
+import re
 from collections import Counter
 from dataclasses import replace
 from itertools import groupby
@@ -11,16 +12,19 @@ from pyspark.errors import StreamingQueryException
 
 from buzzledger import limits
 from buzzledger.jobs import monitor
-from buzzledger.jobs.monitor import IncrementalMonitor, UnreadableRecordError, Watch, run_incremental, run_snapshot
+from buzzledger.jobs.monitor import Watch, report_new_runs, run_incremental, run_snapshot
 from buzzledger.jobs.replay import report_unfinished_runs
 from buzzledger.jobs.reporting_state import OpenBatch, ReportingState
+from buzzledger.operators import strict
 from buzzledger.operators.ledger import unreported
 from buzzledger.operators.lexicon import Lexicon
 from buzzledger.plans import monitoring
 from buzzledger.plans.archive import Archive
 from buzzledger.plans.catalog import QUERIES
 from buzzledger.profiles import INCREMENTAL
-from buzzledger.sources import cosmetics, schemas
+from buzzledger.sources import cosmetics, folders, schemas
+from buzzledger.sources.ledger_text import load_seen
+from buzzledger.sources.state import BatchLog
 from buzzledger.streaming.monitor import run_continuous
 from tests import brute_force
 from tests.helpers import NOON, assert_same_rows, page, read_rows, record, settings, sql_rows, write_archive, write_rows
@@ -33,6 +37,7 @@ THREE_RUNS = [
     page(3, 21, ("104", "샤넬")),
 ]
 REPORTED = [(1, "101"), (1, "101"), (1, "공지"), (1, ""), (2, "102"), (2, "")]
+STOPS = [(OpenBatch, "save_ledger"), (folders, "rename"), (monitor, "save_seen")]
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +61,7 @@ def stored_pages(spark, folder: Path, pages: list[tuple]):
 def exported(output: Path) -> list[tuple]:
     """The run and the fields of every record in the CSV files."""
     rows = []
-    for path in output.glob("csv/*/*/*.csv"):
+    for path in output.glob("csv/*/*.csv"):
         with path.open(encoding="utf-8-sig", newline="") as file:
             rows += [(int(path.parent.name.removeprefix("run_id=")), *fields) for fields in list(csv.reader(file))[1:]]
     return rows
@@ -103,7 +108,7 @@ def test_monitor_equals_a_loop_over_the_runs(spark, data_dir, tmp_path, side_by_
     per_run, run_ids = Counter(row[0] for row in mentions), {p["run_id"] for p in read_rows(data_dir, "listing_pages")}
     assert_same_rows([(row.run_id, row.mentions) for row in reports], [(run_id, per_run[run_id]) for run_id in run_ids])
     assert any("KST" in row.as_of for row in reports) != is_snapshot
-    assert len(list(output.glob("csv/*/*/*.csv"))) == len(run_ids)
+    assert len(list(output.glob("csv/*/*.csv"))) == len(run_ids)
 
 
 def test_snapshot_rerun_replaces_only_its_own_runs(spark, watch, tmp_path):
@@ -119,13 +124,14 @@ def test_snapshot_rerun_replaces_only_its_own_runs(spark, watch, tmp_path):
     assert_same_rows(spark.read.parquet(f"{output}/reports").select("run_id", "shown"), [(101, 1), (102, 1), (205, 0)])
 
 
-@pytest.mark.parametrize("stop", [(OpenBatch, "save_ledger"), (monitor, "save_seen")], ids=lambda stop: stop[1])
+@pytest.mark.parametrize("stop", STOPS, ids=lambda stop: stop[1])
 def test_incremental_retry_loses_and_doubles_nothing(spark, watch, ledger, tmp_path, monkeypatch, stop):
     output, pages = tmp_path / "out", stored_pages(spark, tmp_path, THREE_RUNS)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
         patch.setattr(*stop, fail)
         run_incremental(pages, ledger, str(output), watch)
     assert ReportingState(spark, str(output)).mentions().isEmpty() == (stop[1] == "save_ledger")
+    assert any(output.glob("mentions/batch=*")) == any(output.glob("reports/batch=*")) == (stop[1] != "save_ledger")
 
     assert_same_rows(run_incremental(pages, ledger, str(output), watch).select("run_id", "post_no"), REPORTED)
     assert_same_rows([(row[0], row[2]) for row in exported(output)], REPORTED)
@@ -133,20 +139,47 @@ def test_incremental_retry_loses_and_doubles_nothing(spark, watch, ledger, tmp_p
     assert_same_rows(quarantine.select("post_no", "reject_reason"), [("103", "bad_views")])
     text = "".join(path.read_text("utf-8") for path in sorted(output.glob("ledger_text/version=0/*.txt")))
     assert text == "100\n101\n102\n공지\n"
-    assert (output / "csv/date_key=unknown/run_id=2").is_dir()
+    assert (output / "csv/run_id=2/mentions_unknown.csv").is_file()
     assert Path(ledger).read_text() == "100\n"
 
 
-def test_strict_monitor_stops_only_at_unreadable_records_that_are_unseen(spark, watch, ledger, tmp_path):
-    strict, pages = replace(watch, profile=replace(INCREMENTAL, strict=True)), stored_pages(spark, tmp_path, THREE_RUNS)
-    with pytest.raises(UnreadableRecordError):
-        run_snapshot(pages, f"{tmp_path}/snapshot", strict)
-    with pytest.raises(UnreadableRecordError, match="'103'"):
-        run_incremental(pages, ledger, f"{tmp_path}/out", strict)
-    assert not [*tmp_path.glob("*/csv"), *tmp_path.glob("*/reports"), *tmp_path.glob("*/ledger*")]
-
-    Path(ledger).write_text("100\n103\n")
-    assert_same_rows(run_incremental(pages, ledger, f"{tmp_path}/out", strict).select("run_id", "post_no"), REPORTED)
+@pytest.mark.parametrize("name", ["snapshot", "incremental"])
+def test_under_a_strict_profile_a_bad_run_fails_alone(spark, watch, ledger, tmp_path, name):
+    runs = [page(1, 1, ("1", "디올")), page(2, 1, ("2", "샤넬"), ("3", "잡담", "?")), page(3, 1, ("2", "샤넬"))]
+    pages = stored_pages(spark, tmp_path, [*runs, page(4, 1, ("4", "맥"), ("1", "디올", "?"), ("100", "맥", "?"))])
+    output, picky = tmp_path / "out", replace(watch, profile=replace(INCREMENTAL, strict=True))
+    if name == "snapshot":
+        mentions, reported = run_snapshot(pages, str(output), picky), [(1, "1"), (3, "2")]
+    else:
+        mentions, reported = run_incremental(pages, ledger, str(output), picky), [(1, "1"), (3, "2"), (4, "4")]
+
+    for rows in (mentions, spark.read.parquet(f"{output}/mentions")):
+        assert_same_rows(rows.select("run_id", "post_no"), reported)
+    assert_same_rows([(row[0], row[2]) for row in exported(output)], reported)
+    assert_same_rows(spark.read.parquet(f"{output}/reports").select("run_id"), [row[:1] for row in reported])
+    failed = {row.run_id for row in spark.read.parquet(f"{output}/quarantine").collect()}
+    assert failed == {1, 2, 3, 4} - set(dict(reported))
+
+
+def test_a_run_of_any_size_has_one_file_and_one_report(spark, watch, tmp_path):
+    output, per_page = tmp_path / "out", 5100
+    pages = [page(1, n + 1, *((str(n * per_page + at), "디올") for at in range(per_page))) for n in range(20)]
+    run_snapshot(stored_pages(spark, tmp_path, pages), str(output), watch)
+    ids = list(map(str, range(20 * per_page)))
+    assert [path.name for path in output.glob("csv/*/*")] == ["mentions_20250106.csv"]
+    assert [row[2] for row in exported(output)] == ids
+    (report,) = spark.read.parquet(f"{output}/reports").collect()
+    assert report.mentions == len(ids) and re.findall(r"<tr><td>(\d+)", report.html) == ids
+
+
+def test_a_batch_reads_the_ledger_once_and_leaves_no_scratch_table(spark, watch, tmp_path, monkeypatch):
+    output, shared = str(tmp_path / "out"), Path(spark.conf.get("spark.checkpoint.dir"))
+    report_new_runs(stored_pages(spark, tmp_path / "a", THREE_RUNS[:2]), None, output, watch)
+    scratch, reads, read = set(shared.glob("scratch-*")), Counter(), BatchLog.read
+    monkeypatch.setattr(BatchLog, "read", lambda log, **bound: reads.update([log.path]) or read(log, **bound))
+    report_new_runs(stored_pages(spark, tmp_path / "b", THREE_RUNS[2:]), None, output, watch)
+    assert reads == {f"{output}/ledger": 1, f"{output}/handled_pages": 1}
+    assert set(shared.glob("scratch-*")) == scratch
 
 
 def test_continuous_monitor_resumes_and_refuses_late_pages(spark, watch, ledger, tmp_path, monkeypatch):
@@ -154,19 +187,20 @@ def test_continuous_monitor_resumes_and_refuses_late_pages(spark, watch, ledger,
 
     def deliver(name: str, pages: list[tuple]):
         write_rows(inbox / f"{name}.parquet", "listing_pages", pages)
-        return run_continuous(spark, str(inbox), ledger, str(output), watch)
+        return run_continuous(spark, str(inbox), ledger, str(output), watch, save_text_ledger=True)
 
     deliver("first", THREE_RUNS[:2])
-    first_csv = next(output.glob("csv/*/run_id=1/*.csv"))
+    first_csv = next(output.glob("csv/run_id=1/*.csv"))
     written_at = first_csv.stat().st_mtime_ns
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(OpenBatch, "save_ledger", fail)
         deliver("second", [THREE_RUNS[0], page(1, 3, ("105", "샤넬")), THREE_RUNS[2]])
 
     assert_same_rows(deliver("third", THREE_RUNS[3:]).select("run_id", "post_no"), REPORTED)
-    finished = IncrementalMonitor(str(output), watch)
-    assert_same_rows(finished.state.refused_pages.read(), [(1, 3)])
-    assert_same_rows(finished.reports.read().select("run_id", "mentions"), [(1, 4), (2, 2), (3, 0)])
+    assert_same_rows(load_seen(spark, f"{output}/ledger_text"), [("100",), ("101",), ("102",), ("공지",)])
+    finished = ReportingState(spark, str(output))
+    assert_same_rows(finished.refused_pages.read(), [(1, 3)])
+    assert_same_rows(finished.report_log.read().select("run_id", "mentions"), [(1, 4), (2, 2), (3, 0)])
     assert first_csv.stat().st_mtime_ns == written_at
 
 
@@ -232,12 +266,18 @@ def test_strict_replay_equals_a_loop_over_the_runs(spark, data_dir):
     assert_same_rows(monitoring.strict_incremental_replay(spark, data_dir), expected)
 
 
-def test_strict_replay_follows_a_chain_of_runs_across_stretches(spark, tmp_path):
+def test_strict_replay_follows_a_chain_of_runs_across_stretches(spark, tmp_path, monkeypatch):
     records = [record(run_id, str(run_id), "가람") for run_id in range(1, 61)]
     records += [record(run_id, str(run_id - 1), "가람", row_pos=1, views="?") for run_id in range(2, 61)]
     records.append(record(50, "never readable", "잡담", row_pos=2, href=None))
+    # Runs 20 and 21 are too large for a stretch, and the second needs all that the first offers.
+    records += [record(20, f"a{at}", "가람", page_no=2, row_pos=at) for at in range(60)]
+    records += [record(21, f"a{at}", "가람", page_no=2, row_pos=at, views="?") for at in range(60)]
     data_dir = write_archive(tmp_path, listing_records=records, brand_aliases=[("incremental", 1, "가람", "가람")])
     expected = strict_outcomes(data_dir)
     assert [run_id for run_id, status, *_ in expected if status == "ok"] == list(range(1, 50))
+    replayed, replay = [], strict._replay
+    monkeypatch.setattr(strict, "_replay", lambda events: replayed.append(events) or replay(events))
     with settings(spark, {limits.MAX_GROUP_ROWS: 20}):
         assert_same_rows(monitoring.strict_incremental_replay(spark, data_dir), expected)
+    assert replayed[0].where("run_id IN (20, 21)").isEmpty()

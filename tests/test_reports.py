@@ -1,6 +1,7 @@
 import re
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from buzzledger.operators.mentions import MENTION_SCHEMA
 from buzzledger.operators.report import report_mails, run_reports
@@ -38,6 +39,13 @@ def test_report_follows_the_template_and_shortens_before_escaping(inputs):
     assert reports[3].html == "<p>이번에 크롤링된 게시글이 없습니다.</p>"
 
 
+def test_a_report_that_cannot_fit_a_cell_is_refused_and_not_cut(inputs, monkeypatch):
+    monkeypatch.setattr("buzzledger.operators.report.MAX_CELL_BYTES", 400)
+    with pytest.raises(SparkRuntimeException, match="report of run 1 cannot fit one cell"):
+        run_reports(*inputs).collect()
+    assert report_mails(*inputs, rows_per_mail=1).where("run_id = 1").toArrow().num_rows == 3
+
+
 def test_long_report_continues_in_further_mails_without_losing_a_row(inputs):
     mails = report_mails(*inputs, rows_per_mail=2).orderBy("run_id", "part").collect()
     assert [(mail.run_id, mail.part, mail.subject, re.findall(r"<tr><td>(\d)", mail.html)) for mail in mails] == [

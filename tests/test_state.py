@@ -15,7 +15,7 @@ from buzzledger.plans.archive import Archive
 from buzzledger.plans.sql import statements
 from buzzledger.profiles import INCREMENTAL
 from buzzledger.sources.folders import shared_folder
-from buzzledger.sources.state import UpsertTable
+from buzzledger.sources.state import BatchLog, UpsertTable
 from buzzledger.sources.tables import materialize
 from buzzledger.streaming.completeness import track_completeness
 from buzzledger.streaming.inbox import deliveries
@@ -47,6 +47,17 @@ def test_upsert_table_equals_a_dictionary_across_snapshots(spark, tmp_path):
         assert_same_rows(table.read(before), [(value, key) for key, value in expected.items()])
 
 
+def test_a_long_log_is_read_from_few_folders(spark, tmp_path):
+    table = BatchLog(spark, str(tmp_path), "id bigint")
+    for batch in range(75):
+        assert table.next_batch() == batch
+        table.write(spark.range(batch, batch + 1, numPartitions=1), batch)
+        assert len({os.path.dirname(file) for file in table.read().inputFiles()}) <= 15
+    for before in (0, 7, 8, 30, 64, 75):
+        assert_same_rows(table.read(before), spark.range(before))
+    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("batch"), spark.range(75))
+
+
 def test_intermediate_data_goes_to_the_configured_shared_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
@@ -117,6 +128,24 @@ def test_tracker_survives_repeats_and_a_failure_after_its_writes(spark, awkward_
         assert restarted.late_sightings.read().count() == sum(expected["late"].to_pylist()) > 0
 
 
+@pytest.mark.parametrize("name", ["stream_daily_brand_counts", "stream_negative_alerts", "stream_buzz_sessions"])
+def test_records_may_arrive_before_their_run_is_registered(spark, awkward_dir, tmp_path, side_by_side, name):
+    def track(query: str):
+        kind = {"counts": DailyCounts, "alerts": NegativeAlerts, "sessions": BuzzEpisodes}[query.rpartition("_")[2]]
+        tracker = tracker_of(kind, spark, awkward_dir, tmp_path / query / "out")
+        rows, runs = table_rows(awkward_dir, "listing_records"), tracker.runs
+        # The last runs are registered when no further record arrives.
+        steps = [(rows[::2], "false"), (rows[1::2], "run_id > 3000"), ([], "true")]
+        for step, (arriving, registered) in enumerate(steps):
+            if arriving:
+                write_rows(tmp_path / query / f"inbox/{step}.parquet", "listing_records", arriving)
+            tracker.runs = runs.where(registered)
+            tracker.follow(str(tmp_path / query / "inbox"))
+        return tracker.read().toArrow()
+
+    assert_same_rows(side_by_side(track), run_sql(awkward_dir, statements()[name]))
+
+
 def test_later_rows_withdraw_an_alert(spark, tmp_path):
     records = [record(1, str(at), "가람 별로" if at < 5 else "가람", row_pos=at) for at in range(21)]
     data_dir = write_archive(tmp_path, crawl_runs=[(1, NOON, "b")], listing_records=records, **KEYWORDS)
