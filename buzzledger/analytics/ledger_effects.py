@@ -89,19 +89,36 @@ def unreported_notices(sighted: DataFrame, seen: DataFrame) -> DataFrame:
     return hidden.selectExpr(*notices.columns, "if(run_id IS NULL, 'ledger', 'earlier_run') AS hidden_by")
 
 
-def repeats_by_retention(sighted: DataFrame, seen: DataFrame, days: Sequence[int] = (1, 2, 3, 7, 14, 28)) -> DataFrame:
-    """For each board and retention, the reported posts that were still listed more than that many days later.
+def repeats_by_retention(
+    sighted: DataFrame, runs: DataFrame, seen: DataFrame, days: Sequence[int] = (1, 2, 3, 7, 14, 28)
+) -> DataFrame:
+    """For each board and retention, the ledger's ids that were still listed more than that many days after entering.
 
-    The ledger only grows. The shortest retention without ``repeated`` posts shows which of its ids still matter.
+    The ledger only grows. The shortest retention without repeats shows which of its ids still matter. Notice labels
+    are ids too, and an id belongs to the board of its first registered run, or to the null board if it has none.
+
+    ``reported`` counts the ids that entered with these sightings, and ``repeated`` those listed for too long. The
+    ``undated`` among them were reported by an unregistered run, and are aged from their first registered one.
+    ``starting_listed`` and ``starting_repeated`` count the ids in ``seen``, aged from the day of the earliest run.
     """
-    report = F.expr("min_by(struct(board, local_day), run_id) AS report")
-    spans = numbered(sighted).groupBy("post_no").agg(report, F.expr("max(local_day) AS last_day"))
-    trials = spans.join(seen, "post_no", "left_anti").select("*", F.explode(F.lit(list(days))).alias("retention_days"))
-    counts = trials.groupBy("report.board", "retention_days").agg(
-        F.expr("count(*) AS reported"),
-        F.expr("count_if(datediff(last_day, report.local_day) > retention_days) AS repeated"),
+    dated = lookup_join(sighted.where("post_no != ''").select("post_no", "run_id"), runs, "run_id", "left")
+    ids = dated.groupBy("post_no").agg(
+        F.expr("min(run_id) AS reporting_run_id"),
+        F.expr("min(if(board IS NULL, NULL, struct(run_id, board, local_day))) AS first"),
+        F.expr("max(local_day) AS last_day"),
+    )
+    marked = ids.join(seen.selectExpr("post_no", "true AS is_starting"), "post_no", "left").fillna(False)
+    earliest_day = runs.selectExpr("min(local_day)").scalar()
+    age = F.datediff("last_day", F.when(F.col("is_starting"), earliest_day).otherwise(F.col("first.local_day")))
+    trials = marked.withColumn("age", age).withColumn("retention_days", F.explode(F.lit(list(days))))
+    counts = trials.groupBy("first.board", "retention_days").agg(
+        F.expr("count_if(NOT is_starting) AS reported"),
+        F.expr("count_if(NOT is_starting AND first.run_id IS DISTINCT FROM reporting_run_id) AS undated"),
+        F.expr("count_if(NOT is_starting AND age > retention_days) AS repeated"),
+        F.expr("count_if(is_starting) AS starting_listed"),
+        F.expr("count_if(is_starting AND age > retention_days) AS starting_repeated"),
     )
-    return counts.selectExpr("*", "repeated / reported AS repeated_share")
+    return counts.selectExpr("*", "(repeated + starting_repeated) / (reported + starting_listed) AS repeated_share")
 
 
 def reconcile(lines: DataFrame, exported: DataFrame) -> DataFrame:

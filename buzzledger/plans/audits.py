@@ -76,9 +76,9 @@ def hidden_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many posts would be reported a second time if the ledger forgot an id some days after its report."""
+    """How many posts and notices would be reported again if the ledger forgot an id some days after it entered."""
     archive = Archive(spark, data_dir)
-    return ledger_effects.repeats_by_retention(archive.with_run(archive.sightings), archive.seen)
+    return ledger_effects.repeats_by_retention(archive.sightings, archive.runs, archive.seen)
 
 
 def reconcile_ledger_exports(spark: SparkSession, data_dir: str) -> DataFrame:
