@@ -30,8 +30,6 @@ RECORD_COLUMNS = (
 GAP_COLUMNS = "start long, end long, reason string, member long"
 BATCH_BYTES = 4 << 20
 ROW_OVERHEAD_BYTES = 1 << 10
-# Hadoop would refuse a damaged local file because of the checksum file beside it, before anything could be salvaged.
-RAW_LOCAL_READS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def write_archives(
@@ -119,7 +117,8 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True, max_mem
                         rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup="true", **RAW_LOCAL_READS)
+    # Hadoop would refuse a damaged local file because of the checksum file beside it, before anything is salvaged.
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup="true", **folders.NO_CHECKSUM_FILES)
     files = reader.load(path, pathGlobFilter="*.{warc,warc.gz}")
     return Salvage(files.select("path", "content").mapInArrow(scan, schema))
 
