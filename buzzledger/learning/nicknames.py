@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from buzzledger.functions.text import distinct_words
 from buzzledger.operators.lexicon import Lexicon
 from buzzledger.operators.mentions import tag_brand
-from buzzledger.operators.skew import lookup_join, top_rows
+from buzzledger.operators.skew import lookup_join
 from buzzledger.sources.tables import materialize
 
 MIN_POSTS = 3
@@ -23,8 +23,8 @@ MIN_SCORE = 0.25
 CONFIDENCE = 2.5
 
 
-def suggest_nicknames(posts: DataFrame, brands: Lexicon, per_brand: int = 10) -> DataFrame:
-    """The best ``per_brand`` candidates for new aliases of each brand.
+def suggest_nicknames(posts: DataFrame, brands: Lexicon) -> DataFrame:
+    """Every qualifying candidate for a new alias, with its ``place`` among those of its brand.
 
     ``posts`` counts the unbranded posts that the alias would win, and ``context_posts`` those among them with a word
     of the brand's context. ``score`` is near 0 for a word that meets the context by chance and near 1 for one that
@@ -51,8 +51,8 @@ def suggest_nicknames(posts: DataFrame, brands: Lexicon, per_brand: int = 10) ->
     )
     score = f"least(try_divide({_at_least('context_posts', 'posts')} - by_chance, with_alias - by_chance), 1D) AS score"
     likely = candidates.where("with_alias > by_chance").selectExpr("*", score).where(f"score >= {MIN_SCORE}")
-    best = top_rows(_with_kind(likely, brands), ["brand"], [F.desc("score"), F.desc("posts"), "word"], per_brand)
-    return best.selectExpr("brand", "place", "word", "kind", "posts", "context_posts", "score")
+    place = "row_number() OVER (PARTITION BY brand ORDER BY score DESC, posts DESC, word) AS place"
+    return _with_kind(likely, brands).selectExpr("brand", place, "word", "kind", "posts", "context_posts", "score")
 
 
 def _with_kind(candidates: DataFrame, brands: Lexicon) -> DataFrame:

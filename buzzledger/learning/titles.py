@@ -1,6 +1,6 @@
 """Classifiers that learn from hand-labelled titles what the keyword rules get wrong.
 
-Both are logistic regressions on the tokens of a title. The rule's own verdict is among the tokens, which
+Both are logistic regressions on the hashed tokens of a title. The rule's own verdict is among the tokens, which
 leaves a model only the rule's mistakes to learn.
 """
 
@@ -8,19 +8,18 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzzledger.functions.text import words
+from buzzledger.learning.features import bucket_counter, bucket_of
 from buzzledger.operators.lexicon import Lexicon
 from buzzledger.operators.ordering import ordering
 from buzzledger.profiles import NEGATIVE, NEUTRAL, POSITIVE
 from buzzledger.sources.tables import materialize
 
 SENTIMENTS = (NEUTRAL, POSITIVE, NEGATIVE)
-MAX_TOKENS = 1 << 16
 MAX_ITERATIONS = 25
 # The weight of the penalty on coefficients, counted in training rows, so that it fades as labels accumulate.
 PENALTY_ROWS = 3.0
@@ -100,14 +99,15 @@ def _match_tokens(rows: DataFrame, brands: Lexicon) -> DataFrame:
 
 
 def _with_tokens(rows: DataFrame, extra: Sequence[str]) -> DataFrame:
-    return rows.withColumn("words", words("title")).selectExpr("*", f"concat(words, {', '.join(extra)}) AS tokens")
+    tokens = F.expr(f"concat(words, {', '.join(extra)})")
+    return rows.withColumn("words", words("title")).withColumn("buckets", F.transform(tokens, bucket_of))
 
 
 def _fit(rows: DataFrame, label: Column, classes: int) -> PipelineModel:
     # One blank row of each class smooths the base rates, and keeps a class that no label shows possible.
-    prior = rows.sparkSession.range(classes, numPartitions=1).selectExpr("array('')", "double(id)")
-    examples = materialize(rows.select("tokens", label.cast("double").alias("label")).union(prior))
-    counter = CountVectorizer(inputCol="tokens", outputCol="features", minDF=2, vocabSize=MAX_TOKENS, binary=True)
+    prior = rows.sparkSession.range(classes, numPartitions=1).select(F.array(bucket_of(F.lit(""))), "id")
+    examples = materialize(rows.select("buckets", label.cast("double").alias("label")).union(prior))
+    counter = bucket_counter(minDF=2, binary=True)
     regression = LogisticRegression(
         maxIter=MAX_ITERATIONS, regParam=PENALTY_ROWS / examples.count(), standardization=False, tol=1e-4
     )

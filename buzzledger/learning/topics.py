@@ -2,12 +2,12 @@
 
 import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buzzledger.functions.text import distinct_words
+from buzzledger.learning.features import bucket_counter, bucket_of
 from buzzledger.operators.lexicon import Lexicon
 from buzzledger.operators.skew import use_all_cores
 from buzzledger.sources.tables import materialize
@@ -16,9 +16,9 @@ TOPIC_SCHEMA = "brand string, topic int, posts bigint, share double, leading_wor
 MIN_WORD_POSTS = 3
 # A word in more than this share of the titles is filler, and would lead every topic.
 MAX_WORD_SHARE = 0.1
-# Each iteration learns from a random batch of titles. The batches add up to at least one pass over all of them.
+# At every size, each iteration learns from as many titles as there are. Spark draws them with replacement, so the
+# chance that a title is in none of the iterations is e ** -20, or two in a billion.
 ITERATIONS = 20
-MIN_BATCH_TITLES = 5000
 
 
 def brand_topics(posts: DataFrame, brands: Lexicon, topics: int = 8, leading: int = 8, seed: int = 0) -> DataFrame:
@@ -27,18 +27,16 @@ def brand_topics(posts: DataFrame, brands: Lexicon, topics: int = 8, leading: in
     ``share`` is the topic's mean weight in the brand's titles, and ``posts`` counts the titles it dominates. Aliases
     are left out, or the topics would only find the brands again. A title with no modelled word has no topic.
     """
-    titles = use_all_cores(materialize(_topical_words(posts, brands)))
-    count = titles.count()
-    most_posts = max(MIN_WORD_POSTS, int(MAX_WORD_SHARE * count))
-    counting = CountVectorizer(inputCol="words", outputCol="features", minDF=MIN_WORD_POSTS, maxDF=most_posts)
-    counter = counting.fit(titles)
+    hashed = _topical_words(posts, brands).withColumn("buckets", F.transform("words", bucket_of))
+    titles = use_all_cores(materialize(hashed))
+    most_posts = max(MIN_WORD_POSTS, int(MAX_WORD_SHARE * titles.count()))
+    counter = bucket_counter(minDF=MIN_WORD_POSTS, maxDF=most_posts).fit(titles)
     vocabulary = counter.vocabulary
     if not vocabulary:
         return posts.sparkSession.createDataFrame([], TOPIC_SCHEMA)
 
     documents = counter.transform(titles)
-    batch_share = min(1.0, max(1 / ITERATIONS, MIN_BATCH_TITLES / count))
-    allocation = LDA(k=topics, maxIter=ITERATIONS, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
+    allocation = LDA(k=topics, maxIter=ITERATIONS, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
     model = allocation.setOptimizeDocConcentration(False).fit(documents)
 
     mixes = model.transform(documents).select("brand", vector_to_array(F.col("topicDistribution")).alias("mix"))
@@ -47,14 +45,21 @@ def brand_topics(posts: DataFrame, brands: Lexicon, topics: int = 8, leading: in
     )
     by_topic = weights.where("weight > 0").groupBy("brand", "topic")
     shares = by_topic.agg(F.expr("count_if(topic = dominant) AS posts"), F.expr("avg(weight) AS share"))
-    names = _leading_words(model.topicsMatrix().toArray(), vocabulary, leading)
+    names = _leading_words(titles, model.topicsMatrix().toArray(), vocabulary, leading)
     return shares.withColumn("leading_words", F.get(F.lit(names), "topic"))
 
 
-def _leading_words(counts: np.ndarray, vocabulary: list[str], leading: int) -> list[str]:
-    """For each topic, the words that are both frequent in it and peculiar to it (Sievert and Shirley, 2014)."""
+def _leading_words(titles: DataFrame, counts: np.ndarray, buckets: list[str], leading: int) -> list[str]:
+    """For each topic, the words that are both frequent in it and peculiar to it (Sievert and Shirley, 2014).
+
+    A bucket is named by the commonest word in it.
+    """
     relevance = counts / np.sqrt(counts.sum(axis=1, keepdims=True))
-    return [", ".join(vocabulary[index] for index in np.argsort(-topic)[:leading]) for topic in relevance.T]
+    leaders = [[buckets[index] for index in np.argsort(-topic)[:leading]] for topic in relevance.T]
+    uses = titles.select(F.explode("words").alias("word")).withColumn("bucket", bucket_of(F.col("word")))
+    counted = uses.where(F.col("bucket").isin(sum(leaders, []))).groupBy("bucket", "word").count()
+    names = dict(counted.groupBy("bucket").agg(F.expr("max_by(word, struct(count, word))")).collect())
+    return [", ".join(names[bucket] for bucket in topic) for topic in leaders]
 
 
 def _topical_words(posts: DataFrame, brands: Lexicon) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from buzzledger.learning import forecast, titles, topics
+from buzzledger.learning import forecast, nicknames, titles, topics
 from buzzledger.operators.lexicon import Lexicon
 from buzzledger.plans import models
 from buzzledger.plans.archive import Archive
@@ -75,6 +75,19 @@ def test_titles_get_a_sentiment_without_any_training_label(spark, tmp_path):
     assert_same_rows(models.learn_sentiment(spark, data_dir), [(1, "중립", "중립", 1 / 3)])
 
 
+def test_no_token_is_dropped_for_being_among_the_rarest(spark):
+    common = "array_join(transform(sequence(1, 50), at -> 'w' || id % 1000 || 'n' || at), ' ')"
+    labelled = spark.range(3002).selectExpr(
+        f"if(id < 3000, {common}, 'rarest') AS title", "if(id < 3000, '중립', '부정') AS true_sentiment", "false AS holdout"
+    )
+    no_terms = Lexicon(spark.createDataFrame([], schemas.KEYWORD_RULES))
+    model = titles.fit_sentiment(labelled, no_terms)
+    assert len(model.stages[0].vocabulary) > 1 << 16
+    asked = spark.createDataFrame([("rarest",), ("",)], "title string")
+    with_word, without = titles.predict_sentiment(asked, model, no_terms).collect()
+    assert with_word.confidence < without.confidence
+
+
 def test_next_day_views(spark, data_dir, sample_dir):
     examples = """
         WITH dated AS (SELECT * FROM mentions JOIN local_runs USING (run_id) WHERE is_numbered), pairs AS (
@@ -139,6 +152,23 @@ def test_planted_topics_are_recovered(spark):
         assert set(main.leading_words.split(", ")) <= set(words)
 
 
+def test_every_iteration_of_a_large_topic_fit_takes_the_whole_corpus(spark, monkeypatch):
+    rates, fit = [], topics.LDA.fit
+    monkeypatch.setattr(topics, "ITERATIONS", 2)
+    monkeypatch.setattr(topics.LDA, "fit", lambda lda, rows: rates.append(lda.getSubsamplingRate()) or fit(lda, rows))
+    title = "array_join(transform(sequence(1, 90), at -> 'w' || id % 3000 || 'n' || at), ' ') AS title"
+    posts = spark.range(9000).selectExpr("string(id) AS post_no", "'가람' AS brand", title)
+    found = topics.brand_topics(posts, Lexicon(spark.createDataFrame([], schemas.KEYWORD_RULES)), topics=2)
+    assert rates == [1.0] and found.agg(F.sum("posts")).first()[0] == 9000
+
+
+def test_all_qualifying_nicknames_are_returned(spark):
+    title = "CASE WHEN id < 1000 THEN '가람 cushion' WHEN id < 1300 THEN 'cushion nick' || id % 15 ELSE 'chat' END"
+    posts = spark.range(5000).selectExpr("string(id) AS post_no", f"{title} AS title")
+    found = nicknames.suggest_nicknames(posts, Lexicon(spark.createDataFrame([(1, "가람", "가람")], schemas.KEYWORD_RULES)))
+    assert_same_rows(found.select("place", "word"), enumerate(sorted(f"nick{n}" for n in range(15)), 1))
+
+
 def test_topic_shares_add_up(spark, data_dir):
     totals = models.mention_topics(spark, data_dir).groupBy("brand").agg(F.sum("share")).collect()
     assert totals and all(total == pytest.approx(1) for _, total in totals)
