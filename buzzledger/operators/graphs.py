@@ -1,28 +1,25 @@
-"""Connected components and PageRank on tables of edges.
-
-Both iterate with joins. A graph that has been counted and found to fit one task is finished there instead,
-which saves a Spark job per iteration.
-"""
+"""Connected components and PageRank on tables of edges, by repeated joins."""
 
 import math
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buzzledger import limits
-from buzzledger.operators.skew import lookup_join
+from buzzledger.operators.skew import hot_keys, lookup_join, salted_join
 from buzzledger.sources.tables import materialize
 
+PASSES_BETWEEN_CUTS = 6
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Link each node, as ``high``, to the smallest node of its component, as ``low``; that node itself gets no row.
 
     Every edge must have ``high`` > ``low``. This is the alternating star contraction of Kiveris et al., "Connected
-    Components in MapReduce and Beyond" (2014), which shortens a chain by a factor in every pass.
+    Components in MapReduce and Beyond" (2014), which shortens a chain by a factor in every pass. Edges that have
+    been counted and found to fit one task are finished there, which saves several Spark jobs per pass.
     """
     edges = materialize(edges.select("high", "low").distinct())
     while edges.count() > limits.max_group_rows(edges.sparkSession):
@@ -89,37 +86,30 @@ def _union_find(edges: DataFrame) -> DataFrame:
 def page_rank(arcs: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node``. The errors of all scores add up to at most ``tolerance``.
 
-    ``arcs`` has string columns ``source`` and ``target`` and a positive ``weight``, with each edge in both directions.
+    ``arcs`` has the columns ``source`` and ``target`` and a positive ``weight``, with each edge in both directions.
+    Such a graph has real eigenvalues, so Chebyshev's extrapolation applies, and needs a third of the plain passes.
     """
-    # Every pass shrinks the error, at most 2 to begin with, by the damping factor.
-    passes = math.ceil(math.log(tolerance / 2, damping))
-    if arcs.count() <= limits.max_group_rows(arcs.sparkSession):
-        return _page_rank_in_one_task(arcs, damping, passes)
-
     strengths = materialize(arcs.groupBy("source").agg(F.expr("sum(weight) AS strength")))
-    nodes = strengths.count()
-    shares = materialize(lookup_join(arcs, strengths, "source").selectExpr("*", "weight / strength AS share"))
-    scores = strengths.select("source", F.lit(1 / nodes).alias("score"))
-    for _ in range(passes):
-        earlier = scores.withColumnRenamed("score", "earlier")
-        flows = lookup_join(shares, scores, "source").groupBy(F.col("target").alias("source"))
-        scores = materialize(flows.agg(((1 - damping) / nodes + damping * F.expr("sum(score * share)")).alias("score")))
-        change = scores.join(earlier, "source").selectExpr("sum(abs(score - earlier))").first()[0]
-        if change * damping / (1 - damping) <= tolerance:
-            break
-    return scores.withColumnRenamed("source", "node")
-
-
-def _page_rank_in_one_task(arcs: DataFrame, damping: float, passes: int) -> DataFrame:
-    def solve(graph: pa.Table) -> pa.Table:
-        nodes = pc.unique(graph["source"])
-        source, target = (pc.index_in(graph[end], nodes).to_numpy() for end in ("source", "target"))
-        weight = graph["weight"].to_numpy()
-        share = weight / np.bincount(source, weight)[source]
-        score = np.full(len(nodes), 1 / len(nodes))
-        for _ in range(passes):
-            score = (1 - damping) / len(nodes) + damping * np.bincount(target, score[source] * share)
-        return pa.table({"node": nodes, "score": score})
-
-    whole = arcs.selectExpr("0 AS graph", "source", "target", "weight").groupBy("graph")
-    return whole.applyInArrow(solve, "node string, score double")
+    nodes = max(strengths.count(), 1)
+    shares = lookup_join(arcs, strengths, "source").selectExpr("source", "target", "weight / strength AS share")
+    # A link without a share leads from each node to itself and carries its own values, so a pass needs one join.
+    links = materialize(shares.union(strengths.selectExpr("source", "source", "NULL")))
+    hubs = [row.source for row in hot_keys(links, ["source"])]
+
+    scores, stretch = strengths.selectExpr("source", f"1 / {nodes} AS guess", "guess AS earlier"), 1.0
+    # Even a plain pass shrinks the error, at most 2 to begin with, by the damping factor.
+    for done in range(1, math.ceil(math.log(tolerance / 2, damping)) + PASSES_BETWEEN_CUTS):
+        flows = salted_join(links, scores.select("source", "guess", "earlier"), "source", hubs)
+        scores = flows.groupBy(F.col("target").alias("source")).agg(
+            F.expr(f"{(1 - damping) / nodes}D + {damping}D * sum(guess * share) AS score"),
+            F.expr("sum(if(share IS NULL, guess, 0)) AS earlier"),
+            F.expr("sum(if(share IS NULL, earlier, 0)) AS before"),
+        )
+        scores = scores.selectExpr("source", "score", "earlier", f"before + {stretch}D * (score - before) AS guess")
+        stretch = 1 / (1 - damping**2 * (2 if done == 1 else stretch) / 4)
+        if done % PASSES_BETWEEN_CUTS == 0:
+            scores = materialize(scores)
+            (change,) = scores.selectExpr("zeroifnull(sum(abs(score - earlier)))").first()
+            if change * damping / (1 - damping) <= tolerance:
+                break
+    return scores.selectExpr("source AS node", "score")

@@ -78,18 +78,24 @@ class Lexicon:
     def _match_by_join(self, rows: DataFrame, text: str) -> DataFrame:
         """Work on UTF-8 bytes, which can be sliced in constant time where characters have to be counted."""
         anchor, reach = min(self._measures.fewest_bytes, MAX_ANCHOR_BYTES), self._measures.most_bytes
-        rules = self.rules.selectExpr("struct(*) AS _rule", "binary(keyword) AS _keyword")
-        if fits_broadcast(rules):
-            rules = F.broadcast(rules)
-        begins_here = f"left(_stretch, {anchor}) = left(_keyword, {anchor}) AND startswith(_stretch, _keyword)"
+        rules = self.rules.selectExpr(
+            "struct(*) AS _rule", "binary(keyword) AS _keyword", f"left(_keyword, {anchor}) AS _anchor"
+        )
         # One stretch starts at each character, and an empty one at the end keeps the texts without a match.
-        return (
+        stretches = (
             rows.selectExpr("*", f"binary({text}) AS _utf8")
             .selectExpr("*", "explode(sequence(1, length(_utf8) + 1)) AS _at")
             .selectExpr(*rows.columns, f"substring(_utf8, _at, {reach}) AS _stretch")
             .where("_stretch < X'80' OR _stretch >= X'C0'")
-            .join(rules, F.expr(begins_here), "left")
-            .where("_rule IS NOT NULL OR length(_stretch) = 0")
+            .selectExpr("*", f"left(_stretch, {anchor}) AS _anchor")
+        )
+        if fits_broadcast(rules):
+            joined = stretches.join(F.broadcast(rules), "_anchor", "left")
+        else:
+            # The empty anchor and those of common syllables are hot keys.
+            joined = lookup_join(stretches, rules, "_anchor", "left")
+        return (
+            joined.where("startswith(_stretch, _keyword) OR length(_stretch) = 0")
             .groupBy(*rows.columns)
             .agg(F.expr("sort_array(array_distinct(collect_list(_rule))) AS matches"))
         )

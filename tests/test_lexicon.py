@@ -29,11 +29,16 @@ COSMETICS_TITLES = [
     ("긴 글 " * 2000 + "디올 실망", "디올", "부정"),
     (None, None, "중립"),
 ]
+WAYS = {
+    "compiled": {},
+    "joined": {limits.MAX_INLINE_KEYWORDS: 0},
+    "salted": {limits.MAX_INLINE_KEYWORDS: 0, limits.MAX_BROADCAST_BYTES: -1, limits.MAX_GROUP_ROWS: 3},
+}
 
 
-@pytest.fixture(params=[256, 0], ids=["compiled", "joined"])
+@pytest.fixture(params=WAYS)
 def either_way(spark, request):
-    with settings(spark, {limits.MAX_INLINE_KEYWORDS: request.param}):
+    with settings(spark, WAYS[request.param]):
         yield
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from buzzledger import limits
 from buzzledger.operators.extract import page_records
 from buzzledger.operators.graphs import connected_components, page_rank
-from buzzledger.operators.mentions import findings
+from buzzledger.operators.mentions import MENTION_FIELDS, findings
 from buzzledger.operators.ordering import ordering
+from buzzledger.operators.report import row_blocks
 from buzzledger.operators.skew import hot_keys, lookup_join
 from buzzledger.plans.archive import Archive
 from buzzledger.plans.catalog import QUERIES
@@ -76,13 +77,22 @@ def test_components_follow_long_chains_and_hubs(spark, limit):
         assert_same_rows(connected_components(table), expected)
 
 
-def test_page_rank_by_joins_equals_that_in_one_task(spark):
-    edges = [("a", "b", 3), ("b", "c", 1), ("a", "c", 2), ("c", "d", 5), ("a", "d", 1), ("b", "d", 2)]
-    both_ways = edges + [(b, a, weight) for a, b, weight in edges]
-    arcs = materialize(spark.createDataFrame(both_ways, "source string, target string, weight bigint"))
-    expected = page_rank(arcs).collect()
-    with settings(spark, {limits.MAX_GROUP_ROWS: 5}):
-        assert_same_rows(page_rank(arcs, tolerance=1e-3), expected, tolerance=1e-3)
+def test_page_rank_of_a_star_whose_hub_is_salted(spark):
+    spokes = spark.range(1, 41).selectExpr("stack(2, 0L, id, id, 0L) AS (source, target)", "1 AS weight")
+    hub = (0.15 / 41 + 0.85) / 1.85
+    with settings(spark, {limits.MAX_GROUP_ROWS: 20}):
+        scores = page_rank(materialize(spokes), tolerance=1e-5)
+    assert_same_rows(scores, [(0, hub), *((leaf, (1 - hub) / 40) for leaf in range(1, 41))], tolerance=1e-5)
+
+
+def test_a_run_with_a_third_of_all_rows_is_rendered_and_sorted_by_all_tasks(spark):
+    cells = [f"'x' AS {name}" for name in MENTION_FIELDS]
+    mentions = spark.range(600_000).selectExpr(
+        "if(id % 3 = 0, 0, id DIV 3000) AS run_id", "1 AS page_no", "int(id) AS row_pos", "1 AS display_rank", *cells
+    )
+    with settings(spark, SHUFFLED_JOINS):
+        sizes = row_blocks(mentions, ["run_id"]).groupBy(F.spark_partition_id()).sum("mentions").collect()
+    assert max(size for _, size in sizes) < 1.5 * 600_000 / len(sizes) and len(sizes) == 8
 
 
 def test_filters_and_columns_reach_the_scan(spark, sample_dir, plan_of):
