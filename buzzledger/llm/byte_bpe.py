@@ -21,23 +21,30 @@ from buzzledger.llm.arrays import binary_array, byte_view, code_points, count_up
 from buzzledger.llm.bpe_vocabulary import INSIDE, Vocabulary
 from buzzledger.llm.frames import add_fields, batch_function, struct_of, whole_text
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SLICE_TOKENS = 1 << 19
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", leaf_bytes: int = 128) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", leaf_bytes: int = 128, verify: bool = False
+) -> DataFrame:
     """Add ``token_ids``, the encoding of each whole text. It needs no shuffle.
 
     Each match of the split pattern is encoded on its own, and no text stands for a special token. A null or empty
-    text has no tokens. ``leaf_bytes`` changes the shape of the tree and never the result.
+    text has no tokens. ``leaf_bytes`` changes the shape of the tree and never the result. With ``verify``, the
+    same task decodes the ids again and adds ``round_trips``: whether that gave the text back.
     """
     if leaf_bytes < 1:
         raise ValueError("A leaf has at least one byte")
 
     def encode(texts: pa.Array) -> pa.StructArray:
-        return struct_of({"token_ids": encode_batch(texts, vocabulary, leaf_bytes)})
+        found = {"token_ids": encode_batch(texts, vocabulary, leaf_bytes)}
+        if verify:
+            found["round_trips"] = pc.equal(decode_batch(found["token_ids"], vocabulary.tokens), texts)
+        return struct_of(found)
 
-    return add_fields(docs, batch_function(encode, "token_ids array<int>", SLICE_BYTES)(whole_text(text_col)))
+    returns = "token_ids array<int>" + (", round_trips boolean" if verify else "")
+    return add_fields(docs, batch_function(encode, returns, SLICE_BYTES)(whole_text(text_col)))
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:

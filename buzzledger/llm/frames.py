@@ -34,6 +34,8 @@ def batch_function(compute: Callable[[pa.Array], pa.Array], returns: str, slice_
             sizes = pc.list_value_length(batch) if pa.types.is_nested(batch.type) else pc.binary_length(batch)
             for some in slices_of(sizes.to_numpy(), slice_size):
                 yield compute(batch[some])
+            # A worker outlives its task, and would otherwise hold on to the most that it ever used.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns)
 

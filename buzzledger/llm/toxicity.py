@@ -20,7 +20,7 @@ from buzzledger.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_m
 from buzzledger.llm.suspect_words import best_places, label_sentences, read_words, suspicion
 from buzzledger.llm.training_sample import sample_texts, text_keys
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 19
 # Margins below this all count alike, as does a word that a short text lacks.
 CLEAN_MARGIN = -1.0
 # The weights of a text's highest margins and the intercept, before any label is seen.

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzledger.llm import recipe
-from buzzledger.llm.byte_bpe import decode_tokens, encode_texts
-from buzzledger.llm.frames import pack, whole_text
+from buzzledger.llm.byte_bpe import encode_texts
+from buzzledger.llm.frames import pack
 from buzzledger.llm.mixing import emit_copies, word_count
 from buzzledger.llm.secret_scan import redact_secrets, scan_secrets
 from buzzledger.llm.simhash import drop_near_duplicates
@@ -47,11 +47,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text again. A null or empty text has none."""
-    vocabulary = recipe.multilingual_vocabulary()
-    decoded = decode_tokens(encode_texts(docs.select("doc_id", "source", "text"), vocabulary), vocabulary)
-    round_trips = F.col("decoded") == whole_text("text").cast("binary")
-    n_tokens = F.size("token_ids").cast("long")
-    return decoded.select("doc_id", "source", "token_ids", n_tokens.alias("n_tokens"), round_trips.alias("round_trips"))
+    encoded = encode_texts(docs.select("doc_id", "source", "text"), recipe.multilingual_vocabulary(), verify=True)
+    return encoded.selectExpr("doc_id", "source", "token_ids", "bigint(size(token_ids)) AS n_tokens", "round_trips")
 
 
 STAGES = [
