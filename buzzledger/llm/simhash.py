@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzzledger.llm.anchors import link_fingerprints
-from buzzledger.llm.frames import batch_function, pack, whole_text
+from buzzledger.llm.frames import batch_function, group_key, pack, whole_text
 from buzzledger.operators.graphs import star_components
 from buzzledger.operators.skew import lookup_join, top_rows
 from buzzledger.sources.tables import materialize
@@ -60,21 +60,17 @@ def drop_near_duplicates(
     Null ids come last, and rows with equal ids are told apart by their content.
     """
     _, classes = _classify(docs, shingle_words, max_distance, id_col, text_col)
-    leaders = classes.where("fingerprint = root").select(F.col("leader").alias("identity"))
-    rows = pack(docs, identity=_identity(F.col(id_col), F.xxhash64(whole_text(text_col))))
-    kept = top_rows(rows, ["identity"], [F.xxhash64(F.col("row").cast("string"))], 1)
-    return kept.join(leaders, "identity", "left_semi").select("row.*")
-
-
-def _identity(row_id: Column, text_key: Column) -> Column:
-    return F.struct(row_id.isNull().alias("lacks_id"), row_id.alias("id"), text_key.alias("text_key"))
+    leaders = classes.where("fingerprint = root").select(group_key("leader.id").alias("id_key"), "leader.text_key")
+    rows = pack(docs, id_key=group_key(id_col), text_key=F.xxhash64(whole_text(text_col)))
+    leading = rows.join(leaders, leaders.columns, "left_semi")
+    return top_rows(leading, leaders.columns, [F.xxhash64(F.col("row").cast("string"))], 1).select("row.*")
 
 
 def _classify(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str):
     """Each row's fingerprint; and each distinct one with the ``root`` fingerprint and ``leader`` row of its class."""
     text_key, fingerprint = F.xxhash64(whole_text(text_col)), simhash(text_col, shingle_words)
     members = materialize(docs.select(F.col(id_col), text_key, fingerprint).toDF("id", "text_key", "fingerprint"))
-    first = F.min(_identity(F.col("id"), F.col("text_key"))).alias("first")
+    first = F.expr("min(struct(id IS NULL AS lacks_id, id, text_key)) AS first")
     distinct = materialize(members.groupBy("fingerprint").agg(first))
 
     stars = star_components(link_fingerprints(distinct.select("fingerprint"), max_distance))
