@@ -4,6 +4,8 @@ Everything here is a built-in Spark expression.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,13 +19,13 @@ from buzzledger.sources.tables import materialize
 class Rule:
     """A kind of candidate. Its value is ``group`` of a match, must end the match and has ``min_length`` or more.
 
-    ``hint`` finds something in every text that has such a value, and in few others. A match of a ``certain`` rule is
-    always reported. Any other must be confirmed by the corpus.
+    All the ``hints``, cheapest first, find something in every text that has such a value, once a blank is put before
+    it, and in few others. A match of a ``certain`` rule is always reported. Any other must be confirmed by the corpus.
     """
 
     kind: str
     pattern: str
-    hint: str
+    hints: tuple[str, ...]
     group: int = 0
     min_length: int = 0
     certain: bool = True
@@ -35,12 +37,14 @@ OPAQUE = (
     r"(?<![A-Za-z0-9_+-])(?=[A-Za-z0-9_+-]{24})(?=[0-9]*+(?:[A-Za-z_+-]++[0-9]++){2})"
     r"(?=[A-Z0-9_+-]*+(?:[a-z][a-z0-9_+-]*+[A-Z][A-Z0-9_+-]*+){3})[A-Za-z0-9_+-]++"
 )
+LOGIN = r"://[^\s/:@]++:([^\s/@]{6,}+)(?=@)"
+LONG_TOKEN = " [^ ]{24}"
 RULES = (
-    Rule("assign", ASSIGNMENT, r"""[:=]\x20*+["']?[A-Za-z0-9+/_.=-]{6}""", group=2, min_length=6),
-    Rule("access", "AKIA[A-Z0-9]{16,}", "AKIA[A-Z0-9]{16}"),
-    Rule("hex", "[0-9a-f]{24,}", "[0-9a-f]{24}"),
-    Rule("login", r"://[^\s/:@]++:([^\s/@]{6,}+)(?=@)", r"://[^\s/:@]++:[^\s/@]{6,}+@", group=1, certain=False),
-    Rule("opaque", OPAQUE, OPAQUE, certain=False),
+    Rule("assign", ASSIGNMENT, (r"""[:=]\x20*+["']?[A-Za-z0-9+/_.=-]{6}""", ASSIGNMENT), group=2, min_length=6),
+    Rule("access", "AKIA[A-Z0-9]{16,}", ("AKIA[A-Z0-9]{16}",)),
+    Rule("hex", "[0-9a-f]{24,}", (LONG_TOKEN, "[0-9a-f]{24}")),
+    Rule("login", LOGIN, (LOGIN,), group=1, certain=False),
+    Rule("opaque", OPAQUE, (LONG_TOKEN, "[0-9]", OPAQUE), certain=False),
 )
 # Values that their authors meant to be replaced.
 PLACEHOLDER = r"(?i)example|sample|dummy|change_?me|placeholder|redacted|^your|^password$|xxxxx|^[$<{]|^(.)\1*+$"
@@ -74,7 +78,8 @@ def scan_secrets(
     """
     text = whole_text(text_col)
     rows = pack(docs, text=text, repository=group_key(repository_col), owner=group_key(owner_col))
-    has_candidate = F.col("text").rlike("|".join(f"(?:{rule.hint})" for rule in RULES))
+    after_blank = F.concat(F.lit(" "), "text")
+    has_candidate = reduce(or_, (reduce(and_, map(after_blank.rlike, rule.hints)) for rule in RULES))
     holding = F.sha2(F.to_json(F.struct("repository", "owner", F.sha2("text", 256).alias("text"))), 256)
     suspects = rows.where(has_candidate).withColumn("holding", holding)
 
