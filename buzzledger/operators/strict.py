@@ -24,7 +24,7 @@ def failed_runs(rejects: DataFrame, sighted: DataFrame, seen: DataFrame) -> Data
     A run *needs* the ids of its rejects and *offers* the ids of its sightings. Runs with a need that nothing
     earlier offers fail at once. The rest are cut into stretches of consecutive runs, which tasks replay side by
     side; what passes in one stretch then meets needs in later ones, until no further need is met. A run that
-    is too large for a stretch is never replayed: the joins between the rounds alone meet its needs.
+    is too large for a stretch is never replayed: the joins between the passes alone meet its needs.
     """
     needs = lookup_join(rejects.select("run_id", "post_no").distinct(), seen, "post_no", "left_anti", probe=rejects)
     wanted = rejects.select("post_no").where("post_no != ''").distinct()
