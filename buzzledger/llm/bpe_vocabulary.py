@@ -19,7 +19,7 @@ OTHER, LETTER, NUMBER, SPACE, NOTHING = range(5)
 # An encoding is an array with one entry per byte: the id of the token that starts there, or else this.
 INSIDE = -1
 NO_MERGE = (1 << 31) - 1
-# Fragments up to this length merge side by side, one pair each per round. Longer ones would take too many rounds.
+# Fragments up to this length merge side by side, one pair each per step. Longer ones would take too many steps.
 SHORT_FRAGMENT_BYTES = 128
 
 
@@ -89,7 +89,7 @@ class Vocabulary:
         data, offsets = byte_view(encoded.dictionary)
         starts, sizes, encoding = offsets[:-1], np.diff(offsets), self.byte_ids[data]
         is_short = sizes <= SHORT_FRAGMENT_BYTES
-        self._merge_in_rounds(encoding, span_places(starts[is_short], sizes[is_short]), sizes[is_short])
+        self._merge_in_step(encoding, span_places(starts[is_short], sizes[is_short]), sizes[is_short])
         for start, size in zip(starts[~is_short], sizes[~is_short]):
             encoding[start : start + size] = self._merge_by_heap(encoding[start : start + size].tolist())
         codes = encoded.indices.to_numpy()
@@ -110,7 +110,7 @@ class Vocabulary:
     def _pairs(self) -> dict[int, int]:
         return dict(zip(self.pair_keys.tolist(), self.pair_ids.tolist()))
 
-    def _merge_in_rounds(self, encoding: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> None:
+    def _merge_in_step(self, encoding: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> None:
         """``places`` are the tokens of the unfinished fragments, of which each has ``sizes``."""
 
         def merged_with(left: np.ndarray, step: int) -> np.ndarray:

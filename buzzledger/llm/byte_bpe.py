@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buzzledger.llm.arrays import binary_array, byte_view, code_points, count_up, offsets_of, span_places
+from buzzledger.llm.arrays import binary_array, byte_view, code_points, count_up, offsets_of, slices_of, span_places
 from buzzledger.llm.bpe_vocabulary import INSIDE, Vocabulary
 from buzzledger.llm.frames import add_fields, batch_function, struct_of, whole_text
 
@@ -72,9 +72,7 @@ def encode_batch(texts: pa.Array, vocabulary: Vocabulary, leaf_bytes: int) -> pa
     cuts_piece = pieces[following] != seams
     seams, following, leaf_numbers = seams[cuts_piece], following[cuts_piece], leaf_numbers[cuts_piece]
 
-    leaves = vocabulary.merge(binary_array(data, np.insert(pieces, following, seams)))
-    # The end of the last text counts as the start of a token.
-    encoding = np.append(leaves, np.int32(0))
+    encoding = _encode_leaves(vocabulary, data, np.insert(pieces, following, seams))
     half_bytes = (leaf_numbers & -leaf_numbers) * leaf_bytes
     for half in np.unique(half_bytes):
         seam, piece = seams[half_bytes == half], following[half_bytes == half]
@@ -87,10 +85,20 @@ def encode_batch(texts: pa.Array, vocabulary: Vocabulary, leaf_bytes: int) -> pa
 
 
 def _piece_offsets(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-    characters = np.flatnonzero(data & 0xC0 != 0x80)
-    is_first = np.zeros(len(characters) + 1, bool)
-    is_first[np.searchsorted(characters, offsets)] = True
-    return np.append(characters[vocabulary.piece_starts(code_points(data), is_first[:-1])], len(data))
+    is_character, is_first = data & 0xC0 != 0x80, np.zeros(len(data) + 1, bool)
+    is_first[offsets] = True
+    is_start = is_first.copy()
+    is_start[:-1][is_character] = vocabulary.piece_starts(code_points(data), is_first[:-1][is_character])
+    return np.flatnonzero(is_start)
+
+
+def _encode_leaves(vocabulary: Vocabulary, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Encode each stretch between two cuts on its own. The end of the data counts as the start of a token."""
+    encoding = np.zeros(len(data) + 1, np.int32)
+    for some in slices_of(np.diff(cuts), SLICE_BYTES):
+        edges = cuts[some.start : some.stop + 1]
+        encoding[edges[0] : edges[-1]] = vocabulary.merge(binary_array(data, edges))
+    return encoding
 
 
 def _join_halves(
