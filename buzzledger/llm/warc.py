@@ -33,7 +33,7 @@ ROW_OVERHEAD_BYTES = 1 << 10
 
 
 def write_archives(
-    pages: DataFrame, path: str, captured_at: datetime | None = None, records_per_file: int = 2000, level: int = 3
+    pages: DataFrame, path: str, captured_at: datetime | None = None, file_bytes: int = 256 << 20, level: int = 3
 ) -> None:
     """Write a record for each row of ``page_id``, ``url`` and ``html`` to ``.warc.gz`` files in a new folder.
 
@@ -42,15 +42,17 @@ def write_archives(
     payload. A null id is smaller than any other. Rows that tie for the largest id are all responses, and repeated rows
     are repeated records. A null URL is written as ``about:blank``, and blanks and control characters are escaped.
 
-    Spark's commit protocol writes the files, on any file system, so a retried task leaves none twice. A payload is
-    shuffled once, and one that very many pages share is salted.
+    Spark's commit protocol writes the files, on any file system, so a retried task leaves none twice. A file ends
+    after as many records as hold ``file_bytes`` of html on average. A payload is shuffled at most once, and one that
+    very many pages share is salted.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = whole_text("html")
     rows = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), html.cast("binary"), F.sha2(html, 256)
     ).toDF("page_id", "url", "payload", "payload_key")
-    keys = materialize(rows.drop("payload"))
+    keys = materialize(rows.withColumn("size", F.length("payload") + ROW_OVERHEAD_BYTES).drop("payload"))
+    (records_per_file,) = keys.selectExpr(f"zeroifnull(ceil({file_bytes} / avg(size)))").first()
     groups = keys.groupBy("payload_key").agg(F.expr("max(struct(page_id, url)) AS original"), F.expr("count(*) AS n"))
     originals = materialize(groups.where("n > 1").drop("n"))
 

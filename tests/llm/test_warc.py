@@ -65,7 +65,7 @@ def test_damage_inside_a_member_of_many_records_and_a_cut_file():
 def test_files_are_plain_gzip_and_revisits_get_their_payloads_back(spark, tmp_path, tight_limits):
     rows = [(n, f"https://example.org/{n}", "<p>é</p>" if n < 40 else f"page {n}") for n in range(50)]
     pages = spark.createDataFrame(rows, PAGES).union(spark.sql("SELECT 50, 'a b', repeat('x', 17000000)"))
-    write_archives(pages, str(tmp_path / "out"), datetime(2025, 1, 6, tzinfo=UTC), records_per_file=7)
+    write_archives(pages, str(tmp_path / "out"), datetime(2025, 1, 6, tzinfo=UTC), file_bytes=2_300_000)
     contents = [gzip.decompress(file.read_bytes()) for file in (tmp_path / "out").glob("*.warc.gz")]
     counts = [content.count(b"WARC-Date: 2025-01-06T00:00:00Z") for content in contents]
     assert sum(counts) == 51 and max(counts) <= 7 and b"".join(contents).count("é".encode()) == 1
