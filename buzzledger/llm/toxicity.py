@@ -30,12 +30,12 @@ PRIOR_STRENGTH = 0.3
 
 @dataclass(frozen=True)
 class MachineSettings:
-    """Each of the ``rounds`` adds the ``hard_words`` clean words that score highest, and chooses landmarks anew."""
+    """Each of the ``passes`` adds the ``hard_words`` clean words that score highest, and chooses landmarks anew."""
 
     kernel: SubsequenceKernel = SubsequenceKernel()
     landmarks: int = 512
     cost: float = 2.0
-    rounds: int = 3
+    passes: int = 3
     hard_words: int = 1000
 
 
@@ -115,7 +115,7 @@ def train_on_sentences(sentences: pa.Array, is_toxic: np.ndarray, settings: Mach
 
     hard = np.empty(0, np.int64)
     machine = fit(hard)
-    for _ in range(settings.rounds):
+    for _ in range(settings.passes):
         margins = machine.margins(words.vocabulary)
         hard = np.union1d(hard, clean[np.argsort(-margins[clean], kind="stable")[: settings.hard_words]])
         machine = fit(hard[np.argsort(-margins[hard], kind="stable")])
