@@ -1,13 +1,12 @@
 """A bounded, reproducible sample of labelled texts, on which a classifier is fitted."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buzzledger.operators.skew import lookup_join
 from buzzledger.sources.tables import materialize
 
-# Each label is thinned to about this many times its share before the exact cut.
+# Each label's keys are thinned to about this many times its share, and only those are fetched for the exact cut.
 OVERSAMPLING = 4
 
 
@@ -22,17 +21,20 @@ def sample_texts(docs: DataFrame, labelled_keys: DataFrame, max_rows: int, max_b
     ``labelled_keys`` is :func:`text_keys` of ``docs`` with a ``label`` that is not null. The labels get equal shares
     of both bounds. Texts are taken in the order of their hashes, so the sample does not depend on partitioning, and
     copies count once. A text that alone exceeds its label's share is passed over. No text is shuffled before it is
-    chosen, and the keys that are broadcast number at most ``max_rows``.
+    chosen, and the labels and keys that are broadcast number at most ``max_rows``.
     """
     keys = materialize(labelled_keys.select("label", "text_key", "text_bytes").distinct())
-    labels = max(keys.select("label").distinct().count(), 1)
+    counts = keys.groupBy("label").count()
+    labels = max(counts.count(), 1)
+    if labels > max_rows:
+        raise ValueError(f"A sample of {max_rows} rows cannot show {labels} labels")
     rows_each, bytes_each = max_rows // labels, max_bytes // labels
-    keys = keys.where(F.col("text_bytes") <= bytes_each)
-    counted = lookup_join(keys, keys.groupBy("label").count(), "label")
-    thinned = counted.where(F.col("text_key") / 2.0**64 + 0.5 <= OVERSAMPLING * (rows_each + 10) / F.col("count"))
+    is_drawn = F.col("text_key") / 2.0**64 + 0.5 <= OVERSAMPLING * (rows_each + 10) / F.col("count")
+    drawn = keys.join(F.broadcast(counts), "label").where(is_drawn & (F.col("text_bytes") <= bytes_each))
 
-    order = Window.partitionBy("label").orderBy("text_key", "text_bytes")
-    fits = (F.row_number().over(order) <= rows_each) & (F.sum("text_bytes").over(order) <= bytes_each)
-    chosen = thinned.withColumn("fits", fits).where("fits").select("label", "text_key", "text_bytes")
+    in_order = drawn.drop("count").toArrow().sort_by("text_key")
+    sizes = in_order.to_pandas().astype({"text_bytes": "int64"}).groupby("label")["text_bytes"]
+    fits = (sizes.cumcount() < rows_each) & (sizes.cumsum() <= bytes_each)
+    chosen = docs.sparkSession.createDataFrame(in_order.filter(fits.to_numpy()))
     texts = text_keys(docs, "text").join(F.broadcast(chosen), ["text_key", "text_bytes"]).distinct()
     return texts.toArrow().sort_by([("text_key", "ascending"), ("label", "ascending")]).select(["text", "label"])
