@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from buzzledger.functions.text import escape_html, shorten, sql_string
 from buzzledger.operators.ordering import listing_order
-from buzzledger.operators.skew import fits_broadcast, lookup_join
+from buzzledger.operators.skew import fits_broadcast, hot_keys, lookup_join
 from buzzledger.profiles import ReportTemplate
 
 TITLE_LENGTH = 50
@@ -16,7 +16,7 @@ MAIL_SCHEMA = (
     "run_id bigint, part int, report_date string, as_of string, subject string, "
     "mentions bigint, shown bigint, brands string, html string"
 )
-# Rows are first joined within blocks of this many positions of one page.
+# The rows of a very large run are first joined within blocks of this many positions of one page.
 BLOCK_POSITIONS = 1024
 # Spark holds no row of 2 GiB, and a section has its rows in two cells.
 MAX_CELL_BYTES = 1000 << 20
@@ -41,14 +41,19 @@ def report_rows(ordered: DataFrame, title_length: int = TITLE_LENGTH) -> DataFra
     )
 
 
-def brand_sections(mentions: DataFrame, display: DataFrame, template: ReportTemplate) -> DataFrame:
-    """One headed HTML table for each run and displayed brand that has mentions."""
-    return _sections(_with_rank(mentions, display), ["run_id"], ["run_id", "brand"], template)
+def brand_sections(
+    mentions: DataFrame, display: DataFrame, template: ReportTemplate, probe: DataFrame | None = None
+) -> DataFrame:
+    """One headed HTML table for each run and displayed brand that has mentions. ``probe`` is as for the order."""
+    pieces = _pieces(_with_rank(mentions, display), ["run_id", "brand"], mentions if probe is None else probe)
+    return _sections(pieces, ["run_id"], template)
 
 
-def run_reports(mentions: DataFrame, stamps: DataFrame, display: DataFrame, template: ReportTemplate) -> DataFrame:
+def run_reports(
+    mentions: DataFrame, stamps: DataFrame, display: DataFrame, template: ReportTemplate, probe: DataFrame | None = None
+) -> DataFrame:
     """One HTML document for each stamped run. For runs too large for one cell, use :func:`report_mails`."""
-    bodies = _bodies(_with_rank(mentions, display, "left"), ["run_id"], template)
+    bodies = _whole_bodies(mentions, display, template, mentions if probe is None else probe)
     reports = _documents(stamps.join(bodies, "run_id", "left"), template)
     return reports.selectExpr("run_id", "report_date", "as_of", "mentions", "shown", "brands", "html")
 
@@ -66,11 +71,12 @@ def report_mails(
     the document of :func:`run_reports`, and no task ever holds more than a part. Without a limit, every run has one.
     """
     if rows_per_mail is None:
-        bodies = _bodies(_with_rank(mentions, display, "left"), ["run_id"], template).withColumn("part", F.lit(1))
+        bodies = _whole_bodies(mentions, display, template, mentions).withColumn("part", F.lit(1))
     else:
         rows = order_mentions(mentions, display).selectExpr("*", f"int((row_no - 1) DIV {rows_per_mail}) + 1 AS part")
         totals = mentions.groupBy("run_id").agg(F.expr("count(*) AS mentions"))
-        bodies = totals.join(_bodies(rows, ["run_id", "part"], template).drop("mentions"), "run_id", "left")
+        parts = _bodies(_rendered(rows), ["run_id", "part"], template).drop("mentions")
+        bodies = totals.join(parts, "run_id", "left")
     mails = _documents(stamps.join(bodies, "run_id", "left"), template)
     subject = F.concat(_filled(template.subject), F.expr("if(part > 1, ' (' || part || ')', '')"))
     return mails.withColumn("subject", subject).selectExpr(
@@ -84,44 +90,56 @@ def _with_rank(mentions: DataFrame, display: DataFrame, how: str = "inner") -> D
     return lookup_join(mentions, display, "brand", how)
 
 
-def row_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table rows of each brand, rendered, sorted and joined within small blocks that spread a run over all tasks.
+def row_blocks(rows: DataFrame) -> DataFrame:
+    """The table rows of each brand, sorted and joined within small blocks that spread a run over all tasks."""
+    block = F.expr(f"place DIV {BLOCK_POSITIONS} AS place")
+    return _rendered(rows).groupBy("run_id", "brand", "display_rank", "page_no", block).agg(*_joined_in_order())
 
-    Mentions without a display rank are counted, but their ``rows_html`` is null.
-    """
+
+def _rendered(rows: DataFrame) -> DataFrame:
+    """Each mention as a piece of ``rows_html`` at a ``place`` of its page. Without a display rank, that is null."""
     link = F.concat(F.lit('<a href="'), escape_html("link"), F.lit(f'">{LINK_TEXT}</a>'))
     texts = ("post_no", "short_title", "string(replies)", "string(views)", "sentiment", "posted_text")
     cells = F.concat_ws("</td><td>", *map(escape_html, texts), link)
-    row_html = F.concat(F.lit("<tr><td>"), cells, F.lit("</td></tr>"))
-    return (
-        rows.withColumn("short_title", shorten("title", TITLE_LENGTH))
-        .withColumn("row_html", F.when(F.expr("display_rank IS NOT NULL"), row_html))
-        .groupBy(*keys, "brand", "display_rank", "page_no", F.expr(f"row_pos DIV {BLOCK_POSITIONS} AS block"))
-        .agg(F.expr("count(*) AS mentions"), F.expr("listagg(row_html) WITHIN GROUP (ORDER BY row_pos) AS rows_html"))
-    )
+    row_html = F.when(F.expr("display_rank IS NOT NULL"), F.concat(F.lit("<tr><td>"), cells, F.lit("</td></tr>")))
+    titled = rows.withColumn("short_title", shorten("title", TITLE_LENGTH))
+    return titled.withColumns({"rows_html": row_html, "place": F.col("row_pos"), "mentions": F.lit(1)})
 
 
-def _sections(rows: DataFrame, keys: Sequence[str], cell: Sequence[str], template: ReportTemplate) -> DataFrame:
-    """Join the blocks in order. Those that agree in ``cell`` end up in one string, whose size is checked first."""
-    headings = "".join(f"<th>{heading}</th>" for heading in HEADINGS)
-    opening = F.lit(f"</h3>{template.table_start}<tr>{headings}</tr>")
+def _joined_in_order() -> list[Column]:
+    in_order = "listagg(rows_html) WITHIN GROUP (ORDER BY page_no, place) AS rows_html"
+    return [F.expr("sum(mentions) AS mentions"), F.expr(in_order)]
+
+
+def _pieces(rows: DataFrame, cell: Sequence[str], probe: DataFrame) -> DataFrame:
+    """Single rows, or blocks if a run is too large for one task to sort.
+
+    The pieces that agree in ``cell`` end up in one string, so the size of the blocks is checked before they are joined.
+    """
+    if not hot_keys(probe, ["run_id"]):
+        return _rendered(rows)
     cell_bytes = F.sum(F.octet_length("rows_html")).over(Window.partitionBy(*cell))
     refusal = F.raise_error(F.expr("'The report of run ' || run_id || ' cannot fit one cell; write it in parts'"))
-    return (
-        row_blocks(rows, keys)
-        .withColumn("rows_html", F.when(cell_bytes > MAX_CELL_BYTES, refusal).otherwise(F.col("rows_html")))
-        .groupBy(*keys, "brand", "display_rank")
-        .agg(
-            F.expr("sum(mentions) AS mentions"),
-            F.expr("listagg(rows_html) WITHIN GROUP (ORDER BY page_no, block) AS rows_html"),
-        )
-        .withColumn("html", F.concat(F.lit("<h3>"), escape_html("brand"), opening, "rows_html", F.lit("</table>")))
-    )
+    checked = F.when(cell_bytes > MAX_CELL_BYTES, refusal).otherwise(F.col("rows_html"))
+    return row_blocks(rows).withColumn("rows_html", checked)
+
+
+def _sections(pieces: DataFrame, keys: Sequence[str], template: ReportTemplate) -> DataFrame:
+    """Mentions without a display rank are counted, but their section is null."""
+    headings = "".join(f"<th>{heading}</th>" for heading in HEADINGS)
+    opening = F.lit(f"</h3>{template.table_start}<tr>{headings}</tr>")
+    tables = pieces.groupBy(*keys, "brand", "display_rank").agg(*_joined_in_order())
+    html = F.concat(F.lit("<h3>"), escape_html("brand"), opening, "rows_html", F.lit("</table>"))
+    return tables.withColumn("html", html)
+
+
+def _whole_bodies(mentions: DataFrame, display: DataFrame, template: ReportTemplate, probe: DataFrame) -> DataFrame:
+    return _bodies(_pieces(_with_rank(mentions, display, "left"), ["run_id"], probe), ["run_id"], template)
 
 
-def _bodies(rows: DataFrame, keys: Sequence[str], template: ReportTemplate) -> DataFrame:
+def _bodies(pieces: DataFrame, keys: Sequence[str], template: ReportTemplate) -> DataFrame:
     in_display_order = "WITHIN GROUP (ORDER BY display_rank, brand)"
-    sections = _sections(rows, keys, keys, template)
+    sections = _sections(pieces, keys, template)
     return sections.groupBy(*keys).agg(
         F.expr("sum(mentions) AS mentions"),
         F.expr("sum(if(display_rank IS NULL, 0, mentions)) AS shown"),

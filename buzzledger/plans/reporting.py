@@ -35,12 +35,14 @@ def report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def brand_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's mentions of each displayed brand as an escaped HTML table."""
     archive = Archive(spark, data_dir)
-    return report.brand_sections(archive.mentions, archive.table("brand_display"), archive.profile.template)
+    display = archive.table("brand_display")
+    return report.brand_sections(archive.mentions, display, archive.profile.template, probe=archive.records)
 
 
 def run_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each registered run's HTML report of its new mentions, with a section per brand."""
-    reports = report.run_reports(*_report_inputs(Archive(spark, data_dir)))
+    archive = Archive(spark, data_dir)
+    reports = report.run_reports(*_report_inputs(archive), probe=archive.records)
     return publish(reports, output_folder(spark, output, "reports"), "reports")
 
 

@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses. The library itself works in any session and changes no setting."""
+"""The Spark session that the command line uses. The monitor itself works in any session and changes no setting."""
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +17,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Listings compress tenfold and are costly per byte, so even a small file is worth splitting over all cores.
     "spark.sql.files.openCostInBytes": "256k",
+    # Spark would start a task to list each run's folder of one file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "100",
 }
 
 

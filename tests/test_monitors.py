@@ -164,7 +164,8 @@ def test_under_a_strict_profile_a_bad_run_fails_alone(spark, watch, ledger, tmp_
 def test_a_run_of_any_size_has_one_file_and_one_report(spark, watch, tmp_path):
     output, per_page = tmp_path / "out", 5100
     pages = [page(1, n + 1, *((str(n * per_page + at), "디올") for at in range(per_page))) for n in range(20)]
-    run_snapshot(stored_pages(spark, tmp_path, pages), str(output), watch)
+    with settings(spark, {limits.MAX_GROUP_ROWS: 50_000}):
+        run_snapshot(stored_pages(spark, tmp_path, pages), str(output), watch)
     ids = list(map(str, range(20 * per_page)))
     assert [path.name for path in output.glob("csv/*/*")] == ["mentions_20250106.csv"]
     assert [row[2] for row in exported(output)] == ids

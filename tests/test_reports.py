@@ -3,13 +3,14 @@ import re
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from buzzledger import limits
 from buzzledger.operators.mentions import MENTION_SCHEMA
 from buzzledger.operators.report import report_mails, run_reports
 from buzzledger.plans import reporting
 from buzzledger.plans.sql import statements
 from buzzledger.profiles import ReportTemplate
 from buzzledger.sources import schemas
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, run_sql, settings
 
 TEMPLATE = ReportTemplate(subject="News {report_date}", header="<p>100% {as_of}</p>", table_start="<table>")
 
@@ -39,9 +40,9 @@ def test_report_follows_the_template_and_shortens_before_escaping(inputs):
     assert reports[3].html == "<p>이번에 크롤링된 게시글이 없습니다.</p>"
 
 
-def test_a_report_that_cannot_fit_a_cell_is_refused_and_not_cut(inputs, monkeypatch):
+def test_a_report_that_cannot_fit_a_cell_is_refused_and_not_cut(spark, inputs, monkeypatch):
     monkeypatch.setattr("buzzledger.operators.report.MAX_CELL_BYTES", 400)
-    with pytest.raises(SparkRuntimeException, match="report of run 1 cannot fit one cell"):
+    with settings(spark, {limits.MAX_GROUP_ROWS: 2}), pytest.raises(SparkRuntimeException, match="run 1 cannot fit"):
         run_reports(*inputs).collect()
     assert report_mails(*inputs, rows_per_mail=1).where("run_id = 1").toArrow().num_rows == 3
 

@@ -91,7 +91,7 @@ def test_a_run_with_a_third_of_all_rows_is_rendered_and_sorted_by_all_tasks(spar
         "if(id % 3 = 0, 0, id DIV 3000) AS run_id", "1 AS page_no", "int(id) AS row_pos", "1 AS display_rank", *cells
     )
     with settings(spark, SHUFFLED_JOINS):
-        sizes = row_blocks(mentions, ["run_id"]).groupBy(F.spark_partition_id()).sum("mentions").collect()
+        sizes = row_blocks(mentions).groupBy(F.spark_partition_id()).sum("mentions").collect()
     assert max(size for _, size in sizes) < 1.5 * 600_000 / len(sizes) and len(sizes) == 8
 
 
