@@ -8,6 +8,8 @@ from buzzledger.sources.tables import materialize
 
 # Each label's keys are thinned to about this many times its share, and only those are fetched for the exact cut.
 OVERSAMPLING = 4
+# A text with more than this part of its label's bytes is taken last, so that it cannot crowd the others out.
+LONG_SHARE = 1 / 8
 
 
 def text_keys(docs: DataFrame, *kept: str) -> DataFrame:
@@ -32,7 +34,8 @@ def sample_texts(docs: DataFrame, labelled_keys: DataFrame, max_rows: int, max_b
     is_drawn = F.col("text_key") / 2.0**64 + 0.5 <= OVERSAMPLING * (rows_each + 10) / F.col("count")
     drawn = keys.join(F.broadcast(counts), "label").where(is_drawn & (F.col("text_bytes") <= bytes_each))
 
-    in_order = drawn.drop("count").toArrow().sort_by("text_key")
+    fetched = drawn.withColumn("is_long", F.col("text_bytes") > LONG_SHARE * bytes_each).toArrow()
+    in_order = fetched.sort_by([("is_long", "ascending"), ("text_key", "ascending")]).select(keys.columns)
     sizes = in_order.to_pandas().astype({"text_bytes": "int64"}).groupby("label")["text_bytes"]
     fits = (sizes.cumcount() < rows_each) & (sizes.cumsum() <= bytes_each)
     chosen = docs.sparkSession.createDataFrame(in_order.filter(fits.to_numpy()))

@@ -24,7 +24,10 @@ def test_slices_cover_all_items_and_never_cut_one():
     assert list(slices_of(np.array([2, 3, 9, 0, 0, 5, 1]), 5)) == [slice(0, 2), slice(2, 3), slice(3, 6), slice(6, 7)]
 
 
-def test_a_chosen_batch_size_is_left_alone(spark):
+def test_only_a_batch_size_that_nobody_chose_is_lowered(spark):
     with settings(spark, {ARROW_BATCH_SETTING: "1m"}):
         use_small_batches(spark)
         assert spark.conf.get(ARROW_BATCH_SETTING) == "1m"
+        spark.conf.unset(ARROW_BATCH_SETTING)
+        use_small_batches(spark)
+        assert spark.conf.get(ARROW_BATCH_SETTING) == str(4 << 20)

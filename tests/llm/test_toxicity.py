@@ -99,7 +99,8 @@ def test_held_out_accuracy_does_not_come_from_held_out_labels(spark, sample_dir,
 
 
 def test_the_training_sample_keeps_its_bounds_and_rare_labels(spark):
-    docs = spark.range(5000).selectExpr("repeat(string(1000 + id), if(id = 0, 9000, 5)) AS text", "id < 4 AS label")
+    repeats = "CASE WHEN id = 0 THEN 9000 WHEN id > 2500 THEN 49 ELSE 5 END"
+    docs = spark.range(5000).selectExpr(f"repeat(string(1000 + id), {repeats}) AS text", "id < 4 AS label")
     by_rows = sample_texts(docs, text_keys(docs.union(docs), "label"), max_rows=100, max_bytes=20_000)
     by_bytes = sample_texts(docs, text_keys(docs, "label"), max_rows=100, max_bytes=400)
     assert Counter(by_rows["label"].to_pylist()) == {False: 50, True: 3}
