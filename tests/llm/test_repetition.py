@@ -7,11 +7,11 @@ from tests.llm.corpus import by_id, frame_of_texts
 
 
 def test_counts_and_coverages_by_hand(spark):
-    texts = ["a bb ccc é#\n\na bb ccc é#\n \n \na bb", "a a a a", "a bb ccc", None, ""]
+    texts = ["a bb ccc é#\n\na bb ccc é#\n \n \nz a bb", "a a a a", "a bb ccc", None, ""]
     repeated, overlapping, alone, null, empty = by_id(measure_repetition(frame_of_texts(spark, texts), (1, 2, 4)))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     coverages = ["dup_line_coverage", "dup_1gram_coverage", "dup_2gram_coverage", "dup_4gram_coverage"]
-    assert [repeated[name] for name in counts + coverages] == [10, 19, 2, 1, 10, 8 / 19, 11 / 19, 11 / 19, 8 / 19]
+    assert [repeated[name] for name in counts + coverages] == [11, 20, 2, 1, 8, 8 / 20, 11 / 20, 11 / 20, 8 / 20]
     assert [overlapping[name] for name in counts + coverages] == [4, 4, 0, 0, 4, 0, 3 / 4, 3 / 4, 0]
     assert [alone[name] for name in ["n_repeat_words", *coverages]] == [0] * 5
     assert [row[name] for row in (null, empty) for name in counts + coverages] == [0] * 18
