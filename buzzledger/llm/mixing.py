@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzzledger.llm.frames import group_key, pack, unpack, whole_text
-from buzzledger.llm.prefix_sums import block_bits, cell_offsets, sum_before
+from buzzledger.llm.prefix_sums import add_rank, cell_offsets, pack_shuffled, sum_before
 from buzzledger.operators.skew import lookup_join
 from buzzledger.sources.tables import materialize
 
@@ -27,8 +27,7 @@ def named_weights(weights: Mapping[str | None, float], default: float = 0.0) ->
 
 def cyclic_weights(weights: Sequence[float]) -> Column:
     """Deal the weights out, over and over, to the sources in order of their names, the null source last."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return F.lit([float(weight) for weight in weights])[place % len(weights)]
+    return F.lit([float(weight) for weight in weights])[F.col("source_rank") % len(weights)]
 
 
 def source_targets(sources: DataFrame, volume: float, max_epochs: float) -> DataFrame:
@@ -36,20 +35,25 @@ def source_targets(sources: DataFrame, volume: float, max_epochs: float) -> Data
 
     The sources share ``volume`` times the sum of all sizes by weight. A target stops at ``max_epochs`` times its
     source's size, and the excess is shared again until none is above. A source without a positive weight gets nothing.
+
+    Each round of sharing is one aggregate over the stored sources, so there may be any number of them.
     """
-    weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
-    sources = sources.withColumns(
-        {"weight": weight, "cap": F.when(weight > 0, float(max_epochs) * F.col("source_size")).otherwise(0.0)}
-    )
-    # Sources fill up in the order of cap per weight. If the first k are full, the others share what is left at some
-    # amount per weight; a wrong k always gives less than the right one.
-    filling, everything = Window.orderBy(F.try_divide("cap", "weight")), Window.partitionBy()
-    earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
-    left = float(volume) * F.sum("source_size").over(everything) - F.zeroifnull(F.sum("cap").over(earlier))
-    sharing = F.sum("weight").over(everything) - F.zeroifnull(F.sum("weight").over(earlier))
-    levels = sources.withColumn("level", F.when(F.col("weight") > 0, F.try_divide(left, sharing)))
-    level = F.zeroifnull(F.max("level").over(everything))
-    return levels.withColumn("target", F.least("cap", level * F.col("weight"))).drop("cap", "level")
+    weighed = materialize(sources.withColumn("weight", F.greatest(F.col("weight").cast("double"), F.lit(0.0))))
+    cap = float(max_epochs) * F.col("source_size")
+    # The level is the amount given per unit of weight. It only rises, and a source is full from its limit on.
+    level, limit = 0.0, F.try_divide(cap, "weight")
+    while True:
+        total, full, sharing, next_limit = weighed.select(
+            F.sum("source_size"),
+            F.zeroifnull(F.sum(F.when(limit <= level, F.col("source_size")))),
+            # Decimals add up to the same in any order.
+            F.sum(F.when(limit > level, F.col("weight").cast("decimal(38, 18)"))),
+            F.min(F.when(limit > level, limit)),
+        ).first()
+        if sharing:
+            level = max(level, (volume * total - max_epochs * full) / float(sharing))
+        if not sharing or level <= next_limit:
+            return weighed.withColumn("target", F.least(cap, level * F.col("weight")))
 
 
 def plan_mixture(
@@ -64,9 +68,9 @@ def plan_mixture(
 ) -> DataFrame:
     """Add ``size``, its source's ``source_size`` and ``target``, and ``copies``: how often the mix takes the row.
 
-    ``weights`` is an expression over one row per source, with the columns ``source`` and ``source_size``, such as
-    :func:`named_weights`. ``size`` is a whole number per row, by default :func:`word_count`. Targets are those of
-    :func:`source_targets`.
+    ``weights`` is an expression over one row per source, such as :func:`named_weights`. It may use ``source``,
+    ``source_size`` and ``source_rank``, the place by name from 0 with null last. ``size`` is a whole number per row,
+    by default :func:`word_count`. Targets are those of :func:`source_targets`.
 
     A document expects target / source_size copies. These are summed along its source, one seeded offset per source is
     added, and the document is taken once for each integer that the sum crosses. Documents stand in order of size and
@@ -79,27 +83,21 @@ def plan_mixture(
     is read twice and shuffled once.
     """
     cell = ["stratum", "size", "block"]
-    draw = F.xxhash64(F.lit(seed), id_col)
-    rows = pack(
-        docs,
-        source=F.col(source_col),
-        stratum=group_key(source_col),
-        size=F.zeroifnull(word_count() if size is None else size).cast("long"),
-        draw=draw,
-        block=F.shiftrightunsigned(draw, 64 - block_bits(docs.sparkSession)),
-    )
+    size = F.zeroifnull(word_count() if size is None else size).cast("long")
+    rows = pack_shuffled(docs, id_col, seed, source=F.col(source_col), stratum=group_key(source_col), size=size)
     counts = materialize(rows.groupBy("source", *cell).count())
     sources = counts.groupBy("source", "stratum").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
+    sources = add_rank(sources, F.col("source").asc_nulls_last(), "source_rank")
     rates = source_targets(sources.withColumn("weight", weights), volume, max_epochs).select(
         "stratum",
         "source_size",
         "target",
         F.round(F.zeroifnull(F.try_divide("target", "source_size")) * 2**FRACTION_BITS).cast("long").alias("expected"),
     )
-    cells = lookup_join(counts.drop("source"), materialize(rates), "stratum")
+    cells = lookup_join(counts.drop("source"), rates, "stratum")
     offsets = cell_offsets(cells.withColumn("amount", F.expr("count * expected")), ["stratum"], ["size", "block"])
 
-    rows = rows.withColumn("content", F.xxhash64(F.col("row").cast("string"))).join(materialize(offsets), cell)
+    rows = rows.join(materialize(offsets), cell)
     offset = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "stratum"), 64 - FRACTION_BITS)
     start = offset + F.col("before") + sum_before(F.col("expected"), cell, ["draw", "content"])
     crossed = F.shiftright(F.expr("start + expected"), FRACTION_BITS) - F.shiftright("start", FRACTION_BITS)

@@ -5,12 +5,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from buzzledger.llm.frames import pack
+from buzzledger.sources.tables import materialize
+
+# Spark's increasing ids count the rows of a partition in this many low bits, and hold its number in the others.
+ROW_BITS = 33
+
 
 def block_bits(spark: SparkSession) -> int:
     """The bits that number enough blocks to spread one group over all shuffle partitions. No result depends on it."""
     return min(int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1, 20)
 
 
+def pack_shuffled(docs: DataFrame, id_col: str, seed: int, **working: Column) -> DataFrame:
+    """:func:`pack` the rows with their seeded order: by ``draw`` and then ``content``, cut into stretches by ``block``.
+
+    The draw is a hash of the id. A row without an id draws by its content, so any number of those spread over the
+    blocks too. They are a scan of their own, so that counting the blocks reads no other columns of the rest.
+    """
+    rows = pack(docs, id=F.col(id_col), **working).withColumn("content", F.xxhash64(F.col("row").cast("string")))
+    named = rows.where("id IS NOT NULL").withColumn("draw", F.xxhash64(F.lit(seed), "id"))
+    nameless = rows.where("id IS NULL").withColumn("draw", F.xxhash64(F.lit(seed), "content"))
+    block = F.shiftrightunsigned("draw", 64 - block_bits(docs.sparkSession))
+    return named.union(nameless).drop("id").withColumn("block", block)
+
+
+def add_rank(rows: DataFrame, order: Column, name: str) -> DataFrame:
+    """Add each row's place, from 0, in an ``order`` without ties. Every task sorts and numbers one range of it."""
+    numbered = materialize(rows.orderBy(order).withColumn(name, F.monotonically_increasing_id()))
+    numbered = numbered.withColumn("block", F.shiftright(name, ROW_BITS))
+    # There is one row for each partition of the sort, whatever the number of rows.
+    offsets = cell_offsets(numbered.groupBy("block").agg(F.count("*").alias("amount")), [], ["block"])
+    rank = F.col("before") + F.col(name) % (1 << ROW_BITS)
+    return numbered.join(F.broadcast(offsets), "block").select(*rows.columns, rank.alias(name))
+
+
 def cell_offsets(cells: DataFrame, group: Sequence[str], levels: Sequence[str]) -> DataFrame:
     """Add ``before``, the ``amount`` in all earlier cells of the group, and ``total``, that in all its cells.
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buzzledger.llm.frames import group_key, pack, unpack
-from buzzledger.llm.prefix_sums import block_bits, cell_offsets, sum_before
+from buzzledger.llm.frames import group_key, unpack
+from buzzledger.llm.prefix_sums import block_bits, cell_offsets, pack_shuffled, sum_before
 from buzzledger.sources.tables import materialize
 
 PHASE_BITS = 20
@@ -29,13 +29,12 @@ def assign_shards(
     if shards < 1:
         raise ValueError("There must be at least one shard")
     bits = block_bits(docs.sparkSession)
-    draw = F.xxhash64(F.lit(seed), id_col)
-    rows = pack(docs, stratum=group_key(source_col), draw=draw, block=F.shiftrightunsigned(draw, 64 - bits))
+    rows = pack_shuffled(docs, id_col, seed, stratum=group_key(source_col))
     counts = rows.groupBy("stratum", "block").agg(F.count("*").alias("amount"))
     phase = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "stratum"), 64 - PHASE_BITS)
     blocks = materialize(cell_offsets(counts, ["stratum"], ["block"]).withColumn("phase", phase))
 
-    rows = rows.withColumn("content", F.xxhash64(F.col("row").cast("string"))).join(blocks, ["stratum", "block"])
+    rows = rows.join(blocks, ["stratum", "block"])
     ranked = rows.withColumn("rank", F.col("before") + sum_before(F.lit(1), ["stratum", "block"], ["draw", "content"]))
     placed = ranked.selectExpr(
         "row", "stratum", f"(rank + phase / {1 << PHASE_BITS}) / total AS fraction", f"{_band('rank', bits)} AS band"

@@ -4,7 +4,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from buzzledger.llm.mixing import emit_copies, named_weights, plan_mixture, source_targets
+from buzzledger.llm.mixing import cyclic_weights, emit_copies, named_weights, plan_mixture, source_targets
 from tests.helpers import as_tuples, assert_same_rows, settings
 from tests.llm.corpus import document, frame
 
@@ -19,6 +19,23 @@ def test_the_excess_of_full_sources_is_shared_again(spark, volume, targets):
     assert_same_rows(found, enumerate(map(float, targets)))
 
 
+def test_many_sources_are_ranked_and_filled_across_tasks(spark):
+    sizes = {f"site{number}": number**2 % 1009 for number in range(2000)} | {"😀": 7, "\uffff": 900, None: 40}
+    names = [*sorted(name for name in sizes if name), None]
+    weights, targets, full = {name: (5, 2, 1)[rank % 3] for rank, name in enumerate(names)}, {}, names
+    while full:
+        level = (1.9 * sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
+        full = [name for name in weights if level * weights[name] > 2 * sizes[name]]
+        targets |= {name: 2.0 * sizes[name] for name in full}
+        weights = {name: weight for name, weight in weights.items() if name not in targets}
+    targets |= {name: level * weight for name, weight in weights.items()}
+
+    docs = spark.createDataFrame([(1, *source) for source in sizes.items()], "doc_id long, source string, n long")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        planned = plan_mixture(docs, cyclic_weights((5, 2, 1)), volume=1.9, size=F.col("n"))
+        assert_same_rows(planned.select("source", "target"), targets.items())
+
+
 def test_copies_follow_the_running_sum_under_any_partitioning(spark, tight_limits):
     docs = spark.range(6000).selectExpr(
         "id AS doc_id", "elt(int(id % 4) + 1, 'hot', 'hot', 'rare', NULL) AS source", "if(id < 2000, 5, id % 397) AS n"

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from buzzledger import limits
 from buzzledger.llm.mixing import named_weights, plan_mixture
+from buzzledger.llm.prefix_sums import pack_shuffled
 from buzzledger.llm.secret_scan import scan_secrets
 from buzzledger.llm.sharding import assign_shards
 from buzzledger.llm.simhash import near_duplicate_classes
-from tests.helpers import settings
+from tests.helpers import assert_same_rows, settings
 
 ROWS = 60_000
 EVERY_JOIN_SHUFFLED = {
@@ -43,3 +44,19 @@ def test_a_hot_source_of_copies_is_spread_over_the_tasks(spark, side_by_side, na
         plan, sizes = side_by_side(measure)
     assert sum(sizes) == ROWS and max(sizes) < ROWS / 6
     assert not re.search("Cartesian|NestedLoop", plan)
+
+
+@pytest.mark.parametrize("name", ["shards", "mixture"])
+def test_rows_without_ids_are_ranked_by_all_tasks(spark, name):
+    docs = spark.range(ROWS).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "'web' AS source", "string(id) AS text")
+    with settings(spark, EVERY_JOIN_SHUFFLED):
+        blocks = pack_shuffled(docs, "doc_id", seed=0).groupBy("block").count()
+        assert blocks.agg(F.max("count")).first()[0] < ROWS / 16
+        assert_same_rows(OPERATORS[name](docs.repartition(5)), OPERATORS[name](docs))
+
+
+def test_counting_blocks_reads_texts_only_where_ids_are_missing(spark, odd_corpus):
+    rows = pack_shuffled(spark.read.parquet(f"{odd_corpus}/documents.parquet").select("doc_id", "text"), "doc_id", 0)
+    plan = rows.groupBy("block").count()._jdf.queryExecution().executedPlan().toString()
+    scans = re.findall(r"PushedFilters: \[(.*?)\], ReadSchema: struct<(.*?)>", plan)
+    assert scans == [("IsNotNull(doc_id)", "doc_id:bigint"), ("IsNull(doc_id)", "doc_id:bigint,text:string")]
