@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -91,15 +92,23 @@ class Salvage:
         return self.entries.where("gap IS NOT NULL").select("file", "gap.*")
 
 
-def read_archives(spark: SparkSession, path: str, payloads: bool = True, max_member_bytes: int = 1 << 30) -> Salvage:
+def read_archives(
+    spark: SparkSession,
+    path: str,
+    payloads: bool = True,
+    max_member_bytes: int = 1 << 30,
+    whole_file_bytes: int = 128 << 20,
+) -> Salvage:
     """Scan the ``.warc`` and ``.warc.gz`` files under ``path``. Damage never fails the job.
 
     A record must have an intact gzip member if it is compressed, a version line, the mandatory fields, the declared
     length, and the digests that it declares. After a failed check the scan goes on at the next member or version line
-    that passes, and logs the bytes in between as a gap. So does a member that inflates beyond ``max_member_bytes``.
+    that passes, and logs the bytes in between as a gap. So does a member or record beyond ``max_member_bytes``.
     An empty file or folder gives no rows. Without ``payloads``, they are checked and measured but returned as null.
 
-    Files are spread over tasks, and a task holds one file at a time. Spark reads no such file of more than 2 GB.
+    Files are spread over tasks. Spark reads those of up to ``whole_file_bytes``, from any file system. It can only do
+    so in one piece, so a larger file, of any size, is streamed by its task through PyArrow, with the same result. For
+    a store that PyArrow cannot reach, raise that limit, to at most 2 GB.
     """
     schema = StructType.fromDDL(f"file string, record struct<{RECORD_COLUMNS}>, gap struct<{GAP_COLUMNS}>")
     arrow_schema = to_arrow_schema(schema)
@@ -107,8 +116,8 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True, max_mem
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for batch in batches:
-            for file, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for found in salvage(content.as_py(), max_member_bytes):
+            for file, uri, content in zip(batch["path"].to_pylist(), batch["uri"].to_pylist(), batch["content"]):
+                for found in salvage(_pieces(uri, content), max_member_bytes):
                     if isinstance(found, Gap):
                         rows.append({"file": file, "gap": found._asdict()})
                     else:
@@ -121,8 +130,10 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True, max_mem
 
     # Hadoop would refuse a damaged local file because of the checksum file beside it, before anything is salvaged.
     reader = spark.read.format("binaryFile").options(recursiveFileLookup="true", **folders.NO_CHECKSUM_FILES)
-    files = reader.load(path, pathGlobFilter="*.{warc,warc.gz}")
-    return Salvage(files.select("path", "content").mapInArrow(scan, schema))
+    files = reader.load(path, pathGlobFilter="*.{warc,warc.gz}").withColumn("uri", F.col("_metadata.file_path"))
+    whole = files.where(F.col("length") <= whole_file_bytes).select("path", "uri", "content")
+    streamed = files.where(F.col("length") > whole_file_bytes).select("path", "uri")
+    return Salvage(streamed.unionByName(whole, allowMissingColumns=True).mapInArrow(scan, schema))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -141,6 +152,18 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return others.withColumn("refers_to", F.lit(None).cast("long")).unionByName(resolved)
 
 
+def _pieces(uri: str, content: pa.BinaryScalar) -> Iterator[bytes]:
+    """The bytes of a file, from its ``content`` if Spark has read that and otherwise from its store."""
+    if content.is_valid:
+        stream = pa.BufferReader(content.as_buffer())
+    else:
+        store, name = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+        stream = store.open_input_stream(name, compression=None)
+    with stream:
+        while piece := stream.read(BATCH_BYTES):
+            yield piece
+
+
 def _page_record(date: str, page_id: int, url: str, payload: bytes, payload_key: str, original: dict | None) -> bytes:
     is_revisit = original is not None and original["page_id"] != page_id
     fields = {

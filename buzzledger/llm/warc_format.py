@@ -4,7 +4,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -17,6 +17,8 @@ MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length"
 DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 MAX_HEADER_BYTES = 1 << 20
 INFLATE_STEP_BYTES = 1 << 13
+SEARCH_STEP_BYTES = 1 << 16
+LONGEST_START_BYTES = len(b"WARC/1.1\r\n")
 
 
 class Record(NamedTuple):
@@ -40,6 +42,44 @@ class Damage(Exception):
     """A check failed. The message says which."""
 
 
+class SlidingBytes:
+    """The bytes of a file by their offsets. Its pieces are fetched when they are needed and dropped once passed."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self._pieces, self._held, self._first = iter(pieces), bytearray(), 0
+
+    def reach(self, end: int) -> int:
+        """Fetch the bytes before ``end``. Return it, or the file's length if that is less."""
+        while self._first + len(self._held) < end and (piece := next(self._pieces, None)) is not None:
+            self._held += piece
+        return min(end, self._first + len(self._held))
+
+    def read(self, start: int, size: int) -> bytes:
+        end = self.reach(start + size)
+        return bytes(self._held[start - self._first : end - self._first])
+
+    def read_until(self, mark: bytes, start: int, max_size: int) -> bytes | None:
+        """The bytes from ``start`` up to the next ``mark``; None if there is none within ``max_size``."""
+        end = self.reach(start + max_size)
+        found = self._held.find(mark, start - self._first, end - self._first)
+        return bytes(self._held[start - self._first : found]) if found >= 0 else None
+
+    def drop_before(self, at: int) -> None:
+        del self._held[: at - self._first]
+        self._first = at
+
+    def skip_to(self, starts: re.Pattern, at: int) -> int:
+        """The offset of the first match from ``at`` on, or else the file's length. What is skipped is not kept."""
+        while True:
+            self.drop_before(at)
+            end = self.reach(at + SEARCH_STEP_BYTES)
+            if found := starts.search(self._held, 0, end - at):
+                return at + found.start()
+            if end < at + SEARCH_STEP_BYTES:
+                return end
+            at = end - LONGEST_START_BYTES
+
+
 def sha1_digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
@@ -55,40 +95,42 @@ def gzip_member(data: bytes, level: int) -> bytes:
     return zlib.compress(data, level, GZIP_WINDOW)
 
 
-def salvage(data: bytes, max_member_bytes: int, member: int | None = None) -> Iterator[Record | Gap]:
+def salvage(pieces: Iterable[bytes], max_member_bytes: int, member: int | None = None) -> Iterator[Record | Gap]:
     """The valid records of an archive and the gaps between them, which together account for every byte.
 
     After a failed check, each later gzip header or version line is tried until one passes all checks. The search
     starts just after the failed start, because a damaged length cannot be trusted to say where its record ends.
+
+    The archive may be cut into ``pieces`` anywhere. Only the record at hand and a short look ahead are held.
     """
-    at, gap_start, reason = 0, None, ""
-    while at < len(data):
+    data, at, gap_start, reason = SlidingBytes(pieces), 0, None, ""
+    while at < data.reach(at + 1):
+        data.drop_before(at)
         try:
-            if member is None and data.startswith(GZIP_MAGIC, at):
+            if member is None and data.read(at, len(GZIP_MAGIC)) == GZIP_MAGIC:
                 content, end = _inflate(data, at, max_member_bytes)
-                found = salvage(content, max_member_bytes, member=at)
+                found = salvage([content], max_member_bytes, member=at)
             else:
-                fields, payload, end = _parse_record(data, at)
+                fields, payload, end = _parse_record(data, at, max_member_bytes)
                 found = [Record(at if member is None else member, fields, payload)]
         except Damage as damage:
             if gap_start is None:
                 gap_start, reason = at, str(damage)
-            candidate = (ANY_START if member is None else VERSION_LINE).search(data, at + 1)
-            at = candidate.start() if candidate else len(data)
+            at = data.skip_to(ANY_START if member is None else VERSION_LINE, at + 1)
             continue
         if gap_start is not None:
             yield Gap(gap_start, at, reason, member)
         yield from found
         at, gap_start = end, None
     if gap_start is not None:
-        yield Gap(gap_start, len(data), reason, member)
+        yield Gap(gap_start, at, reason, member)
 
 
-def _inflate(data: bytes, start: int, max_bytes: int) -> tuple[bytes, int]:
+def _inflate(data: SlidingBytes, start: int, max_bytes: int) -> tuple[bytes, int]:
     """The content of the gzip member at ``start``, and the member's end. zlib checks its CRC and length."""
     inflater, parts, size, at = zlib.decompressobj(GZIP_WINDOW), [], 0, start
     while not inflater.eof:
-        step = data[at : at + INFLATE_STEP_BYTES]
+        step = data.read(at, INFLATE_STEP_BYTES)
         if not step:
             raise Damage("truncated member")
         try:
@@ -96,25 +138,28 @@ def _inflate(data: bytes, start: int, max_bytes: int) -> tuple[bytes, int]:
         except zlib.error:
             raise Damage("corrupt member") from None
         at, size = at + len(step), size + len(parts[-1])
-        if size > max_bytes:
+        # A false header can take any amount of input for a file name, and give nothing.
+        if max(size, at - start) > max_bytes:
             raise Damage("oversized member")
     return b"".join(parts), at - len(inflater.unused_data)
 
 
-def _parse_record(data: bytes, start: int) -> tuple[dict[str, str], bytes, int]:
-    version = VERSION_LINE.match(data, start)
+def _parse_record(data: SlidingBytes, start: int, max_bytes: int) -> tuple[dict[str, str], bytes, int]:
+    version = VERSION_LINE.match(data.read(start, LONGEST_START_BYTES))
     if not version:
         raise Damage("no version line")
-    header_end = data.find(BLANK_LINE, start, start + MAX_HEADER_BYTES)
-    if header_end < 0:
+    header = data.read_until(BLANK_LINE, start, MAX_HEADER_BYTES)
+    if header is None:
         raise Damage("unfinished header")
-    fields = _parse_fields(data[version.end() : header_end].decode(errors="replace"))
-    block_start = header_end + len(BLANK_LINE)
-    block_end = block_start + int(fields["content-length"])
-    if not data.startswith(BLANK_LINE, block_end):
-        raise Damage("wrong length" if block_end + len(BLANK_LINE) <= len(data) else "truncated record")
-
-    block = data[block_start:block_end]
+    fields = _parse_fields(header[version.end() :].decode(errors="replace"))
+    block_start, length = start + len(header) + len(BLANK_LINE), int(fields["content-length"])
+    if length > max_bytes:
+        raise Damage("oversized record")
+    block_end = block_start + length
+    if (ending := data.read(block_end, len(BLANK_LINE))) != BLANK_LINE:
+        raise Damage("wrong length" if len(ending) == len(BLANK_LINE) else "truncated record")
+
+    block = data.read(block_start, length)
     is_http = fields.get("content-type", "").startswith("application/http")
     payload = block.partition(BLANK_LINE)[2] if is_http else block
     if not _has_digest(block, fields.get("warc-block-digest", "")):

@@ -1,15 +1,18 @@
 """The pages, and the damage done to their archives, are made up for these tests."""
 
 import gzip
+import tracemalloc
 from datetime import UTC, datetime
+from itertools import chain, repeat
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from buzzledger.llm.warc import read_archives, resolve_revisits, write_archives
-from buzzledger.llm.warc_format import Gap, Record, gzip_member, record_bytes, salvage
+from buzzledger.llm.warc_format import SEARCH_STEP_BYTES, Gap, Record, gzip_member, record_bytes, salvage
 from tests.helpers import as_tuples, assert_same_rows
+from tests.helpers import settings as spark_settings
 from tests.llm.corpus import prose
 
 PAGES = "page_id long, url string, html string"
@@ -22,7 +25,7 @@ MEMBERS = [gzip_member(record, 6) for record in PLAIN]
 
 
 def scan(data: bytes, max_member_bytes: int = 1 << 20) -> tuple[list[bytes], list[Gap]]:
-    found = list(salvage(data, max_member_bytes))
+    found = list(salvage([data], max_member_bytes))
     return [item.payload for item in found if isinstance(item, Record)], [x for x in found if isinstance(x, Gap)]
 
 
@@ -35,6 +38,7 @@ def scan(data: bytes, max_member_bytes: int = 1 << 20) -> tuple[list[bytes], lis
         (PLAIN, PLAIN[2][:-20] + b"#" + PLAIN[2][-19:], "wrong block digest"),
         (PLAIN, PLAIN[2][:-30], "wrong length"),
         (PLAIN, PLAIN[2].replace(b"Length: ", b"Length: 99"), "truncated record"),
+        (PLAIN, PLAIN[2].replace(b"Length: ", b"Length: 99999"), "oversized record"),
         (PLAIN, PLAIN[2].replace(b"Length: ", b"Length: -"), "malformed header"),
         (PLAIN, PLAIN[2][:24], "missing or repeated field"),
         (PLAIN, PLAIN[2].replace(b"WARC-Date", b"WARC-Payload-Digest: md5:00\r\nWARC-Date"), "wrong payload digest"),
@@ -62,6 +66,48 @@ def test_damage_inside_a_member_of_many_records_and_a_cut_file():
     assert scan(whole + MEMBERS[2][:50]) == (PAYLOADS[:2], [inner, cut])
 
 
+@settings(deadline=None)
+@given(st.lists(st.sampled_from(PLAIN + MEMBERS + [PLAIN[0][:90], MEMBERS[0][:90]]) | st.binary()), st.integers(1, 99))
+def test_an_archive_may_arrive_in_pieces_of_any_size(parts, size):
+    data = b"".join(parts)
+    pieces = (data[at : at + size] for at in range(0, len(data), size))
+    assert list(salvage(pieces, 1 << 20)) == list(salvage([data], 1 << 20))
+
+
+@pytest.mark.parametrize("record", [PLAIN[0], MEMBERS[0]], ids=["plain", "gzip"])
+def test_a_start_is_found_across_the_steps_of_the_search(record):
+    for length in range(SEARCH_STEP_BYTES - 12, SEARCH_STEP_BYTES + 4):
+        gap = Gap(0, length, "no version line")
+        assert scan(b"?" * length + record) == (PAYLOADS[:1], [gap]) and scan(b"?" * length) == ([], [gap])
+
+
+def test_memory_follows_neither_the_archive_nor_its_gaps():
+    large = record_bytes({"WARC-Type": "resource", "WARC-Record-ID": "<urn:x:9>", "WARC-Date": "2025"}, b"x" * 10**5)
+    overlong = PLAIN[0].replace(b"Length: ", b"Length: 999999")
+    pieces = chain(repeat(large, 500), [overlong], repeat(b"?" * 10**5, 500), MEMBERS)
+    tracemalloc.start()
+    try:
+        kinds = [type(found) for found in salvage(pieces, 1 << 20)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert kinds == [Record] * 500 + [Gap] + [Record] * 5 and peak < 8 << 20
+
+
+def test_streamed_files_give_what_whole_ones_give(spark, tmp_path):
+    folder = tmp_path / "old crawl 100%"
+    folder.mkdir()
+    (folder / "a b.warc.gz").write_bytes(b"".join([*MEMBERS[:2], MEMBERS[2][:70], *MEMBERS[3:]]))
+    (folder / "small.warc").write_bytes(b"junk" + PLAIN[0])
+    (folder / "empty.warc").touch()
+    whole = read_archives(spark, str(folder)).entries.collect()
+    assert len(whole) == 7
+    for limit in (0, len(PLAIN[0]) + 4):
+        # Spark fails on a longer file if it reads its content.
+        with spark_settings(spark, {"spark.sql.sources.binaryFile.maxLength": limit}):
+            assert_same_rows(read_archives(spark, str(folder), whole_file_bytes=limit).entries.collect(), whole)
+
+
 def test_files_are_plain_gzip_and_revisits_get_their_payloads_back(spark, tmp_path, tight_limits):
     rows = [(n, f"https://example.org/{n}", "<p>é</p>" if n < 40 else f"page {n}") for n in range(50)]
     pages = spark.createDataFrame(rows, PAGES).union(spark.sql("SELECT 50, 'a b', repeat('x', 17000000)"))
