@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buzzledger.llm import recipe
+from buzzledger.llm import rank_array_bpe, recipe
 from buzzledger.llm.byte_bpe import decode_tokens, encode_texts
 from buzzledger.llm.frames import batch_function, whole_text
 from buzzledger.llm.language_id import fit_language_model, identify_language
@@ -65,6 +65,18 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     )
 
 
+def merge_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The figures of :func:`token_round_trip` under a tokenizer file's ordered merges and special tokens."""
+    tokenizer = recipe.english_tokenizer(tokenizer_dir)
+    encoded = rank_array_bpe.encode_texts(read_table(spark, data_dir, "documents"), tokenizer)
+    return rank_array_bpe.decode_tokens(encoded, tokenizer).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        batch_function(_digest_ids, "string", 1 << 20)("token_ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, and whether its label was kept back from training."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

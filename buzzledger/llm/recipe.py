@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from buzzledger.llm.bpe_vocabulary import Vocabulary
 from buzzledger.llm.frames import use_small_batches
 from buzzledger.llm.mixing import cyclic_weights, plan_mixture
+from buzzledger.llm.rank_array_bpe import MergeTokenizer
 from buzzledger.llm.toxicity import ToxicityModel, fit_toxicity_model
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+MERGE_FILE = "byte_bpe_50k.json"
 # The number of folds, and the one that is kept back from training.
 TOXICITY_FOLD = (5, 0)
 LANGUAGE_FOLD = (4, 2)
@@ -40,3 +42,8 @@ def standard_mixture(docs: DataFrame, size: Column | None = None) -> DataFrame:
 def multilingual_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     """Read the rank file from the folder, by default the one that the environment variable TOKENIZER_DIR names."""
     return Vocabulary.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+
+
+def english_tokenizer(tokenizer_dir: str | None = None) -> MergeTokenizer:
+    """Read the file of ordered merges from the folder, by default the one that TOKENIZER_DIR names."""
+    return MergeTokenizer.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MERGE_FILE))

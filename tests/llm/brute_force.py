@@ -5,15 +5,16 @@ import hashlib
 import os
 import re
 import struct
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
-from functools import cache
+from functools import cache, reduce
 
 import tiktoken
+import tokenizers
 import xxhash
 
 from buzzledger.llm.bpe_vocabulary import SPLIT_PATTERN
-from buzzledger.llm.recipe import RANK_FILE
+from buzzledger.llm.recipe import MERGE_FILE, RANK_FILE
 
 CERTAIN_SECRETS = (
     ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -97,3 +98,85 @@ def near_duplicate_components(rows: list[dict]) -> list[tuple]:
         ids = [doc_id for doc_id, value in marked if value in group and doc_id is not None]
         smallest |= dict.fromkeys(group, min(ids, default=None))
     return [(doc_id, f"{value:016x}", smallest[value]) for doc_id, value in marked]
+
+
+@cache
+def library_merges() -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], MERGE_FILE))
+
+
+def merge_round_trip(rows: list[dict]) -> list[tuple]:
+    def describe(text: str) -> tuple:
+        ids = library_merges().encode(text, add_special_tokens=False).ids
+        decoded = library_merges().decode(ids, skip_special_tokens=False)
+        return len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)), sha256(decoded.encode())
+
+    return [(row["doc_id"], *describe(row["text"] or "")) for row in rows]
+
+
+def conversations(rows: list[dict]) -> dict[int, list[tuple[str, str]]]:
+    """The (role, text) of each conversation's turns, in order."""
+    found = defaultdict(list)
+    for row in rows:
+        if row["conv_id"] is not None:
+            found[row["conv_id"]].append((row["turn"] is not None, row["turn"], row["role"] or "", row["text"] or ""))
+    return {conv_id: [turn[2:] for turn in sorted(turns)] for conv_id, turns in found.items()}
+
+
+def trie_nodes(paths: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """Every figure of every node, straight from its definition."""
+    members, children = defaultdict(list), defaultdict(list)
+    for conv_id, turns in sorted(paths.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    for node in filter(None, members):
+        children[node[:-1]].append(node)
+
+    def subtree(node: tuple) -> list[tuple]:
+        return [node, *(below for child in children[node] for below in subtree(child))]
+
+    return [
+        (
+            *(ids[0], len(node), members[node[:-1]][0] if node else None, len(ids), len(children[node])),
+            sum(not children[below] for below in subtree(node)),
+            sum((len(members[below]) - 1) * len(words_of(below[-1][1])) for below in subtree(node) if below),
+            sha256(",".join(str(conv_id) for conv_id in ids if len(paths[conv_id]) == len(node)).encode()),
+        )
+        for node, ids in members.items()
+    ]
+
+
+def leaf_of(row: dict) -> str:
+    values = (row[field] for field in ("doc_id", "source", "lang", "n_chars", "text"))
+    return sha256("".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values).encode())
+
+
+def merkle_tree(hashes: list[str], fanout: int) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The top of a tree, and for each of its leaves the siblings before and after it at every level."""
+    proofs, level, span = [[] for _ in hashes], hashes, 1
+    while len(level) > 1:
+        for leaf, proof in enumerate(proofs):
+            at, start = leaf // span, leaf // span // fanout * fanout
+            proof.append(("".join(level[start:at]), "".join(level[at + 1 : start + fanout])))
+        level = [sha256("".join(level[at : at + fanout]).encode()) for at in range(0, len(level), fanout)]
+        span *= fanout
+    return level[0], proofs
+
+
+def fold(leaf: str, proof: list[tuple[str, str]]) -> str:
+    return reduce(lambda below, siblings: sha256(below.join(siblings).encode()), proof, leaf)
+
+
+def manifest_proofs(rows: list[dict], fanout: int = 2) -> list[tuple]:
+    """Each row with its subroot, the root and its proof."""
+    groups = []
+    for lang in sorted({row["lang"] for row in rows}, key=lambda name: (name is not None, (name or "").encode())):
+        own = [row for row in rows if row["lang"] == lang]
+        own.sort(key=lambda row: (row["doc_id"] is not None, row["doc_id"], leaf_of(row)))
+        groups.append((own, *merkle_tree(list(map(leaf_of, own)), fanout)))
+    root, upper = merkle_tree([subroot for _, subroot, _ in groups], fanout) if groups else (None, [])
+    return [
+        (row, subroot, root, proof + above)
+        for (own, subroot, proofs), above in zip(groups, upper)
+        for row, proof in zip(own, proofs)
+    ]
