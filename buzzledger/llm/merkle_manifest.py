@@ -134,7 +134,7 @@ def prove(manifest: Manifest, claims: DataFrame | None = None, claimed_col: str
     def copies(leaves: str) -> Column:
         return F.least(F.ceil(F.col(leaves) / LEAVES_PER_COPY), F.lit(COPIES_PER_TASK * tasks))
 
-    copied = manifest.nodes.where("parent IS NOT NULL").select(
+    copied = manifest.nodes.select(
         *("node", "parent", "before", "after"),
         F.explode(F.sequence(F.lit(0), copies("leaves") - 1)).alias("copy"),
         copies("parent_leaves").alias("parent_copies"),
@@ -143,7 +143,8 @@ def prove(manifest: Manifest, claims: DataFrame | None = None, claimed_col: str
     try:
         links.count()
         starts = claims.select("node", F.unhex(claimed_col).alias("claimed"))
-        steps = spark.sql(CLIMB, {"root_node": root_node}, claims=starts, links=links)
+        # Spark drops the cache of a table that is passed to a statement as it is, but not of one that is filtered.
+        steps = spark.sql(CLIMB, {"root_node": root_node}, claims=starts, links=links.where("parent IS NOT NULL"))
         # Every task has at most one step of a leaf, so there is nothing to combine before the shuffle.
         climbed = steps.repartition("leaf_node").groupBy("leaf_node").agg(
             F.expr("sort_array(collect_list(struct(step, before, after)) FILTER (WHERE step > 0)) AS steps"),
