@@ -5,6 +5,8 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from buzzledger.operators import markup
 from buzzledger.operators.skew import use_all_cores
@@ -17,39 +19,42 @@ PAGES_PER_BATCH = 256
 cloudpickle.register_pickle_by_value(markup)
 
 
-def parse_pages(pages: DataFrame, layout: Layout = BOARD_LAYOUT) -> DataFrame:
+def parse_pages(pages: DataFrame, layout: Layout = BOARD_LAYOUT, cell_tag: str | None = None) -> DataFrame:
     """Replace the ``html`` column with ``records``, the array of the page's rows in document order.
 
     A field is null where its element or attribute is absent, and '' where it is empty. An element's text is its
     text nodes, each stripped, joined without a separator. Null html has no records.
+
+    With a ``cell_tag``, a record also maps each class of such ``cells`` in it to the text of the first that has it.
     """
     kept = pages.drop("html")
-    names = [field.name for field in layout.fields]
-    row_selector, fields = layout.row, [(field.selector, field.attribute) for field in layout.fields]
-    for selector in (row_selector, *(field.selector for field in layout.fields)):
-        markup.selector_steps(selector)
+    row_selector, fields = layout.row, [(field.selector, field.attribute, *field.fallbacks) for field in layout.fields]
     row_reader = markup.row_reader
+    # This refuses an unsupported selector before any task starts.
+    row_reader(row_selector, fields, cell_tag)
+    cells = [StructField("cells", MapType(StringType(), StringType()))] if cell_tag else []
+    records_schema = ArrayType(StructType([StructField(field.name, StringType()) for field in layout.fields] + cells))
+    records_type = to_arrow_type(records_schema)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read_rows = row_reader(row_selector, fields)
-        records_type = pa.list_(pa.struct([(name, pa.string()) for name in names]))
+        read_rows = row_reader(row_selector, fields, cell_tag)
         for batch in batches:
             for start in range(0, batch.num_rows, PAGES_PER_BATCH):
                 some = batch.slice(start, PAGES_PER_BATCH)
                 records = pa.array([read_rows(page or "") for page in some["html"].to_pylist()], records_type)
                 yield some.drop_columns("html").append_column("records", records)
 
-    record = ", ".join(f"`{name}` string" for name in names)
-    schema = kept.selectExpr("*", f"CAST(NULL AS ARRAY<STRUCT<{record}>>) AS records").schema
-    return use_all_cores(pages).mapInArrow(parse, schema)
+    return use_all_cores(pages).mapInArrow(parse, StructType([*kept.schema, StructField("records", records_schema)]))
 
 
-def page_records(pages: DataFrame, layout: Layout = BOARD_LAYOUT, key: Sequence[str] = PAGE_KEY) -> DataFrame:
+def page_records(
+    pages: DataFrame, layout: Layout = BOARD_LAYOUT, key: Sequence[str] = PAGE_KEY, cell_tag: str | None = None
+) -> DataFrame:
     """One row per record, at ``row_pos`` from 0 in its page. A page stored twice gives its records twice.
 
     Pages are parsed where they are read. Copies are cheaper to drop afterwards than HTML is to shuffle.
     """
-    parsed = parse_pages(pages.selectExpr(*key, "html"), layout)
+    parsed = parse_pages(pages.selectExpr(*key, "html"), layout, cell_tag)
     return parsed.selectExpr(*key, "posexplode(records) AS (row_pos, record)").selectExpr(*key, "row_pos", "record.*")
 
 

@@ -45,16 +45,22 @@ def selector_steps(selector: str) -> list[tuple[str, set[str]]]:
     return [(name.lower(), set(classes)) for name, *classes in (step.split(".") for step in steps)]
 
 
-def row_reader(row_selector: str, fields: Sequence[tuple[str, str | None]]) -> Callable[[str], list[tuple]]:
-    """A function from a page to a tuple per row, holding a value for each (selector, attribute) of ``fields``."""
+def row_reader(row_selector: str, fields: Sequence[tuple], cell_tag: str | None = None) -> Callable[[str], list[tuple]]:
+    """A function from a page to a tuple per row, with a value for each (selector, attribute, *fallbacks) of ``fields``.
+
+    With a ``cell_tag``, a last value pairs each class of such elements in the row with the text of the first of them.
+    """
+    # Each selector has a slot in a row for its first match. Those of the fallbacks follow those of the fields.
+    fallbacks = [(field, selector) for field, (_, _, *selectors) in enumerate(fields) for selector in selectors]
+    selectors = [field[0] for field in fields] + [selector for _, selector in fallbacks]
     # Every step of every selector has a bit. A step is live below an element that took the step before it.
     steps, first_bits, last_bits = [], 0, []
-    for selector in [row_selector, *(selector for selector, _ in fields)]:
+    for selector in [row_selector, *selectors, *([cell_tag] if cell_tag else [])]:
         first_bits |= 1 << len(steps)
         steps += selector_steps(selector)
         last_bits.append(1 << (len(steps) - 1))
-    row_bit = last_bits[0]
-    wanted = [attribute and attribute.lower() for _, attribute in fields]
+    row_bit, cell_bit = last_bits[0], last_bits.pop() if cell_tag else 0
+    wanted = [field[1] and field[1].lower() for field in fields]
 
     @lru_cache(maxsize=4096)
     def steps_taken(name: str, class_text: str) -> int:
@@ -76,8 +82,8 @@ def row_reader(row_selector: str, fields: Sequence[tuple[str, str | None]]) -> C
         return name, attributes, steps_taken(name, attributes.get("class", "")), closes
 
     @lru_cache(maxsize=4096)
-    def fields_selected(taken: int) -> list[int]:
-        return [field for field, bit in enumerate(last_bits[1:]) if taken & bit]
+    def slots_selected(taken: int) -> list[int]:
+        return [slot for slot, bit in enumerate(last_bits[1:]) if taken & bit]
 
     def read_rows(page: str) -> list[tuple]:
         pieces = _MARKUP.split(page)
@@ -92,10 +98,13 @@ def row_reader(row_selector: str, fields: Sequence[tuple[str, str | None]]) -> C
                 open_names[name] += 1
                 if taken:
                     live |= taken << 1
-                    for field in fields_selected(taken):
-                        _offer(open_rows, field, at)
+                    for slot in slots_selected(taken):
+                        _offer(open_rows, slot, at)
+                    if taken & cell_bit:
+                        for class_name in attributes.get("class", "").split():
+                            _offer(open_rows, class_name, at)
                     if taken & row_bit:
-                        rows.append([None] * len(fields))
+                        rows.append({})
                         open_rows.append(rows[-1])
             while closes and open_names[name]:
                 closed, start, live, taken = stack.pop()
@@ -112,14 +121,23 @@ def row_reader(row_selector: str, fields: Sequence[tuple[str, str | None]]) -> C
                 return tags[start][1].get(attribute)
             return "".join([decode_entities(text).strip() for text in texts[start : ends.get(start)] if text])
 
-        return [tuple(map(value, row, wanted)) for row in rows]
+        def values(row: dict) -> tuple:
+            for slot, (field, _) in enumerate(fallbacks, len(fields)):
+                if slot in row:
+                    row.setdefault(field, row[slot])
+            found = tuple(map(value, map(row.get, range(len(fields))), wanted))
+            if cell_tag:
+                return (*found, [(slot, value(start, None)) for slot, start in row.items() if isinstance(slot, str)])
+            return found
+
+        return list(map(values, rows))
 
     return read_rows
 
 
-def _offer(open_rows: list[list], field: int, element: int) -> None:
-    """Give the element to every enclosing row that has no match for the field yet."""
+def _offer(open_rows: list[dict], slot: int | str, element: int) -> None:
+    """Give the element to every enclosing row that has no match for the slot yet."""
     for row in reversed(open_rows):
-        if row[field] is not None:
+        if slot in row:
             return
-        row[field] = element
+        row[slot] = element

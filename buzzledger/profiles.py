@@ -1,6 +1,7 @@
 """What is specific to one monitored site: its markup, address, clock and report wording."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 POSITIVE = "긍정"
 NEGATIVE = "부정"
@@ -9,11 +10,16 @@ NEUTRAL = "중립"
 
 @dataclass(frozen=True)
 class Field:
-    """A column read from the first element in a row that matches ``selector``: its text, or one attribute."""
+    """A column read from the first element in a row that matches ``selector``: its text, or one attribute.
+
+    Where nothing matches, the ``fallbacks`` are tried in order. An element that is empty or lacks the attribute is a
+    match all the same.
+    """
 
     name: str
     selector: str
     attribute: str | None = None
+    fallbacks: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -23,6 +29,16 @@ class Layout:
     row: str
     fields: tuple[Field, ...]
 
+    def with_fallbacks(self, fallbacks: Mapping[str, Sequence[str]]) -> "Layout":
+        """The same layout with further selectors for the named fields, to be tried after those that they have."""
+        fields = {field.name: field for field in self.fields}
+        for name, selectors in fallbacks.items():
+            if name not in fields:
+                raise ValueError(f"The layout has no field {name!r}: use one of {', '.join(fields)}")
+            added = (selectors,) if isinstance(selectors, str) else tuple(selectors)
+            fields[name] = replace(fields[name], fallbacks=fields[name].fallbacks + added)
+        return replace(self, fields=tuple(fields.values()))
+
 
 # The cells of a forum board's listing table.
 BOARD_LAYOUT = Layout(
@@ -37,6 +53,9 @@ BOARD_LAYOUT = Layout(
     ),
 )
 
+# The names that the forum has at times given its time and view cells.
+RENAMED_CELLS = {"posted_text": ("td.date",), "views_text": ("td.hits",)}
+
 LINK_LIST_LAYOUT = Layout(row="li", fields=(Field("link_text", "a"), Field("href", "a", attribute="href")))
 
 

@@ -2,12 +2,13 @@
 
 import re
 from dataclasses import dataclass, field
+from datetime import date
 from functools import cache
 from html.parser import HTMLParser
 from itertools import groupby
 
 from buzzledger.operators.markup import VOID_ELEMENTS
-from buzzledger.profiles import BOARD_LAYOUT, Layout
+from buzzledger.profiles import BOARD_LAYOUT, INCREMENTAL, Field, Layout
 from tests.helpers import read_rows
 
 
@@ -62,23 +63,27 @@ class TreeBuilder(HTMLParser):
             self.current.children.append(data)
 
 
-def page_rows(html: str | None, layout: Layout = BOARD_LAYOUT) -> list[tuple]:
+def tree_of(html: str | None) -> Element:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
+    return builder.root
+
 
-    def value(row: Element, selector: str, attribute: str | None):
-        found = next((element for element in row.descendants() if element.matches(selector.split())), None)
-        return found and (found.attributes.get(attribute) if attribute else found.text())
+def page_rows(html: str | None, layout: Layout = BOARD_LAYOUT) -> list[tuple]:
+    def value(row: Element, part: Field):
+        selectors = map(str.split, (part.selector, *part.fallbacks))
+        found = next((inner for steps in selectors for inner in row.descendants() if inner.matches(steps)), None)
+        return found and (found.attributes.get(part.attribute) if part.attribute else found.text())
 
-    rows = [element for element in builder.root.descendants() if element.matches(layout.row.split())]
-    return [tuple(value(row, part.selector, part.attribute) for part in layout.fields) for row in rows]
+    rows = [element for element in tree_of(html).descendants() if element.matches(layout.row.split())]
+    return [tuple(value(row, part) for part in layout.fields) for row in rows]
 
 
 @cache
-def page_records(data_dir: str) -> list[tuple]:
+def page_records(data_dir: str, layout: Layout = BOARD_LAYOUT) -> list[tuple]:
     pages = {(page["run_id"], page["page_no"]): page["html"] for page in read_rows(data_dir, "listing_pages")}
-    return [(*key, row_pos, *row) for key, html in pages.items() for row_pos, row in enumerate(page_rows(html))]
+    return [(*key, at, *row) for key, html in pages.items() for at, row in enumerate(page_rows(html, layout))]
 
 
 def page_uploads(data_dir: str) -> dict[tuple, set]:
@@ -114,6 +119,28 @@ def starting_ledger(data_dir: str) -> set[str]:
     return {row["line"].strip() for row in read_rows(data_dir, "seen_lines")} - {""}
 
 
+def run_by_run(listed: list[tuple], data_dir: str, profile: str, ledger: set[str] | None) -> tuple[list, list]:
+    """The mentions and the positions of the rejects. ``ledger`` is updated after each run."""
+    brands, terms = rules(data_dir, profile), rules(data_dir)
+    mentions, rejects = [], []
+    for _, records in groupby(sorted(listed, key=lambda row: row[:3]), key=lambda row: row[0]):
+        reported = set()
+        for *position, post_no, title, href, posted, views_text, replies_text in records:
+            if not 1 <= position[1] <= 20 or None in (post_no, title, posted, views_text) or post_no in (ledger or ()):
+                continue
+            views = integer(views_text.replace(",", "").strip())
+            replies = 0 if replies_text is None else integer(replies_text)
+            if None in (href, views, replies):
+                rejects.append(tuple(position))
+            elif brand := label(title, brands):
+                link, sentiment = INCREMENTAL.base_url + href, label(title, terms, "중립")
+                mentions.append((*position, brand, post_no, title, link, posted, views, replies, sentiment))
+                reported.add(post_no)
+        if ledger is not None:
+            ledger |= reported - {""}
+    return mentions, rejects
+
+
 def csv_records(content: str) -> list[list[str]]:
     """Read CSV text one character at a time."""
     text, records, at = content.removeprefix("\N{BYTE ORDER MARK}"), [], 0
@@ -135,3 +162,17 @@ def csv_records(content: str) -> list[list[str]]:
             records.append(fields)
         at += 2 if text.startswith("\r\n", at) else 1
     return records
+
+
+def archive_records(files: list[dict]) -> list[tuple]:
+    rows = []
+    for file in files:
+        try:
+            day = date(*map(int, re.search(r"_(\d{4})(\d\d)(\d\d)\.csv\Z", file["path"]).groups()))
+        except (AttributeError, ValueError):
+            day = None
+        for record_no, fields in enumerate(csv_records(file["content"])[1:], 1):
+            fields[5:7] = map(integer, fields[5:7])
+            ok = len(fields) == 8 and None not in fields
+            rows.append((file["path"], record_no, day, ok, *(fields if ok else [None] * 8)))
+    return rows

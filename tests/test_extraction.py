@@ -13,6 +13,8 @@ from tests import brute_force
 from tests.helpers import assert_same_rows, read_rows
 
 NESTED_LAYOUT = Layout("table .title", (Field("deep", "tr td.no.hot a"), Field("alt", "img", attribute="alt")))
+FALLBACK_LAYOUT = BOARD_LAYOUT.with_fallbacks({"post_no": ["td.no_ad", "td b"], "href": ["img", "a"]})
+LAYOUTS = [BOARD_LAYOUT, NESTED_LAYOUT, FALLBACK_LAYOUT]
 PIECES = [
     *"<tr> <TR> </tr> <table> </table> <td> </td> </TD> <a> </a> <b> </b> </span> <br> </br> <a/> <p>".split(),
     *["<td class=no>", '<td class="hot no">', "<td class=no_ad>", "<td class='title'>", '<tr class="title">'],
@@ -24,7 +26,7 @@ PIECES = [
 
 
 def read(html: str, layout: Layout = BOARD_LAYOUT) -> list[tuple]:
-    return row_reader(layout.row, [(field.selector, field.attribute) for field in layout.fields])(html)
+    return row_reader(layout.row, [(part.selector, part.attribute, *part.fallbacks) for part in layout.fields])(html)
 
 
 @pytest.mark.parametrize(
@@ -47,7 +49,7 @@ def test_title_cell(cell, title, href):
 
 
 @settings(max_examples=1500, deadline=None, database=None)
-@given(st.lists(st.sampled_from(PIECES), min_size=8, max_size=60), st.sampled_from([BOARD_LAYOUT, NESTED_LAYOUT]))
+@given(st.lists(st.sampled_from(PIECES), min_size=8, max_size=60), st.sampled_from(LAYOUTS))
 def test_one_pass_equals_a_search_of_the_whole_tree(pieces, layout):
     html = "<table><tr>" + "".join(pieces)
     assert read(html, layout) == brute_force.page_rows(html, layout)
@@ -59,6 +61,25 @@ def test_no_markup_raises(pieces):
     assert all(len(row) == len(BOARD_LAYOUT.fields) for row in read("".join(pieces)))
 
 
+@pytest.mark.parametrize(
+    ("cells", "post_no"),
+    [
+        ("<td><b>3</b></td><td class=no_ad>2</td><td class=no>1</td>", "1"),
+        ("<td><b>3</b></td><td class=no_ad>2</td>", "2"),
+        ("<td><b>3</b></td>", "3"),
+        ("<td class=no_ad>2</td><td class=no></td>", ""),
+        ("<td>4</td>", None),
+    ],
+)
+def test_fallbacks_are_tried_in_their_order_and_only_where_nothing_matches(cells, post_no):
+    assert read(f"<tr>{cells}</tr>", FALLBACK_LAYOUT)[0][0] == post_no
+
+
+def test_a_fallback_for_an_unknown_field_is_refused():
+    with pytest.raises(ValueError, match="no field 'views'"):
+        BOARD_LAYOUT.with_fallbacks({"views": ["td.hits"]})
+
+
 def test_depth_is_not_limited():
     assert read("<tr></b>" * 50_000 + "<td class=no>1") == [("1", None, None, None, None, None)] * 50_000
 
