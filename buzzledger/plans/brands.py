@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buzzledger.analytics import brand_network, engagement, trends, vocabulary
+from buzzledger.analytics import brand_network, engagement, promotions, trends, vocabulary
 from buzzledger.operators.mentions import tag_sentiment
 from buzzledger.operators.posts import first_sighting
 from buzzledger.operators.records import POSITION, numbered
@@ -30,6 +30,12 @@ def mention_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.spikes(archive.with_run(archive.first_mentions("run_id")))
 
 
+def promotion_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When notices or sponsored rows promoted a brand on a board, with its share of posts then and at other times."""
+    archive = Archive(spark, data_dir)
+    return promotions.promoted_stretches(archive.sightings, archive.runs)
+
+
 def engagement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts with their latest views and replies by board, brand and sentiment, with every subtotal."""
     archive = Archive(spark, data_dir)
