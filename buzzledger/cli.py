@@ -6,26 +6,36 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from buzzledger.analytics.layout_drift import fallback_candidates, suggested_fallbacks
 from buzzledger.functions.text import decode_utf8
 from buzzledger.jobs import monitor as monitors
+from buzzledger.jobs.erasure import Publication
 from buzzledger.jobs.ingest import PageStore, import_exports
 from buzzledger.jobs.monitor import Watch, run_incremental, run_snapshot
+from buzzledger.jobs.repair import ReportedMentions
+from buzzledger.jobs.reporting_state import ReportingState
+from buzzledger.operators.ledger import merge_seen
 from buzzledger.operators.lexicon import Lexicon
+from buzzledger.operators.records import with_post_number
 from buzzledger.plans.archive import Archive
 from buzzledger.plans.catalog import QUERIES
 from buzzledger.profiles import INCREMENTAL, PROFILES, SNAPSHOT, Profile, ReportTemplate
 from buzzledger.session import build_session
-from buzzledger.sources import cosmetics, schemas
-from buzzledger.sources.drop_folder import read_files
+from buzzledger.sources import cosmetics, folders, schemas
+from buzzledger.sources.csv_export import download_name
+from buzzledger.sources.drop_folder import HIDDEN_PATH, read_files
+from buzzledger.sources.ledger_text import load_seen, save_seen
 from buzzledger.sources.pages import PAGE_FORMATS, scan_pages
 from buzzledger.sources.tables import publish
 from buzzledger.streaming.completeness import track_completeness
 from buzzledger.streaming.monitor import run_continuous
 from buzzledger.streaming.trackers import TRACKERS
+from buzzledger.streaming.unattended import DEADLINE_MINUTES, UnattendedMonitor
 
 Arguments = argparse.Namespace
 
@@ -47,6 +57,46 @@ def continuous(spark: SparkSession, args: Arguments) -> None:
     run_continuous(spark, args.inbox, args.ledger, args.output, _watch(spark, args), args.save_ledger)
 
 
+def unattended(spark: SparkSession, args: Arguments) -> None:
+    """Take in single pages from an inbox, and report the runs whose deadline has passed."""
+    monitor = UnattendedMonitor(args.ledger, args.output, _watch(spark, args), args.deadline_minutes)
+    monitor.follow(args.inbox)
+    if args.close_before:
+        monitor.close_overdue(args.close_before)
+    monitor.journal().orderBy("closed_at", ascending=False).show(truncate=False)
+
+
+def report_parts(spark: SparkSession, args: Arguments) -> None:
+    """Write, in parts, the reports that a monitor listed as too large."""
+    monitors.report_in_parts(args.output, _watch(spark, args))
+
+
+def repair(spark: SparkSession, args: Arguments) -> None:
+    """Correct a copy of a monitor's mentions and ledger by fallback selectors, by default those the pages suggest."""
+    if folders.qualified(spark, args.output) == folders.qualified(spark, args.monitor):
+        raise SystemExit("A repair needs an output folder of its own")
+    watch = _watch(spark, args)
+    profile, pages = watch.profile, scan_pages(spark, args.pages, args.pages_format, watch.profile)
+    if not args.fallback:
+        fallbacks = suggested_fallbacks(fallback_candidates(pages, profile))
+        print(f"Fallbacks suggested by the pages: {fallbacks}")
+        profile = dataclasses.replace(profile, layout=profile.layout.with_fallbacks(fallbacks))
+    state, reported = ReportingState(spark, args.monitor), ReportedMentions(spark, args.output)
+    if not reported.has_started():
+        reported.start(state.mentions(), state.ledger().where("run_id IS NULL"))
+    reported.repair(pages, watch.brands, watch.sentiments, profile)
+    reported.changes().groupBy("change").count().show()
+    print(save_seen(merge_seen(state.ledger(), reported.ledger.read()), f"{args.output}/ledger_text"))
+
+
+def erase(spark: SparkSession, args: Arguments) -> None:
+    """Erase further posts from the outputs that the query erase_vanished_posts has stored."""
+    publication = Publication(args.output, _watch(spark, args))
+    if not publication.is_published() or not folders.exists(spark, args.posts):
+        raise SystemExit("Erasing needs the output folder of erase_vanished_posts and a file of post numbers")
+    publication.erase(with_post_number(load_seen(spark, args.posts)).select("post_number"))
+
+
 def export_ledger(spark: SparkSession, args: Arguments) -> None:
     """Save a monitor's stored ledger as sorted text, and print where."""
     print(monitors.export_ledger(spark, args.output))
@@ -74,8 +124,9 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
 
 def import_csv(spark: SparkSession, args: Arguments) -> None:
     """Load dated CSV exports into a mention table."""
-    files = read_files(spark, args.files, schemas.EXPORT_FILES).where("path NOT RLIKE '(^|/)[._]'")
-    import_exports(files.select("path", decode_utf8("content").alias("content")), args.output)
+    files = read_files(spark, args.files, schemas.EXPORT_FILES)
+    visible = files.where(~files.path.rlike(HIDDEN_PATH))
+    import_exports(visible.select(download_name("path"), decode_utf8("content")).toDF("path", "content"), args.output)
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -117,6 +168,9 @@ def build_parser() -> argparse.ArgumentParser:
     monitor.add_argument("--rows-per-mail", type=int, help="continue a report in a further part after so many rows")
     monitor.add_argument("--base-url", help="the site's origin, which is put before each href")
     monitor.add_argument("--template", type=_template, help="JSON file with the report's wording and styling")
+    monitor.add_argument(
+        "--fallback", action="append", metavar="FIELD=SELECTOR", help="where else to look for a field, in order"
+    )
     pages = options()
     pages.add_argument("--pages", required=True, help="the stored listing pages")
     pages.add_argument("--pages-format", choices=PAGE_FORMATS, default="parquet")
@@ -131,6 +185,12 @@ def build_parser() -> argparse.ArgumentParser:
     command(incremental, pages, ledger, monitor)
     live = command(continuous, inbox, ledger, monitor)
     live.add_argument("--save-ledger", action="store_true", help="also save the whole ledger as text")
+    alone = command(unattended, inbox, ledger, monitor)
+    alone.add_argument("--deadline-minutes", type=int, default=DEADLINE_MINUTES, help="from a run's first page on")
+    alone.add_argument("--close-before", type=_utc_time, metavar="TIME", help="also close runs due before it, or 'now'")
+    command(report_parts, monitor)
+    command(repair, pages, monitor).add_argument("--monitor", required=True, help="output folder of the monitor")
+    command(erase, monitor).add_argument("--posts", required=True, help="text file with a post number on each line")
     command(export_ledger, job)
     command(track, inbox, watch).add_argument("table", choices=TRACKERS)
     command(completeness, inbox, site).add_argument("--run-inbox", required=True, help="inbox of run announcements")
@@ -155,10 +215,21 @@ def _template(path: str) -> ReportTemplate:
     return ReportTemplate(**json.loads(Path(path).read_text(encoding="utf-8")))
 
 
+def _utc_time(text: str) -> datetime:
+    """A time without a zone means UTC."""
+    time = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+
+
 def _profile(args: Arguments, default: Profile = INCREMENTAL) -> Profile:
     given = {field.name: getattr(args, field.name, None) for field in dataclasses.fields(Profile)}
     overrides = {name: value for name, value in given.items() if value is not None}
-    return dataclasses.replace(PROFILES.get(args.profile, default), **overrides)
+    profile = PROFILES.get(args.profile, default)
+    layout = profile.layout
+    for fallback in getattr(args, "fallback", None) or []:
+        name, _, selector = fallback.partition("=")
+        layout = layout.with_fallbacks({name: [selector]})
+    return dataclasses.replace(profile, layout=layout, **overrides)
 
 
 def _watch(spark: SparkSession, args: Arguments, default: Profile = INCREMENTAL) -> Watch:

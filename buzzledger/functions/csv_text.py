@@ -4,8 +4,6 @@ Commas separate fields, and LF or CRLF ends a record. A field that starts with a
 line breaks and doubled quotes; left unclosed, it runs to the end of the text.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,12 +14,6 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 
 
-def csv_record(columns: Iterable[str]) -> Column:
-    """String columns joined into one record, each quoted only if it holds a comma, a quote or a line break."""
-    fields = (f"""if({name} RLIKE '[,"\r\n]', '"' || replace({name}, '"', '""') || '"', {name})""" for name in columns)
-    return F.expr(f"concat_ws(',', {', '.join(fields)})")
-
-
 def split_records(content: Column | str) -> Column:
     """The records of a file without their line ends. A byte order mark and empty lines are skipped."""
     record = rf"\G(?:\A{BYTE_ORDER_MARK})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"

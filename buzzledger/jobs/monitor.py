@@ -1,33 +1,42 @@
 """The monitor from end to end: listing pages in; mentions, CSV files and reports out.
 
-The output folder gets ``mentions``, ``quarantine`` (unreadable records with their reason), ``csv`` and ``reports``.
-The incremental monitor also keeps its state there. Under a strict profile, a run with a quarantined record fails: it
-gets no mentions, file or report and adds nothing to the ledger, while the other runs go ahead.
+The output folder gets ``mentions``, ``quarantine`` (unreadable records with their reason), ``csv``, ``reports`` and
+each run's ``outcomes``. The incremental monitor also keeps its state there.
+
+No run holds up another. Under a strict profile, a run with a quarantined record fails: it gets no mentions, file or
+report and adds nothing to the ledger. A run whose report is too large for one cell gets all but that.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from buzzledger.jobs.reporting_state import ReportingState
+from buzzledger.jobs.reporting_state import OUTCOME_SCHEMA, OpenBatch, ReportingState
 from buzzledger.jobs.together import run_together
 from buzzledger.operators.extract import page_records
 from buzzledger.operators.ledger import merge_seen
 from buzzledger.operators.lexicon import Lexicon
-from buzzledger.operators.mentions import findings, select_mentions
+from buzzledger.operators.mentions import MENTION_SCHEMA, findings, select_mentions
 from buzzledger.operators.records import in_page_range, rejected, valid
-from buzzledger.operators.report import report_mails
+from buzzledger.operators.report import ROWS_PER_MAIL, oversized_runs, report_mails
 from buzzledger.operators.runs import stamps_of
 from buzzledger.operators.skew import lookup_join
+from buzzledger.operators.strict import run_outcomes
 from buzzledger.profiles import Profile
 from buzzledger.sources.csv_export import export_csv
 from buzzledger.sources.folders import scratch_scope
-from buzzledger.sources.ledger_text import load_seen, save_seen
-from buzzledger.sources.tables import materialize, replace_runs
+from buzzledger.sources.ledger_text import describe_ledger, load_seen, save_seen
+from buzzledger.sources.run_tables import RunRanges
+from buzzledger.sources.tables import materialize, publish
 
 log = logging.getLogger(__name__)
 
+# Stores rows in the output's table of that name, and returns them as stored.
+StoreTable = Callable[[str, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Watch:
@@ -58,68 +67,113 @@ class Watch:
             log.error("Unreadable records failed %d runs, from run %d on; see the quarantine", count, first)
         return stamps.join(failed, "run_id", "left_anti")
 
-    def reports(self, mentions: DataFrame, stamps: DataFrame) -> DataFrame:
-        return report_mails(mentions, stamps, self.display, self.profile.template, self.profile.rows_per_mail)
+    def write_outputs(
+        self, mentions: DataFrame, rejects: DataFrame, stamps: DataFrame, output: str, store: StoreTable
+    ) -> DataFrame:
+        """Write all that follows from the stored mentions of the stamped runs, and return their outcomes."""
+        spark, profile, passing = mentions.sparkSession, self.profile, self.passing(stamps, rejects)
+
+        def write_reports() -> DataFrame:
+            too_large = [] if profile.rows_per_mail else oversized_runs(mentions, self.display)
+            if too_large:
+                log.error("The reports of runs %s cannot fit one cell; write them in parts", sorted(too_large))
+            fits = ~F.col("run_id").isin(too_large)
+            inputs = (mentions.where(fits), passing.where(fits), self.display, profile.template, profile.rows_per_mail)
+            report = F.when(F.col("status") == "failed", "none").when(fits, "written").otherwise("too_large")
+            outcomes = run_outcomes(stamps, rejects, mentions, profile.strict).withColumn("report", report)
+            return run_together(
+                spark, lambda: store("outcomes", outcomes), lambda: store("reports", report_mails(*inputs))
+            )[0]
+
+        return run_together(
+            spark,
+            write_reports,
+            lambda: store("quarantine", rejects),
+            lambda: export_csv(mentions, passing, f"{output}/csv", replacing=stamps),
+        )[0]
 
 
 def run_snapshot(pages: DataFrame, output: str, watch: Watch) -> DataFrame:
     """Report every mention in the pages, whether or not it was reported before, and return these mentions.
 
-    Running it again replaces the outputs of the runs in ``pages`` and leaves those of other runs.
+    Running it again replaces the outputs of the runs in ``pages`` and leaves those of other runs. Of a run that fails
+    now, only the quarantine and the outcome are left.
     """
-    with scratch_scope(pages.sparkSession):
-        found, all_runs = watch.read(pages, pages)
+    spark = pages.sparkSession
+    with scratch_scope(spark):
+        (found, stamps), ranges = run_together(spark, lambda: watch.read(pages, pages), lambda: RunRanges(pages))
+
+        def store(name: str, rows: DataFrame) -> DataFrame:
+            return ranges.replace(rows, f"{output}/{name}")
+
         rejects, sighted = rejected(found).distinct(), valid(found)
-        stamps = watch.passing(all_runs, rejects)
         if watch.profile.strict:
-            sighted = lookup_join(sighted, stamps, "run_id", "left_semi")
-        stored = replace_runs(select_mentions(sighted, watch.sentiments), stamps, f"{output}/mentions")
-        run_together(
-            pages.sparkSession,
-            lambda: replace_runs(rejects, all_runs, f"{output}/quarantine"),
-            lambda: export_csv(stored, stamps, f"{output}/csv"),
-            lambda: replace_runs(watch.reports(stored, stamps), stamps, f"{output}/reports"),
-        )
-    return stored
+            sighted = lookup_join(sighted, rejects.select("run_id").distinct(), "run_id", "left_anti")
+        mentions = store("mentions", select_mentions(sighted, watch.sentiments))
+        watch.write_outputs(mentions, rejects, stamps, output, store)
+    return mentions
 
 
-def report_new_runs(pages: DataFrame, seen: DataFrame | None, output: str, watch: Watch) -> None:
-    """Finish the runs among ``pages`` that ``output`` does not know as finished. The ids in ``seen`` join the ledger.
+def report_new_runs(pages: DataFrame, seen: DataFrame | None, output: str, watch: Watch) -> bool:
+    """Finish the runs among ``pages`` that ``output`` does not know as finished, and tell whether there were any.
 
-    A post is reported in one run only. The work follows these runs, apart from one scan of the ledger's ids.
+    If so, the ids in ``seen`` join the ledger. A post is reported in one run only, and the work follows these runs.
     """
     spark = watch.runs.sparkSession
-    state = ReportingState(spark, output)
     with scratch_scope(spark):
-        batch = state.begin(pages, seen)
+        batch = ReportingState(spark, output).begin(pages, seen)
         if batch is None:
-            return
-        found, all_runs = watch.read(batch.rows, batch.pages)
-        unseen = batch.unseen(found, watch.profile.strict)
-        mentions, stamps = batch.write_mentions(unseen, watch.sentiments), watch.passing(all_runs, rejected(unseen))
-        run_together(
-            spark,
-            lambda: state.quarantine_log.draft(rejected(unseen), batch.number),
-            lambda: export_csv(mentions, stamps, f"{output}/csv"),
-            lambda: state.report_log.draft(watch.reports(mentions, stamps), batch.number),
-        )
+            return False
+        found, stamps = watch.read(batch.rows, batch.pages)
+        write_batch_outputs(batch, batch.unseen(found, watch.profile.strict), stamps, watch)
         batch.save_ledger()
+    return True
+
+
+def write_batch_outputs(batch: OpenBatch, unseen: DataFrame, stamps: DataFrame, watch: Watch) -> DataFrame:
+    """Write the files of a batch's runs and the drafts of their tables, and return their outcomes."""
+    state = batch.state
+    tables = {"quarantine": state.quarantine_log, "reports": state.report_log, "outcomes": state.outcome_log}
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        return tables[name].draft(rows, batch.number)
+
+    mentions = batch.write_mentions(unseen, watch.sentiments)
+    return watch.write_outputs(mentions, rejected(unseen), stamps, state.folder, store)
 
 
 def export_ledger(spark: SparkSession, output: str, seen: DataFrame | None = None) -> str:
     """Save the ledger stored in ``output``, and ``seen``, as the next version of ``ledger_text``; return its path."""
-    stored = ReportingState(spark, output).ledger()
-    return save_seen(merge_seen(stored.limit(0) if seen is None else seen, stored), f"{output}/ledger_text")
+    state = ReportingState(spark, output)
+    stored = state.ledger()
+    saved = save_seen(merge_seen(stored.limit(0) if seen is None else seen, stored), f"{output}/ledger_text")
+    if seen is None:
+        state.record_import(describe_ledger(spark, saved))
+    return saved
 
 
 def run_incremental(pages: DataFrame, ledger: str, output: str, watch: Watch) -> DataFrame:
     """Report the mentions that neither the text ledger nor an earlier run has, and return the mention table.
 
     The next text ledger is saved last, in ``ledger_text`` under the output folder. After a stop at any point, the
-    same call picks up where the job left off.
+    same call picks up where the job left off. A text ledger is read only until the stored one has taken it in, and
+    again if it is edited. One that this job saved is not read at all.
     """
     spark = pages.sparkSession
-    seen = load_seen(spark, ledger)
-    report_new_runs(pages, seen, output, watch)
+    state, description = ReportingState(spark, output), describe_ledger(spark, ledger)
+    seen = None if state.has_imported(description) else load_seen(spark, ledger)
+    if report_new_runs(pages, seen, output, watch) and seen is not None:
+        state.record_import(description)
+        seen = None
     export_ledger(spark, output, seen)
-    return ReportingState(spark, output).mentions()
+    return state.mentions()
+
+
+def report_in_parts(output: str, watch: Watch) -> DataFrame:
+    """Publish and return ``report_parts``: the reports that a monitor listed as too large, as several mails each."""
+    reader, profile = watch.runs.sparkSession.read, watch.profile
+    runs = reader.schema(OUTCOME_SCHEMA).parquet(f"{output}/outcomes").where("report = 'too_large'").select("run_id")
+    mentions = lookup_join(reader.schema(MENTION_SCHEMA).parquet(f"{output}/mentions"), runs, "run_id", "left_semi")
+    stamps, rows_per_mail = stamps_of(runs, watch.runs, profile), profile.rows_per_mail or ROWS_PER_MAIL
+    mails = report_mails(mentions, stamps, watch.display, profile.template, rows_per_mail)
+    return publish(mails, output, "report_parts")

@@ -4,6 +4,7 @@ An invocation handles all unfinished runs as one numbered batch. Saving the batc
 write and its commit. Until then its tables are drafts, and the next invocation writes the same batch again.
 """
 
+import hashlib
 import logging
 from dataclasses import dataclass, field
 
@@ -19,31 +20,64 @@ from buzzledger.operators.records import POSITION, REJECT_SCHEMA, rejected, vali
 from buzzledger.operators.report import MAIL_SCHEMA
 from buzzledger.operators.skew import lookup_join
 from buzzledger.operators.strict import failed_runs
+from buzzledger.sources import folders
 from buzzledger.sources.state import BatchLog
 from buzzledger.sources.tables import materialize
 
 log = logging.getLogger(__name__)
 
 PAGE_KEY_SCHEMA = "run_id bigint, page_no bigint"
+OUTCOME_SCHEMA = "run_id bigint, status string, rejects bigint, mentions bigint, report string"
+JOURNAL_SCHEMA = (
+    "run_id bigint, closed_at timestamp_ntz, pages bigint, status string, "
+    "rejects bigint, mentions bigint, ledger_size bigint"
+)
+# Ids that differ only in their last three characters are a block. Post numbers count up, so a day has few blocks.
+ID_BLOCK = "hash(left(post_no, length(post_no) - 3)) AS id_block"
+MAX_PUSHED_BLOCKS = 20_000
 
 
 class ReportingState:
-    """The ledger, the pages of finished runs, and the mentions, rejects and reports of those runs."""
+    """The ledger, the pages of finished runs, and the mentions, rejects, reports and outcomes of those runs."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.ledger_log = BatchLog(spark, f"{folder}/ledger", LEDGER_SCHEMA)
+        self.spark, self.folder = spark, folder
+        self.ledger_log = BatchLog(spark, f"{folder}/ledger", f"{LEDGER_SCHEMA}, id_block int")
         self.page_log = BatchLog(spark, f"{folder}/handled_pages", PAGE_KEY_SCHEMA)
         self.refused_pages = BatchLog(spark, f"{folder}/refused_pages", PAGE_KEY_SCHEMA)
         self.mention_log = BatchLog(spark, f"{folder}/mentions", MENTION_SCHEMA)
         self.quarantine_log = BatchLog(spark, f"{folder}/quarantine", REJECT_SCHEMA)
         self.report_log = BatchLog(spark, f"{folder}/reports", MAIL_SCHEMA)
+        self.outcome_log = BatchLog(spark, f"{folder}/outcomes", OUTCOME_SCHEMA)
+        self.journal_log = BatchLog(spark, f"{folder}/journal", JOURNAL_SCHEMA)
 
     def has_started(self) -> bool:
         return self.ledger_log.has(0)
 
     def ledger(self) -> DataFrame:
         """Each known id with the run that reported it, or null if it came from a starting ledger."""
-        return self.ledger_log.read()
+        return self.ledger_log.read().drop("id_block")
+
+    def ledger_near(self, ids: DataFrame, before: int) -> DataFrame:
+        """The ledger's rows in the blocks of these ids, or all of them if those are very many.
+
+        Its files are sorted by block, so the scan skips the pages of other blocks and the rest never reach a join.
+        """
+        stored = self.ledger_log.read(before=before)
+        blocks = ids.selectExpr(ID_BLOCK).distinct().take(MAX_PUSHED_BLOCKS + 1) if before > 0 else []
+        if len(blocks) > MAX_PUSHED_BLOCKS:
+            return stored
+        return stored.where(f"id_block IN ({', '.join(str(block) for (block,) in blocks)})" if blocks else "false")
+
+    def has_imported(self, text_ledger: str) -> bool:
+        """Whether the stored ledger is known to hold every id of the text ledger with this description."""
+        return folders.exists(self.spark, self._import_note(text_ledger))
+
+    def record_import(self, text_ledger: str) -> None:
+        folders.write_note(self.spark, self._import_note(text_ledger), text_ledger)
+
+    def _import_note(self, text_ledger: str) -> str:
+        return f"{self.folder}/imported_ledgers/{hashlib.sha256(text_ledger.encode()).hexdigest()}.json"
 
     def mentions(self) -> DataFrame:
         return self.committed(self.mention_log)
@@ -58,7 +92,7 @@ class ReportingState:
     def publish(self) -> int:
         """Bring out the last committed batch's drafts, which a stop may have left, and return the next number."""
         number = self.ledger_log.next_batch()
-        for table in (self.mention_log, self.quarantine_log, self.report_log):
+        for table in (self.mention_log, self.quarantine_log, self.report_log, self.outcome_log, self.journal_log):
             table.publish(number - 1)
         return number
 
@@ -80,6 +114,10 @@ class ReportingState:
             if first_open is None:
                 return None
             rows = lookup_join(rows.where(F.col("run_id") >= first_open), finished, "run_id", "left_anti")
+        return self.open_batch(number, rows, pages, seen)
+
+    def open_batch(self, number: int, rows: DataFrame, pages: DataFrame, seen: DataFrame | None) -> "OpenBatch":
+        """Open the next batch for whole runs that are known to be unfinished, given their distinct page keys."""
         return OpenBatch(self, number, rows, self.page_log.write(pages, number), seen)
 
     def _refuse(self, of_finished_runs: DataFrame, handled: DataFrame) -> None:
@@ -115,35 +153,46 @@ class OpenBatch:
     seen: DataFrame | None
     _entries: DataFrame = field(init=False)
 
-    def unseen(self, found: DataFrame, strict: bool = False) -> DataFrame:
-        """The distinct findings that the ledger did not hide from their run. This is the batch's one scan of it.
+    def unseen(self, found: DataFrame, strict: bool = False, order: str = "run_id") -> DataFrame:
+        """The distinct findings that the ledger did not hide from their run. This is the batch's one look into it.
 
-        If ``strict``, a run that is left with an unreadable record fails: it keeps those records and nothing else.
+        Runs are taken by the column ``order``, a number that differs between them. If ``strict``, a run that is left
+        with an unreadable record fails: it keeps those records and nothing else.
         """
+        # The ledger's rules go by ``run_id``, so while they are applied each run goes under its number in the order.
+        found = found.selectExpr("* EXCEPT (run_id)", "run_id AS own_run_id", f"{order} AS run_id")
         known = self._known_ids(found)
         if strict:
             known = materialize(known)
             failed = materialize(failed_runs(rejected(found), valid(found), known.select("post_no").distinct()))
             passing = lookup_join(valid(found), failed, "run_id", "left_anti")
             found = passing.unionByName(found.where("reject_reason IS NOT NULL"))
-        offered = valid(found).where("post_no != ''").selectExpr("post_no", "run_id", "false AS is_stored")
+        offered = valid(found).where("post_no != ''").selectExpr("*", "false AS is_stored")
         ids = offered.unionByName(known, allowMissingColumns=True).groupBy("post_no")
-        self._entries = materialize(ids.agg(F.expr(ENTERING_RUN), F.expr("any(is_stored) AS is_stored")))
-        return materialize(not_yet_seen(found, self._entries).distinct().sortWithinPartitions(*POSITION))
+        reporting_run = F.expr("min_by(own_run_id, run_id) AS own_run_id")
+        self._entries = materialize(ids.agg(F.expr(ENTERING_RUN), reporting_run, F.expr("any(is_stored) AS is_stored")))
+        unseen = not_yet_seen(found, self._entries).drop("run_id").withColumnRenamed("own_run_id", "run_id")
+        return materialize(unseen.distinct().sortWithinPartitions(*POSITION))
 
     def write_mentions(self, unseen: DataFrame, sentiments: Lexicon) -> DataFrame:
         """Store and return the mentions among the result of :meth:`unseen`."""
         mentions = tag_sentiment(valid(unseen).selectExpr(*SIGHTING_COLUMNS), sentiments)
         return self.state.mention_log.draft(mentions, self.number)
 
+    def additions(self) -> DataFrame:
+        """The ids of the batch's mentions with their ``run_id``, and any new starting ids without one."""
+        new = self._entries.where("NOT is_stored")
+        return new.selectExpr("post_no", "if(run_id IS NULL, NULL, own_run_id) AS run_id")
+
     def save_ledger(self) -> None:
-        """Commit the batch by adding the ids of its mentions, and any new starting ids, to the ledger."""
-        self.state.ledger_log.write(self._entries.where("NOT is_stored").drop("is_stored"), self.number)
+        """Commit the batch by storing its additions to the ledger."""
+        in_blocks = self.additions().selectExpr("*", ID_BLOCK).sortWithinPartitions("id_block")
+        self.state.ledger_log.write(in_blocks, self.number)
         self.state.publish()
 
     def _known_ids(self, found: DataFrame) -> DataFrame:
         """The starting ids, and the ledger narrowed to those and the found ones, so that it need not be shuffled."""
         starting = found.select("post_no").limit(0) if self.seen is None else self.seen.select("post_no")
         asked = found.select("post_no").union(starting).distinct()
-        stored = self.state.ledger_log.read(before=self.number).join(asked, "post_no", "left_semi")
+        stored = self.state.ledger_near(asked, self.number).join(asked, "post_no", "left_semi")
         return stored.selectExpr("post_no", "true AS is_stored").union(starting.selectExpr("post_no", "false"))

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 MAX_GROUP_ROWS = "spark.buzzledger.maxGroupRows"
 MAX_INLINE_KEYWORDS = "spark.buzzledger.maxInlineKeywords"
 MAX_BROADCAST_BYTES = "spark.buzzledger.maxBroadcastBytes"
+MAX_RANGE_ROWS = "spark.buzzledger.maxRangeRows"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -23,3 +24,8 @@ def max_inline_keywords(spark: SparkSession) -> int:
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """Measured size up to which a lookup table is broadcast. Larger ones are shuffled."""
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 << 20)))
+
+
+def max_range_rows(spark: SparkSession) -> int:
+    """Pages or records whose runs may share a folder of a table by run. Correcting a run rewrites its folder."""
+    return int(spark.conf.get(MAX_RANGE_ROWS, "2000000"))

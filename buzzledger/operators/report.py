@@ -84,6 +84,18 @@ def report_mails(
     )
 
 
+def oversized_runs(mentions: DataFrame, display: DataFrame) -> list[int]:
+    """The runs whose report cannot fit one cell. Each has a gigabyte of rows, so they are few."""
+
+    def beyond_limit(ranked: DataFrame) -> list[int]:
+        sizes = _rendered(ranked).groupBy("run_id").agg(F.sum(F.octet_length("rows_html")).alias("size"))
+        return [row.run_id for row in sizes.where(F.col("size") > MAX_CELL_BYTES).collect()]
+
+    # Usually all runs fit even if every brand were displayed, which takes no join to find out.
+    doubtful = beyond_limit(mentions.withColumn("display_rank", F.lit(0)))
+    return doubtful and beyond_limit(_with_rank(mentions.where(F.col("run_id").isin(doubtful)), display))
+
+
 def _with_rank(mentions: DataFrame, display: DataFrame, how: str = "inner") -> DataFrame:
     if fits_broadcast(display):
         return mentions.join(F.broadcast(display), "brand", how)

@@ -13,7 +13,8 @@ from buzzledger.profiles import BOARD_LAYOUT, LINK_LIST_LAYOUT, SNAPSHOT, Layout
 from buzzledger.sources import schemas
 from buzzledger.sources.drop_folder import read_files
 from buzzledger.sources.folders import output_folder
-from buzzledger.sources.tables import publish, replace_runs
+from buzzledger.sources.run_tables import replace_runs
+from buzzledger.sources.tables import publish
 from buzzledger.streaming.inbox import deliveries
 
 ARRIVAL_BATCHES = 3

@@ -1,13 +1,17 @@
 """The streaming jobs, fed with a stored table in several deliveries. Each job stops after one and starts again."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from buzzledger.plans.archive import Archive
+from buzzledger.profiles import INCREMENTAL
 from buzzledger.sources.folders import output_folder, scratch_folder
 from buzzledger.streaming.completeness import track_completeness
 from buzzledger.streaming.inbox import deliver, deliveries
 from buzzledger.streaming.monitor import run_continuous
 from buzzledger.streaming.trackers import BuzzEpisodes, DailyCounts, NegativeAlerts, Tracker, ViralPosts
+from buzzledger.streaming.unattended import UnattendedMonitor
 
 PAGE_DELIVERIES = 3
 DELIVERIES = 2
@@ -22,6 +26,17 @@ def continuous_monitor(spark: SparkSession, data_dir: str, output: str | None =
     return mentions
 
 
+def unattended_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The journal of a strict monitor that gets pages as they were stored, and closes a run an hour after its first."""
+    archive = Archive(spark, data_dir, replace(INCREMENTAL, strict=True))
+    monitor = UnattendedMonitor(archive.path("seen_lines"), output_folder(spark, output, "unattended"), archive.watch)
+    inbox = scratch_folder(spark)
+    for _ in deliver(deliveries(archive.table("listing_pages"), "stored_at", DELIVERIES), inbox):
+        monitor.follow(inbox)
+    monitor.close_overdue()
+    return monitor.journal()
+
+
 def stream_daily_brand_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Live daily counts of brand sightings by sentiment, with those over two days late counted apart."""
     return _replay_records(Archive(spark, data_dir), "stored_at", DailyCounts, output)

@@ -1,57 +1,95 @@
 """A dated, spreadsheet-ready CSV file of each run's mentions.
 
-A run of any size has the one file ``run_id=<id>/mentions_<yyyyMMdd>.csv``. It begins with a byte order mark and the
-header, even if the run has no mentions. The date is in the file's name and not in its folder's, so that exporting a
-run again replaces its file even when its date has become known in between.
+A run of any size has one file, in ``date_key=<yyyyMMdd>/run_id=<id>``. It begins with a byte order mark and the
+header, even if the run has no mentions. Spark's commit puts it there, so no file is ever without its date.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from buzzledger.functions.csv_text import BYTE_ORDER_MARK, csv_record, split_records
+from buzzledger import limits
+from buzzledger.functions.csv_text import BYTE_ORDER_MARK
 from buzzledger.operators.mentions import MENTION_FIELDS
+from buzzledger.operators.ordering import ordering
 from buzzledger.operators.records import POSITION
 from buzzledger.sources import folders
+from buzzledger.sources.state import BatchLog
 
 # The headings of brand, post number, title, link, time, views, replies and sentiment.
 CSV_HEADER = ("브랜드", "글번호", "제목", "링크", "작성시간", "조회수", "댓글수", "감성")
+FOLDER_KEY = ["date_key", "run_id"]
+# A field is quoted only if it holds a comma, a quote or a line break. The writer would also quote one that begins
+# with its comment character, so that is set to one of these.
+MINIMAL_QUOTING = {
+    "escape": '"',
+    "comment": '"',
+    "emptyValue": "",
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+WITHDRAWN_NOTE = "This run was handled again. It failed, or its file is under another date."
 
-_FILE_PATH = r"/run_id=([^/]+)/mentions_([^/]+)\.csv$"
+_FILE_PATH = r"(^|.*/)date_key=([^/]+)/run_id=([^/]+)/mentions-[^/]*\.csv$"
 
 
-def export_csv(mentions: DataFrame, stamps: DataFrame, path: str) -> None:
+def export_csv(mentions: DataFrame, stamps: DataFrame, path: str, replacing: DataFrame | None = None) -> None:
     """Write the file of each stamped run, with its mentions in the order they were met. Other runs' files stay.
 
-    Every mention must be of a stamped run. Lines are rendered where the mentions lie, so a run's task only sorts them,
-    spilling if it must, and streams them into the file. A file gets its dated name once Spark has committed it.
+    A run's task only sorts its rows, spilling if it must, and streams them into the file. ``replacing`` has the stamped
+    runs and any that are to have no file any more.
+
+    Each folder is listed in ``_exported`` before it is written. So a run's earlier file is found without a search,
+    even if its date has become known since. That file gives way to a note only after the new one is committed.
     """
     spark = mentions.sparkSession
-    texts = mentions.selectExpr(*POSITION, *(f"string({name}) AS {name}" for name in MENTION_FIELDS))
+    exported = BatchLog(spark, f"{path}/_exported", "date_key string, run_id bigint")
+    number = exported.next_batch()
+    dated = exported.write(stamps.select(FOLDER_KEY), number)
+
+    headings = (BYTE_ORDER_MARK + CSV_HEADER[0], *CSV_HEADER[1:])
     # A header has no position, which sorts it first.
-    headers = stamps.select("run_id", F.lit(BYTE_ORDER_MARK + ",".join(CSV_HEADER)).alias("line"))
-    lines = texts.select(*POSITION, csv_record(MENTION_FIELDS).alias("line")).unionByName(headers, True)
-    (
-        lines.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "run_id")
-        .sortWithinPartitions(*POSITION)
-        .select("run_id", "line")
-        .write.options(partitionOverwriteMode="dynamic", compression="none", **folders.NO_CHECKSUM_FILES)
-        .save(path, "text", "overwrite", partitionBy="run_id")
-    )
-    dates = stamps.select("run_id", "date_key").toLocalIterator()
-    folders.name_files(spark, path, ((f"run_id={run_id}", f"mentions_{date_key}.csv") for run_id, date_key in dates))
+    headers = dated.select("run_id", *(F.lit(heading).alias(name) for heading, name in zip(headings, MENTION_FIELDS)))
+    texts = mentions.selectExpr(*POSITION, *(f"string({name}) AS {name}" for name in MENTION_FIELDS))
+    by_run = texts.unionByName(headers, True).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "run_id")
+    in_order = by_run.join(dated, "run_id").sortWithinPartitions("date_key", *POSITION)
+    _replacing_folders(in_order.select(*FOLDER_KEY, *MENTION_FIELDS), "mentions").options(**MINIMAL_QUOTING).csv(path)
+
+    if number > 0:
+        earlier = exported.read(before=number).join(dated if replacing is None else replacing, "run_id", "left_semi")
+        stale = earlier.join(dated, FOLDER_KEY, "left_anti").distinct()
+        _replacing_folders(stale.withColumn("note", F.lit(WITHDRAWN_NOTE)), "_withdrawn").text(path)
+
+
+def download_name(path: str) -> Column:
+    """An exported file's path as ``run_id=<id>/mentions_<yyyyMMdd>.csv``, which a rerun keeps. Other paths stay."""
+    return F.regexp_replace(path, _FILE_PATH, "$1run_id=$3/mentions_$2.csv")
 
 
 def read_exported_records(spark: SparkSession, path: str) -> DataFrame:
-    """The text of every record in the exported files, by run and ``record_no``. Record 0 is the header.
+    """The exact text of every record in the exported files, by run and ``record_no``. Record 0 is the header.
 
-    A field may hold line breaks, so a file is read by one task.
+    Files are read as lines, a large one by many tasks. Quotes come in pairs, so a line begins a record exactly if the
+    lines before it hold an even number of them. Otherwise it continues a quoted field.
     """
     if not folders.exists(spark, path):
         return spark.createDataFrame([], "run_id bigint, record_no bigint, date_key string, record string")
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="mentions_*.csv")
-    run_id, date_key = (F.regexp_extract("path", _FILE_PATH, group) for group in (1, 2))
-    return (
-        files.withColumns({"run_id": run_id.cast("bigint"), "date_key": date_key})
-        .select("run_id", "date_key", F.posexplode(split_records(F.expr("string(content)"))).alias("at", "record"))
-        .selectExpr("run_id", "bigint(at) AS record_no", "date_key", "record")
+    files = spark.read.schema("value string, date_key string, run_id bigint").text(path, lineSep="\n")
+    # A split's lines get rising numbers, and splits are ordered by where they start.
+    lines = files.selectExpr("*", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS line")
+    lines = lines.withColumn("quotes", F.expr("octet_length(value) - octet_length(replace(value, '\"'))"))
+    large_files = files.where(f"_metadata.file_size > {limits.max_group_rows(spark)}")
+    in_file = ordering(large_files, FOLDER_KEY[::-1], ["split", "line"], block=F.col("split"))
+
+    counted = in_file.running_total(lines, F.col("quotes"), "quotes_so_far")
+    numbered = in_file.running_total(counted, F.expr("1 - (quotes_so_far - quotes) % 2"), "begun")
+    records = numbered.groupBy("run_id", "date_key", "begun").agg(
+        F.expr("array_join(sort_array(collect_list(struct(split, line, value))).value, '\n') AS record")
     )
+    return records.selectExpr("run_id", "begun - 1 AS record_no", "date_key", "record")
+
+
+def _replacing_folders(rows: DataFrame, file_name: str) -> DataFrameWriter:
+    """A writer that replaces the folders for which it has rows, with files whose names begin as given."""
+    options = {"partitionOverwriteMode": "dynamic", "compression": "none", "mapreduce.output.basename": file_name}
+    return rows.write.options(**options, **folders.NO_CHECKSUM_FILES).partitionBy(FOLDER_KEY).mode("overwrite")

@@ -2,16 +2,18 @@
 
 import re
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buzzledger.functions.clock import EPOCH
 from buzzledger.sources import folders
-from buzzledger.sources.tables import materialize
 
-ENTRY_SCHEMA = "path string, modified_at timestamp_ntz, is_folder boolean"
+# Paths with a name that Hadoop's tools use for work in progress, and that Spark therefore does not scan.
+HIDDEN_PATH = r"(^|/)[._]|\._COPYING_(/|$)"
+LISTING_THREADS = 16
 
 
 def read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -23,38 +25,36 @@ def read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under the folder as ``path`` (relative to it), ``modified_at`` and ``content``.
 
-    Spark's own scan passes over empty files and names that begin with '.' or '_', but an empty upload is a fact about
-    its page and a hidden file is a stray. So tasks list each subfolder and read the files, on any file system that
-    PyArrow reaches. The listing is taken once, and a file is opened only if its content is asked for.
+    Spark's own scan lists and reads the files, on any file system of the session, and opens one only if its content is
+    asked for. It passes over empty and hidden files, but an empty upload is a fact about its page and a hidden file is
+    a stray. So those are added by name, a hidden one with null content.
     """
-    address = re.sub("^s3[an]:", "s3:", folders.uri(spark, folder))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def opened(entries: DataFrame, recursive: bool) -> DataFrame:
-        """Replace each folder with what it holds."""
-
-        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            store, root = fs.FileSystem.from_uri(address)
-            for batch in batches:
-                yield batch.filter([not is_folder for is_folder in batch["is_folder"].to_pylist()])
-                for path in batch["path"].filter(batch["is_folder"]).to_pylist():
-                    found = store.get_file_info(fs.FileSelector(f"{root}/{path}".rstrip("/"), recursive=recursive))
-                    columns = [
-                        [info.path.removeprefix(f"{root}/") for info in found],
-                        [info.mtime for info in found],
-                        [info.type == fs.FileType.Directory for info in found],
-                    ]
-                    yield pa.record_batch(columns, schema=batch.schema)
-
-        return entries.mapInArrow(list_folders, ENTRY_SCHEMA).repartition(tasks, "path")
-
-    def read_contents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        store, root = fs.FileSystem.from_uri(address)
-        for paths in batches:
-            for path in paths.to_pylist():
-                with store.open_input_stream(f"{root}/{path}", compression=None) as file:
-                    yield pa.array([file.read()], pa.binary())
-
-    top = spark.sql("SELECT '' AS path, CAST(NULL AS TIMESTAMP_NTZ) AS modified_at, true AS is_folder")
-    files = materialize(opened(opened(top, recursive=False), recursive=True).where("NOT is_folder").drop("is_folder"))
-    return files.withColumn("content", F.arrow_udf(read_contents, "binary")("path"))
+    root = folders.qualified(spark, folder).rstrip("/") + "/"
+    reader = spark.read.options(recursiveFileLookup=True, **folders.NO_CHECKSUM_FILES)
+    scanned = reader.load(re.sub(r"[][{}*?\\]", r"\\\g<0>", root), "binaryFile").selectExpr(
+        f"substring(path, {len(root) + 1}) AS path", "unix_millis(modificationTime) AS modified_ms", "content"
+    )
+    visible = scanned.where(~F.col("path").rlike(HIDDEN_PATH))
+    counts = dict(visible.groupBy(F.regexp_extract("path", "(?s).*/", 0)).count().collect())
+    schema = pa.schema({"path": pa.string(), "modified_ms": pa.int64(), "content": pa.binary()})
+    others = spark.createDataFrame(pa.Table.from_pylist(list(_passed_over(spark, root, counts)), schema))
+    modified_at = f"timestampadd(MILLISECOND, modified_ms, {EPOCH}) AS modified_at"
+    return visible.union(others).selectExpr("path", modified_at, "content")
+
+
+def _passed_over(spark: SparkSession, root: str, counts: dict[str, int]) -> Iterator[dict]:
+    """The empty and hidden files. A folder is looked into only if it holds more than the scan has ``counts`` for."""
+
+    def unexplained(parent: str) -> list[tuple[str, folders.Entry]]:
+        entries = folders.entries(spark, root + parent, more_than=counts.get(parent, 0))
+        return [(parent + entry.name, entry) for entry in entries]
+
+    parents = [""]
+    with ThreadPoolExecutor(LISTING_THREADS) as pool:
+        while parents:
+            listings, parents = pool.map(unexplained, parents), []
+            for path, entry in (listed for listing in listings for listed in listing):
+                if entry.is_folder:
+                    parents.append(f"{path}/")
+                elif entry.size == 0 or re.search(HIDDEN_PATH, path):
+                    yield {"path": path, "modified_ms": entry.modified_ms, "content": None if entry.size else b""}

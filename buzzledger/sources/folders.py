@@ -4,9 +4,10 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator
+from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -30,10 +31,41 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def uri(spark: SparkSession, path: str) -> str:
-    """The absolute path as an escaped address, such as ``file:///mnt/drop%20folder`` or ``hdfs://host/out``."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path as Spark names the files under it, such as ``file:/mnt/drop folder`` or ``hdfs://host/out``."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    return file_system.makeQualified(location).toString()
+
+
+def uris(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The escaped address of a path that exists, and the one that it has behind any mount table or link."""
+    file_system, location = _locate(spark, path)
+    named, resolved = file_system.makeQualified(location), file_system.resolvePath(location)
+    return named.toUri().toString(), resolved.toUri().toString()
+
+
+class Entry(NamedTuple):
+    name: str
+    is_folder: bool
+    size: int
+    modified_ms: int
+
+
+def entries(spark: SparkSession, path: str, more_than: int = 0) -> list[Entry]:
+    """What a folder holds, or a file itself. Fetching is slow, so it is done only for ``more_than`` so many entries."""
+    file_system, location = _locate(spark, path)
+    statuses = file_system.listStatus(location)
+    return [
+        Entry(status.getPath().getName(), status.isDirectory(), status.getLen(), status.getModificationTime())
+        for status in (statuses if len(statuses) > more_than else [])
+    ]
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file, without a Spark job."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(f"{text}\n".encode())
 
 
 def numbered(spark: SparkSession, path: str, prefix: str, *, complete: bool = True) -> list[int]:
@@ -63,7 +95,8 @@ def newest_version(spark: SparkSession, path: str) -> str | None:
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     file_system, location = _locate(spark, source)
-    _rename(file_system, location, _locate(spark, target)[1])
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not rename {source} to {target}")
 
 
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
@@ -74,19 +107,6 @@ def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
         rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix(old)}{new}")
 
 
-def name_files(spark: SparkSession, path: str, names: Iterable[tuple[str, str]]) -> None:
-    """For each pair of a folder in ``path`` and a name, give that name to the one file Spark has just written there."""
-    file_system, root = _locate(spark, path)
-    for folder, name in names:
-        (written,) = file_system.listStatus(root.suffix(f"/{folder}"))
-        _rename(file_system, written.getPath(), root.suffix(f"/{folder}/{name}"))
-
-
-def _rename(file_system, source, target) -> None:
-    if not file_system.rename(source, target):
-        raise OSError(f"Could not rename {source.toString()} to {target.toString()}")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session falls back to a temporary one."""
     context = spark.sparkContext
@@ -110,19 +130,24 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving, the scratch folders that were made inside. Nothing that reads them may outlive the scope."""
+def scratch_scope(spark: SparkSession, keep_until: ExitStack | None = None) -> Iterator[None]:
+    """Remove the scratch folders that are made inside: on leaving, or else when ``keep_until`` is closed.
+
+    Nothing that reads them may be used after that.
+    """
     made: list[str] = []
-    outer = _scratch_in_scope.set(made)
-    try:
-        yield
-    finally:
-        _scratch_in_scope.reset(outer)
+
+    def remove() -> None:
         for path in made:
             file_system, location = _locate(spark, path)
             if file_system.delete(location, True):
                 file_system.cancelDeleteOnExit(location)
 
+    with ExitStack() as on_leaving:
+        (keep_until or on_leaving).callback(remove)
+        on_leaving.callback(_scratch_in_scope.reset, _scratch_in_scope.set(made))
+        yield
+
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     """The folder that the caller chose, or else a new one in the shared folder. Either is kept."""

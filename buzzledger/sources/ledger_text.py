@@ -1,5 +1,7 @@
 """The ledger as UTF-8 text, one id per line."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,14 @@ def load_seen(spark: SparkSession, path: str) -> DataFrame:
     return seen_ids(spark.read.text(folders.newest_version(spark, path) or path).selectExpr("value AS line"))
 
 
+def describe_ledger(spark: SparkSession, path: str) -> str:
+    """Where the ledger at ``path`` lies, with the size and time of each file. Any edit or new version changes this."""
+    if not folders.exists(spark, path):
+        return json.dumps({"path": path, "files": []})
+    version = folders.newest_version(spark, path) or path
+    return json.dumps({"path": folders.qualified(spark, version), "files": sorted(folders.entries(spark, version))})
+
+
 def save_seen(seen: DataFrame, path: str, lines_per_file: int = LINES_PER_FILE) -> str:
     """Write the ids in ledger order as the next version in the folder ``path``, and return that version's path.
 

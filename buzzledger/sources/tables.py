@@ -56,59 +56,20 @@ def replace_rows(rows: DataFrame, scope: DataFrame, path: str, partition: str, o
     values. Only the partitions that it names are read and rewritten.
     """
     stored = folders.partition_values(rows.sparkSession, path, partition)
-    touched = stored and stored & _partitions_of(scope, partition)
-    _rewrite(rows.hint("rebalance", partition), scope.drop(partition), path, partition, touched, order)
+    touched = stored and stored & partitions_of(scope, partition)
+    rewrite(rows.hint("rebalance", partition), scope.drop(partition), path, partition, touched, order)
 
 
-def replace_runs(rows: DataFrame, runs: DataFrame, path: str) -> DataFrame:
-    """Store a table by run: replace the rows of the given runs, keep all other runs, and return the new rows.
-
-    A folder per run would mean millions of tiny files. Instead the runs of one call share the folder
-    ``run_range=<first>_<last>``, so new runs cost only their own rows. An older folder is looked into only if its
-    range overlaps, and rewritten only if it holds one of these runs. Rows without a run are replaced as one.
-    """
-    spark, keys = rows.sparkSession, runs.select("run_id")
-    first, last, has_runless = keys.selectExpr("min(run_id)", "max(run_id)", "any(run_id IS NULL)").first()
-    stored = folders.partition_values(spark, path, "run_range")
-
-    def overlaps(name: str) -> bool:
-        if name == NULL_PARTITION:
-            return bool(has_runless)
-        low, high = map(int, name.split("_")[:2])
-        return first is not None and low <= last and first <= high
-
-    own = f"{first}_{last}"
-    near = set(filter(overlaps, stored))
-    shares = _shares(rows, keys, path, near) if near else {}
-    # The same range may already stand for other runs, and then these get a folder beside it.
-    while shares.get(own, 1) < 1:
-        own += "_again"
-    placed = rows.withColumn("run_range", F.when(F.col("run_id").isNotNull(), own))
-    order = [name for name in ("run_id", "part", "page_no", "row_pos") if name in rows.columns]
-    _rewrite(placed, keys, path, "run_range", {name for name, share in shares.items() if share > 0}, order)
-
-    written = folders.partition_values(spark, path, "run_range") & {own, NULL_PARTITION if has_runless else own}
-    return read_folders(spark, rows.schema, [f"{path}/run_range={name}" for name in written])
-
-
-def _shares(rows: DataFrame, keys: DataFrame, path: str, names: Collection[str]) -> dict[str, float]:
-    """For each of these ranges that has rows, the share of them that belong to the runs in ``keys``."""
-    held = _read_partitions(rows.selectExpr("run_id", "'' AS run_range"), path, "run_range", names).distinct()
-    marked = held.join(keys.selectExpr("run_id AS key", "1 AS hit").distinct(), F.expr("run_id <=> key"), "left")
-    name = F.coalesce("run_range", F.lit(NULL_PARTITION))
-    return dict(marked.groupBy(name).agg(F.expr("count(hit) / count(*)")).collect())
-
-
-def _rewrite(
+def rewrite(
     rows: DataFrame, keys: DataFrame, path: str, partition: str, touched: set[str], order: Sequence[str]
 ) -> None:
     """Write ``rows`` to their partitions, and the ``touched`` partitions again without the rows of ``keys``."""
     emptied = set()
     if touched:
         is_replaced = F.expr(f"{keys.columns[0]} <=> replaced")
-        stored = _read_partitions(rows, path, partition, touched)
+        stored = read_partitions(rows, path, partition, touched)
         rows = materialize(stored.join(keys.toDF("replaced").distinct(), is_replaced, "left_anti").unionByName(rows))
-        emptied = touched - _partitions_of(rows, partition)
+        emptied = touched - partitions_of(rows, partition)
     writer = rows.sortWithinPartitions(partition, *order).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=partition)
     # A dynamic overwrite leaves a partition alone when it has no rows for it.
@@ -116,10 +77,10 @@ def _rewrite(
         rows.drop(partition).limit(0).write.parquet(f"{path}/{partition}={name}", mode="overwrite")
 
 
-def _read_partitions(like: DataFrame, path: str, partition: str, names: Collection[str]) -> DataFrame:
+def read_partitions(like: DataFrame, path: str, partition: str, names: Collection[str]) -> DataFrame:
     return read_folders(like.sparkSession, like.schema, [f"{path}/{partition}={name}" for name in names], path)
 
 
-def _partitions_of(rows: DataFrame, partition: str) -> set[str]:
+def partitions_of(rows: DataFrame, partition: str) -> set[str]:
     names = rows.select(F.coalesce(F.col(partition).cast("string"), F.lit(NULL_PARTITION)))
     return {name for (name,) in names.distinct().collect()}

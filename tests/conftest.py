@@ -6,9 +6,13 @@ from pathlib import Path
 import pytest
 
 from buzzledger import limits
+from buzzledger.jobs.monitor import Watch
+from buzzledger.operators.lexicon import Lexicon
+from buzzledger.profiles import INCREMENTAL
 from buzzledger.session import build_session
+from buzzledger.sources import cosmetics, schemas
 from tests import awkward_archive
-from tests.helpers import settings, write_archive
+from tests.helpers import NOON, settings, write_archive
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +60,19 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def watch(spark) -> Watch:
+    brands, sentiments = Lexicon(cosmetics.brand_rules(spark, "incremental")), Lexicon(cosmetics.sentiment_rules(spark))
+    runs = spark.createDataFrame([(1, NOON, "b"), (3, NOON, "b")], schemas.CRAWL_RUNS)
+    return Watch(INCREMENTAL, brands, sentiments, cosmetics.brand_display(spark), runs)
+
+
+@pytest.fixture
+def ledger(tmp_path) -> str:
+    (tmp_path / "seen.txt").write_text("100\n")
+    return str(tmp_path / "seen.txt")
+
+
 @pytest.fixture
 def tight_limits(spark):
     """Make small tables take the paths that are meant for huge ones."""

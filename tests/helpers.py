@@ -1,5 +1,7 @@
 """Build small archives and compare results."""
 
+import csv
+import uuid
 from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import datetime
@@ -58,6 +60,35 @@ def page(run_id, page_no, *posts, stored_at=NOON):
     return (run_id, page_no, f"https://forum.example.com/b?page={page_no}", f"<table>{rows}</table>", stored_at)
 
 
+def stored_pages(spark, folder: Path, pages: list[tuple]):
+    write_rows(folder / "pages.parquet", "listing_pages", pages)
+    return spark.read.parquet(str(folder / "pages.parquet"))
+
+
+def exported(output: Path) -> list[tuple]:
+    """The run and the fields of every record in the CSV files."""
+    rows = []
+    for path in output.glob("csv/*/*/*.csv"):
+        with path.open(encoding="utf-8-sig", newline="") as file:
+            rows += [(int(path.parent.name.removeprefix("run_id=")), *fields) for fields in list(csv.reader(file))[1:]]
+    return rows
+
+
+def fail(*_, **__):
+    raise OSError("stopped on purpose")
+
+
+def file_times(folder: Path, pattern: str = "**/*") -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for path in folder.glob(pattern) if path.is_file()}
+
+
+def mounted(spark, folder: Path) -> str:
+    """The folder's path on a file system that only Hadoop knows."""
+    table = f"mounts-{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./data", folder.as_uri())
+    return f"viewfs://{table}/data"
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in BY_TABLE:

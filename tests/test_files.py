@@ -4,11 +4,16 @@ import hashlib
 import os
 import random
 import re
-from datetime import date, datetime
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from buzzledger import limits
 from buzzledger.jobs.ingest import PageStore, import_exports
 from buzzledger.operators.mentions import MENTION_SCHEMA
 from buzzledger.plans import audits, ingestion
@@ -17,9 +22,10 @@ from buzzledger.sources import csv_export, schemas
 from buzzledger.sources.csv_archive import parse_exports
 from buzzledger.sources.drop_folder import read_folder
 from buzzledger.sources.ledger_text import load_seen, read_numbered_lines, save_seen
-from buzzledger.sources.tables import replace_runs
+from buzzledger.sources.run_tables import replace_runs
 from tests import brute_force
-from tests.helpers import assert_same_rows, read_rows
+from tests.brute_force import archive_records
+from tests.helpers import assert_same_rows, mounted, read_rows, settings
 
 HEADER = "\N{BYTE ORDER MARK}브랜드,글번호,제목,링크,작성시간,조회수,댓글수,감성\n"
 TITLES = {" plain \\ ": " plain \\ ", 'a,"b"': '"a,""b"""', "a\r\nb\n": '"a\r\nb\n"', "": "", "a\rb": '"a\rb"'}
@@ -29,24 +35,55 @@ def file_texts(folder: Path) -> list[str]:
     return [path.read_bytes().decode() for path in sorted(folder.glob("part-*"))]
 
 
-def test_csv_files_hold_exactly_these_bytes_and_a_rerun_replaces_them_under_any_date(spark, tmp_path):
-    def export(titles: dict[int, list[str]], date_key: str) -> dict[str, str]:
-        rows = [(run, 1, at, "#b", "", t, "l", "p", -1, 0, "중립") for run in titles for at, t in enumerate(titles[run])]
-        stamps = spark.createDataFrame([(run_id, date_key) for run_id in titles], "run_id bigint, date_key string")
-        csv_export.export_csv(spark.createDataFrame(rows, MENTION_SCHEMA), stamps, str(tmp_path))
-        return {str(path.relative_to(tmp_path)): path.read_bytes().decode() for path in tmp_path.glob("*/*")}
+def export(spark, folder: Path, titles: dict[int, list[str]], date_key: str, **changes) -> list[tuple[str, str]]:
+    """Export a mention for each title of each run, and return the folder and text of every CSV file."""
+    rows = [(run, 1, at, "#b", "", t, "l", "p", -1, 0, "중립") for run in titles for at, t in enumerate(titles[run])]
+    stamps = spark.createDataFrame([(run_id, date_key) for run_id in titles], "run_id bigint, date_key string")
+    csv_export.export_csv(spark.createDataFrame(rows[::-1], MENTION_SCHEMA).withColumns(changes), stamps, str(folder))
+    return sorted((str(path.parent.relative_to(folder)), path.read_bytes().decode()) for path in folder.rglob("*.csv"))
+
 
+def test_csv_files_hold_exactly_these_bytes_and_a_rerun_replaces_them_under_any_date(spark, tmp_path):
     records = [f"#b,,{quoted},l,p,-1,0,중립\n" for quoted in TITLES.values()]
     whole = HEADER + "".join(records)
-    others = {"run_id=1/mentions_unknown.csv": whole, "run_id=2/mentions_unknown.csv": HEADER}
-    assert export({1: [*TITLES], 2: [], 3: [*TITLES]}, "unknown") == others | {"run_id=3/mentions_unknown.csv": whole}
-    assert export({3: [*TITLES][:1]}, "20250106") == others | {"run_id=3/mentions_20250106.csv": HEADER + records[0]}
+    others = [("date_key=unknown/run_id=1", whole), ("date_key=unknown/run_id=2", HEADER)]
+    first = export(spark, tmp_path, {1: [*TITLES], 2: [], 3: [*TITLES]}, "unknown")
+    assert first == [*others, ("date_key=unknown/run_id=3", whole)]
+    with pytest.raises(PySparkException, match="on purpose"):
+        export(spark, tmp_path, {1: ["t"], 3: ["t"]}, "20250105", link=F.raise_error("stopped on purpose"))
+    assert export(spark, tmp_path, {}, "unknown") == first
+    again = export(spark, tmp_path, {3: [*TITLES][:1]}, "20250106")
+    assert again == [("date_key=20250106/run_id=3", HEADER + records[0]), *others]
 
     kept = [(1, "unknown", records), (2, "unknown", []), (3, "20250106", records[:1])]
     expected = [(run, at, day, text[:-1]) for run, day, texts in kept for at, text in enumerate([HEADER[1:], *texts])]
     assert_same_rows(csv_export.read_exported_records(spark, str(tmp_path)), expected)
 
 
+def test_a_file_of_arbitrary_titles_is_read_back_by_many_tasks(spark, tmp_path, tight_limits):
+    chance = random.Random(8)
+    pieces = ['"', "\r", "\n", "\n", ",", " ", "\t", "\\", "#", "\0", "가", "\N{BYTE ORDER MARK}"]
+    titles = ["".join(chance.choices(pieces, k=at % 9)) for at in range(3000)] + ["line\n" * 9000]
+    quoted = ['"' + title.replace('"', '""') + '"' if re.search('[,"\r\n]', title) else title for title in titles]
+    records = [HEADER[1:-1], *(f"{title},,{title},l,p,-1,0,{title}" for title in quoted)]
+    ((_, text),) = export(spark, tmp_path, {5: titles}, "unknown", brand=F.col("title"), sentiment=F.col("title"))
+    assert text == HEADER[0] + "\n".join(records) + "\n"
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        read = csv_export.read_exported_records(spark, str(tmp_path))
+        assert_same_rows(read.select("record_no", "record"), enumerate(records))
+
+
+def test_redoing_a_run_rewrites_only_its_range_and_a_huge_run_is_alone_in_one(spark, tmp_path):
+    rows = spark.range(260_000).selectExpr("if(id < 200000, id DIV 200, 501) AS run_id", "'old' AS value")
+    with settings(spark, {limits.MAX_RANGE_ROWS: 50_000}):
+        replace_runs(rows, rows, str(tmp_path))
+    before, redone = set(tmp_path.glob("*/*.parquet")), spark.sql("SELECT 500L AS run_id, 'new' AS value")
+    assert_same_rows(replace_runs(redone, redone, str(tmp_path)), redone)
+    assert sum(pq.read_metadata(path).num_rows for path in set(tmp_path.glob("*/*.parquet")) - before) <= 128 * 200
+    assert_same_rows(spark.read.parquet(str(tmp_path)).groupBy("value").count(), [("old", 259_800), ("new", 1)])
+    assert (tmp_path / "run_range=501_501").is_dir()
+
+
 def test_storing_a_run_costs_only_that_run(spark, tmp_path):
     def store(run_ids: list[int], value: str) -> set[Path]:
         rows = spark.createDataFrame(pa.table({"run_id": run_ids, "value": [value] * len(run_ids)}))
@@ -63,20 +100,6 @@ def test_storing_a_run_costs_only_that_run(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path)).drop("run_range"), stored.items())
 
 
-def archive_records(files: list[dict]) -> list[tuple]:
-    rows = []
-    for file in files:
-        try:
-            day = date(*map(int, re.search(r"_(\d{4})(\d\d)(\d\d)\.csv\Z", file["path"]).groups()))
-        except (AttributeError, ValueError):
-            day = None
-        for record_no, fields in enumerate(brute_force.csv_records(file["content"])[1:], 1):
-            fields[5:7] = map(brute_force.integer, fields[5:7])
-            ok = len(fields) == 8 and None not in fields
-            rows.append((file["path"], record_no, day, ok, *(fields if ok else [None] * 8)))
-    return rows
-
-
 def test_import_csv_archive(spark, data_dir):
     expected = archive_records(read_rows(data_dir, "export_files"))
     assert_same_rows(ingestion.import_csv_archive(spark, data_dir), expected)
@@ -154,13 +177,19 @@ def test_older_and_repeated_uploads_change_no_page(spark, awkward_dir, tmp_path)
     assert {row.path for row in store.stray_files().collect()} == strays
 
 
-def test_folder_of_files_is_read_with_its_empty_and_hidden_files(spark, tmp_path):
-    folder = tmp_path / "drop folder"
+@pytest.mark.parametrize("file_system", ["file", "viewfs"])
+def test_folder_of_files_is_read_with_its_empty_and_hidden_files(spark, tmp_path, file_system):
+    folder = tmp_path / "drop folder [1]"
     contents = {"7/page-1.html": b"\xff<p>", "7/page-2.html": b"", "7/a note.log": b"", "8/100%.tmp": b"x"}
     contents |= {"7/.page-2.html.tmp": b"half", "_crawl.log": b"log", "8/_old/deep/쪽.gz": b"raw"}
+    contents |= {"9/page-1.html": b"alone", "10/page-1.html": b"", "8/_a=b": b"x", "8/p.html._COPYING_": b"x"}
     for name, content in contents.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(content)
         os.utime(folder / name, (86_400, 86_400))
-    expected = [(name, datetime(1970, 1, 2), content) for name, content in contents.items()]
-    assert_same_rows(read_folder(spark, str(folder)), expected)
+    hidden = {"7/.page-2.html.tmp", "_crawl.log", "8/_old/deep/쪽.gz", "8/_a=b", "8/p.html._COPYING_"}
+    expected = [(name, datetime(1970, 1, 2), None if name in hidden else data) for name, data in contents.items()]
+    path = str(folder) if file_system == "file" else f"{mounted(spark, tmp_path)}/{folder.name}"
+    assert_same_rows(read_folder(spark, path), expected)
+    pages = ingestion.ingest_page_files(spark, str(tmp_path), files=path).select("run_id", "page_no", "chars")
+    assert_same_rows(pages, [(7, 1, 4), (7, 2, 0), (9, 1, 5), (10, 1, 0)])

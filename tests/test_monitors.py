@@ -1,10 +1,8 @@
 """The monitors against a plain loop over the runs, and their behaviour across reruns and failures."""
 
-import csv
 import re
 from collections import Counter
 from dataclasses import replace
-from itertools import groupby
 from pathlib import Path
 
 import pytest
@@ -12,22 +10,34 @@ from pyspark.errors import StreamingQueryException
 
 from buzzledger import limits
 from buzzledger.jobs import monitor
-from buzzledger.jobs.monitor import Watch, report_new_runs, run_incremental, run_snapshot
+from buzzledger.jobs.monitor import report_in_parts, report_new_runs, run_incremental, run_snapshot
 from buzzledger.jobs.replay import report_unfinished_runs
-from buzzledger.jobs.reporting_state import OpenBatch, ReportingState
+from buzzledger.jobs.reporting_state import ID_BLOCK, OpenBatch, ReportingState
 from buzzledger.operators import strict
 from buzzledger.operators.ledger import unreported
-from buzzledger.operators.lexicon import Lexicon
 from buzzledger.plans import monitoring
 from buzzledger.plans.archive import Archive
 from buzzledger.plans.catalog import QUERIES
 from buzzledger.profiles import INCREMENTAL
-from buzzledger.sources import cosmetics, folders, schemas
+from buzzledger.sources import folders, schemas
 from buzzledger.sources.ledger_text import load_seen
 from buzzledger.sources.state import BatchLog
 from buzzledger.streaming.monitor import run_continuous
 from tests import brute_force
-from tests.helpers import NOON, assert_same_rows, page, read_rows, record, settings, sql_rows, write_archive, write_rows
+from tests.brute_force import run_by_run
+from tests.helpers import (
+    assert_same_rows,
+    exported,
+    fail,
+    page,
+    read_rows,
+    record,
+    settings,
+    sql_rows,
+    stored_pages,
+    write_archive,
+    write_rows,
+)
 
 THREE_RUNS = [
     page(1, 1, ("100", "디올"), ("101", "샤넬"), ("102", "선크림"), ("공지", "나스"), ("", "맥")),
@@ -40,59 +50,6 @@ REPORTED = [(1, "101"), (1, "101"), (1, "공지"), (1, ""), (2, "102"), (2, "")]
 STOPS = [(OpenBatch, "save_ledger"), (folders, "rename"), (monitor, "save_seen")]
 
 
-@pytest.fixture(scope="module")
-def watch(spark) -> Watch:
-    brands, sentiments = Lexicon(cosmetics.brand_rules(spark, "incremental")), Lexicon(cosmetics.sentiment_rules(spark))
-    runs = spark.createDataFrame([(1, NOON, "b"), (3, NOON, "b")], schemas.CRAWL_RUNS)
-    return Watch(INCREMENTAL, brands, sentiments, cosmetics.brand_display(spark), runs)
-
-
-@pytest.fixture
-def ledger(tmp_path) -> str:
-    (tmp_path / "seen.txt").write_text("100\n")
-    return str(tmp_path / "seen.txt")
-
-
-def stored_pages(spark, folder: Path, pages: list[tuple]):
-    write_rows(folder / "pages.parquet", "listing_pages", pages)
-    return spark.read.parquet(str(folder / "pages.parquet"))
-
-
-def exported(output: Path) -> list[tuple]:
-    """The run and the fields of every record in the CSV files."""
-    rows = []
-    for path in output.glob("csv/*/*.csv"):
-        with path.open(encoding="utf-8-sig", newline="") as file:
-            rows += [(int(path.parent.name.removeprefix("run_id=")), *fields) for fields in list(csv.reader(file))[1:]]
-    return rows
-
-
-def fail(*_):
-    raise OSError("stopped on purpose")
-
-
-def run_by_run(listed: list[tuple], data_dir: str, profile: str, ledger: set[str] | None) -> tuple[list, list]:
-    """The mentions and the positions of the rejects. ``ledger`` is updated after each run."""
-    brands, terms = brute_force.rules(data_dir, profile), brute_force.rules(data_dir)
-    mentions, rejects = [], []
-    for _, records in groupby(sorted(listed, key=lambda row: row[:3]), key=lambda row: row[0]):
-        reported = set()
-        for *position, post_no, title, href, posted, views_text, replies_text in records:
-            if not 1 <= position[1] <= 20 or None in (post_no, title, posted, views_text) or post_no in (ledger or ()):
-                continue
-            views = brute_force.integer(views_text.replace(",", "").strip())
-            replies = 0 if replies_text is None else brute_force.integer(replies_text)
-            if None in (href, views, replies):
-                rejects.append(tuple(position))
-            elif brand := brute_force.label(title, brands):
-                link, sentiment = INCREMENTAL.base_url + href, brute_force.label(title, terms, "중립")
-                mentions.append((*position, brand, post_no, title, link, posted, views, replies, sentiment))
-                reported.add(post_no)
-        if ledger is not None:
-            ledger |= reported - {""}
-    return mentions, rejects
-
-
 @pytest.mark.parametrize("name", ["snapshot_monitor", "incremental_monitor", "continuous_monitor"])
 def test_monitor_equals_a_loop_over_the_runs(spark, data_dir, tmp_path, side_by_side, name):
     is_snapshot = name == "snapshot_monitor"
@@ -108,7 +65,10 @@ def test_monitor_equals_a_loop_over_the_runs(spark, data_dir, tmp_path, side_by_
     per_run, run_ids = Counter(row[0] for row in mentions), {p["run_id"] for p in read_rows(data_dir, "listing_pages")}
     assert_same_rows([(row.run_id, row.mentions) for row in reports], [(run_id, per_run[run_id]) for run_id in run_ids])
     assert any("KST" in row.as_of for row in reports) != is_snapshot
-    assert len(list(output.glob("csv/*/*.csv"))) == len(run_ids)
+    assert len(list(output.glob("csv/*/*/*.csv"))) == len(run_ids)
+    failing = Counter(position[0] for position in rejects)
+    outcomes = spark.read.parquet(f"{output}/outcomes").select("run_id", "status", "rejects", "mentions", "report")
+    assert_same_rows(outcomes, [(run_id, "ok", failing[run_id], per_run[run_id], "written") for run_id in run_ids])
 
 
 def test_snapshot_rerun_replaces_only_its_own_runs(spark, watch, tmp_path):
@@ -139,7 +99,7 @@ def test_incremental_retry_loses_and_doubles_nothing(spark, watch, ledger, tmp_p
     assert_same_rows(quarantine.select("post_no", "reject_reason"), [("103", "bad_views")])
     text = "".join(path.read_text("utf-8") for path in sorted(output.glob("ledger_text/version=0/*.txt")))
     assert text == "100\n101\n102\n공지\n"
-    assert (output / "csv/run_id=2/mentions_unknown.csv").is_file()
+    assert len(list(output.glob("csv/date_key=unknown/run_id=2/*.csv"))) == 1
     assert Path(ledger).read_text() == "100\n"
 
 
@@ -161,13 +121,70 @@ def test_under_a_strict_profile_a_bad_run_fails_alone(spark, watch, ledger, tmp_
     assert failed == {1, 2, 3, 4} - set(dict(reported))
 
 
+def test_a_strict_rerun_leaves_a_failed_run_only_its_quarantine_and_outcome(spark, watch, tmp_path):
+    output, picky = tmp_path / "out", replace(watch, profile=replace(INCREMENTAL, strict=True))
+    pages = stored_pages(spark, tmp_path, [page(1, 1, ("1", "디올")), page(3, 1, ("2", "샤넬"), ("3", "잡담", "?"))])
+    assert run_snapshot(pages, str(output), watch).count() == 2
+    assert run_snapshot(pages, str(output), picky).count() == 1
+
+    for table, run_id in (("mentions", 1), ("reports", 1), ("quarantine", 3)):
+        assert_same_rows(spark.read.parquet(f"{output}/{table}").select("run_id"), [(run_id,)])
+    assert [path.parent.name for path in output.glob("csv/*/*/*.csv")] == ["run_id=1"]
+    outcomes = spark.read.parquet(f"{output}/outcomes").drop("run_range")
+    assert_same_rows(outcomes, [(1, "ok", 0, 1, "written"), (3, "failed", 1, 0, "none")])
+
+
+def test_an_oversized_report_fails_alone_and_can_follow_in_parts(spark, watch, ledger, tmp_path, monkeypatch):
+    monkeypatch.setattr("buzzledger.operators.report.MAX_CELL_BYTES", 400)
+    posts, output = [(str(200 + at), "디올") for at in range(5)], tmp_path / "out"
+    pages = stored_pages(spark, tmp_path, [page(1, 1, ("1", "맥")), page(2, 1, *posts), page(3, 1, *posts, ("3", "맥"))])
+    with settings(spark, {limits.MAX_GROUP_ROWS: 2}):
+        assert run_incremental(pages, ledger, str(output), watch).count() == len(exported(output)) == 7
+
+    state = ReportingState(spark, str(output))
+    outcomes = state.outcome_log.read().select("run_id", "report")
+    assert_same_rows(outcomes, [(1, "written"), (2, "too_large"), (3, "written")])
+    assert_same_rows(state.report_log.read().select("run_id", "mentions"), [(1, 1), (3, 1)])
+    assert state.ledger().count() == 8
+    parts = report_in_parts(str(output), replace(watch, profile=replace(INCREMENTAL, rows_per_mail=2)))
+    assert_same_rows(parts.select("run_id", "part", "shown"), [(2, 1, 2), (2, 2, 2), (2, 3, 1)])
+
+
+def test_a_text_ledger_is_read_once_and_again_only_when_edited(spark, watch, ledger, tmp_path, monkeypatch):
+    output, loads = str(tmp_path / "out"), []
+    monkeypatch.setattr(monitor, "load_seen", lambda *source: loads.append(source) or load_seen(*source))
+
+    def day(run_id: int, text_ledger: str, *ids: str) -> tuple[int, list[str]]:
+        pages = stored_pages(spark, tmp_path / str(run_id), [page(run_id, 1, *((post_no, "디올") for post_no in ids))])
+        reported = run_incremental(pages, text_ledger, output, watch).where(f"run_id = {run_id}").collect()
+        return len(loads), [row.post_no for row in reported]
+
+    assert day(1, ledger, "100", "7001") == (1, ["7001"])
+    assert day(2, ledger, "100", "7001", "공지") == (1, ["공지"])
+    assert day(3, f"{output}/ledger_text", "100", "공지", "8001") == (1, ["8001"])
+    Path(ledger).write_text("100\n9001\n")
+    assert day(4, ledger, "8001", "9001", "9002") == (2, ["9002"])
+
+
+def test_a_batch_meets_as_many_ledger_rows_when_the_ledger_is_a_hundred_times_larger(spark, tmp_path, monkeypatch):
+    asked = spark.range(1_004_990, 1_005_010).selectExpr("string(id) AS post_no")
+    for size in (10_000, 1_000_000):
+        state = ReportingState(spark, f"{tmp_path}/{size}")
+        ids = spark.range(1_000_000, 1_000_000 + size).selectExpr("string(id) AS post_no", "id AS run_id")
+        state.ledger_log.write(ids.selectExpr("*", ID_BLOCK), 0)
+        near = state.ledger_near(asked, before=1)
+        assert near.count() == 2000 and "PushedFilters: [In(id_block" in near._jdf.queryExecution().toString()
+    monkeypatch.setattr("buzzledger.jobs.reporting_state.MAX_PUSHED_BLOCKS", 1)
+    assert state.ledger_near(asked, before=1).count() == size
+
+
 def test_a_run_of_any_size_has_one_file_and_one_report(spark, watch, tmp_path):
     output, per_page = tmp_path / "out", 5100
     pages = [page(1, n + 1, *((str(n * per_page + at), "디올") for at in range(per_page))) for n in range(20)]
     with settings(spark, {limits.MAX_GROUP_ROWS: 50_000}):
         run_snapshot(stored_pages(spark, tmp_path, pages), str(output), watch)
     ids = list(map(str, range(20 * per_page)))
-    assert [path.name for path in output.glob("csv/*/*")] == ["mentions_20250106.csv"]
+    assert [path.parent for path in output.glob("csv/date*/*/*")] == [output / "csv/date_key=20250106/run_id=1"]
     assert [row[2] for row in exported(output)] == ids
     (report,) = spark.read.parquet(f"{output}/reports").collect()
     assert report.mentions == len(ids) and re.findall(r"<tr><td>(\d+)", report.html) == ids
@@ -179,7 +196,7 @@ def test_a_batch_reads_the_ledger_once_and_leaves_no_scratch_table(spark, watch,
     scratch, reads, read = set(shared.glob("scratch-*")), Counter(), BatchLog.read
     monkeypatch.setattr(BatchLog, "read", lambda log, **bound: reads.update([log.path]) or read(log, **bound))
     report_new_runs(stored_pages(spark, tmp_path / "b", THREE_RUNS[2:]), None, output, watch)
-    assert reads == {f"{output}/ledger": 1, f"{output}/handled_pages": 1}
+    assert reads == {f"{output}/ledger": 1, f"{output}/handled_pages": 1, f"{output}/csv/_exported": 1}
     assert set(shared.glob("scratch-*")) == scratch
 
 
@@ -191,7 +208,7 @@ def test_continuous_monitor_resumes_and_refuses_late_pages(spark, watch, ledger,
         return run_continuous(spark, str(inbox), ledger, str(output), watch, save_text_ledger=True)
 
     deliver("first", THREE_RUNS[:2])
-    first_csv = next(output.glob("csv/run_id=1/*.csv"))
+    first_csv = next(output.glob("csv/*/run_id=1/*.csv"))
     written_at = first_csv.stat().st_mtime_ns
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(OpenBatch, "save_ledger", fail)
