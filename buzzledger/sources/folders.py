@@ -37,11 +37,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def uris(spark: SparkSession, path: str) -> tuple[str, str]:
-    """The escaped address of a path that exists, and the one that it has behind any mount table or link."""
+def resolved_uri(spark: SparkSession, path: str) -> str:
+    """The escaped address, such as ``hdfs://host/drop%20folder``, that a path has behind any mount table or link."""
     file_system, location = _locate(spark, path)
-    named, resolved = file_system.makeQualified(location), file_system.resolvePath(location)
-    return named.toUri().toString(), resolved.toUri().toString()
+    return file_system.resolvePath(location).toUri().toASCIIString()
 
 
 class Entry(NamedTuple):
