@@ -1,61 +1,17 @@
-"""The words that a toxicity model looks at, and the step from labelled documents to labelled sentences."""
-
-from typing import NamedTuple
+"""The step from labelled documents to labelled sentences, by the words that keep to the toxic documents."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from buzzledger.llm.arrays import byte_view, code_points, count_up, flattened, offsets_of, scramble, span_places
+from buzzledger.llm.arrays import byte_view, code_points, count_up, flattened, offsets_of, scramble
+from buzzledger.llm.letter_windows import Words, read_words
 
-NON_LETTERS = r"[^\pL\pM]+"
-# A longer run of letters is read in overlapping stretches, as in scripts that are written without blanks.
-LONGEST_WORD, STRETCH, STRETCH_STEP = 32, 12, 4
-FEWEST_SPACED_LETTERS = 3
 GRAM = 4
 # A suspect word or gram has at least this share of its occurrences in toxic texts, were both classes equally large.
 MIN_PURITY = 0.9
 
 
-class Words(NamedTuple):
-    """Word number ``codes[i]`` of the ``vocabulary`` occurs in text number ``rows[i]``."""
-
-    vocabulary: pa.Array
-    codes: np.ndarray
-    rows: np.ndarray
-
-
-def read_words(texts: pa.Array) -> Words:
-    """The lower-case letters of each token between white space, and the other words that may be hidden in the text.
-
-    Those are the parts of a token with punctuation inside, letters that are s p a c e d out, and the stretches of a
-    very long run of letters.
-    """
-    tokens, rows = flattened(pc.utf8_split_whitespace(pc.utf8_lower(texts.cast(pa.string()))))
-    encoded = tokens.dictionary_encode()
-    tokens, codes = encoded.dictionary, encoded.indices.to_numpy()
-    is_mixed = pc.invert(pc.utf8_is_alpha(tokens))
-    split = pc.split_pattern_regex(tokens.filter(is_mixed), NON_LETTERS)
-    letters = pc.replace_with_mask(tokens, is_mixed, pc.binary_join(split, ""))
-    lengths = pc.utf8_length(letters).to_numpy()
-
-    is_compound = np.zeros(len(tokens), bool)
-    is_compound[np.asarray(is_mixed)] = np.bincount(flattened(split)[1], minlength=len(split)) > 1
-    compounds = np.flatnonzero(is_compound[codes])
-    parts, of_compound = flattened(pc.split_pattern_regex(tokens.take(codes[compounds]), NON_LETTERS))
-    long = np.flatnonzero((lengths > LONGEST_WORD)[codes])
-    stretches, of_long = flattened(pa.array(map(_stretches, letters.take(codes[long]).to_pylist()), split.type))
-    spaced, spaced_rows = _spaced_words(letters, codes, rows, np.flatnonzero((lengths == 1)[codes]))
-
-    words = pa.concat_arrays([letters, parts, stretches, spaced])
-    is_word = pc.and_(pc.greater(pc.binary_length(words), 0), pc.less_equal(pc.utf8_length(words), LONGEST_WORD))
-    encoded = pc.if_else(is_word, words, None).dictionary_encode()
-    numbers = encoded.indices.fill_null(-1).to_numpy()
-    codes = np.append(numbers[codes], numbers[len(letters) :])
-    rows = np.concatenate([rows, rows[compounds[of_compound]], rows[long[of_long]], spaced_rows])
-    return Words(encoded.dictionary, codes[codes >= 0], rows[codes >= 0])
-
-
 def best_places(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
     """For each row that occurs, the place of its highest value; the first, if several tie."""
     highest = np.full(rows.max(initial=0) + 1, -np.inf)
@@ -111,19 +67,6 @@ def label_sentences(texts: pa.Array, is_toxic: np.ndarray) -> tuple[pa.Array, np
     return sentences.take(kept), is_toxic[parents[kept]]
 
 
-def _stretches(word: str) -> list[str]:
-    return [word[start : start + STRETCH] for start in range(0, len(word) - STRETCH + STRETCH_STEP, STRETCH_STEP)]
-
-
-def _spaced_words(letters: pa.Array, codes: np.ndarray, rows: np.ndarray, singles: np.ndarray):
-    """The runs among ``singles``, the places of one-letter tokens, each joined into a word; and their rows."""
-    starts = np.flatnonzero(np.diff(singles + rows[singles], prepend=-2) != 1)
-    sizes = np.diff(starts, append=len(singles))
-    starts, sizes = singles[starts[sizes >= FEWEST_SPACED_LETTERS]], sizes[sizes >= FEWEST_SPACED_LETTERS]
-    runs = pa.ListArray.from_arrays(offsets_of(sizes), letters.take(codes[span_places(starts, sizes)]))
-    return pc.binary_join(runs, ""), rows[starts]
-
-
 def _in_repeated_passage(codes: np.ndarray, width: int = 4) -> np.ndarray:
     count = max(len(codes) - width + 1, 0)
     hashes = np.zeros(count, np.uint64)

@@ -4,25 +4,33 @@ A sentence is as toxic as its most toxic word, so an insult is not diluted by wh
 a multiple-instance problem (Andrews, Tsochantaridis and Hofmann, 2002): every word of a clean sentence must lie on the
 clean side of the margin, and one word of a toxic sentence, its witness, on the other. No word list is built in.
 
+Each witness is also learned with a letter inserted at every place. A word is any window of ``letter_windows``, so the
+kernel also sees an insult that blanks or punctuation cut up, or that other letters run into.
+
 A text's score is a logistic function of its few highest margins. That function is fitted too, so the labels decide
 whether one ambiguous word is enough. Adding to a text never lowers its score.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buzzledger.llm.frames import add_fields, batch_function, struct_of, whole_text
+from buzzledger.llm.letter_windows import read_words
 from buzzledger.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
-from buzzledger.llm.suspect_words import best_places, label_sentences, read_words, suspicion
+from buzzledger.llm.suspect_words import best_places, label_sentences, suspicion
 from buzzledger.llm.training_sample import sample_texts, text_keys
 
 SLICE_BYTES = 3 << 19
-# Margins below this all count alike, as does a word that a short text lacks.
-CLEAN_MARGIN = -1.0
+# Margins beyond these all count alike, so a disguised insult can count fully. A word that a text lacks is clean.
+CLEAN_MARGIN, TOXIC_MARGIN = -1.0, 1.0
+# Letters join across blanks by chance far more often than they form a word, so such a window needs more margin.
+HIDING_COST = 0.4
 # The weights of a text's highest margins and the intercept, before any label is seen.
 PRIOR_CALIBRATION = (3.0, 0.0, 0.0, 0.0)
 PRIOR_STRENGTH = 0.3
@@ -30,22 +38,45 @@ PRIOR_STRENGTH = 0.3
 
 @dataclass(frozen=True)
 class MachineSettings:
-    """Each of the ``passes`` adds the ``hard_words`` clean words that score highest, and chooses landmarks anew."""
+    """Each of the ``passes`` adds the ``hard_words`` clean words of highest loss, and chooses landmarks anew."""
 
     kernel: SubsequenceKernel = SubsequenceKernel()
     landmarks: int = 512
-    cost: float = 2.0
+    cost: float = 5.0
     passes: int = 3
     hard_words: int = 1000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """``harmless_parts`` are the insults that clean words hold, which therefore count only as whole words."""
+
     machine: KernelMachine
     calibration: tuple[float, ...] = PRIOR_CALIBRATION
+    harmless_parts: frozenset[str] = frozenset()
+
+    @cached_property
+    def insults(self) -> list[str]:
+        """The landmarks on the toxic side."""
+        landmarks = pa.array(self.machine.landmarks, pa.string())
+        return landmarks.filter(self.machine.margins(landmarks) > 0).to_pylist()
+
+    def worst_words(self, texts: pa.Array) -> tuple[np.ndarray, list[pa.Array]]:
+        """The highest margins of each text in falling order, and their words. Windows that start alike count once."""
+        words = read_words(texts, self.insults, [word for word in self.insults if word not in self.harmless_parts])
+        margins = self.machine.margins(words.vocabulary)[words.codes] - HIDING_COST * words.is_hidden
+        shape = (len(self.calibration) - 1, len(texts))
+        highest, codes = np.full(shape, CLEAN_MARGIN), np.full(shape, -1)
+        for place in range(len(highest)):
+            best = best_places(words.rows, margins)
+            best = best[margins[best] > -np.inf]
+            highest[place, words.rows[best]], codes[place, words.rows[best]] = margins[best], words.codes[best]
+            margins[np.isin(words.starts, words.starts[best], kind="table")] = -np.inf
+        worst = [words.vocabulary.take(pa.array(found, mask=found < 0)) for found in codes]
+        return highest.T.clip(CLEAN_MARGIN, TOXIC_MARGIN), worst
 
     def score(self, texts: pa.Array) -> pa.StructArray:
-        margins, witness = _highest_margins(self.machine, texts)
+        margins, (witness, *_) = self.worst_words(texts)
         logits = (margins * self.calibration[:-1]).sum(axis=1) + self.calibration[-1]
         scores = np.where(np.asarray(witness.is_valid()), 1 / (1 + np.exp(-logits)), 0.0)
         return struct_of({"score": scores, "predicted": (scores >= 0.5).astype(np.int32), "witness": witness})
@@ -77,8 +108,8 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Add ``score``, from 0 to 1, of each whole text; ``predicted``, 1 from 0.5 on; and its worst word, ``witness``.
 
-    A text without letters, a null or empty one included, has score 0 and no witness. It needs no shuffle, and a
-    word is scored once per batch.
+    A text without letters, a null or empty one included, has score 0 and no witness. An empty table gives no rows.
+    It needs no shuffle, and a word is scored once per batch.
     """
     score = batch_function(model.score, "score double, predicted int, witness string", SLICE_BYTES)
     return add_fields(docs, score(whole_text(text_col)))
@@ -88,7 +119,17 @@ def train_on_texts(texts: pa.Array, is_toxic: np.ndarray, settings: MachineSetti
     machine = train_on_sentences(*label_sentences(texts, is_toxic), settings)
     if not machine.landmarks:
         return ToxicityModel(machine)
-    return ToxicityModel(machine, _calibrate(_highest_margins(machine, texts)[0], is_toxic))
+    clean_words = read_words(texts.filter(~is_toxic)).vocabulary
+    model = ToxicityModel(machine)
+    harmless = frozenset(word for word in model.insults if pc.any(pc.match_substring(clean_words, word)).as_py())
+    model = replace(model, harmless_parts=harmless)
+
+    # Every text counts twice, which keeps the classes' shares. The second time a toxic one's worst words are disguised.
+    margins, worst = model.worst_words(texts)
+    disguised = [machine.margins(_disguises(words.filter(is_toxic), every_place=False)[0]) for words in worst]
+    again = margins.copy()
+    again[is_toxic] = -np.sort(-np.column_stack(disguised).clip(CLEAN_MARGIN, TOXIC_MARGIN))
+    return replace(model, calibration=_calibrate(np.vstack([margins, again]), np.tile(is_toxic, 2)))
 
 
 def train_on_sentences(sentences: pa.Array, is_toxic: np.ndarray, settings: MachineSettings) -> KernelMachine:
@@ -97,42 +138,54 @@ def train_on_sentences(sentences: pa.Array, is_toxic: np.ndarray, settings: Mach
     The witness of a toxic sentence is its most suspect word. Up to half of the landmarks are the commonest witnesses,
     and the others the clean words that are nearest to being taken for one.
     """
-    words = read_words(sentences)
-    in_clean = np.bincount(words.codes[~is_toxic[words.rows]], minlength=len(words.vocabulary))
-    best = best_places(words.rows, suspicion(words, is_toxic)[words.codes])
-    witnesses, votes = np.unique(words.codes[best[is_toxic[words.rows[best]]]], return_counts=True)
-    clean = np.flatnonzero(in_clean)
+    witnesses, votes = _witnesses(sentences, is_toxic)
+    commonest = witnesses[: settings.landmarks // 2]
+    # Neighbouring words of clean sentences join by chance too, and those windows must be clean as well.
+    clean, codes, *_ = read_words(sentences.filter(~is_toxic), witnesses.filter(votes > 1).to_pylist())
     if not len(clean) or not len(witnesses):
         return KernelMachine(settings.kernel)
-    commonest = witnesses[np.argsort(-votes, kind="stable")[: settings.landmarks // 2]]
+    clean_costs = np.sqrt(np.bincount(codes))
+
+    disguises, of_witness = _disguises(witnesses, every_place=True)
+    # A witness's disguises share the weight of all its votes but one, which may be chance or a wrong label.
+    toxic_costs = np.append(np.sqrt(votes), (np.sqrt(votes - 1) / np.bincount(of_witness))[of_witness])
+    toxic = pa.concat_arrays([witnesses, disguises]).filter(toxic_costs > 0)
 
     def fit(hard: np.ndarray) -> KernelMachine:
-        landmarks = words.vocabulary.take(np.append(commonest, hard)[: settings.landmarks])
-        examples = words.vocabulary.take(np.append(witnesses, hard))
-        signs = np.repeat([1.0, -1.0], [len(witnesses), len(hard)])
-        costs = settings.cost * np.sqrt(np.append(votes, in_clean[hard]))
-        return fit_machine(settings.kernel, landmarks, examples, signs, costs)
+        landmarks = pa.concat_arrays([commonest, clean.take(hard)])[: settings.landmarks]
+        signs = np.repeat([1.0, -1.0], [len(toxic), len(hard)])
+        costs = settings.cost * np.append(toxic_costs[toxic_costs > 0], clean_costs[hard])
+        return fit_machine(settings.kernel, landmarks, pa.concat_arrays([toxic, clean.take(hard)]), signs, costs)
 
-    hard = np.empty(0, np.int64)
+    # The commonest clean words are examples from the start, as a mistake on one of them would be in every text.
+    hard = np.argsort(-clean_costs, kind="stable")[: settings.hard_words]
     machine = fit(hard)
     for _ in range(settings.passes):
-        margins = machine.margins(words.vocabulary)
-        hard = np.union1d(hard, clean[np.argsort(-margins[clean], kind="stable")[: settings.hard_words]])
+        margins = machine.margins(clean)
+        losses = clean_costs * np.maximum(1 + margins, 0) ** 2
+        losses[hard] = 0
+        hard = np.union1d(hard, np.argsort(-losses, kind="stable")[: settings.hard_words])
         machine = fit(hard[np.argsort(-margins[hard], kind="stable")])
     return machine
 
 
-def _highest_margins(machine: KernelMachine, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """The highest margins of each text's words, in falling order, and the word with the highest."""
-    words = read_words(texts)
-    margins = machine.margins(words.vocabulary)[words.codes]
-    highest, witnesses = np.full((len(texts), len(PRIOR_CALIBRATION) - 1), CLEAN_MARGIN), np.full(len(texts), -1)
-    for place in range(highest.shape[1]):
-        best = best_places(words.rows, margins)
-        if place == 0:
-            witnesses[words.rows[best]] = words.codes[best]
-        highest[words.rows[best], place], margins[best] = margins[best], -np.inf
-    return highest.clip(min=CLEAN_MARGIN), words.vocabulary.take(pa.array(witnesses, mask=witnesses < 0))
+def _witnesses(sentences: pa.Array, is_toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words that are the witness of some toxic sentence, and of how many, the commonest first."""
+    words = read_words(sentences)
+    best = best_places(words.rows, suspicion(words, is_toxic)[words.codes])
+    codes, votes = np.unique(words.codes[best[is_toxic[words.rows[best]]]], return_counts=True)
+    order = np.argsort(-votes, kind="stable")
+    return words.vocabulary.take(codes[order]), votes[order]
+
+
+def _disguises(words: pa.Array, every_place: bool) -> tuple[pa.Array, np.ndarray]:
+    """Each word with a random letter inserted, in its middle or once at every place inside it; and that word's row."""
+    random, made = np.random.default_rng(0), []
+    for row, word in enumerate(words.fill_null("").to_pylist()):
+        for place in range(1, max(len(word), 2)) if every_place else [len(word) // 2]:
+            made.append((word[:place] + chr(random.integers(ord("a"), ord("z") + 1)) + word[place:], row))
+    disguises, rows = zip(*made)
+    return pa.array(disguises, pa.string()), np.array(rows)
 
 
 def _calibrate(margins: np.ndarray, is_toxic: np.ndarray) -> tuple[float, ...]:

@@ -22,8 +22,8 @@ def sample_texts(docs: DataFrame, labelled_keys: DataFrame, max_rows: int, max_b
 
     ``labelled_keys`` is :func:`text_keys` of ``docs`` with a ``label`` that is not null. The labels get equal shares
     of both bounds. Texts are taken in the order of their hashes, so the sample does not depend on partitioning, and
-    copies count once. A text that alone exceeds its label's share is passed over. No text is shuffled before it is
-    chosen, and the labels and keys that are broadcast number at most ``max_rows``.
+    copies count once. Very long texts are taken last, and one that alone exceeds its label's share is passed over. No
+    text is shuffled before it is chosen, and the labels and keys that are broadcast number at most ``max_rows``.
     """
     keys = materialize(labelled_keys.select("label", "text_key", "text_bytes").distinct())
     counts = keys.groupBy("label").count()

@@ -1,22 +1,30 @@
 """The insults and the sentences around them are made up for these tests."""
 
+import math
+import re
 from collections import Counter
-from itertools import combinations
+from itertools import accumulate, combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from buzzledger.llm import queries
+from buzzledger.llm import queries, recipe
 from buzzledger.llm.string_kernel import SubsequenceKernel, fit_machine
 from buzzledger.llm.suspect_words import label_sentences
-from buzzledger.llm.toxicity import MachineSettings, ToxicityModel, train_on_sentences, train_on_texts
+from buzzledger.llm.toxicity import HIDING_COST, MachineSettings, ToxicityModel, train_on_sentences, train_on_texts
 from buzzledger.llm.training_sample import sample_texts, text_keys
 from tests.helpers import read_rows
 from tests.llm.corpus import INSULTS, by_id, prose
 
 WORDS = ["a", "cat", "cart", "banana", "bandana", "aaaaaaa", "größe"]
+# The English insults of the sample tables.
+SAMPLE_INSULT = re.compile(r"(?i)\b(clown|disgusting|idiot|loser|moron|pathetic|scum|stupid|trash|worthless)\b")
+
+
+def halves(word: str) -> tuple[str, str]:
+    return word[: len(word) // 2], word[len(word) // 2 :]
 
 
 def sentence(seed: int, *extra: str) -> str:
@@ -34,14 +42,68 @@ def predictions(model: ToxicityModel, texts: list[str]) -> list[int]:
     return model.score(pa.array(texts)).field("predicted").to_pylist()
 
 
-def test_the_kernel_equals_a_sum_over_all_subsequences():
-    def vector(word: str) -> Counter:
-        marked, found = f"|{word}|", Counter()
-        for places in combinations(range(len(marked)), 3):
-            if (gap := places[2] - places[0] - 2) <= 3:
-                found["".join(marked[place] for place in places)] += 0.7**gap
-        return found
+def vector(word: str) -> Counter:
+    marked, found = f"|{word}|", Counter()
+    for places in combinations(range(len(marked)), 3):
+        if (gap := places[2] - places[0] - 2) <= 3:
+            found["".join(marked[place] for place in places)] += 0.7**gap
+    return found
+
+
+def plain_score(model: ToxicityModel, text: str) -> float:
+    """A text's score, one window and one landmark at a time."""
+
+    def margin(word: str) -> float:
+        own = vector(word)
+        likeness = (sum(own[key] * other[key] for key in own) / math.hypot(*other.values()) for other in landmarks)
+        return model.machine.bias + np.dot(list(likeness), model.machine.coefficients) / math.hypot(*own.values())
+
+    landmarks, runs = list(map(vector, model.machine.landmarks)), re.findall(r"[^\W\d_]+", text.lower())
+    letters, edges = "".join(runs), list(accumulate(map(len, runs), initial=0))
+    windows, embedded = [], set(model.insults) - model.harmless_parts
+    for start, end in pairwise(edges):
+        windows += [(at, min(at + 16, end), 0) for at in range(start, max(end - 12, start + 1), 4)]
+        openings = [letters[start : start + skip] + letters[start + skip + 1 : start + 5] for skip in range(1, 5)]
+        reach = [len(word) + 3 for word in model.insults for opening in openings if opening.startswith(word[:4])]
+        windows += [(start, edge, HIDING_COST) for edge in edges if end < edge <= start + max(reach, default=0)]
+        for at in range(start, end):
+            lengths = [len(word) for word in embedded if letters.startswith(word[:4], at)]
+            windows += [(at, min(at + max(lengths), end), HIDING_COST)] if lengths else []
+    best = {}
+    for start, end, cost in windows:
+        best[start] = max(best.get(start, -1), min(margin(letters[start:end]) - cost, 1))
+    highest = sorted([*best.values(), -1, -1, -1], reverse=True)[:3]
+    return 1 / (1 + math.exp(-np.dot([*highest, 1], model.calibration))) if runs else 0.0
+
+
+def test_scores_of_a_fitted_model_equal_the_plain_ones():
+    labelled = pa.array([sentence(n, *[INSULTS[n % 4]] * (n < 60)) for n in range(300)])
+    fitted = train_on_texts(labelled, np.arange(300) < 60, MachineSettings(landmarks=40))
+    hidden = ["", "Dimwit", "dim wit, b.lockxhead", "kalo" * 5 + "numbskullmira", "dimwit" * 7, "d x im wit 한"]
+    texts = [*(sentence(900 + n, words) for n, words in enumerate(hidden)), "dimwit", "12", ""]
+    scores = fitted.score(pa.array(texts)).field("score").to_pylist()
+    assert scores == pytest.approx([plain_score(fitted, text) for text in texts], abs=1e-4)
+    assert [score >= 0.5 for score in scores] == [False, *[True] * 6, False, False]
+    assert predictions(fitted, [("dimwit" * 8)[:length] for length in range(6, 48)]) == [1] * 42
+
+
+@pytest.mark.parametrize(("scale", "most_false_alarms"), [("sf0.01", 0.05), ("sf0.1", 0.02)])
+def test_the_fitted_model_keeps_its_finds_when_insults_are_cut_up(spark, sample_root, scale, most_false_alarms):
+    data_dir = str(sample_root / scale)
+    docs = recipe.read_table(spark, data_dir, "documents")
+    fitted = recipe.toxicity_model(spark, docs, data_dir)
+    labels = recipe.read_table(spark, data_dir, "labels").where(recipe.in_fold(*recipe.TOXICITY_FOLD))
+    held_out = docs.join(labels, "doc_id").collect()
+    clean, toxic = ([row.text for row in held_out if row.toxic == label] for label in (0, 1))
+    assert np.mean(predictions(fitted, clean)) < most_false_alarms
+
+    finds = [text for text, found in zip(toxic, predictions(fitted, toxic)) if found and SAMPLE_INSULT.search(text)]
+    for inserted in ("x", " ", "."):
+        cut_up = [SAMPLE_INSULT.sub(lambda word: inserted.join(halves(word[0])), text) for text in finds]
+        assert np.mean(predictions(fitted, cut_up)) >= 0.9
 
+
+def test_the_kernel_equals_a_sum_over_all_subsequences():
     products = np.array([[sum(v * vector(b)[key] for key, v in vector(a).items()) for b in WORDS] for a in WORDS])
     expected = products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
     assert SubsequenceKernel(3, 0.7, 3).matrix(pa.array(WORDS), pa.array(WORDS)) == pytest.approx(expected, abs=1e-5)
