@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from buzzledger.llm.frames import pack, unpack, whole_text
-from buzzledger.llm.warc_format import Gap, Record, gzip_member, record_bytes, salvage, sha1_digest
+from buzzledger.llm.warc_format import MAX_CELL_BYTES, Gap, Record, gzip_member, record_bytes, salvage, sha1_digest
 from buzzledger.operators.skew import lookup_join
 from buzzledger.sources import folders
 from buzzledger.sources.tables import materialize
@@ -42,6 +43,7 @@ def write_archives(
     ``response``; the others are ``revisit`` records, which refer to it and hold no payload. Null html is an empty
     payload. A null id is smaller than any other. Rows that tie for the largest id are all responses, and repeated rows
     are repeated records. A null URL is written as ``about:blank``, and blanks and control characters are escaped.
+    An empty table gives a folder without records.
 
     Spark's commit protocol writes the files, on any file system, so a retried task leaves none twice. A file ends
     after as many records as hold ``file_bytes`` of html on average. A payload is shuffled at most once, and one that
@@ -87,7 +89,7 @@ class Salvage:
     def gaps(self) -> DataFrame:
         """The quarantine log: bytes ``start`` to ``end`` of ``file`` were skipped for ``reason``.
 
-        If ``member`` is not null, they count within the content of the intact gzip member at that offset.
+        If ``member`` is not null, they count within the content of the gzip member at that offset.
         """
         return self.entries.where("gap IS NOT NULL").select("file", "gap.*")
 
@@ -96,33 +98,37 @@ def read_archives(
     spark: SparkSession,
     path: str,
     payloads: bool = True,
-    max_member_bytes: int = 1 << 30,
+    max_payload_bytes: int = MAX_CELL_BYTES,
     whole_file_bytes: int = 128 << 20,
 ) -> Salvage:
     """Scan the ``.warc`` and ``.warc.gz`` files under ``path``. Damage never fails the job.
 
-    A record must have an intact gzip member if it is compressed, a version line, the mandatory fields, the declared
-    length, and the digests that it declares. After a failed check the scan goes on at the next member or version line
-    that passes, and logs the bytes in between as a gap. So does a member or record beyond ``max_member_bytes``.
-    An empty file or folder gives no rows. Without ``payloads``, they are checked and measured but returned as null.
+    A record must have a version line, the mandatory fields, the declared length, and the digests that it declares.
+    After a failed check the scan goes on at the next member or version line that passes, and logs the bytes in between
+    as a gap. A gzip member may hold any number of records, and those before damage in it are kept. An empty file or
+    folder gives no rows. A payload beyond ``max_payload_bytes``, or any without ``payloads``, is checked and measured
+    but returned as null.
 
-    Files are spread over tasks. Spark reads those of up to ``whole_file_bytes``, from any file system. It can only do
-    so in one piece, so a larger file, of any size, is streamed by its task through PyArrow, with the same result. For
-    a store that PyArrow cannot reach, raise that limit, to at most 2 GB.
+    Files are spread over tasks. Spark reads a file only in one piece, so one beyond ``whole_file_bytes`` is streamed
+    by its task through PyArrow, from the store that Hadoop resolves its path to. Where PyArrow cannot reach that
+    store, Spark reads all files, up to its own limit of 2 GB. The rows are the same either way.
     """
+    root = re.sub(r"/[^/]*[*?\[{].*", "", folders.qualified(spark, path))
+    address = re.sub("^s3[an]:", "s3:", folders.resolved_uri(spark, root))
     schema = StructType.fromDDL(f"file string, record struct<{RECORD_COLUMNS}>, gap struct<{GAP_COLUMNS}>")
     arrow_schema = to_arrow_schema(schema)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for batch in batches:
-            for file, uri, content in zip(batch["path"].to_pylist(), batch["uri"].to_pylist(), batch["content"]):
-                for found in salvage(_pieces(uri, content), max_member_bytes):
+            for file, content in zip(batch["path"].to_pylist(), batch["content"]):
+                source = partial(_pieces, content, address, file.removeprefix(root))
+                for found in salvage(source, max_payload_bytes if payloads else -1):
                     if isinstance(found, Gap):
                         rows.append({"file": file, "gap": found._asdict()})
                     else:
-                        rows.append({"file": file, "record": _record_row(found, payloads)})
-                        size += len(found.payload)
+                        rows.append({"file": file, "record": _record_row(found)})
+                        size += len(found.payload or b"")
                     if size + len(rows) * ROW_OVERHEAD_BYTES >= BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
                         rows, size = [], 0
@@ -130,9 +136,9 @@ def read_archives(
 
     # Hadoop would refuse a damaged local file because of the checksum file beside it, before anything is salvaged.
     reader = spark.read.format("binaryFile").options(recursiveFileLookup="true", **folders.NO_CHECKSUM_FILES)
-    files = reader.load(path, pathGlobFilter="*.{warc,warc.gz}").withColumn("uri", F.col("_metadata.file_path"))
-    whole = files.where(F.col("length") <= whole_file_bytes).select("path", "uri", "content")
-    streamed = files.where(F.col("length") > whole_file_bytes).select("path", "uri")
+    files = reader.load(path, pathGlobFilter="*.{warc,warc.gz}")
+    is_large = F.col("length") > whole_file_bytes if _arrow_reaches(address) else F.lit(False)
+    whole, streamed = files.where(~is_large).select("path", "content"), files.where(is_large).select("path")
     return Salvage(streamed.unionByName(whole, allowMissingColumns=True).mapInArrow(scan, schema))
 
 
@@ -152,14 +158,23 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return others.withColumn("refers_to", F.lit(None).cast("long")).unionByName(resolved)
 
 
-def _pieces(uri: str, content: pa.BinaryScalar) -> Iterator[bytes]:
-    """The bytes of a file, from its ``content`` if Spark has read that and otherwise from its store."""
+def _arrow_reaches(address: str) -> bool:
+    try:
+        store, root = fs.FileSystem.from_uri(address)
+        return store.get_file_info(root).type != fs.FileType.NotFound
+    except (pa.ArrowException, OSError, ValueError):
+        return False
+
+
+def _pieces(content: pa.BinaryScalar, address: str, name: str, start: int) -> Iterator[bytes]:
+    """A file's bytes from ``start`` on: its ``content`` if Spark has read that, else by its name under an address."""
     if content.is_valid:
         stream = pa.BufferReader(content.as_buffer())
     else:
-        store, name = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-        stream = store.open_input_stream(name, compression=None)
+        store, root = fs.FileSystem.from_uri(address)
+        stream = store.open_input_file(root + name)
     with stream:
+        stream.seek(start)
         while piece := stream.read(BATCH_BYTES):
             yield piece
 
@@ -204,7 +219,7 @@ def _without_last_zero(member: bytes) -> bytes:
     return (member + gzip_member(b"", 0) if member[-1] else member)[:-1]
 
 
-def _record_row(record: Record, with_payload: bool) -> dict:
+def _record_row(record: Record) -> dict:
     fields, page_id = record.fields, record.fields.get("page-id", "")
     has_id = re.fullmatch("-?[0-9]{1,19}", page_id) and -(2**63) <= int(page_id) < 2**63
     return {
@@ -215,7 +230,7 @@ def _record_row(record: Record, with_payload: bool) -> dict:
         "captured_at": fields["warc-date"],
         "page_id": int(page_id) if has_id else None,
         "refers_to_id": fields.get("warc-refers-to"),
-        "payload_bytes": len(record.payload),
-        "payload_digest": sha1_digest(record.payload),
-        "payload": record.payload if with_payload else None,
+        "payload_bytes": record.payload_bytes,
+        "payload_digest": record.payload_digest,
+        "payload": record.payload,
     }

@@ -2,31 +2,51 @@
 
 import base64
 import hashlib
+import math
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Generator, Iterable, Iterator
+from contextlib import suppress
 from typing import NamedTuple
 
 GZIP_MAGIC = b"\x1f\x8b\x08"
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
-ANY_START = re.compile(re.escape(GZIP_MAGIC) + b"|" + VERSION_LINE.pattern)
+MEMBER_START = re.compile(re.escape(GZIP_MAGIC))
+ANY_START = re.compile(MEMBER_START.pattern + b"|" + VERSION_LINE.pattern)
 BLANK_LINE = b"\r\n\r\n"
+HTTP_HEAD_END = re.compile(BLANK_LINE)
+# A header that was cut off meets the next version line instead of its blank line.
+HEADER_END = re.compile(rb"\r\n(?:\r\n|WARC/)")
 FIELD = re.compile(r"([A-Za-z0-9_.-]+):[ \t]*(.*)")
 MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
-MAX_HEADER_BYTES = 1 << 20
+# Spark holds no row of 2 GiB, and a record's row has both its fields and its payload.
+MAX_CELL_BYTES = 1000 << 20
+LOOK_BACK_BYTES = 2 << 20
 INFLATE_STEP_BYTES = 1 << 13
 SEARCH_STEP_BYTES = 1 << 16
 LONGEST_START_BYTES = len(b"WARC/1.1\r\n")
+TRUNCATED_MEMBER = "truncated member"
+
+# Gives the bytes of an archive from an offset on, in pieces of any size.
+Source = Callable[[int], Iterable[bytes]]
 
 
 class Record(NamedTuple):
-    """``offset`` is where the record, or the gzip member that holds it, starts. Field names are in lower case."""
+    """``offset`` is where the record, or the gzip member that holds it, starts. Field names are in lower case.
+
+    A payload that is too large to keep is None, but is checked and measured like any other. ``end`` counts in the
+    content of the member, if there is one.
+    """
 
     offset: int
+    end: int
     fields: dict[str, str]
-    payload: bytes
+    payload: bytes | None
+    payload_bytes: int
+    payload_digest: str
 
 
 class Gap(NamedTuple):
@@ -39,45 +59,89 @@ class Gap(NamedTuple):
 
 
 class Damage(Exception):
-    """A check failed. The message says which."""
+    """A check failed. If records were recovered before that, the damage lies after the offset ``sound_until``."""
+
+    def __init__(self, reason: str, sound_until: int | None = None):
+        super().__init__(reason)
+        self.sound_until = sound_until
 
 
 class SlidingBytes:
-    """The bytes of a file by their offsets. Its pieces are fetched when they are needed and dropped once passed."""
+    """The bytes of a source by their offsets. Only the last few are held, and going further back opens it again."""
 
-    def __init__(self, pieces: Iterable[bytes]):
-        self._pieces, self._held, self._first = iter(pieces), bytearray(), 0
+    def __init__(self, source: Source):
+        self._source = source
+        self._open(0)
 
-    def reach(self, end: int) -> int:
-        """Fetch the bytes before ``end``. Return it, or the file's length if that is less."""
-        while self._first + len(self._held) < end and (piece := next(self._pieces, None)) is not None:
+    def read(self, start: int, size: int) -> bytes:
+        if start < self._first:
+            self._open(start)
+        while self._first + len(self._held) < start + size and (piece := next(self._pieces, None)) is not None:
+            passed = min(max(start - LOOK_BACK_BYTES - self._first, 0), len(self._held))
+            del self._held[:passed]
+            self._first += passed
             self._held += piece
-        return min(end, self._first + len(self._held))
+        return bytes(self._held[start - self._first : start - self._first + size])
 
-    def read(self, start: int, size: int) -> bytes:
-        end = self.reach(start + size)
-        return bytes(self._held[start - self._first : end - self._first])
+    def find(self, pattern: re.Pattern, at: int, end: float = math.inf) -> int:
+        """The offset of the first match from ``at`` on, or else ``end`` or that of the source, whichever is first."""
+        while True:
+            step = self.read(at, min(SEARCH_STEP_BYTES, end - at))
+            if found := pattern.search(step):
+                return at + found.start()
+            if len(step) < SEARCH_STEP_BYTES:
+                return at + len(step)
+            at += len(step) - LONGEST_START_BYTES
 
-    def read_until(self, mark: bytes, start: int, max_size: int) -> bytes | None:
-        """The bytes from ``start`` up to the next ``mark``; None if there is none within ``max_size``."""
-        end = self.reach(start + max_size)
-        found = self._held.find(mark, start - self._first, end - self._first)
-        return bytes(self._held[start - self._first : found]) if found >= 0 else None
+    def _open(self, at: int) -> None:
+        self._pieces, self._held, self._first = iter(self._source(at)), bytearray(), at
 
-    def drop_before(self, at: int) -> None:
-        del self._held[: at - self._first]
-        self._first = at
 
-    def skip_to(self, starts: re.Pattern, at: int) -> int:
-        """The offset of the first match from ``at`` on, or else the file's length. What is skipped is not kept."""
-        while True:
-            self.drop_before(at)
-            end = self.reach(at + SEARCH_STEP_BYTES)
-            if found := starts.search(self._held, 0, end - at):
-                return at + found.start()
-            if end < at + SEARCH_STEP_BYTES:
-                return end
-            at = end - LONGEST_START_BYTES
+class Member:
+    """The gzip member at ``start``. Once all its content has been read, it has either an ``end`` or a ``damage``."""
+
+    def __init__(self, data: SlidingBytes, start: int):
+        self._data, self.start, self.end, self.damage = data, start, None, None
+        self._sizes_by_step: list[int] = []
+
+    def content(self, skip: int) -> Iterator[bytes]:
+        """All that can be inflated, from byte ``skip`` on. zlib checks the CRC and length at the end."""
+        inflater, at, size, self._sizes_by_step = zlib.decompressobj(GZIP_WINDOW), self.start, 0, []
+        while not inflater.eof:
+            step, before_step = self._data.read(at, INFLATE_STEP_BYTES), inflater.copy()
+            try:
+                piece, damage = inflater.decompress(step), None if step else TRUNCATED_MEMBER
+            except zlib.error:
+                piece, damage = _inflated_until_error(before_step, step), "corrupt member"
+            unskipped, at, size = piece[max(skip - size, 0) :], at + len(step), size + len(piece)
+            self._sizes_by_step.append(size)
+            yield unskipped
+            if damage:
+                self.damage = damage
+                return
+        self.end = at - len(inflater.unused_data)
+
+    def offset_before(self, content_bytes: int) -> int:
+        """An offset in the file, at most one step before the one at which so much content has been inflated."""
+        return self.start + INFLATE_STEP_BYTES * bisect_left(self._sizes_by_step, content_bytes)
+
+
+class DeclaredDigest:
+    """A digest that a record declares, in base 32 or in hex. One that is absent, or of an unknown kind, cannot fail."""
+
+    def __init__(self, declared: str):
+        algorithm, _, self._value = declared.lower().rstrip("=").partition(":")
+        self._hash = hashlib.new(algorithm) if algorithm in DIGEST_ALGORITHMS else None
+
+    def update(self, data: bytes) -> None:
+        if self._hash:
+            self._hash.update(data)
+
+    def holds(self) -> bool:
+        if not self._hash:
+            return True
+        digest = self._hash.digest()
+        return self._value in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())
 
 
 def sha1_digest(data: bytes) -> str:
@@ -95,80 +159,117 @@ def gzip_member(data: bytes, level: int) -> bytes:
     return zlib.compress(data, level, GZIP_WINDOW)
 
 
-def salvage(pieces: Iterable[bytes], max_member_bytes: int, member: int | None = None) -> Iterator[Record | Gap]:
+def salvage(source: Source, max_payload_bytes: int, member: int | None = None) -> Iterator[Record | Gap]:
     """The valid records of an archive and the gaps between them, which together account for every byte.
 
     After a failed check, each later gzip header or version line is tried until one passes all checks. The search
     starts just after the failed start, because a damaged length cannot be trusted to say where its record ends.
 
-    The archive may be cut into ``pieces`` anywhere. Only the record at hand and a short look ahead are held.
+    Files, members and records are streamed and may have any size. Only a payload that is kept is held whole.
     """
-    data, at, gap_start, reason = SlidingBytes(pieces), 0, None, ""
-    while at < data.reach(at + 1):
-        data.drop_before(at)
+    gap = None
+    for found in _attempts(SlidingBytes(source), max_payload_bytes, member):
+        if gap and isinstance(found, Gap) and (gap.end, gap.member) == (found.start, found.member):
+            found = gap._replace(end=found.end)
+        elif gap:
+            yield gap
+        gap = found if isinstance(found, Gap) else None
+        if not gap:
+            yield found
+    if gap:
+        yield gap
+
+
+def _attempts(data: SlidingBytes, max_payload_bytes: int, member: int | None) -> Iterator[Record | Gap]:
+    """The records, and a gap for each start that fails."""
+    at = 0
+    while magic := data.read(at, len(GZIP_MAGIC)):
         try:
-            if member is None and data.read(at, len(GZIP_MAGIC)) == GZIP_MAGIC:
-                content, end = _inflate(data, at, max_member_bytes)
-                found = salvage([content], max_member_bytes, member=at)
+            if member is None and magic == GZIP_MAGIC:
+                at = yield from _member_records(Member(data, at), max_payload_bytes)
             else:
-                fields, payload, end = _parse_record(data, at, max_member_bytes)
-                found = [Record(at if member is None else member, fields, payload)]
+                record = _parse_record(data, at, max_payload_bytes)
+                yield record if member is None else record._replace(offset=member)
+                at = record.end
         except Damage as damage:
-            if gap_start is None:
-                gap_start, reason = at, str(damage)
-            at = data.skip_to(ANY_START if member is None else VERSION_LINE, at + 1)
-            continue
-        if gap_start is not None:
-            yield Gap(gap_start, at, reason, member)
-        yield from found
-        at, gap_start = end, None
-    if gap_start is not None:
-        yield Gap(gap_start, at, reason, member)
-
-
-def _inflate(data: SlidingBytes, start: int, max_bytes: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``start``, and the member's end. zlib checks its CRC and length."""
-    inflater, parts, size, at = zlib.decompressobj(GZIP_WINDOW), [], 0, start
-    while not inflater.eof:
-        step = data.read(at, INFLATE_STEP_BYTES)
-        if not step:
-            raise Damage("truncated member")
-        try:
-            parts.append(inflater.decompress(step))
-        except zlib.error:
-            raise Damage("corrupt member") from None
-        at, size = at + len(step), size + len(parts[-1])
-        # A false header can take any amount of input for a file name, and give nothing.
-        if max(size, at - start) > max_bytes:
-            raise Damage("oversized member")
-    return b"".join(parts), at - len(inflater.unused_data)
+            start, starts = at, ANY_START if member is None else VERSION_LINE
+            if damage.sound_until is not None:
+                # An uncompressed block would show the version lines of records that were already recovered.
+                start, starts = damage.sound_until, MEMBER_START
+            at = data.find(starts, start + 1)
+            yield Gap(start, at, str(damage), member)
 
 
-def _parse_record(data: SlidingBytes, start: int, max_bytes: int) -> tuple[dict[str, str], bytes, int]:
+def _member_records(member: Member, max_payload_bytes: int) -> Generator[Record | Gap, None, int]:
+    """What a member holds, as it is inflated; it returns the member's end.
+
+    Records that pass their own checks are kept although their member fails. The exception is the only record of a
+    corrupt member: there the damage must be its own, in the fields that no digest covers.
+    """
+    waiting, records, last = [], 0, None
+    for found in salvage(member.content, max_payload_bytes, member.start):
+        waiting.append(found)
+        if isinstance(found, Record):
+            records, last = records + 1, found
+            if records > 1:
+                yield from waiting
+                waiting = []
+    if not member.damage:
+        yield from waiting
+        return member.end
+    if records == 1 and member.damage == TRUNCATED_MEMBER:
+        yield from waiting[: waiting.index(last) + 1]
+    elif records <= 1:
+        raise Damage(member.damage)
+    raise Damage(member.damage, member.offset_before(last.end))
+
+
+def _inflated_until_error(inflater, step: bytes) -> bytes:
+    """zlib gives nothing of a step in which it fails, so that step is taken again a byte at a time."""
+    content = bytearray()
+    with suppress(zlib.error):
+        for at in range(len(step)):
+            content += inflater.decompress(step[at : at + 1])
+    return bytes(content)
+
+
+def _parse_record(data: SlidingBytes, start: int, max_payload_bytes: int) -> Record:
     version = VERSION_LINE.match(data.read(start, LONGEST_START_BYTES))
     if not version:
         raise Damage("no version line")
-    header = data.read_until(BLANK_LINE, start, MAX_HEADER_BYTES)
-    if header is None:
+    header_end = data.find(HEADER_END, start, start + MAX_CELL_BYTES)
+    if data.read(header_end, len(BLANK_LINE)) != BLANK_LINE:
         raise Damage("unfinished header")
-    fields = _parse_fields(header[version.end() :].decode(errors="replace"))
-    block_start, length = start + len(header) + len(BLANK_LINE), int(fields["content-length"])
-    if length > max_bytes:
-        raise Damage("oversized record")
-    block_end = block_start + length
-    if (ending := data.read(block_end, len(BLANK_LINE))) != BLANK_LINE:
-        raise Damage("wrong length" if len(ending) == len(BLANK_LINE) else "truncated record")
+    fields = _parse_fields(data.read(start, header_end - start)[version.end() :].decode(errors="replace"))
 
-    block = data.read(block_start, length)
-    is_http = fields.get("content-type", "").startswith("application/http")
-    payload = block.partition(BLANK_LINE)[2] if is_http else block
-    if not _has_digest(block, fields.get("warc-block-digest", "")):
-        raise Damage("wrong block digest")
+    block_start = payload_start = header_end + len(BLANK_LINE)
+    block_end = block_start + int(fields["content-length"])
+    if fields.get("content-type", "").startswith("application/http"):
+        payload_start = min(data.find(HTTP_HEAD_END, block_start, block_end) + len(BLANK_LINE), block_end)
     # These records name the digest of a payload that they hold only in part, or not at all.
     is_partial = fields["warc-type"] == "revisit" or "warc-truncated" in fields or "warc-segment-number" in fields
-    if not is_partial and not _has_digest(payload, fields.get("warc-payload-digest", "")):
+    of_block = DeclaredDigest(fields.get("warc-block-digest", ""))
+    of_payload = DeclaredDigest("" if is_partial else fields.get("warc-payload-digest", ""))
+
+    sha1, kept = hashlib.sha1(), [] if block_end - payload_start <= max_payload_bytes else None
+    for at in range(block_start, block_end, SEARCH_STEP_BYTES):
+        if not (piece := data.read(at, min(SEARCH_STEP_BYTES, block_end - at))):
+            break
+        of_block.update(piece)
+        piece = piece[max(payload_start - at, 0) :]
+        of_payload.update(piece)
+        sha1.update(piece)
+        if kept is not None:
+            kept.append(piece)
+
+    if (ending := data.read(block_end, len(BLANK_LINE))) != BLANK_LINE:
+        raise Damage("wrong length" if len(ending) == len(BLANK_LINE) else "truncated record")
+    if not of_block.holds():
+        raise Damage("wrong block digest")
+    if not of_payload.holds():
         raise Damage("wrong payload digest")
-    return fields, payload, block_end + len(BLANK_LINE)
+    payload, digest = None if kept is None else b"".join(kept), base64.b32encode(sha1.digest()).decode()
+    return Record(start, block_end + len(BLANK_LINE), fields, payload, block_end - payload_start, digest)
 
 
 def _parse_fields(header: str) -> dict[str, str]:
@@ -183,12 +284,3 @@ def _parse_fields(header: str) -> dict[str, str]:
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise Damage("malformed header")
     return fields
-
-
-def _has_digest(data: bytes, declared: str) -> bool:
-    """A digest is written in base 32 or in hex. One that is absent, or of an unknown kind, cannot fail."""
-    algorithm, _, value = declared.lower().partition(":")
-    if algorithm not in DIGEST_ALGORITHMS:
-        return True
-    digest = hashlib.new(algorithm, data).digest()
-    return value.rstrip("=") in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())

@@ -2,30 +2,40 @@
 
 import gzip
 import tracemalloc
+import zlib
 from datetime import UTC, datetime
-from itertools import chain, repeat
+from itertools import accumulate
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from buzzledger.llm import queries
 from buzzledger.llm.warc import read_archives, resolve_revisits, write_archives
 from buzzledger.llm.warc_format import SEARCH_STEP_BYTES, Gap, Record, gzip_member, record_bytes, salvage
-from tests.helpers import as_tuples, assert_same_rows
+from tests.helpers import as_tuples, assert_same_rows, mounted
 from tests.helpers import settings as spark_settings
 from tests.llm.corpus import prose
 
 PAGES = "page_id long, url string, html string"
 PAYLOADS = [f"{prose(n, 30)}\r\nWARC/1.1\r\n".encode() + b"\x1f\x8b\x08" for n in range(5)]
-PLAIN = [
-    record_bytes({"WARC-Type": "resource", "WARC-Record-ID": f"<urn:x:{n}>", "WARC-Date": "2025"}, payload)
-    for n, payload in enumerate(PAYLOADS)
-]
+
+
+def resource(payload: bytes, name: object = 0) -> bytes:
+    return record_bytes({"WARC-Type": "resource", "WARC-Record-ID": f"<urn:x:{name}>", "WARC-Date": "2025"}, payload)
+
+
+PLAIN = [resource(payload, n) for n, payload in enumerate(PAYLOADS)]
 MEMBERS = [gzip_member(record, 6) for record in PLAIN]
 
 
-def scan(data: bytes, max_member_bytes: int = 1 << 20) -> tuple[list[bytes], list[Gap]]:
-    found = list(salvage([data], max_member_bytes))
+def in_pieces(data: bytes, size: int = 10**5):
+    return lambda start: (data[at : at + size] for at in range(start, len(data), size))
+
+
+def scan(data: bytes, max_payload_bytes: int = 1 << 20) -> tuple[list[bytes], list[Gap]]:
+    found = list(salvage(in_pieces(data), max_payload_bytes))
     return [item.payload for item in found if isinstance(item, Record)], [x for x in found if isinstance(x, Gap)]
 
 
@@ -34,11 +44,11 @@ def scan(data: bytes, max_member_bytes: int = 1 << 20) -> tuple[list[bytes], lis
     [
         (MEMBERS, MEMBERS[2][:-8] + b"\0\0\0\0" + MEMBERS[2][-4:], "corrupt member"),
         (MEMBERS, b"??" + MEMBERS[2][2:], "no version line"),
-        (MEMBERS, gzip_member(b"0" * 2_000_000, 6), "oversized member"),
+        (MEMBERS, gzip_member(b"0" * 9_000_000, 0)[:-4], "corrupt member"),
         (PLAIN, PLAIN[2][:-20] + b"#" + PLAIN[2][-19:], "wrong block digest"),
         (PLAIN, PLAIN[2][:-30], "wrong length"),
         (PLAIN, PLAIN[2].replace(b"Length: ", b"Length: 99"), "truncated record"),
-        (PLAIN, PLAIN[2].replace(b"Length: ", b"Length: 99999"), "oversized record"),
+        (PLAIN, PLAIN[2].replace(b"Length: ", b"Length: 99999"), "truncated record"),
         (PLAIN, PLAIN[2].replace(b"Length: ", b"Length: -"), "malformed header"),
         (PLAIN, PLAIN[2][:24], "missing or repeated field"),
         (PLAIN, PLAIN[2].replace(b"WARC-Date", b"WARC-Payload-Digest: md5:00\r\nWARC-Date"), "wrong payload digest"),
@@ -70,8 +80,7 @@ def test_damage_inside_a_member_of_many_records_and_a_cut_file():
 @given(st.lists(st.sampled_from(PLAIN + MEMBERS + [PLAIN[0][:90], MEMBERS[0][:90]]) | st.binary()), st.integers(1, 99))
 def test_an_archive_may_arrive_in_pieces_of_any_size(parts, size):
     data = b"".join(parts)
-    pieces = (data[at : at + size] for at in range(0, len(data), size))
-    assert list(salvage(pieces, 1 << 20)) == list(salvage([data], 1 << 20))
+    assert list(salvage(in_pieces(data, size), 1 << 20)) == list(salvage(in_pieces(data), 1 << 20))
 
 
 @pytest.mark.parametrize("record", [PLAIN[0], MEMBERS[0]], ids=["plain", "gzip"])
@@ -81,10 +90,30 @@ def test_a_start_is_found_across_the_steps_of_the_search(record):
         assert scan(b"?" * length + record) == (PAYLOADS[:1], [gap]) and scan(b"?" * length) == ([], [gap])
 
 
-def test_memory_follows_neither_the_archive_nor_its_gaps():
-    large = record_bytes({"WARC-Type": "resource", "WARC-Record-ID": "<urn:x:9>", "WARC-Date": "2025"}, b"x" * 10**5)
+def test_an_archive_gzipped_as_one_stream_gives_every_record_before_the_damage():
+    payloads = [prose(n, 150).encode() for n in range(100)]
+    records = list(map(resource, payloads))
+    stream = gzip_member(b"".join(records), 6)
+    assert scan(stream, max_payload_bytes=5000) == (payloads, [])
+    for cut in (4, 1000, len(stream) // 2):
+        inflated = len(zlib.decompressobj(31).decompress(stream[:-cut]))
+        found, (gap,) = scan(stream[:-cut])
+        assert found == payloads[: sum(end <= inflated for end in accumulate(map(len, records)))]
+        assert (gap.end, gap.reason) == (len(stream) - cut, "truncated member") and len(found) > 40
+    found, (gap,) = scan(stream[:-8] + bytes(8) + MEMBERS[0])
+    assert found == payloads + PAYLOADS[:1] and (gap.end, gap.reason) == (len(stream), "corrupt member")
+
+
+def test_no_record_is_dropped_for_the_size_of_its_payload_or_header():
+    large, long_named = salvage(in_pieces(resource(b"x" * 3_000_000) + resource(b"y", "z" * 3_000_000)), 10)
+    assert (large.payload, large.payload_bytes, long_named.payload) == (None, 3_000_000, b"y")
+
+
+@pytest.mark.parametrize("is_one_stream", [False, True])
+def test_memory_follows_neither_the_archive_nor_its_gaps(is_one_stream):
     overlong = PLAIN[0].replace(b"Length: ", b"Length: 999999")
-    pieces = chain(repeat(large, 500), [overlong], repeat(b"?" * 10**5, 500), MEMBERS)
+    data = b"".join([resource(b"x" * 10**5) * 500, overlong, b"?" * 50_000_000, *(PLAIN if is_one_stream else MEMBERS)])
+    pieces = in_pieces(gzip_member(data, 0) if is_one_stream else data)
     tracemalloc.start()
     try:
         kinds = [type(found) for found in salvage(pieces, 1 << 20)]
@@ -94,7 +123,7 @@ def test_memory_follows_neither_the_archive_nor_its_gaps():
     assert kinds == [Record] * 500 + [Gap] + [Record] * 5 and peak < 8 << 20
 
 
-def test_streamed_files_give_what_whole_ones_give(spark, tmp_path):
+def test_streamed_files_give_what_whole_ones_give_on_any_file_system(spark, tmp_path, monkeypatch):
     folder = tmp_path / "old crawl 100%"
     folder.mkdir()
     (folder / "a b.warc.gz").write_bytes(b"".join([*MEMBERS[:2], MEMBERS[2][:70], *MEMBERS[3:]]))
@@ -107,6 +136,22 @@ def test_streamed_files_give_what_whole_ones_give(spark, tmp_path):
         with spark_settings(spark, {"spark.sql.sources.binaryFile.maxLength": limit}):
             assert_same_rows(read_archives(spark, str(folder), whole_file_bytes=limit).entries.collect(), whole)
 
+    elsewhere, nameless = f"{mounted(spark, tmp_path)}/{folder.name}", [row[1:] for row in whole]
+    with spark_settings(spark, {"spark.sql.sources.binaryFile.maxLength": 0}):
+        assert_same_rows(read_archives(spark, elsewhere, whole_file_bytes=0).entries.drop("file").collect(), nameless)
+    monkeypatch.setattr("buzzledger.sources.folders.resolved_uri", lambda *_: "unheard-of://store/data")
+    assert_same_rows(read_archives(spark, elsewhere, whole_file_bytes=0).entries.drop("file").collect(), nameless)
+
+
+def test_the_round_trip_fails_if_its_own_archives_have_a_gap(spark, empty_corpus, tmp_path, monkeypatch):
+    def write_damaged(pages, path: str) -> None:
+        write_archives(pages, path)
+        Path(path, "cut.warc").write_bytes(PLAIN[0][:-9])
+
+    monkeypatch.setattr(queries, "write_archives", write_damaged)
+    with pytest.raises(OSError, match="damaged"):
+        queries.archive_round_trip(spark, empty_corpus, str(tmp_path))
+
 
 def test_files_are_plain_gzip_and_revisits_get_their_payloads_back(spark, tmp_path, tight_limits):
     rows = [(n, f"https://example.org/{n}", "<p>é</p>" if n < 40 else f"page {n}") for n in range(50)]
