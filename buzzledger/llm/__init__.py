@@ -1,7 +1,8 @@
 """Operators that prepare a text corpus for training a language model. Nothing else in the library imports them.
 
 Unless it says otherwise, an operator returns each input row once, repeated rows included, with its own columns added.
-An input column that has the name of an added column is replaced, and all other columns are left as they are.
+An input column that has the name of an added column is replaced, and all other columns are left as they are. An
+empty table gives no rows, with the columns that any other would give.
 """
 
 import sys

@@ -13,7 +13,7 @@ from buzzledger.llm.language_id import fit_language_model, identify_language
 from buzzledger.llm.mixing import word_count
 from buzzledger.llm.recipe import in_fold, read_table
 from buzzledger.llm.repetition import apply_quality_rules
-from buzzledger.llm.secret_scan import RULES, scan_secrets
+from buzzledger.llm.secret_scan import RULES, list_secrets
 from buzzledger.llm.sharding import assign_shards
 from buzzledger.llm.simhash import near_duplicate_classes
 from buzzledger.llm.toxicity import score_toxicity
@@ -26,7 +26,7 @@ SHARDS = 24
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the count of each certain kind of secret, a digest of their spans, all spans and their verdicts."""
-    scanned = scan_secrets(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
+    scanned = list_secrets(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
     certain = [rule.kind for rule in RULES if rule.certain]
 
     def having(field: str, *values: str) -> Column:
@@ -87,12 +87,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write ``pages`` as WARC archives, and describe each page's record as it is read back.
 
-    The folder ``archives`` and the quarantine log ``gaps`` go to ``output``, or else to a scratch folder.
+    The folder ``archives`` and the quarantine log ``gaps`` go to ``output``, or else to a scratch folder. A gap in
+    archives that were just written means that pages are missing, and is an error.
     """
     output = output or folders.scratch_folder(spark)
     write_archives(read_table(spark, data_dir, "pages"), f"{output}/archives")
     salvaged = read_archives(spark, f"{output}/archives", payloads=False).stored()
     salvaged.gaps.write.parquet(f"{output}/gaps")
+    if not spark.read.parquet(f"{output}/gaps").isEmpty():
+        raise OSError(f"The new archives are damaged; see {output}/gaps")
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return resolve_revisits(salvaged.records).select(columns)
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buzzledger.llm.frames import add_fields, group_key, pack, unpack, whole_text
-from buzzledger.operators.skew import lookup_join
+from buzzledger.operators.skew import fits_broadcast, lookup_join
 from buzzledger.sources.tables import materialize
 
 
@@ -46,8 +46,22 @@ RULES = (
     Rule("login", LOGIN, (LOGIN,), group=1, certain=False),
     Rule("opaque", OPAQUE, (LONG_TOKEN, "[0-9]", OPAQUE), certain=False),
 )
-# Values that their authors meant to be replaced.
-PLACEHOLDER = r"(?i)example|sample|dummy|change_?me|placeholder|redacted|^your|^password$|xxxxx|^[$<{]|^(.)\1*+$"
+# The words of which values are made that stand in for a secret, or say something about one.
+FILLER_WORDS = """
+    your my the own here goes insert enter change replace me example sample dummy test fake placeholder redacted
+    password passwd secret token api access key value string required optional missing invalid expired undefined
+    unknown hidden omitted removed enabled disabled default
+""".split()
+# A whole value that is such words, a template's variable, one character over and over, or a manual's access key.
+PLACEHOLDER = (
+    rf"(?i)\A(?:(?:(?:{'|'.join(FILLER_WORDS)}|x{{3,}}+)[_.-]?+)++"
+    r"|\$\{.*\}|\$(?-i:[A-Z_]++)|<.*>|\{.*\}|(.)\1*+|AKIA[A-Z0-9]*EXAMPLE|AKIAX++)\z"
+)
+# Text that ends by naming what follows as a credential.
+KEY_CONTEXT = r"(?i)(key|token|secret|passw|auth|bearer|credential|session)[^\n]{0,20}\z"
+CONTEXT_CHARACTERS = 32
+# A long decimal number, or hex digits of the length of a common digest or commit id.
+IDENTIFIER = r"\A(?:[0-9]{24,}|[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|[0-9a-f]{128})\z"
 
 
 def scan_secrets(
@@ -64,42 +78,45 @@ def scan_secrets(
     ``repositories`` and ``owners`` that hold the same value anywhere in the corpus, and a ``verdict``:
 
     - ``example``: at least ``min_repositories`` repositories of at least ``min_owners`` owners hold it.
-    - ``placeholder``: it is not that widespread, but reads like a value to be replaced.
+    - ``placeholder``: it is not that widespread, but as a whole reads like a value to be replaced.
+    - ``identifier``: it is shaped like a digest or a number, and no text in the corpus names it as a credential.
     - ``live``: it belongs to few owners and looks real.
 
     The matches of one kind are leftmost and do not overlap; those of different kinds may. Assignments, access keys
     and long hex strings are reported under any verdict. Passwords in URLs and opaque tokens only if they are live.
 
     A null or empty text has no findings. Null counts as one repository and as one owner. Repeated rows get the same
-    findings and count once. Values are compared by SHA-256, and neither they nor the texts are ever stored.
+    findings and count once. An empty table gives no rows. Values are compared by SHA-256, and neither they nor the
+    texts are ever stored.
 
-    Only the texts that hold a candidate are shuffled. Holders are counted in stages and a hot value is salted, so
-    one value may be in any share of the corpus.
+    The texts are searched once, and read a second time to be given their findings by key. That shuffles them only if
+    the findings are too large to broadcast. Holders are counted in stages and a hot value is salted, so one value may
+    be in any share of the corpus.
     """
-    text = whole_text(text_col)
-    rows = pack(docs, text=text, repository=group_key(repository_col), owner=group_key(owner_col))
-    after_blank = F.concat(F.lit(" "), "text")
-    has_candidate = reduce(or_, (reduce(and_, map(after_blank.rlike, rule.hints)) for rule in RULES))
-    holding = F.sha2(F.to_json(F.struct("repository", "owner", F.sha2("text", 256).alias("text"))), 256)
-    suspects = rows.where(has_candidate).withColumn("holding", holding)
+    rows = _with_holder(docs, text_col, repository_col, owner_col)
+    searched = materialize(rows.where(_has_candidate()).select(_search().alias("found")))
+    findings = _judge(searched, min_repositories, min_owners)
+    keyed = rows.select("row", _holding())
+    if fits_broadcast(findings):
+        return _with_findings(keyed.join(F.broadcast(findings), "holding", "left"))
+    return _with_findings(lookup_join(keyed, findings, "holding", "left"))
 
-    candidates = materialize(_candidates(suspects.drop("row")))
-    holders = candidates.groupBy("value_hash").agg(
-        F.countDistinct("owner", "repository").alias("repositories"), F.countDistinct("owner").alias("owners")
-    )
-    is_example = (F.col("repositories") >= min_repositories) & (F.col("owners") >= min_owners)
-    verdict = F.when(is_example, "example").when(F.col("is_placeholder"), "placeholder").otherwise("live")
-    judged = lookup_join(candidates, holders, "value_hash").withColumn("verdict", verdict)
-    reported = judged.where(_of_rule("certain") | (F.col("verdict") == "live"))
-    details = ["start", "end", "verdict", "repositories", "owners", "start_byte", "end_byte"]
-    finding = F.struct(_of_rule("kind").alias("kind"), *details)
-    in_order = F.sort_array(F.collect_list(F.struct("start", "rule", finding.alias("finding"))))
-    findings = materialize(reported.groupBy("holding").agg(in_order["finding"].alias("secrets")))
 
-    nothing = F.array().cast(findings.schema["secrets"].dataType)
-    searched = suspects.join(findings, "holding", "left").select("row", F.coalesce("secrets", nothing).alias("secrets"))
-    clean = rows.where(~has_candidate).select("row", nothing.alias("secrets"))
-    return unpack(clean.union(searched), secrets=F.col("secrets"))
+def list_secrets(
+    docs: DataFrame,
+    text_col: str = "text",
+    repository_col: str = "doc_id",
+    owner_col: str = "source",
+    min_repositories: int = 5,
+    min_owners: int = 3,
+) -> DataFrame:
+    """Each row's repository, owner and the ``secrets`` of :func:`scan_secrets`, from a single read of the texts."""
+    rows = _with_holder(docs.select(repository_col, owner_col, text_col), text_col, repository_col, owner_col)
+    searched = materialize(rows.select(F.col("row").dropFields(text_col).alias("row"), _search().alias("found")))
+    findings = _judge(searched, min_repositories, min_owners)
+    keyed = searched.where("found IS NOT NULL").select("row", "found.holding")
+    suspects = lookup_join(keyed, findings, "holding", "left")
+    return _with_findings(suspects.unionByName(searched.where("found IS NULL").select("row"), allowMissingColumns=True))
 
 
 def redact_secrets(scanned: DataFrame, text_col: str = "text", verdicts: tuple[str, ...] = ("live",)) -> DataFrame:
@@ -128,33 +145,83 @@ def _of_rule(attribute: str) -> Column:
     return F.lit([getattr(rule, attribute) for rule in RULES])[F.col("rule")]
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """One row per value in each distinct ``holding``, with its ``rule``, span and hash.
+def _with_holder(docs: DataFrame, text_col: str, repository_col: str, owner_col: str) -> DataFrame:
+    return pack(docs, text=whole_text(text_col), repository=group_key(repository_col), owner=group_key(owner_col))
 
-    Spark has no function for the places of all matches. But the text is its gaps and matches in turn, so a running
-    sum of their lengths gives the end of each match, in time linear in the text.
-    """
+
+def _holding() -> Column:
+    """The key of a text in its repository."""
+    return F.sha2(F.to_json(F.struct("repository", "owner", F.sha2("text", 256).alias("text"))), 256).alias("holding")
+
+
+def _has_candidate() -> Column:
+    after_blank = F.concat(F.lit(" "), "text")
+    return reduce(or_, (reduce(and_, map(after_blank.rlike, rule.hints)) for rule in RULES))
+
+
+def _search() -> Column:
+    """A text's holder and, for each rule, the measures and hashes of its matches; null for most texts without any."""
+
+    def measured(match: Column) -> Column:
+        lead_in = F.right(match.gap, F.lit(CONTEXT_CHARACTERS))
+        return F.struct(
+            (F.length(match.gap) + F.length(match.whole)).alias("advance"),
+            (F.octet_length(match.gap) + F.octet_length(match.whole)).alias("byte_advance"),
+            F.length(match.value).alias("length"),
+            F.octet_length(match.value).alias("bytes"),
+            F.sha2(match.value, 256).alias("value_hash"),
+            match.value.rlike(PLACEHOLDER).alias("is_placeholder"),
+            match.value.rlike(IDENTIFIER).alias("is_identifier"),
+            ((match.whole != match.value) | lead_in.rlike(KEY_CONTEXT)).alias("is_named"),
+        )
 
     def matches(rule: Rule) -> Column:
         whole, values = (F.regexp_extract_all("text", F.lit(rule.pattern), group) for group in (0, rule.group))
-        return F.arrays_zip(F.split("text", rule.pattern).alias("gap"), whole.alias("whole"), values.alias("value"))
+        gaps = F.split("text", rule.pattern)
+        return F.transform(F.arrays_zip(gaps.alias("gap"), whole.alias("whole"), values.alias("value")), measured)
+
+    by_rule = F.array(*map(matches, RULES)).alias("by_rule")
+    return F.when(_has_candidate(), F.struct(_holding(), "repository", "owner", by_rule))
+
+
+def _candidates(searched: DataFrame) -> DataFrame:
+    """One row per value in each distinct ``holding``, with its ``rule``, span and hash.
 
+    Spark has no function for the places of all matches. But the text is its gaps and matches in turn, so a running
+    sum of their lengths gives the end of each match, in time linear in the text.
+    """
     holder = ["holding", "repository", "owner"]
-    by_rule = texts.select(*holder, F.posexplode(F.array(*map(matches, RULES))).alias("rule", "matches"))
+    by_rule = searched.select("found.*").select(*holder, F.posexplode("by_rule").alias("rule", "matches"))
     found = by_rule.select(*holder, "rule", F.posexplode("matches").alias("number", "match"))
-    measured = found.where("match.whole IS NOT NULL").select(
-        *holder,
-        "rule",
-        "number",
-        (F.length("match.gap") + F.length("match.whole")).alias("advance"),
-        (F.octet_length("match.gap") + F.octet_length("match.whole")).alias("byte_advance"),
-        F.length("match.value").alias("length"),
-        F.octet_length("match.value").alias("bytes"),
-        F.sha2("match.value", 256).alias("value_hash"),
-        F.col("match.value").rlike(PLACEHOLDER).alias("is_placeholder"),
-    )
+    measured = found.select(*holder, "rule", "number", "match.*").where("value_hash IS NOT NULL")
     so_far = Window.partitionBy("holding", "rule").orderBy("number")
     ends = {"end": F.sum("advance").over(so_far), "end_byte": F.sum("byte_advance").over(so_far)}
     placed = measured.distinct().withColumns(ends).where(F.col("length") >= _of_rule("min_length"))
     span = ["int(end - length) AS start", "int(end)", "int(end_byte - bytes) AS start_byte", "int(end_byte)"]
-    return placed.selectExpr(*holder, "rule", *span, "value_hash", "is_placeholder")
+    return placed.selectExpr(*holder, "rule", *span, "value_hash", "is_placeholder", "is_identifier", "is_named")
+
+
+def _judge(searched: DataFrame, min_repositories: int, min_owners: int) -> DataFrame:
+    """The ``secrets`` of each ``holding`` that has any."""
+    candidates = materialize(_candidates(searched))
+    holders = candidates.groupBy("value_hash").agg(
+        F.countDistinct("owner", "repository").alias("repositories"),
+        F.countDistinct("owner").alias("owners"),
+        F.bool_or("is_named").alias("is_ever_named"),
+    )
+    verdict = (
+        F.when((F.col("repositories") >= min_repositories) & (F.col("owners") >= min_owners), "example")
+        .when(F.col("is_placeholder"), "placeholder")
+        .when(F.col("is_identifier") & ~F.col("is_ever_named"), "identifier")
+        .otherwise("live")
+    )
+    judged = lookup_join(candidates, holders, "value_hash").withColumn("verdict", verdict)
+    reported = judged.where(_of_rule("certain") | (F.col("verdict") == "live"))
+    details = ["start", "end", "verdict", "repositories", "owners", "start_byte", "end_byte"]
+    finding = F.struct(_of_rule("kind").alias("kind"), *details)
+    in_order = F.sort_array(F.collect_list(F.struct("start", "rule", finding.alias("finding"))))
+    return materialize(reported.groupBy("holding").agg(in_order["finding"].alias("secrets")))
+
+
+def _with_findings(joined: DataFrame) -> DataFrame:
+    return unpack(joined, secrets=F.coalesce("secrets", F.array().cast(joined.schema["secrets"].dataType)))
