@@ -1,9 +1,11 @@
 """From raw documents to token ids: drop toxic texts and near duplicates, redact secrets, mix sources, tokenize.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of tables. All but the last
-return the columns that they were given.
+return the columns that they were given. Every stage takes texts of any length whole, and gives no rows for none.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,22 +16,33 @@ from buzzledger.llm.mixing import emit_copies, word_count
 from buzzledger.llm.secret_scan import redact_secrets, scan_secrets
 from buzzledger.llm.simhash import drop_near_duplicates
 from buzzledger.llm.toxicity import score_toxicity
+from buzzledger.sources.folders import scratch_scope
 from buzzledger.sources.tables import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labels finds toxic. Null and empty texts stay."""
+    """Drop the documents that a model of the folder's labels finds toxic.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     scored = score_toxicity(pack(docs), recipe.toxicity_model(spark, docs, sf_dir), "row.text")
     return scored.where("predicted = 0").select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of near duplicates. Texts without words are one group."""
+    """Keep one row, that with the smallest id, of each group of near duplicates.
+
+    Null, empty and blank texts are one group, and so are repeated rows. A null id is the largest, and of rows with the
+    same id the hash of their content decides.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def redact_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask live-looking credentials and update ``n_chars``. Widely copied examples stay, and so does every row."""
+    """Mask live-looking credentials and update ``n_chars``. Widely copied examples stay, and so does every row.
+
+    Null and empty texts are left as they are. Repeated rows count as one holder of a value, and are masked alike.
+    """
     scanned = scan_secrets(pack(docs), "row.text", "row.doc_id", "row.source")
     redacted = redact_secrets(scanned.withColumn("text", F.col("row.text")))
     changed = F.col("row").withField("text", F.col("text"))
@@ -40,7 +53,11 @@ def redact_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their target weights. Copies keep their id."""
+    """Repeat or leave out documents so that the sources meet their target weights. Copies keep their id.
+
+    Null is a source like any other, and repeated rows are separate documents. A null or empty text weighs nothing and
+    is taken at its source's rate; a source of only such texts is left out.
+    """
     rows = pack(docs, doc_id=F.col("doc_id"), source=F.col("source"))
     return emit_copies(recipe.standard_mixture(rows, word_count("row.text"))).select("row.*")
 
@@ -64,10 +81,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``.
 
     Each stage's documents are written to the shared folder as Parquet and read from there by the next, so a lost
-    executor costs only its tasks of the current stage.
+    executor costs only its tasks of the current stage. Once they are written, the documents before them and the
+    stage's working tables are removed, so no text with an unmasked secret stays behind.
     """
     *preparing, (_, last) = STAGES
-    docs = recipe.read_table(spark, sf_dir, "documents")
+    docs, stored = recipe.read_table(spark, sf_dir, "documents"), ExitStack()
     for _, stage in preparing:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with stored.pop_all(), scratch_scope(spark):
+            kept = stage(spark, docs, sf_dir)
+            with scratch_scope(spark, keep_until=stored):
+                docs = materialize(kept)
     return last(spark, docs, sf_dir)
