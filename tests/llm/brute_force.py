@@ -45,6 +45,42 @@ def secret_findings(rows: list[dict]) -> list[tuple]:
     return [(row["doc_id"], *describe(row["text"] or "")) for row in rows]
 
 
+def repetition_verdicts(rows: list[dict]) -> list[tuple]:
+    def describe(text: str) -> tuple:
+        words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
+        chars = sum(map(len, words))
+
+        def repeated_places(size: int, with_first: bool) -> set[int]:
+            starts = defaultdict(list)
+            for at in range(len(words) - size + 1):
+                starts[tuple(words[at : at + size])].append(at)
+            repeats = (found if with_first else found[1:] for found in starts.values() if len(found) > 1)
+            return {at + step for found in repeats for at in found for step in range(size)}
+
+        in_lines = sum(len("".join(words_of(line))) * (count - 1) for line, count in Counter(lines).items())
+        in_grams = (sum(len(words[at]) for at in repeated_places(size, False)) for size in (3, 5, 7, 10))
+        coverages = [covered / max(chars, 1) for covered in (in_lines, *in_grams)]
+        repeat_words = len(repeated_places(3, True))
+        failed = len(words) < 50 or 2 * repeat_words > len(words)
+        kept = not failed and all(share <= most for share, most in zip(coverages, (0.20, 0.40, 0.20, 0.18, 0.15)))
+        symbols = sum(map(text.count, "#*$%&|<>"))
+        return len(words), chars, symbols, len(lines) - len(set(lines)), repeat_words, failed, kept, *coverages
+
+    return [(row["doc_id"], *describe(row["text"] or "")) for row in rows]
+
+
+def archive_round_trip(pages: list[dict]) -> list[tuple]:
+    holders, found = defaultdict(list), []
+    for page in pages:
+        holders[(page["html"] or "").encode()].append(page["page_id"])
+    for payload, ids in holders.items():
+        response = max(ids, key=lambda page_id: (page_id is not None, page_id))
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        kinds = (("response", None) if page_id == response else ("revisit", response) for page_id in ids)
+        found += [(page_id, len(payload), digest, *kind) for page_id, kind in zip(ids, kinds)]
+    return found
+
+
 @cache
 def library_tokenizer() -> tiktoken.Encoding:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as lines:

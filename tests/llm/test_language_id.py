@@ -38,6 +38,26 @@ def test_the_whole_text_decides_whatever_its_case():
     assert languages(model, unseen) == ["bb", "bb", "aa", "bb", "und", "und"]
 
 
+def test_predictions_equal_a_plain_forward_pass():
+    labels = ["aa", "bb"] * 3
+    labelled = pa.array([prose(n, 30, lang) for n, lang in enumerate(labels)])
+    model = train_network(labelled, labels, NetworkSettings(steps=3))
+
+    def forward(text: str) -> dict:
+        data, totals = text.lower().encode(), np.zeros(2)
+        for start in range(0, len(data), 64):
+            window, pooled = data[start : start + 64].ljust(64, b"\xff"), []
+            for taps in model.filters:
+                responses = [sum(tap[byte] for tap, byte in zip(taps, window[at:])) for at in range(65 - len(taps))]
+                pooled += [max(0, *of_filter) for of_filter in zip(*responses)]
+            odds = np.exp(np.array([*pooled, 1]) @ model.dense)
+            totals += odds / odds.sum() * sum(chr(byte).islower() or byte >= 0x80 for byte in data[start : start + 64])
+        return {"lang_pred": labels[totals.argmax()], "score": pytest.approx(totals.max() / totals.sum(), abs=1e-5)}
+
+    texts = [prose(9, 40), prose(8, 25, "bb").upper(), "a", f"{'1 ' * 70}Über"]
+    assert model.predict(pa.array(texts)).to_pylist() == list(map(forward, texts))
+
+
 def test_one_language_or_none():
     assert languages(train_network(pa.array(["abc"]), ["aa"], NetworkSettings()), ["한", "1"]) == ["aa", "und"]
     assert languages(train_network(pa.array([], pa.string()), [], NetworkSettings()), ["abc"]) == ["und"]
