@@ -4,7 +4,8 @@ Every hash is SHA-256, of the lower-case hex text of the hashes below it. The ro
 are the leaves of a tree with a *subroot*, and the subroots are the leaves of the tree with the *root*. So two releases
 can be compared group by group.
 
-All levels are stored as rows that link a node to its parent and hold its siblings. A recursive query climbs them.
+All levels are stored as rows that link a node to its parent and hold its siblings, and a recursive query climbs them
+from each leaf. Every step of it shuffles all the leaves, so the links of a few levels are also kept put together.
 """
 
 import hashlib
@@ -30,22 +31,25 @@ MAX_LEVELS = 128
 # A task builds all the levels above about this many neighbouring nodes, so one shuffle serves a dozen levels.
 TILE_NODES = 4096
 LEAVES_PER_COPY, COPIES_PER_TASK = 64, 16
-NODE_COLUMNS = ("node", "hash", "leaves", "parent", "parent_leaves", "before", "after")
+NODE_COLUMNS = ("node", "hash", "leaves", "parent", "siblings", "ancestor", "ancestor_leaves", "path")
+SIBLINGS = "struct<before binary, after binary>"
 TILE_SCHEMA = (
-    "tree long, position long, width long, node long, hash binary, leaves long, "
-    "parent long, parent_leaves long, before binary, after binary"
+    f"tree long, position long, width long, node long, hash binary, leaves long, parent long, siblings {SIBLINGS}, "
+    f"ancestor long, ancestor_leaves long, path array<{SIBLINGS}>"
 )
 
-# A step appends the siblings as a row. Carried along in a column, they would be shuffled again at every level above.
+# A step appends the siblings as a row. Carried along in a column, they would be shuffled again at every later one.
 CLIMB = f"""
-WITH RECURSIVE climb (leaf_node, step, node, copy, folded, before, after) MAX RECURSION LEVEL {MAX_LEVELS} AS (
-    SELECT node, 0, node, 0L, claimed, X'', X'' FROM {{claims}}
+WITH RECURSIVE climb (leaf_node, step, node, copy, folded, path) MAX RECURSION LEVEL {MAX_LEVELS} AS (
+    SELECT node, 0, node, 0L, claimed, CAST(array() AS ARRAY<{SIBLINGS}>) FROM {{claims}}
     UNION ALL
-    SELECT leaf_node, step + 1, link.parent, (leaf_node DIV {MAX_LEVELS}) % link.parent_copies,
-           unhex(sha2(lower(hex(link.before || folded || link.after)), 256)), link.before, link.after
+    SELECT leaf_node, step + 1, link.ancestor, (leaf_node DIV {MAX_LEVELS}) % link.ancestor_copies,
+           aggregate(link.path, folded, (own, near) -> unhex(sha2(lower(hex(near.before || own || near.after)), 256))),
+           link.path
     FROM climb JOIN {{links}} AS link ON climb.node = link.node AND climb.copy = link.copy
+    WHERE climb.node != :root_node
 )
-SELECT leaf_node, step, if(node = :root_node, folded, NULL) AS folded, before, after FROM climb LIMIT ALL
+SELECT leaf_node, step, if(node = :root_node, folded, NULL) AS folded, path FROM climb LIMIT ALL
 """
 
 
@@ -53,8 +57,9 @@ SELECT leaf_node, step, if(node = :root_node, folded, NULL) AS folded, before, a
 class Manifest:
     """``leaves`` has each row's ``leaf`` hash, its ``subroot`` and its ``node``.
 
-    ``nodes`` has each ``node`` with its ``hash``, its ``parent`` (null for the root), the number of leaves below
-    both, and the hashes of its siblings ``before`` and ``after`` it. These are bytes, at half the size of their text.
+    ``nodes`` has each ``node`` with its ``hash``, the ``leaves`` below it, its ``parent`` (null for the root) and the
+    hashes of its ``siblings`` before and after it. These are bytes, at half the size of their text. A node at which a
+    step of the climb begins also has the ``ancestor`` at which it ends, and the siblings on the ``path`` there.
     """
 
     leaves: DataFrame
@@ -88,6 +93,7 @@ def build_manifest(
     group_col: str = "lang",
     fanout: int = 2,
     keep: Sequence[str] = (),
+    levels_per_step: int = 4,
 ) -> Manifest:
     """Make each row a leaf, the :func:`leaf_hash` of its whole ``fields``. Leaves keep the id, group and ``keep``.
 
@@ -96,9 +102,10 @@ def build_manifest(
     single node remains. An empty table has no leaves and no nodes.
 
     Texts are read once and never shuffled. A group of any size is ranked and hashed by all tasks.
+    ``levels_per_step`` changes how many steps a climb takes, and no hash or proof.
     """
-    if fanout < 2:
-        raise ValueError("A parent has room for at least two children")
+    if fanout < 2 or levels_per_step < 1:
+        raise ValueError("A parent has room for at least two children, and a step climbs at least one level")
     kept = F.struct(*dict.fromkeys([id_col, group_col, *keep]))
     hashed = docs.select(kept, F.struct(group_col, id_col), group_key(group_col), leaf_hash(*fields))
     hashed = materialize(hashed.toDF("row", "place", "group", "leaf"))
@@ -107,10 +114,11 @@ def build_manifest(
     trees = materialize(ranked.groupBy("group").agg(F.min("rank").alias("tree"), F.count("*").alias("width")))
     placed = lookup_join(ranked, trees, "group")
     bottom = placed.selectExpr("*", "rank - tree AS position", "1L AS leaves", "unhex(leaf) AS hash")
-    lower_nodes, subroots = _build_trees(bottom, fanout)
+    lower_nodes, subroots = _build_trees(bottom, fanout, levels_per_step)
 
     in_order = add_rank(subroots.select("node", "leaves", "hash"), F.col("node"), "position")
-    upper_nodes, root = _build_trees(in_order.selectExpr("*", "0L AS tree", f"{trees.count()}L AS width"), fanout)
+    one_tree = in_order.selectExpr("*", "0L AS tree", f"{trees.count()}L AS width")
+    upper_nodes, root = _build_trees(one_tree, fanout, levels_per_step)
 
     leaves = lookup_join(ranked, materialize(trees.join(subroots, "tree").select("group", "hash")), "group")
     nodes = lower_nodes.union(upper_nodes).union(root).select(*NODE_COLUMNS)
@@ -134,20 +142,20 @@ def prove(manifest: Manifest, claims: DataFrame | None = None, claimed_col: str
     def copies(leaves: str) -> Column:
         return F.least(F.ceil(F.col(leaves) / LEAVES_PER_COPY), F.lit(COPIES_PER_TASK * tasks))
 
-    copied = manifest.nodes.select(
-        *("node", "parent", "before", "after"),
+    copied = manifest.nodes.where("path IS NOT NULL").select(
+        *("node", "ancestor", "path"),
         F.explode(F.sequence(F.lit(0), copies("leaves") - 1)).alias("copy"),
-        copies("parent_leaves").alias("parent_copies"),
+        copies("ancestor_leaves").alias("ancestor_copies"),
     )
     links = copied.repartition(tasks, "node", "copy").sortWithinPartitions("node", "copy").persist()
     try:
         links.count()
         starts = claims.select("node", F.unhex(claimed_col).alias("claimed"))
         # Spark drops the cache of a table that is passed to a statement as it is, but not of one that is filtered.
-        steps = spark.sql(CLIMB, {"root_node": root_node}, claims=starts, links=links.where("parent IS NOT NULL"))
+        steps = spark.sql(CLIMB, {"root_node": root_node}, claims=starts, links=links.where("ancestor IS NOT NULL"))
         # Every task has at most one step of a leaf, so there is nothing to combine before the shuffle.
         climbed = steps.repartition("leaf_node").groupBy("leaf_node").agg(
-            F.expr("sort_array(collect_list(struct(step, before, after)) FILTER (WHERE step > 0)) AS steps"),
+            F.expr("flatten(sort_array(collect_list(struct(step, path))).path) AS proof"),
             F.max("folded").alias("folded"),
         )
         proofs = materialize(pack(claims, leaf_node=F.col("node")).join(climbed, "leaf_node"))
@@ -156,7 +164,7 @@ def prove(manifest: Manifest, claims: DataFrame | None = None, claimed_col: str
     return unpack(
         proofs,
         root=F.lit(root).cast("string"),
-        proof=F.arrays_zip("steps.before", "steps.after"),
+        proof=F.col("proof"),
         folded_root=_text("folded"),
         verified=F.coalesce(_text("folded") == F.lit(root), F.lit(False)),
     )
@@ -177,18 +185,21 @@ def audit_documents(
     return versions.groupBy("id").agg(F.expr(finding)).where("finding IS NOT NULL").toDF(id_col, "finding")
 
 
-def _build_trees(bottom: DataFrame, fanout: int) -> tuple[DataFrame, DataFrame]:
+def _build_trees(bottom: DataFrame, fanout: int, levels_per_step: int) -> tuple[DataFrame, DataFrame]:
     """The linked nodes of each ``tree`` and its top, from the ``width`` nodes of its lowest level, by ``position``."""
     levels = max(1, int(math.log(TILE_NODES, fanout)))
     schema = to_arrow_schema(StructType.fromDDL(TILE_SCHEMA))
 
     def build_tile(tile: pa.Table) -> pa.Table:
-        level, linked = tile.sort_by("position").to_pylist(), []
-        for _ in range(levels):
-            if level[0]["width"] > 1:
-                linked += level
-                level = [_link(level[at : at + fanout], fanout) for at in range(0, len(level), fanout)]
-        return pa.Table.from_pylist(linked + level, schema)
+        built = [tile.sort_by("position").to_pylist()]
+        while len(built) <= levels and built[-1][0]["width"] > 1:
+            built.append([_link(built[-1][at : at + fanout], fanout) for at in range(0, len(built[-1]), fanout)])
+        for start in range(0, len(built) - 1, levels_per_step):
+            for at, node in enumerate(built[start]):
+                passed = built[start : start + levels_per_step + 1]
+                *below, top = (level[at // fanout**height] for height, level in enumerate(passed))
+                node.update(ancestor=top["node"], ancestor_leaves=top["leaves"], path=[on["siblings"] for on in below])
+        return pa.Table.from_pylist([node for level in built for node in level], schema)
 
     rounds, unfinished = [], bottom.select("tree", "position", "width", "node", "leaves", "hash")
     while not rounds or not unfinished.isEmpty():
@@ -204,7 +215,7 @@ def _link(children: list[dict], fanout: int) -> dict:
     first, hashes = children[0], [child["hash"] for child in children]
     node, leaves = first["node"] + 1, sum(child["leaves"] for child in children)
     for at, child in enumerate(children):
-        child.update(parent=node, parent_leaves=leaves, before=b"".join(hashes[:at]), after=b"".join(hashes[at + 1 :]))
+        child.update(parent=node, siblings=(b"".join(hashes[:at]), b"".join(hashes[at + 1 :])))
     return {
         "tree": first["tree"],
         "position": first["position"] // fanout,
