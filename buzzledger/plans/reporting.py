@@ -8,7 +8,7 @@ from buzzledger.plans.archive import Archive
 from buzzledger.profiles import INCREMENTAL, SNAPSHOT, ReportTemplate
 from buzzledger.sources.csv_export import export_csv, read_exported_records
 from buzzledger.sources.folders import output_folder
-from buzzledger.sources.tables import materialize, publish
+from buzzledger.sources.tables import publish
 
 
 def stamp_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def export_dated_csv(spark: SparkSession, data_dir: str, output: str | None = No
     """The records of each run's dated CSV file, read back after writing the files."""
     archive = Archive(spark, data_dir)
     path = f"{output_folder(spark, output, 'export')}/csv"
-    export_csv(materialize(archive.mentions), runs.stamps_of(archive.records, archive.runs, archive.profile), path)
+    export_csv(archive.mentions, runs.stamps_of(archive.records, archive.runs, archive.profile), path)
     return read_exported_records(spark, path)
 
 
