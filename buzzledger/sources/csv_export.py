@@ -4,6 +4,8 @@ A run of any size has one file, in ``date_key=<yyyyMMdd>/run_id=<id>``. It begin
 header, even if the run has no mentions. Spark's commit puts it there, so no file is ever without its date.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from buzzledger.operators.ordering import ordering
 from buzzledger.operators.records import POSITION
 from buzzledger.sources import folders
 from buzzledger.sources.state import BatchLog
+from buzzledger.sources.tables import read_folders
 
 # The headings of brand, post number, title, link, time, views, replies and sentiment.
 CSV_HEADER = ("브랜드", "글번호", "제목", "링크", "작성시간", "조회수", "댓글수", "감성")
@@ -28,6 +31,8 @@ MINIMAL_QUOTING = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Making many small files is mostly waiting. With fewer tasks than a shuffle has, it holds up no other write of its job.
+WRITING_SHARE = 0.75
 WITHDRAWN_NOTE = "This run was handled again. It failed, or its file is under another date."
 
 _FILE_PATH = r"(^|.*/)date_key=([^/]+)/run_id=([^/]+)/mentions-[^/]*\.csv$"
@@ -51,7 +56,8 @@ def export_csv(mentions: DataFrame, stamps: DataFrame, path: str, replacing: Dat
     # A header has no position, which sorts it first.
     headers = dated.select("run_id", *(F.lit(heading).alias(name) for heading, name in zip(headings, MENTION_FIELDS)))
     texts = mentions.selectExpr(*POSITION, *(f"string({name}) AS {name}" for name in MENTION_FIELDS))
-    by_run = texts.unionByName(headers, True).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "run_id")
+    tasks = math.ceil(WRITING_SHARE * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    by_run = texts.unionByName(headers, True).repartition(tasks, "run_id")
     in_order = by_run.join(dated, "run_id").sortWithinPartitions("date_key", *POSITION)
     _replacing_folders(in_order.select(*FOLDER_KEY, *MENTION_FIELDS), "mentions").options(**MINIMAL_QUOTING).csv(path)
 
@@ -72,9 +78,12 @@ def read_exported_records(spark: SparkSession, path: str) -> DataFrame:
     Files are read as lines, a large one by many tasks. Quotes come in pairs, so a line begins a record exactly if the
     lines before it hold an even number of them. Otherwise it continues a quoted field.
     """
-    if not folders.exists(spark, path):
-        return spark.createDataFrame([], "run_id bigint, record_no bigint, date_key string, record string")
-    files = spark.read.schema("value string, date_key string, run_id bigint").text(path, lineSep="\n")
+    reader = spark.read.schema("value string, date_key string").option("lineSep", "\n")
+    files = reader.text([path] if folders.exists(spark, path) else [])
+    # The column comes from the names of the files' folders, so it is absent where no run has a file.
+    if "run_id" not in files.columns:
+        return read_folders(spark, "run_id bigint, record_no bigint, date_key string, record string", [])
+    files = files.withColumn("run_id", F.col("run_id").cast("bigint"))
     # A split's lines get rising numbers, and splits are ordered by where they start.
     lines = files.selectExpr("*", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS line")
     lines = lines.withColumn("quotes", F.expr("octet_length(value) - octet_length(replace(value, '\"'))"))

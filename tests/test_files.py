@@ -60,6 +60,12 @@ def test_csv_files_hold_exactly_these_bytes_and_a_rerun_replaces_them_under_any_
     assert_same_rows(csv_export.read_exported_records(spark, str(tmp_path)), expected)
 
 
+def test_a_missing_folder_and_one_without_files_have_no_records(spark, tmp_path):
+    assert csv_export.read_exported_records(spark, f"{tmp_path}/csv").collect() == []
+    assert export(spark, tmp_path / "csv", {}, "unknown") == []
+    assert csv_export.read_exported_records(spark, f"{tmp_path}/csv").collect() == []
+
+
 def test_a_file_of_arbitrary_titles_is_read_back_by_many_tasks(spark, tmp_path, tight_limits):
     chance = random.Random(8)
     pieces = ['"', "\r", "\n", "\n", ",", " ", "\t", "\\", "#", "\0", "가", "\N{BYTE ORDER MARK}"]
