@@ -4,7 +4,7 @@ The output folder gets ``mentions``, ``quarantine`` (unreadable records with the
 each run's ``outcomes``. The incremental monitor also keeps its state there.
 
 No run holds up another. Under a strict profile, a run with a quarantined record fails: it gets no mentions, file or
-report and adds nothing to the ledger. A run whose report is too large for one cell gets all but that.
+report and adds nothing to the ledger. A run whose report is beyond the profile's size limit gets all but that.
 """
 
 import logging
@@ -14,23 +14,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buzzledger.jobs.reporting_state import OUTCOME_SCHEMA, OpenBatch, ReportingState
+from buzzledger.jobs.reporting_state import OpenBatch, ReportingState
 from buzzledger.jobs.together import run_together
 from buzzledger.operators.extract import page_records
 from buzzledger.operators.ledger import merge_seen
 from buzzledger.operators.lexicon import Lexicon
 from buzzledger.operators.mentions import MENTION_SCHEMA, findings, select_mentions
+from buzzledger.operators.outcomes import OUTCOME_SCHEMA, mails_within_limit, report_outcomes
 from buzzledger.operators.records import in_page_range, rejected, valid
-from buzzledger.operators.report import ROWS_PER_MAIL, oversized_runs, report_mails
+from buzzledger.operators.report import report_mails
 from buzzledger.operators.runs import stamps_of
 from buzzledger.operators.skew import lookup_join
-from buzzledger.operators.strict import run_outcomes
 from buzzledger.profiles import Profile
 from buzzledger.sources.csv_export import export_csv
 from buzzledger.sources.folders import scratch_scope
 from buzzledger.sources.ledger_text import describe_ledger, load_seen, save_seen
 from buzzledger.sources.run_tables import RunRanges
-from buzzledger.sources.tables import materialize, publish
+from buzzledger.sources.tables import materialize, publish, read_folders
 
 log = logging.getLogger(__name__)
 
@@ -59,39 +59,32 @@ class Watch:
 
     def passing(self, stamps: DataFrame, rejects: DataFrame) -> DataFrame:
         """The stamps of the runs that these rejects do not fail."""
-        if not self.profile.strict:
-            return stamps
         failed = rejects.select("run_id").distinct()
-        count, first = failed.selectExpr("count(*)", "min(run_id)").first()
-        if count:
-            log.error("Unreadable records failed %d runs, from run %d on; see the quarantine", count, first)
-        return stamps.join(failed, "run_id", "left_anti")
+        return stamps.join(failed, "run_id", "left_anti") if self.profile.strict else stamps
 
     def write_outputs(
         self, mentions: DataFrame, rejects: DataFrame, stamps: DataFrame, output: str, store: StoreTable
     ) -> DataFrame:
         """Write all that follows from the stored mentions of the stamped runs, and return their outcomes."""
-        spark, profile, passing = mentions.sparkSession, self.profile, self.passing(stamps, rejects)
-
-        def write_reports() -> DataFrame:
-            too_large = [] if profile.rows_per_mail else oversized_runs(mentions, self.display)
-            if too_large:
-                log.error("The reports of runs %s cannot fit one cell; write them in parts", sorted(too_large))
-            fits = ~F.col("run_id").isin(too_large)
-            inputs = (mentions.where(fits), passing.where(fits), self.display, profile.template, profile.rows_per_mail)
-            report = F.when(F.col("status") == "failed", "none").when(fits, "written").otherwise("too_large")
-            outcomes = run_outcomes(stamps, rejects, mentions, profile.strict).withColumn("report", report)
-            return run_together(
-                spark, lambda: store("outcomes", outcomes), lambda: store("reports", report_mails(*inputs))
-            )[0]
-
         return run_together(
-            spark,
-            write_reports,
+            mentions.sparkSession,
+            lambda: self.write_reports(mentions, rejects, stamps, store),
             lambda: store("quarantine", rejects),
-            lambda: export_csv(mentions, passing, f"{output}/csv", replacing=stamps),
+            lambda: export_csv(mentions, self.passing(stamps, rejects), f"{output}/csv", replacing=stamps),
         )[0]
 
+    def write_reports(self, mentions: DataFrame, rejects: DataFrame, stamps: DataFrame, store: StoreTable) -> DataFrame:
+        """Store and return the stamped runs' outcomes, and store the reports that these allow."""
+        profile = self.profile
+        outcomes = store("outcomes", report_outcomes(mentions, rejects, stamps, self.display, profile))
+        withheld = outcomes.where("report != 'written'").select("run_id")
+        if count := withheld.count():
+            log.error("%d runs failed or have a report that is too large; see the outcomes", count)
+            mentions = lookup_join(mentions, withheld, "run_id", "left_anti")
+            stamps = stamps.join(withheld, "run_id", "left_anti")
+        store("reports", report_mails(mentions, stamps, self.display, profile.template, profile.rows_per_mail))
+        return outcomes
+
 
 def run_snapshot(pages: DataFrame, output: str, watch: Watch) -> DataFrame:
     """Report every mention in the pages, whether or not it was reported before, and return these mentions.
@@ -169,11 +162,19 @@ def run_incremental(pages: DataFrame, ledger: str, output: str, watch: Watch) ->
     return state.mentions()
 
 
+def stored_mentions(spark: SparkSession, output: str) -> DataFrame:
+    """The mention table in the output folder of any monitor."""
+    return read_folders(spark, MENTION_SCHEMA, [f"{output}/mentions"])
+
+
+def stored_outcomes(spark: SparkSession, output: str) -> DataFrame:
+    """The outcome of every run in the output folder of any monitor."""
+    return read_folders(spark, OUTCOME_SCHEMA, [f"{output}/outcomes"])
+
+
 def report_in_parts(output: str, watch: Watch) -> DataFrame:
-    """Publish and return ``report_parts``: the reports that a monitor listed as too large, as several mails each."""
-    reader, profile = watch.runs.sparkSession.read, watch.profile
-    runs = reader.schema(OUTCOME_SCHEMA).parquet(f"{output}/outcomes").where("report = 'too_large'").select("run_id")
-    mentions = lookup_join(reader.schema(MENTION_SCHEMA).parquet(f"{output}/mentions"), runs, "run_id", "left_semi")
-    stamps, rows_per_mail = stamps_of(runs, watch.runs, profile), profile.rows_per_mail or ROWS_PER_MAIL
-    mails = report_mails(mentions, stamps, watch.display, profile.template, rows_per_mail)
+    """Publish and return ``report_parts``: the reports that a monitor listed as too large, in mails that fit."""
+    spark = watch.runs.sparkSession
+    stamps = stamps_of(stored_outcomes(spark, output).where("report = 'too_large'"), watch.runs, watch.profile)
+    mails = mails_within_limit(stored_mentions(spark, output), stamps, watch.display, watch.profile)
     return publish(mails, output, "report_parts")

@@ -16,6 +16,7 @@ from buzzledger.operators.ledger import ENTERING_RUN, LEDGER_SCHEMA, not_yet_see
 from buzzledger.operators.lexicon import Lexicon
 from buzzledger.operators.mentions import MENTION_SCHEMA, SIGHTING_COLUMNS, tag_sentiment
 from buzzledger.operators.ordering import ordering
+from buzzledger.operators.outcomes import OUTCOME_SCHEMA
 from buzzledger.operators.records import POSITION, REJECT_SCHEMA, rejected, valid
 from buzzledger.operators.report import MAIL_SCHEMA
 from buzzledger.operators.skew import lookup_join
@@ -27,7 +28,6 @@ from buzzledger.sources.tables import materialize
 log = logging.getLogger(__name__)
 
 PAGE_KEY_SCHEMA = "run_id bigint, page_no bigint"
-OUTCOME_SCHEMA = "run_id bigint, status string, rejects bigint, mentions bigint, report string"
 JOURNAL_SCHEMA = (
     "run_id bigint, closed_at timestamp_ntz, pages bigint, status string, "
     "rejects bigint, mentions bigint, ledger_size bigint"

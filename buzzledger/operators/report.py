@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from buzzledger.functions.text import escape_html, shorten, sql_string
 from buzzledger.operators.ordering import listing_order
 from buzzledger.operators.skew import fits_broadcast, hot_keys, lookup_join
-from buzzledger.profiles import ReportTemplate
+from buzzledger.profiles import MAX_CELL_BYTES, ReportTemplate
 
 TITLE_LENGTH = 50
 ROWS_PER_MAIL = 5000
@@ -18,8 +18,6 @@ MAIL_SCHEMA = (
 )
 # The rows of a very large run are first joined within blocks of this many positions of one page.
 BLOCK_POSITIONS = 1024
-# Spark holds no row of 2 GiB, and a section has its rows in two cells.
-MAX_CELL_BYTES = 1000 << 20
 # The column headings of a section, and the text of each row's link.
 HEADINGS = ("글번호", "제목", "댓글수", "조회수", "감성", "작성시간", "링크")
 LINK_TEXT = "바로가기"
@@ -63,12 +61,13 @@ def report_mails(
     stamps: DataFrame,
     display: DataFrame,
     template: ReportTemplate,
-    rows_per_mail: int | None = ROWS_PER_MAIL,
+    rows_per_mail: int | str | None = ROWS_PER_MAIL,
 ) -> DataFrame:
     """Each stamped run's report with its subject, continued in a further ``part`` after ``rows_per_mail`` rows.
 
     ``mentions`` counts the whole run; ``shown`` and ``brands`` describe the part. A run that fits one part gets
     the document of :func:`run_reports`, and no task ever holds more than a part. Without a limit, every run has one.
+    The limit may also be the name of a column of the mentions, which has one value for each run.
     """
     if rows_per_mail is None:
         bodies = _whole_bodies(mentions, display, template, mentions).withColumn("part", F.lit(1))
@@ -84,16 +83,24 @@ def report_mails(
     )
 
 
-def oversized_runs(mentions: DataFrame, display: DataFrame) -> list[int]:
-    """The runs whose report cannot fit one cell. Each has a gigabyte of rows, so they are few."""
+def section_sizes(mentions: DataFrame, display: DataFrame, template: ReportTemplate) -> DataFrame:
+    """Each run and brand with its ``mentions`` and, if the brand is displayed, the UTF-8 sizes within its section.
 
-    def beyond_limit(ranked: DataFrame) -> list[int]:
-        sizes = _rendered(ranked).groupBy("run_id").agg(F.sum(F.octet_length("rows_html")).alias("size"))
-        return [row.run_id for row in sizes.where(F.col("size") > MAX_CELL_BYTES).collect()]
+    Those are ``rows_bytes`` for all rows, ``longest_row``, and ``frame_bytes`` for the markup around them. Rows are
+    measured where they lie, so this also serves for a section that is too large to be built.
+    """
+    row = F.octet_length(_row_html()).cast("bigint")
+    tables = _titled(mentions).groupBy("run_id", "brand").agg(
+        F.expr("count(*) AS mentions"), F.sum(row).alias("rows_bytes"), F.max(row).alias("longest_row")
+    )
+    frame = F.octet_length(_section_html(F.lit(""), template)).alias("frame_bytes")
+    sizes = F.when(F.expr("display_rank IS NOT NULL"), F.struct("rows_bytes", "longest_row", frame))
+    return tables.join(display, "brand", "left").select("run_id", "brand", "mentions", F.inline(F.array(sizes)))
 
-    # Usually all runs fit even if every brand were displayed, which takes no join to find out.
-    doubtful = beyond_limit(mentions.withColumn("display_rank", F.lit(0)))
-    return doubtful and beyond_limit(_with_rank(mentions.where(F.col("run_id").isin(doubtful)), display))
+
+def header_sizes(stamps: DataFrame, template: ReportTemplate) -> DataFrame:
+    """Each stamped run with the ``header_bytes`` that precede the sections in its report, and in every part of it."""
+    return stamps.select("run_id", F.octet_length(_filled(template.header)).alias("header_bytes"))
 
 
 def _with_rank(mentions: DataFrame, display: DataFrame, how: str = "inner") -> DataFrame:
@@ -110,12 +117,24 @@ def row_blocks(rows: DataFrame) -> DataFrame:
 
 def _rendered(rows: DataFrame) -> DataFrame:
     """Each mention as a piece of ``rows_html`` at a ``place`` of its page. Without a display rank, that is null."""
+    row_html = F.when(F.expr("display_rank IS NOT NULL"), _row_html())
+    return _titled(rows).withColumns({"rows_html": row_html, "place": F.col("row_pos"), "mentions": F.lit(1)})
+
+
+def _titled(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("short_title", shorten("title", TITLE_LENGTH))
+
+
+def _row_html() -> Column:
     link = F.concat(F.lit('<a href="'), escape_html("link"), F.lit(f'">{LINK_TEXT}</a>'))
     texts = ("post_no", "short_title", "string(replies)", "string(views)", "sentiment", "posted_text")
-    cells = F.concat_ws("</td><td>", *map(escape_html, texts), link)
-    row_html = F.when(F.expr("display_rank IS NOT NULL"), F.concat(F.lit("<tr><td>"), cells, F.lit("</td></tr>")))
-    titled = rows.withColumn("short_title", shorten("title", TITLE_LENGTH))
-    return titled.withColumns({"rows_html": row_html, "place": F.col("row_pos"), "mentions": F.lit(1)})
+    return F.concat(F.lit("<tr><td>"), F.concat_ws("</td><td>", *map(escape_html, texts), link), F.lit("</td></tr>"))
+
+
+def _section_html(rows_html: Column, template: ReportTemplate) -> Column:
+    headings = "".join(f"<th>{heading}</th>" for heading in HEADINGS)
+    opening = F.lit(f"</h3>{template.table_start}<tr>{headings}</tr>")
+    return F.concat(F.lit("<h3>"), escape_html("brand"), opening, rows_html, F.lit("</table>"))
 
 
 def _joined_in_order() -> list[Column]:
@@ -138,11 +157,8 @@ def _pieces(rows: DataFrame, cell: Sequence[str], probe: DataFrame) -> DataFrame
 
 def _sections(pieces: DataFrame, keys: Sequence[str], template: ReportTemplate) -> DataFrame:
     """Mentions without a display rank are counted, but their section is null."""
-    headings = "".join(f"<th>{heading}</th>" for heading in HEADINGS)
-    opening = F.lit(f"</h3>{template.table_start}<tr>{headings}</tr>")
     tables = pieces.groupBy(*keys, "brand", "display_rank").agg(*_joined_in_order())
-    html = F.concat(F.lit("<h3>"), escape_html("brand"), opening, "rows_html", F.lit("</table>"))
-    return tables.withColumn("html", html)
+    return tables.withColumn("html", _section_html(F.col("rows_html"), template))
 
 
 def _whole_bodies(mentions: DataFrame, display: DataFrame, template: ReportTemplate, probe: DataFrame) -> DataFrame:

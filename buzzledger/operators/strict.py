@@ -49,12 +49,12 @@ def failed_runs(rejects: DataFrame, sighted: DataFrame, seen: DataFrame) -> Data
         earlier_count = count
 
 
-def run_outcomes(runs: DataFrame, rejects: DataFrame, mentions: DataFrame, strict: bool = True) -> DataFrame:
-    """Each run with its ``status`` and its numbers of rejects and mentions. If ``strict``, a reject fails it."""
+def run_outcomes(runs: DataFrame, rejects: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each run with its numbers of rejects and mentions, and its ``status``: 'failed' if it has a reject."""
     events = runs.selectExpr("run_id", "0 AS rejects", "0 AS mentions")
     events = events.union(rejects.selectExpr("run_id", "1", "0")).union(mentions.selectExpr("run_id", "0", "1"))
     return events.groupBy("run_id").agg(
-        F.expr(f"if({strict} AND sum(rejects) > 0, 'failed', 'ok') AS status"),
+        F.expr("if(sum(rejects) > 0, 'failed', 'ok') AS status"),
         F.expr("sum(rejects) AS rejects"),
         F.expr("sum(mentions) AS mentions"),
     )

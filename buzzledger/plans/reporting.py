@@ -1,8 +1,10 @@
 """What readers receive: CSV files, report rows and HTML reports."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from buzzledger.jobs.replay import new_mentions
+from buzzledger.jobs.replay import new_mentions, replay_reports
 from buzzledger.operators import report, runs
 from buzzledger.plans.archive import Archive
 from buzzledger.profiles import INCREMENTAL, SNAPSHOT, ReportTemplate
@@ -10,6 +12,9 @@ from buzzledger.sources.csv_export import export_csv, read_exported_records
 from buzzledger.sources.folders import output_folder
 from buzzledger.sources.tables import publish
 
+# About what one message to a team's chat may hold.
+MESSAGE_BYTES = 16 << 10
+
 
 def stamp_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's local file date, report date and as-of labels."""
@@ -52,6 +57,14 @@ def report_mails(spark: SparkSession, data_dir: str, output: str | None = None)
     return publish(mails, output_folder(spark, output, "mails"), "mails")
 
 
+def report_outcomes(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_report_bytes: int = MESSAGE_BYTES
+) -> DataFrame:
+    """Each run's rejects, new mentions and report size, and in how many messages of limited size the report goes."""
+    archive = Archive(spark, data_dir, replace(INCREMENTAL, max_report_bytes=max_report_bytes))
+    return replay_reports(archive.records, archive.seen, output_folder(spark, output, "outcomes"), archive.watch)
+
+
 def _report_inputs(archive: Archive) -> tuple[DataFrame, DataFrame, DataFrame, ReportTemplate]:
     mentions = new_mentions(archive.records, archive.seen, archive.brands, archive.sentiments, archive.profile)
     stored_runs = archive.table("crawl_runs").join(archive.records.select("run_id").distinct(), "run_id", "left_semi")

@@ -6,6 +6,8 @@ from dataclasses import dataclass, replace
 POSITIVE = "긍정"
 NEGATIVE = "부정"
 NEUTRAL = "중립"
+# Spark holds no row of 2 GiB, and a report's section has its rows in two cells.
+MAX_CELL_BYTES = 1000 << 20
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,8 @@ class Profile:
     """Settings of one monitor.
 
     ``aliases`` names its rows in the ``brand_aliases`` table. Under ``strict``, an unreadable record fails its
-    whole run. A run has one report, unless ``rows_per_mail`` asks for parts of that many rows.
+    whole run. A run has one report, unless ``rows_per_mail`` asks for parts of that many rows. A whole report beyond
+    ``max_report_bytes``, such as a mail server's limit, is not written but listed as too large.
     """
 
     aliases: str
@@ -85,12 +88,15 @@ class Profile:
     utc_offset_hours: int = 9
     strict: bool = False
     rows_per_mail: int | None = None
+    max_report_bytes: int = MAX_CELL_BYTES
     layout: Layout = BOARD_LAYOUT
     template: ReportTemplate = ReportTemplate()
 
     def __post_init__(self) -> None:
         if self.first_page > self.last_page:
             raise ValueError(f"The page range {self.first_page}-{self.last_page} is empty")
+        if not 0 < self.max_report_bytes <= MAX_CELL_BYTES:
+            raise ValueError(f"The limit for a report must lie between 1 and {MAX_CELL_BYTES} bytes")
 
     @property
     def pages(self) -> range:

@@ -131,11 +131,13 @@ def test_a_strict_rerun_leaves_a_failed_run_only_its_quarantine_and_outcome(spar
         assert_same_rows(spark.read.parquet(f"{output}/{table}").select("run_id"), [(run_id,)])
     assert [path.parent.name for path in output.glob("csv/*/*/*.csv")] == ["run_id=1"]
     outcomes = spark.read.parquet(f"{output}/outcomes").drop("run_range")
-    assert_same_rows(outcomes, [(1, "ok", 0, 1, "written"), (3, "failed", 1, 0, "none")])
+    size = len(spark.read.parquet(f"{output}/reports").first().html.encode())
+    assert_same_rows(outcomes, [(1, "ok", 0, 1, "written", size), (3, "failed", 1, 0, "none", None)])
 
 
 def test_an_oversized_report_fails_alone_and_can_follow_in_parts(spark, watch, ledger, tmp_path, monkeypatch):
     monkeypatch.setattr("buzzledger.operators.report.MAX_CELL_BYTES", 400)
+    watch = replace(watch, profile=replace(INCREMENTAL, max_report_bytes=800))
     posts, output = [(str(200 + at), "디올") for at in range(5)], tmp_path / "out"
     pages = stored_pages(spark, tmp_path, [page(1, 1, ("1", "맥")), page(2, 1, *posts), page(3, 1, *posts, ("3", "맥"))])
     with settings(spark, {limits.MAX_GROUP_ROWS: 2}):
