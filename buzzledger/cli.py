@@ -15,6 +15,7 @@ from buzzledger.analytics.layout_drift import fallback_candidates, suggested_fal
 from buzzledger.functions.text import decode_utf8
 from buzzledger.jobs import monitor as monitors
 from buzzledger.jobs.erasure import Publication
+from buzzledger.jobs.export_audit import restore_monitor_exports
 from buzzledger.jobs.ingest import PageStore, import_exports
 from buzzledger.jobs.monitor import Watch, run_incremental, run_snapshot
 from buzzledger.jobs.repair import ReportedMentions
@@ -71,6 +72,12 @@ def report_parts(spark: SparkSession, args: Arguments) -> None:
     monitors.report_in_parts(args.output, _watch(spark, args))
 
 
+def restore_csv(spark: SparkSession, args: Arguments) -> None:
+    """Compare a monitor's CSV files with its mention table, and write the missing, misdated and stale ones again."""
+    audit = restore_monitor_exports(args.output, _watch(spark, args), args.dry_run)
+    audit.groupBy("finding").count().show()
+
+
 def repair(spark: SparkSession, args: Arguments) -> None:
     """Correct a copy of a monitor's mentions and ledger by fallback selectors, by default those the pages suggest."""
     if folders.qualified(spark, args.output) == folders.qualified(spark, args.monitor):
@@ -166,6 +173,7 @@ def build_parser() -> argparse.ArgumentParser:
     monitor = options(watch)
     monitor.add_argument("--strict", action="store_true", help="let an unreadable record fail its whole run")
     monitor.add_argument("--rows-per-mail", type=int, help="continue a report in a further part after so many rows")
+    monitor.add_argument("--max-report-bytes", type=int, help="list a larger report instead of writing it")
     monitor.add_argument("--base-url", help="the site's origin, which is put before each href")
     monitor.add_argument("--template", type=_template, help="JSON file with the report's wording and styling")
     monitor.add_argument(
@@ -189,6 +197,7 @@ def build_parser() -> argparse.ArgumentParser:
     alone.add_argument("--deadline-minutes", type=int, default=DEADLINE_MINUTES, help="from a run's first page on")
     alone.add_argument("--close-before", type=_utc_time, metavar="TIME", help="also close runs due before it, or 'now'")
     command(report_parts, monitor)
+    command(restore_csv, watch).add_argument("--dry-run", action="store_true", help="only store and show the findings")
     command(repair, pages, monitor).add_argument("--monitor", required=True, help="output folder of the monitor")
     command(erase, monitor).add_argument("--posts", required=True, help="text file with a post number on each line")
     command(export_ledger, job)

@@ -4,6 +4,8 @@ Commas separate fields, and LF or CRLF ends a record. A field that starts with a
 line breaks and doubled quotes; left unclosed, it runs to the end of the text.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,3 +32,14 @@ def unquote(field: Column) -> Column:
     quoted = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
     inside = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, quoted, 2))).otherwise(field)
+
+
+def join_fields(columns: Sequence[str]) -> Column:
+    """The record of these columns. A field is quoted only if it holds a comma, a quote or a line break."""
+
+    def field(name: str) -> Column:
+        text = F.coalesce(F.col(name).cast("string"), F.lit(""))
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(r'[,"\r\n]'), quoted).otherwise(text)
+
+    return F.concat_ws(",", *map(field, columns))
