@@ -16,7 +16,7 @@ from buzzledger.functions.text import decode_utf8
 from buzzledger.jobs import monitor as monitors
 from buzzledger.jobs.erasure import Publication
 from buzzledger.jobs.export_audit import restore_monitor_exports
-from buzzledger.jobs.ingest import PageStore, import_exports
+from buzzledger.jobs.ingest import PageStore, import_export_folder, import_exports
 from buzzledger.jobs.monitor import Watch, run_incremental, run_snapshot
 from buzzledger.jobs.repair import ReportedMentions
 from buzzledger.jobs.reporting_state import ReportingState
@@ -29,7 +29,7 @@ from buzzledger.profiles import INCREMENTAL, PROFILES, SNAPSHOT, Profile, Report
 from buzzledger.session import build_session
 from buzzledger.sources import cosmetics, folders, schemas
 from buzzledger.sources.csv_export import download_name
-from buzzledger.sources.drop_folder import HIDDEN_PATH, read_files
+from buzzledger.sources.drop_folder import HIDDEN_PATH, is_table, read_files
 from buzzledger.sources.ledger_text import load_seen, save_seen
 from buzzledger.sources.pages import PAGE_FORMATS, scan_pages
 from buzzledger.sources.tables import publish
@@ -131,6 +131,9 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
 
 def import_csv(spark: SparkSession, args: Arguments) -> None:
     """Load dated CSV exports into a mention table."""
+    if not is_table(args.files):
+        import_export_folder(spark, args.files, args.output)
+        return
     files = read_files(spark, args.files, schemas.EXPORT_FILES)
     visible = files.where(~files.path.rlike(HIDDEN_PATH))
     import_exports(visible.select(download_name("path"), decode_utf8("content")).toDF("path", "content"), args.output)

@@ -22,6 +22,11 @@ def split_records(content: Column | str) -> Column:
     return F.regexp_extract_all(content, F.lit(record), 1)
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that begins a record leaves its last field open, so that the record goes on in the next line."""
+    return line.contains('"') & line.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
+
+
 def split_fields(record: Column | str) -> Column:
     """The fields of a record, still quoted."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_FIELD})"), 1)

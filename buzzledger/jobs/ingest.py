@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from buzzledger.jobs.together import run_together
 from buzzledger.operators.extract import PAGE_KEY
 from buzzledger.profiles import Profile
-from buzzledger.sources.csv_archive import parse_exports, with_export_date
+from buzzledger.sources.csv_archive import parse_exports, type_records, with_export_date
+from buzzledger.sources.csv_export import download_name
+from buzzledger.sources.csv_lines import read_records
+from buzzledger.sources.drop_folder import HIDDEN_PATH, read_folder
 from buzzledger.sources.pages import UPLOAD_SCHEMA, newest_pages, page_table, with_page_key
 from buzzledger.sources.state import BatchLog
 from buzzledger.sources.tables import materialize, replace_rows
@@ -55,7 +58,21 @@ def import_exports(files: DataFrame, output: str) -> DataFrame:
     Good records go to the table ``mentions`` and damaged ones, with their text, to ``quarantine``. Both are
     partitioned by export date. A file that is imported again replaces its own rows.
     """
-    records = materialize(parse_exports(files))
+    return _store_exports(parse_exports(files), files, output)
+
+
+def import_export_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """:func:`import_exports` for the visible files under a folder, which may have any size.
+
+    A monitor's own files go by their download names, so those of a run that was exported again replace their rows too.
+    """
+    files = read_folder(spark, folder).where(~F.col("path").rlike(HIDDEN_PATH))
+    records = read_records(spark, folder).withColumn("path", download_name("path"))
+    return _store_exports(type_records(records), files.withColumn("path", download_name("path")), output)
+
+
+def _store_exports(typed: DataFrame, files: DataFrame, output: str) -> DataFrame:
+    records = materialize(typed)
     scope, place = with_export_date(files.select("path")), ("path", "record_no")
     good = records.where("ok").drop("ok", "record")
     damaged = records.where("NOT ok").select(*place, "export_date", "record")

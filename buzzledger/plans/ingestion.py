@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buzzledger.jobs.ingest import PageStore, import_exports
+from buzzledger.jobs.ingest import PageStore, import_export_folder, import_exports
 from buzzledger.jobs.post_tables import PostState, brand_changes, mention_table, merge_brand_changes
 from buzzledger.operators import extract
 from buzzledger.operators.mentions import tag_brand, tag_sentiment
@@ -31,9 +31,14 @@ def ingest_page_files(
     return store.summary()
 
 
-def import_csv_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every record of the archived CSV exports, typed, or marked as damaged and set aside."""
-    return import_exports(Archive(spark, data_dir).table("export_files"), output_folder(spark, output, "exports"))
+def import_csv_archive(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: str | None = None
+) -> DataFrame:
+    """Every record of the table of CSV exports or of a folder of files, typed, or marked as damaged and set aside."""
+    output = output_folder(spark, output, "exports")
+    if files:
+        return import_export_folder(spark, files, output)
+    return import_exports(Archive(spark, data_dir).table("export_files"), output)
 
 
 def extract_records(

@@ -22,17 +22,19 @@ def with_export_date(files: DataFrame) -> DataFrame:
 
 
 def parse_exports(files: DataFrame) -> DataFrame:
+    """:func:`type_records` for a table that has each file's ``path`` and its whole ``content``."""
+    records = F.posexplode(split_records("content")).alias("record_no", "record")
+    return type_records(use_all_cores(files).select("path", records))
+
+
+def type_records(records: DataFrame) -> DataFrame:
     """One row per record after a file's header, with its ``record_no``, its text and whether it is ``ok``.
 
     A record is ok if it has exactly the fields of ``EXPORT_SCHEMA`` and its counts are integers. Otherwise all its
     fields are null. Spark's CSV reader does not serve here: it neither numbers records nor keeps their exact text.
     """
     schema = StructType.fromDDL(EXPORT_SCHEMA)
-    records = (
-        with_export_date(use_all_cores(files))
-        .select("path", "export_date", F.posexplode(split_records("content")).alias("record_no", "record"))
-        .where("record_no > 0")
-    )
+    records = with_export_date(records.where("record_no > 0"))
     values = {
         field.name: parse_integer(f"get(fields, {at})", padded=False)
         if field.dataType == LongType()

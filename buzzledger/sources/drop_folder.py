@@ -16,10 +16,13 @@ HIDDEN_PATH = r"(^|/)[._]|\._COPYING_(/|$)"
 LISTING_THREADS = 16
 
 
+def is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A row per file, from a folder of files or from a ``.parquet`` table that has this schema."""
-    is_table = path.rstrip("/").endswith(".parquet")
-    return spark.read.schema(schema).parquet(path) if is_table else read_folder(spark, path)
+    return spark.read.schema(schema).parquet(path) if is_table(path) else read_folder(spark, path)
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,8 +33,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     a stray. So those are added by name, a hidden one with null content.
     """
     root = folders.qualified(spark, folder).rstrip("/") + "/"
-    reader = spark.read.options(recursiveFileLookup=True, **folders.NO_CHECKSUM_FILES)
-    scanned = reader.load(re.sub(r"[][{}*?\\]", r"\\\g<0>", root), "binaryFile").selectExpr(
+    scanned = _scan(spark, root, "binaryFile").selectExpr(
         f"substring(path, {len(root) + 1}) AS path", "unix_millis(modificationTime) AS modified_ms", "content"
     )
     visible = scanned.where(~F.col("path").rlike(HIDDEN_PATH))
@@ -42,6 +44,27 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return visible.union(others).selectExpr("path", modified_at, "content")
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line of the visible files under the folder as ``value``, with the file's relative ``path`` and its size.
+
+    Only LF ends a line. A large file is read by many tasks, and ``split`` and then ``line`` put its lines in order.
+    """
+    root = folders.qualified(spark, folder).rstrip("/") + "/"
+    lines = _scan(spark, root, "text", lineSep="\n").selectExpr(
+        f"substring(url_decode(replace(_metadata.file_path, '+', '%2B')), {len(root) + 1}) AS path",
+        "_metadata.file_size",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS line",
+        "value",
+    )
+    return lines.where(~F.col("path").rlike(HIDDEN_PATH))
+
+
+def _scan(spark: SparkSession, root: str, file_format: str, **options: str) -> DataFrame:
+    reader = spark.read.options(recursiveFileLookup=True, **options, **folders.NO_CHECKSUM_FILES)
+    return reader.load(re.sub(r"[][{}*?\\]", r"\\\g<0>", root), file_format)
+
+
 def _passed_over(spark: SparkSession, root: str, counts: dict[str, int]) -> Iterator[dict]:
     """The empty and hidden files. A folder is looked into only if it holds more than the scan has ``counts`` for."""
 
