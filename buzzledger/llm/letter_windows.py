@@ -1,6 +1,7 @@
 """The stretches of a text's letters that a toxicity model looks at: its words, and windows that cut across them."""
 
 from collections.abc import Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -82,9 +83,9 @@ def _along_runs(letters: Letters) -> tuple[np.ndarray, np.ndarray]:
 
 def _across_runs(letters: Letters, insults: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     reach = np.zeros(len(letters.runs) - 1, np.int64)
-    for width, lengths in _lengths_by_opening(insults).items():
-        for shape in OPENINGS:
-            reach = np.maximum(reach, lengths[_hashes(letters.points, letters.runs[:-1], shape[:width])])
+    for width, lengths in _lengths_by_opening(tuple(insults)).items():
+        for shape in {opening[:width] for opening in OPENINGS}:
+            reach = np.maximum(reach, lengths.take(_hashes(letters.points, letters.runs[:-1], shape)))
     first = np.flatnonzero(reach)
     starts = letters.runs[first]
     text_ends = letters.texts[_owners(letters.texts, starts) + 1]
@@ -94,28 +95,29 @@ def _across_runs(letters: Letters, insults: Sequence[str]) -> tuple[np.ndarray,
 
 
 def _inside_runs(letters: Letters, insults: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    reach, everywhere = np.zeros(len(letters.points), np.uint8), np.arange(len(letters.points))
-    for width, lengths in _lengths_by_opening(insults).items():
-        reach = np.maximum(reach, lengths[_hashes(letters.points, everywhere, range(width))])
+    reach, everywhere = np.zeros(len(letters.points), np.uint8), slice(len(letters.points))
+    for width, lengths in _lengths_by_opening(tuple(insults)).items():
+        reach = np.maximum(reach, lengths.take(_hashes(letters.points, everywhere, range(width))))
     starts = np.flatnonzero(reach)
     return starts, np.minimum(starts + reach[starts], letters.runs[_owners(letters.runs, starts) + 1])
 
 
-def _lengths_by_opening(insults: Sequence[str]) -> dict[int, np.ndarray]:
+@lru_cache(maxsize=4)
+def _lengths_by_opening(insults: tuple[str, ...]) -> dict[int, np.ndarray]:
     """For each width of an opening, a table from its hash to the length of the longest insult that has it."""
     tables: dict[int, np.ndarray] = {}
     for insult in sorted(insults, key=len):
         opening = np.array([ord(letter) for letter in insult[: len(OPENINGS[0])]], np.uint32)
         if len(opening) not in tables:
             tables[len(opening)] = np.zeros(1 << OPENING_BITS, np.uint8)
-        tables[len(opening)][_hashes(opening, np.zeros(1, np.int64), range(len(opening)))] = len(insult)
+        tables[len(opening)][_hashes(opening, slice(1), range(len(opening)))] = len(insult)
     return tables
 
 
-def _hashes(points: np.ndarray, starts: np.ndarray, shape: Sequence[int]) -> np.ndarray:
-    hashed, padded = np.zeros(len(starts), np.uint32), np.pad(points, (0, max(shape) + 1))
+def _hashes(points: np.ndarray, starts: np.ndarray | slice, shape: Sequence[int]) -> np.ndarray:
+    hashed, padded = np.uint32(0), np.append(points, np.zeros(max(shape) + 1, np.uint32))
     for step in shape:
-        hashed = (hashed + padded[step:].take(starts)) * np.uint32(0x9E3779B1)
+        hashed = (hashed + padded[step:][starts]) * np.uint32(0x9E3779B1)
     return hashed >> 32 - OPENING_BITS
 
 

@@ -16,6 +16,7 @@ FEATURE_BITS = 21
 GAP_BITS = 4
 WORDS_PER_STEP = 1024
 NEWTON_STEPS = 30
+REMEMBERED_WORDS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -87,6 +88,24 @@ class KernelMachine:
         return table
 
 
+class MarginMemory:
+    """A machine's margins, which are kept for the first ``capacity`` words met. Common words are soon among those."""
+
+    def __init__(self, machine: KernelMachine, capacity: int = REMEMBERED_WORDS):
+        self.machine, self.capacity = machine, capacity
+        self.words, self._margins = pa.array([], pa.string()), np.empty(0)
+
+    def margins(self, words: pa.Array) -> np.ndarray:
+        places = pc.index_in(words, self.words)
+        is_new = np.asarray(places.is_null())
+        new_words, found = words.filter(is_new), np.empty(len(words))
+        found[~is_new], found[is_new] = self._margins[places.drop_null().to_numpy()], self.machine.margins(new_words)
+        if room := self.capacity - len(self.words):
+            self.words = pa.concat_arrays([self.words, new_words[:room]])
+            self._margins = np.append(self._margins, found[is_new][:room])
+        return found
+
+
 def fit_machine(
     kernel: SubsequenceKernel, landmarks: pa.Array, words: pa.Array, signs: np.ndarray, costs: np.ndarray
 ) -> KernelMachine:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from buzzledger.llm.frames import add_fields, batch_function, struct_of, whole_text
 from buzzledger.llm.letter_windows import read_words
-from buzzledger.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
+from buzzledger.llm.string_kernel import KernelMachine, MarginMemory, SubsequenceKernel, fit_machine
 from buzzledger.llm.suspect_words import best_places, label_sentences, suspicion
 from buzzledger.llm.training_sample import sample_texts, text_keys
 
@@ -61,10 +61,14 @@ class ToxicityModel:
         landmarks = pa.array(self.machine.landmarks, pa.string())
         return landmarks.filter(self.machine.margins(landmarks) > 0).to_pylist()
 
+    @cached_property
+    def _memory(self) -> MarginMemory:
+        return MarginMemory(self.machine)
+
     def worst_words(self, texts: pa.Array) -> tuple[np.ndarray, list[pa.Array]]:
         """The highest margins of each text in falling order, and their words. Windows that start alike count once."""
         words = read_words(texts, self.insults, [word for word in self.insults if word not in self.harmless_parts])
-        margins = self.machine.margins(words.vocabulary)[words.codes] - HIDING_COST * words.is_hidden
+        margins = self._memory.margins(words.vocabulary)[words.codes] - HIDING_COST * words.is_hidden
         shape = (len(self.calibration) - 1, len(texts))
         highest, codes = np.full(shape, CLEAN_MARGIN), np.full(shape, -1)
         for place in range(len(highest)):
@@ -109,7 +113,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     """Add ``score``, from 0 to 1, of each whole text; ``predicted``, 1 from 0.5 on; and its worst word, ``witness``.
 
     A text without letters, a null or empty one included, has score 0 and no witness. An empty table gives no rows.
-    It needs no shuffle, and a word is scored once per batch.
+    It needs no shuffle, and a common word is scored once per task.
     """
     score = batch_function(model.score, "score double, predicted int, witness string", SLICE_BYTES)
     return add_fields(docs, score(whole_text(text_col)))

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from buzzledger.llm import queries, recipe
-from buzzledger.llm.string_kernel import SubsequenceKernel, fit_machine
+from buzzledger.llm.string_kernel import MarginMemory, SubsequenceKernel, fit_machine
 from buzzledger.llm.suspect_words import label_sentences
 from buzzledger.llm.toxicity import HIDING_COST, MachineSettings, ToxicityModel, train_on_sentences, train_on_texts
 from buzzledger.llm.training_sample import sample_texts, text_keys
@@ -125,6 +125,15 @@ def test_gaps_and_inserted_characters_are_tolerated(model, insult):
     assert predictions(model, [sentence(999, insult), sentence(999)]) == [1, 0]
 
 
+@pytest.mark.parametrize("capacity", [0, 3, 100])
+def test_remembered_margins_are_the_machines_own_and_keep_their_bound(model, capacity):
+    memory = MarginMemory(model.machine, capacity)
+    for some in ([], WORDS[:2], [*INSULTS, *WORDS], WORDS[::-1]):
+        words = pa.array(some, pa.string())
+        assert memory.margins(words).tolist() == model.machine.margins(words).tolist()
+    assert len(memory.words) == min(capacity, len(INSULTS) + len(WORDS))
+
+
 def test_an_insult_is_found_wherever_it_stands(model):
     long = prose(7, 100_000)
     texts = [long, f"{long} dimwit", "kalo" * 20 + "nincompoop" + "mira" * 20, "d i m", "w i t", "한국어 русский", "1", ""]
