@@ -106,7 +106,10 @@ def fit_toxicity_model(
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("boolean").alias("label")).dropna()
     labelled = text_keys(texts, "id").distinct().join(known.groupBy("id").agg(F.max("label").alias("label")), "id")
     sample = sample_texts(texts, labelled, max_rows, max_bytes)
-    return train_on_texts(sample["text"].combine_chunks(), sample["label"].to_numpy(), settings)
+    model = train_on_texts(sample["text"].combine_chunks(), sample["label"].to_numpy(), settings)
+    # Spark's driver would otherwise hold the training's working memory for the rest of the application.
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
