@@ -9,6 +9,7 @@ from buzzledger.operators.lexicon import Lexicon
 from buzzledger.operators.mentions import tag_brand
 from buzzledger.operators.ordering import ordering
 from buzzledger.operators.records import POSITION, numbered
+from buzzledger.operators.runs import join_runs
 from buzzledger.operators.skew import first_row, lookup_join
 from buzzledger.sources.tables import materialize
 
@@ -37,8 +38,9 @@ def view_rates(sighted: DataFrame, runs: DataFrame, records: DataFrame) -> DataF
     ``records`` are those that the sightings came from. They are only sampled for posts listed very often.
     """
     times = runs.select("run_id", epoch_seconds("run_ts").alias("moment"))
-    readings = first_row(numbered(sighted).join(times, "run_id"), ["post_no", "moment"], POSITION, ["brand", "views"])
-    by_time = ordering(numbered(records).join(times, "run_id"), ["post_no"], ["moment"])
+    timed = join_runs(numbered(sighted), times, probe=records)
+    readings = first_row(timed, ["post_no", "moment"], POSITION, ["brand", "views"])
+    by_time = ordering(join_runs(numbered(records), times), ["post_no"], ["moment"])
     steps = (
         by_time.previous(readings, "moment", "views")
         .where("previous IS NOT NULL")

@@ -9,6 +9,7 @@ from buzzledger.functions.clock import seconds_between
 from buzzledger.functions.columns import constants
 from buzzledger.operators.posts import first_sighting, with_posted_time
 from buzzledger.operators.records import POSITION, numbered
+from buzzledger.operators.runs import join_runs
 from buzzledger.operators.skew import lookup_join
 from buzzledger.sources.tables import materialize
 
@@ -33,7 +34,7 @@ FEATURES = {
 def next_day_examples(sighted: DataFrame, runs: DataFrame) -> DataFrame:
     """Each post's first sighting with its ``actual_views`` a day later. The last days are marked as ``holdout``."""
     columns = ("local_ts", "views", "replies", "posted_text")
-    readings = materialize(numbered(sighted).join(runs, "run_id").selectExpr(*POSITION, "post_no", *columns))
+    readings = materialize(join_runs(numbered(sighted), runs).selectExpr(*POSITION, "post_no", *columns))
     firsts = first_sighting(readings, *columns).selectExpr("post_no", f"struct({', '.join(columns)}) AS first")
     earliest, latest = (f"first.local_ts + INTERVAL {hours} HOURS" for hours in NEXT_DAY_HOURS)
     next_day = lookup_join(readings, firsts, "post_no").where(f"local_ts BETWEEN {earliest} AND {latest}")

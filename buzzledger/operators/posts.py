@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzzledger.operators.records import POSITION, numbered
+from buzzledger.operators.runs import join_runs
 from buzzledger.operators.skew import first_row, last_row
 
 BY_POSITION = f"struct({', '.join(POSITION)})"
@@ -52,6 +53,6 @@ def with_posted_time(records: DataFrame) -> DataFrame:
 
 def posted_times(records: DataFrame, runs: DataFrame) -> DataFrame:
     """One local posting time per numbered post: its first clock time, or else its first readable date."""
-    read = with_posted_time(numbered(records).join(runs, "run_id"))
+    read = with_posted_time(join_runs(numbered(records), runs))
     finest_first = "array_position(array('minute', 'day', 'none'), grain)"
     return first_row(read, ["post_no"], [finest_first, *POSITION], ["posted_local", "grain"])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buzzledger.functions.clock import local_time, minute_text
+from buzzledger.operators.skew import is_broadcast, lookup_join
 from buzzledger.profiles import Profile
 
 UNKNOWN_DATE = "unknown"
@@ -15,6 +16,14 @@ def with_local_time(runs: DataFrame, profile: Profile) -> DataFrame:
     return runs.withColumns({"local_ts": local, "local_day": local.cast("date")})
 
 
+def join_runs(rows: DataFrame, runs: DataFrame, how: str = "inner", probe: DataFrame | None = None) -> DataFrame:
+    """Join rows to a table with one row per ``run_id``.
+
+    That table grows with the data. Once it is too large to broadcast, the rows of an oversized run are salted.
+    """
+    return rows.join(runs, "run_id", how) if is_broadcast(runs) else lookup_join(rows, runs, "run_id", how, probe)
+
+
 def stamp_runs(runs: DataFrame, profile: Profile, as_of: str = "as_of") -> DataFrame:
     """Add the ``date_key`` for file names, the ``report_date`` and the as-of label."""
     local = local_time("run_ts", profile.utc_offset_hours)

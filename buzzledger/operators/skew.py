@@ -38,6 +38,18 @@ def lookup_join(
     return salted_join(rows, lookup, key, [row[key] for row in hot_keys(rows if probe is None else probe, [key])], how)
 
 
+def lookup_join_on(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", probe: DataFrame | None = None
+) -> DataFrame:
+    """:func:`lookup_join` on several columns. As in any join, a null in one of them matches nothing."""
+
+    def keyed(table: DataFrame) -> DataFrame:
+        return table.withColumn("_key", F.to_json(F.array(*(F.col(key).cast("string") for key in keys))))
+
+    values = keyed(lookup.dropna(subset=list(keys))).drop(*keys)
+    return lookup_join(keyed(rows), values, "_key", how, keyed(rows if probe is None else probe)).drop("_key")
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how: str = "inner") -> DataFrame:
     """:func:`lookup_join` for ``hot`` keys that are already known."""
     if not hot:
@@ -81,6 +93,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= limits.max_broadcast_bytes(table.sparkSession)
 
 
+def is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark will broadcast the table in a join, by the size of its files. Asking runs no job."""
+    return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread an input that is too small to have a split for every core. A larger one is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -11,7 +11,7 @@ from buzzledger.operators.lexicon import Lexicon
 from buzzledger.operators.mentions import select_mentions, sightings, tag_sentiment
 from buzzledger.operators.posts import first_sighting, first_titles, last_sighting
 from buzzledger.operators.records import in_page_range, typed_records
-from buzzledger.operators.runs import with_local_time
+from buzzledger.operators.runs import join_runs, with_local_time
 from buzzledger.profiles import INCREMENTAL, Profile
 from buzzledger.sources import schemas
 
@@ -38,7 +38,7 @@ class Archive:
 
     @cached_property
     def runs(self) -> DataFrame:
-        """The runs with their local time and day. They grow with the data, so Spark decides how to join them."""
+        """The runs with their local time and day."""
         return with_local_time(self.table("crawl_runs"), self.profile)
 
     @cached_property
@@ -87,4 +87,4 @@ class Archive:
 
     def with_run(self, rows: DataFrame) -> DataFrame:
         """The rows of registered runs, with their run's board and times."""
-        return rows.join(self.runs, "run_id")
+        return join_runs(rows, self.runs, probe=self.records)

@@ -19,7 +19,7 @@ from buzzledger.operators.lexicon import Lexicon
 from buzzledger.operators.mentions import sightings, tag_sentiment
 from buzzledger.operators.records import POSITION, numbered
 from buzzledger.operators.runs import with_local_time
-from buzzledger.operators.skew import lookup_join
+from buzzledger.operators.skew import lookup_join, lookup_join_on
 from buzzledger.profiles import NEGATIVE, POSITIVE, Profile
 from buzzledger.sources import schemas
 from buzzledger.sources.folders import scratch_scope
@@ -278,7 +278,7 @@ class BuzzEpisodes(DatedTracker):
         starts = earliest.union(reopened.select(*pair, "first_ts")).groupBy(pair).agg(F.expr("min(since) AS since"))
         starts = materialize(starts)
         recent = self.sightings.read().where(F.col("run_ts") >= constants(starts, "min(since)")[0])
-        episodes = self._episodes(recent.join(starts, pair).where("run_ts >= since"))
+        episodes = self._episodes(lookup_join_on(recent, starts, pair).where("run_ts >= since"))
         self.episodes.apply(materialize(episodes), batch, replacing=reopened)
 
     def _episodes(self, sighted: DataFrame) -> DataFrame:
@@ -289,7 +289,7 @@ class BuzzEpisodes(DatedTracker):
         in_order = "OVER (PARTITION BY board, brand ORDER BY slot)"
         continues = f"opens <= lag(closes) {in_order} + INTERVAL {self.gap_hours} HOURS"
         starts = spans.selectExpr(*slot, f"if({continues}, NULL, opens) AS start")
-        members = slotted.join(starts.selectExpr(*slot, f"max(start) {in_order} AS first_ts"), slot)
+        members = lookup_join_on(slotted, starts.selectExpr(*slot, f"max(start) {in_order} AS first_ts"), slot)
         return members.groupBy(*self.PAIR, "first_ts").agg(
             F.expr("max(run_ts) AS last_ts"),
             F.expr("count(*) AS sightings"),

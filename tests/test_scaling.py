@@ -12,7 +12,8 @@ from buzzledger.operators.graphs import connected_components, page_rank
 from buzzledger.operators.mentions import MENTION_FIELDS, findings
 from buzzledger.operators.ordering import ordering
 from buzzledger.operators.report import row_blocks
-from buzzledger.operators.skew import hot_keys, lookup_join
+from buzzledger.operators.runs import join_runs
+from buzzledger.operators.skew import hot_keys, lookup_join, lookup_join_on
 from buzzledger.plans.archive import Archive
 from buzzledger.plans.catalog import QUERIES
 from buzzledger.sources.tables import materialize
@@ -50,6 +51,23 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_join(skewed):
     assert max(sizes) < 180_000
 
 
+def test_an_oversized_run_is_salted_once_the_runs_outgrow_a_broadcast(spark, skewed, plan_of):
+    rows, runs = skewed.withColumnRenamed("key", "run_id"), spark.range(-1, 1000).toDF("run_id")
+    plan = plan_of(join_runs(rows, runs))
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+    with settings(spark, SHUFFLED_JOINS):
+        sizes = [row["count"] for row in join_runs(rows, runs).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 900_000 and max(sizes) < 180_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_salted_join_on_several_columns_equals_a_plain_one(spark, tight_limits, how):
+    keys, pairs = ["board", "brand"], [("a,b", "c"), ("a", "b,c"), ("a", None), ("a", "null"), ("", "")]
+    rows = spark.createDataFrame([*pairs, ("x", "y"), *[pairs[0]] * 50], keys)
+    lookup = spark.createDataFrame([(*pair, at) for at, pair in enumerate(pairs)], [*keys, "at"])
+    assert_same_rows(lookup_join_on(rows, lookup, keys, how), rows.join(lookup, keys, how))
+
+
 def test_exact_copies_from_many_input_partitions_do_not_meet_in_one_task(spark):
     sizes = task_sizes(spark.range(900_000, numPartitions=100).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key"))
     assert sum(sizes) == 900_000
