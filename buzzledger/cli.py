@@ -20,6 +20,7 @@ from buzzledger.jobs.ingest import PageStore, import_export_folder, import_expor
 from buzzledger.jobs.monitor import Watch, run_incremental, run_snapshot
 from buzzledger.jobs.repair import ReportedMentions
 from buzzledger.jobs.reporting_state import ReportingState
+from buzzledger.jobs.supplement import Supplements
 from buzzledger.operators.ledger import merge_seen
 from buzzledger.operators.lexicon import Lexicon
 from buzzledger.operators.records import with_post_number
@@ -67,6 +68,16 @@ def unattended(spark: SparkSession, args: Arguments) -> None:
     monitor.journal().orderBy("closed_at", ascending=False).show(truncate=False)
 
 
+def supplement(spark: SparkSession, args: Arguments) -> None:
+    """Report what a monitor's finished runs missed on the pages, and enter it in the monitor's ledger."""
+    watch = _watch(spark, args)
+    supplements = Supplements(args.output, watch)
+    if not supplements.state.has_started():
+        raise SystemExit("A supplement needs the output folder of a monitor that keeps a ledger")
+    supplements.issue(scan_pages(spark, args.pages, args.pages_format, watch.profile))
+    supplements.read().groupBy("cause").count().show()
+
+
 def report_parts(spark: SparkSession, args: Arguments) -> None:
     """Write, in parts, the reports that a monitor listed as too large."""
     monitors.report_in_parts(args.output, _watch(spark, args))
@@ -199,6 +210,7 @@ def build_parser() -> argparse.ArgumentParser:
     alone = command(unattended, inbox, ledger, monitor)
     alone.add_argument("--deadline-minutes", type=int, default=DEADLINE_MINUTES, help="from a run's first page on")
     alone.add_argument("--close-before", type=_utc_time, metavar="TIME", help="also close runs due before it, or 'now'")
+    command(supplement, pages, monitor)
     command(report_parts, monitor)
     command(restore_csv, watch).add_argument("--dry-run", action="store_true", help="only store and show the findings")
     command(repair, pages, monitor).add_argument("--monitor", required=True, help="output folder of the monitor")

@@ -37,12 +37,18 @@ ID_BLOCK = "hash(left(post_no, length(post_no) - 3)) AS id_block"
 MAX_PUSHED_BLOCKS = 20_000
 
 
+def in_blocks(entries: DataFrame) -> DataFrame:
+    """Ledger entries as they are stored: with the block of their id, and sorted by it."""
+    return entries.selectExpr("*", ID_BLOCK).sortWithinPartitions("id_block")
+
+
 class ReportingState:
     """The ledger, the pages of finished runs, and the mentions, rejects, reports and outcomes of those runs."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         self.ledger_log = BatchLog(spark, f"{folder}/ledger", f"{LEDGER_SCHEMA}, id_block int")
+        self.supplement_log = BatchLog(spark, f"{folder}/supplements/ledger", self.ledger_log.schema)
         self.page_log = BatchLog(spark, f"{folder}/handled_pages", PAGE_KEY_SCHEMA)
         self.refused_pages = BatchLog(spark, f"{folder}/refused_pages", PAGE_KEY_SCHEMA)
         self.mention_log = BatchLog(spark, f"{folder}/mentions", MENTION_SCHEMA)
@@ -56,19 +62,24 @@ class ReportingState:
 
     def ledger(self) -> DataFrame:
         """Each known id with the run that reported it, or null if it came from a starting ledger."""
-        return self.ledger_log.read().drop("id_block")
+        return self._stored_entries().drop("id_block")
 
     def ledger_near(self, ids: DataFrame, before: int) -> DataFrame:
         """The ledger's rows in the blocks of these ids, or all of them if those are very many.
 
         Its files are sorted by block, so the scan skips the pages of other blocks and the rest never reach a join.
         """
-        stored = self.ledger_log.read(before=before)
+        stored = self._stored_entries(before)
         blocks = ids.selectExpr(ID_BLOCK).distinct().take(MAX_PUSHED_BLOCKS + 1) if before > 0 else []
         if len(blocks) > MAX_PUSHED_BLOCKS:
             return stored
         return stored.where(f"id_block IN ({', '.join(str(block) for (block,) in blocks)})" if blocks else "false")
 
+    def _stored_entries(self, before: int | None = None) -> DataFrame:
+        """What the batches, by default all, and any supplements have added to the ledger."""
+        stored = self.ledger_log.read(before=before)
+        return stored.union(self.supplement_log.read()) if self.supplement_log.has(0) else stored
+
     def has_imported(self, text_ledger: str) -> bool:
         """Whether the stored ledger is known to hold every id of the text ledger with this description."""
         return folders.exists(self.spark, self._import_note(text_ledger))
@@ -186,8 +197,7 @@ class OpenBatch:
 
     def save_ledger(self) -> None:
         """Commit the batch by storing its additions to the ledger."""
-        in_blocks = self.additions().selectExpr("*", ID_BLOCK).sortWithinPartitions("id_block")
-        self.state.ledger_log.write(in_blocks, self.number)
+        self.state.ledger_log.write(in_blocks(self.additions()), self.number)
         self.state.publish()
 
     def _known_ids(self, found: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import re
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 from functools import cache
 from html.parser import HTMLParser
 from itertools import groupby
@@ -141,6 +141,26 @@ def run_by_run(listed: list[tuple], data_dir: str, profile: str, ledger: set[str
     return mentions, rejects
 
 
+def run_by_deadline(data_dir: str) -> tuple[list, list, list, set]:
+    """The journal, the mentions, the late pages and the last ledger."""
+    runs: dict[int, dict] = {}
+    for row in read_rows(data_dir, "listing_pages"):
+        if 1 <= row["page_no"] <= 20:
+            runs.setdefault(row["run_id"], {})[row["run_id"], row["page_no"]] = row["stored_at"]
+    ledger, journal, reported, refused = starting_ledger(data_dir), [], [], []
+    deadlines = ((min(pages.values()) + timedelta(hours=1), run_id) for run_id, pages in runs.items())
+    for closed_at, run_id in sorted(deadlines):
+        late = [key for key, stored_at in runs[run_id].items() if stored_at > closed_at]
+        records = [row for row in page_records(data_dir) if row[0] == run_id and row[:2] not in late]
+        mentions, rejects = run_by_run(records, data_dir, "incremental", set(ledger))
+        mentions = [] if rejects else mentions
+        ledger |= {mention[4] for mention in mentions} - {""}
+        outcome = ("failed" if rejects else "ok", len(rejects), len(mentions), len(ledger))
+        journal.append((run_id, closed_at, len(runs[run_id]) - len(late), len(late), *outcome))
+        reported, refused = reported + mentions, refused + late
+    return journal, reported, refused, ledger
+
+
 def csv_records(content: str) -> list[list[str]]:
     """Read CSV text one character at a time."""
     text, records, at = content.removeprefix("\N{BYTE ORDER MARK}"), [], 0

@@ -1,6 +1,7 @@
 """Build small archives and compare results."""
 
 import csv
+import re
 import uuid
 from collections.abc import Iterable
 from contextlib import contextmanager
@@ -60,6 +61,12 @@ def page(run_id, page_no, *posts, stored_at=NOON):
     return (run_id, page_no, f"https://forum.example.com/b?page={page_no}", f"<table>{rows}</table>", stored_at)
 
 
+def drifted(stored: tuple, **renamed: str) -> tuple:
+    """The page with some of its classes renamed."""
+    html = re.sub(r'class="(\w+)"', lambda found: f'class="{renamed.get(found[1], found[1])}"', stored[3])
+    return (*stored[:3], html, stored[4])
+
+
 def stored_pages(spark, folder: Path, pages: list[tuple]):
     write_rows(folder / "pages.parquet", "listing_pages", pages)
     return spark.read.parquet(str(folder / "pages.parquet"))

@@ -12,32 +12,13 @@ from buzzledger.plans.archive import Archive
 from buzzledger.profiles import INCREMENTAL
 from buzzledger.sources.ledger_text import load_seen
 from buzzledger.streaming.unattended import UnattendedMonitor
-from tests import brute_force
+from tests.brute_force import run_by_deadline
 from tests.helpers import NOON, assert_same_rows, exported, fail, file_times, page, read_rows, write_rows
 
 HOUR = timedelta(hours=1)
 STRICT = replace(INCREMENTAL, strict=True)
 
 
-def run_by_deadline(data_dir: str) -> tuple[list, list, list, set]:
-    """The journal, the mentions, the late pages and the last ledger."""
-    runs: dict[int, dict] = {}
-    for row in read_rows(data_dir, "listing_pages"):
-        if 1 <= row["page_no"] <= 20:
-            runs.setdefault(row["run_id"], {})[row["run_id"], row["page_no"]] = row["stored_at"]
-    ledger, journal, reported, refused = brute_force.starting_ledger(data_dir), [], [], []
-    for closed_at, run_id in sorted((min(pages.values()) + HOUR, run_id) for run_id, pages in runs.items()):
-        late = [key for key, stored_at in runs[run_id].items() if stored_at > closed_at]
-        records = [row for row in brute_force.page_records(data_dir) if row[0] == run_id and row[:2] not in late]
-        mentions, rejects = brute_force.run_by_run(records, data_dir, "incremental", set(ledger))
-        mentions = [] if rejects else mentions
-        ledger |= {mention[4] for mention in mentions} - {""}
-        outcome = ("failed" if rejects else "ok", len(rejects), len(mentions), len(ledger))
-        journal.append((run_id, closed_at, len(runs[run_id]) - len(late), len(late), *outcome))
-        reported, refused = reported + mentions, refused + late
-    return journal, reported, refused, ledger
-
-
 def test_all_outputs_equal_those_of_a_loop_over_the_runs(spark, sample_dir, tmp_path):
     journal, mentions, late, ledger = run_by_deadline(sample_dir)
     assert_same_rows(live.unattended_monitor(spark, sample_dir, str(tmp_path)), journal)
