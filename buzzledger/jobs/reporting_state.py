@@ -19,7 +19,7 @@ from buzzledger.operators.ordering import ordering
 from buzzledger.operators.outcomes import OUTCOME_SCHEMA
 from buzzledger.operators.records import POSITION, REJECT_SCHEMA, rejected, valid
 from buzzledger.operators.report import MAIL_SCHEMA
-from buzzledger.operators.skew import lookup_join
+from buzzledger.operators.skew import lookup_join, sorted_for_scans
 from buzzledger.operators.strict import failed_runs
 from buzzledger.sources import folders
 from buzzledger.sources.state import BatchLog
@@ -39,7 +39,7 @@ MAX_PUSHED_BLOCKS = 20_000
 
 def in_blocks(entries: DataFrame) -> DataFrame:
     """Ledger entries as they are stored: with the block of their id, and sorted by it."""
-    return entries.selectExpr("*", ID_BLOCK).sortWithinPartitions("id_block")
+    return sorted_for_scans(entries.selectExpr("post_no", "run_id", ID_BLOCK), "id_block")
 
 
 class ReportingState:
@@ -47,8 +47,8 @@ class ReportingState:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        self.ledger_log = BatchLog(spark, f"{folder}/ledger", f"{LEDGER_SCHEMA}, id_block int")
-        self.supplement_log = BatchLog(spark, f"{folder}/supplements/ledger", self.ledger_log.schema)
+        self.ledger_log = BatchLog(spark, f"{folder}/ledger", f"{LEDGER_SCHEMA}, id_block int", in_blocks)
+        self.supplement_log = BatchLog(spark, f"{folder}/supplements/ledger", self.ledger_log.schema, in_blocks)
         self.page_log = BatchLog(spark, f"{folder}/handled_pages", PAGE_KEY_SCHEMA)
         self.refused_pages = BatchLog(spark, f"{folder}/refused_pages", PAGE_KEY_SCHEMA)
         self.mention_log = BatchLog(spark, f"{folder}/mentions", MENTION_SCHEMA)

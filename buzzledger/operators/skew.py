@@ -104,6 +104,11 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if _estimated_bytes(rows) < cores * SMALLEST_SPLIT_BYTES else rows
 
 
+def sorted_for_scans(rows: DataFrame, column: str) -> DataFrame:
+    """Sort rows that are to be stored, so that a value lies in one file. Less than a split's worth is not shuffled."""
+    return rows.sortWithinPartitions(column) if _estimated_bytes(rows) < SMALLEST_SPLIT_BYTES else rows.orderBy(column)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate from file sizes. It runs no job, and is huge where the size is unknown."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -5,7 +5,7 @@ complete, and a retry writes the same number again. So a job that stops at any p
 """
 
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,9 +50,15 @@ class BatchLog(Batches):
 
     Every 8 batches are also merged into one folder, every 8 of those into another, and so on. A read therefore opens
     a number of folders that grows only with the logarithm of the history. The merged copies and the drafts lie under
-    names that a plain Parquet reader passes over.
+    names that a plain Parquet reader passes over. ``arrange`` may put the rows of a merged folder in order.
     """
 
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ):
+        super().__init__(spark, path, schema)
+        self._arrange = arrange
+
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         self._merge_before(batch)
         return super().write(rows, batch)
@@ -83,7 +89,7 @@ class BatchLog(Batches):
         merged = self._beside("_merged")
         if batch > 0 and batch % MERGE_EVERY == 0 and not merged.has(batch - 1):
             parts = [self.folder(number) for number in range(batch - _merged_span(batch), batch)]
-            merged.write(read_folders(self.spark, self.schema, parts), batch - 1)
+            merged.write(self._arrange(read_folders(self.spark, self.schema, parts)), batch - 1)
 
     def _beside(self, name: str) -> Batches:
         return Batches(self.spark, f"{self.path}/{name}", self.schema)

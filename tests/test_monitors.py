@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,7 +13,7 @@ from buzzledger import limits
 from buzzledger.jobs import monitor
 from buzzledger.jobs.monitor import report_in_parts, report_new_runs, run_incremental, run_snapshot
 from buzzledger.jobs.replay import report_unfinished_runs
-from buzzledger.jobs.reporting_state import ID_BLOCK, OpenBatch, ReportingState
+from buzzledger.jobs.reporting_state import ID_BLOCK, OpenBatch, ReportingState, in_blocks
 from buzzledger.operators import strict
 from buzzledger.operators.ledger import unreported
 from buzzledger.plans import monitoring
@@ -180,6 +181,21 @@ def test_a_batch_meets_as_many_ledger_rows_when_the_ledger_is_a_hundred_times_la
     assert state.ledger_near(asked, before=1).count() == size
 
 
+def test_a_large_or_merged_ledger_has_each_block_in_one_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("buzzledger.operators.skew.SMALLEST_SPLIT_BYTES", 0)
+    monkeypatch.setattr("buzzledger.sources.state.MERGE_EVERY", 2)
+    state = ReportingState(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        for batch in range(3):
+            ids = spark.range(1000 + batch, 91_000, 3).selectExpr("string(id) AS post_no", "id AS run_id")
+            state.ledger_log.write(in_blocks(ids.repartition("post_no")), batch)
+    assert state.ledger().distinct().count() == 90_000
+    for folder in ("batch=0", "_merged/batch=1"):
+        files = [pq.read_table(path)["id_block"].to_pylist() for path in tmp_path.glob(f"ledger/{folder}/*.parquet")]
+        assert len(files) > 1 and all(blocks == sorted(blocks) for blocks in files)
+        assert sum(len(set(blocks)) for blocks in files) == 90
+
+
 def test_a_run_of_any_size_has_one_file_and_one_report(spark, watch, tmp_path):
     output, per_page = tmp_path / "out", 5100
     pages = [page(1, n + 1, *((str(n * per_page + at), "디올") for at in range(per_page))) for n in range(20)]
