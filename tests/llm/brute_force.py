@@ -34,7 +34,7 @@ def sha256(data: bytes) -> str:
 def secret_findings(rows: list[dict]) -> list[tuple]:
     def describe(text: str) -> tuple:
         spans = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, shortest) in enumerate(CERTAIN_SECRETS)
             for match in re.finditer(pattern, text)
             if len(match[group]) >= shortest
