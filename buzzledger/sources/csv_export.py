@@ -1,26 +1,25 @@
 """A dated, spreadsheet-ready CSV file of each run's mentions.
 
 A run of any size has one file, in ``date_key=<yyyyMMdd>/run_id=<id>``. It begins with a byte order mark and the
-header, even if the run has no mentions. Spark's commit puts it there, so no file is ever without its date.
+header, even if the run has no mentions. It appears there whole, so no file is ever without its date.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from buzzledger import limits
-from buzzledger.functions.csv_text import BYTE_ORDER_MARK
+from buzzledger.functions.csv_text import BYTE_ORDER_MARK, join_fields
 from buzzledger.operators.mentions import MENTION_FIELDS
 from buzzledger.operators.ordering import ordering
 from buzzledger.operators.records import POSITION
-from buzzledger.sources import folders
+from buzzledger.sources import folders, run_files
 from buzzledger.sources.state import BatchLog
-from buzzledger.sources.tables import read_folders
+from buzzledger.sources.tables import NULL_PARTITION, materialize, read_folders
 
 # The headings of brand, post number, title, link, time, views, replies and sentiment.
 CSV_HEADER = ("브랜드", "글번호", "제목", "링크", "작성시간", "조회수", "댓글수", "감성")
 FOLDER_KEY = ["date_key", "run_id"]
+RECORD_SCHEMA = "run_id bigint, record_no bigint, date_key string, record string"
 # A field is quoted only if it holds a comma, a quote or a line break. The writer would also quote one that begins
 # with its comment character, so that is set to one of these.
 MINIMAL_QUOTING = {
@@ -31,10 +30,10 @@ MINIMAL_QUOTING = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Making many small files is mostly waiting. With fewer tasks than a shuffle has, it holds up no other write of its job.
-WRITING_SHARE = 0.75
+MAX_WHOLE_FILE_BYTES = 16 << 20
 WITHDRAWN_NOTE = "This run was handled again. It failed, or its file is under another date."
 
+_FOLDER = f"'date_key=' || nvl(date_key, '{NULL_PARTITION}') || '/run_id=' || run_id"
 _FILE_PATH = r"(^|.*/)date_key=([^/]+)/run_id=([^/]+)/mentions-[^/]*\.csv$"
 
 
@@ -52,14 +51,15 @@ def export_csv(mentions: DataFrame, stamps: DataFrame, path: str, replacing: Dat
     number = exported.next_batch()
     dated = exported.write(stamps.select(FOLDER_KEY), number)
 
-    headings = (BYTE_ORDER_MARK + CSV_HEADER[0], *CSV_HEADER[1:])
-    # A header has no position, which sorts it first.
-    headers = dated.select("run_id", *(F.lit(heading).alias(name) for heading, name in zip(headings, MENTION_FIELDS)))
-    texts = mentions.selectExpr(*POSITION, *(f"string({name}) AS {name}" for name in MENTION_FIELDS))
-    tasks = math.ceil(WRITING_SHARE * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    by_run = texts.unionByName(headers, True).repartition(tasks, "run_id")
-    in_order = by_run.join(dated, "run_id").sortWithinPartitions("date_key", *POSITION)
-    _replacing_folders(in_order.select(*FOLDER_KEY, *MENTION_FIELDS), "mentions").options(**MINIMAL_QUOTING).csv(path)
+    if address := run_files.arrow_address(spark, path):
+        line = F.concat(join_fields(MENTION_FIELDS), F.lit("\n"))
+        lines = _in_file_order(mentions, dated, FOLDER_KEY[::-1]).withColumns({"folder": F.expr(_FOLDER), "line": line})
+        with folders.scratch_scope(spark):
+            occupied = materialize(run_files.write_files(lines, address))
+            if occupied.count():
+                _overwrite_folders(mentions, dated.join(occupied, F.expr(f"folder = {_FOLDER}"), "left_semi"), path)
+    else:
+        _overwrite_folders(mentions, dated, path)
 
     if number > 0:
         earlier = exported.read(before=number).join(dated if replacing is None else replacing, "run_id", "left_semi")
@@ -75,14 +75,40 @@ def download_name(path: str) -> Column:
 def read_exported_records(spark: SparkSession, path: str) -> DataFrame:
     """The exact text of every record in the exported files, by run and ``record_no``. Record 0 is the header.
 
+    Tasks list the folders, and read each file that fits a split in one piece, which shuffles none of its records.
+    """
+    if not folders.exists(spark, path):
+        return read_folders(spark, RECORD_SCHEMA, [])
+    address = run_files.arrow_address(spark, path)
+    if address is None:
+        return _read_by_lines(spark, path, [path])
+
+    files, split_bytes = materialize(run_files.list_files(spark, address)), spark._jconf.filesMaxPartitionBytes()
+    is_small = f"nvl(size <= {min(split_bytes, MAX_WHOLE_FILE_BYTES)}, false)"
+    small_bytes, others = files.selectExpr(
+        f"zeroifnull(sum(size) FILTER (WHERE {is_small}))", f"collect_list(folder) FILTER (WHERE NOT {is_small})"
+    ).first()
+    tasks = max(spark.sparkContext.defaultParallelism, small_bytes // split_bytes)
+    read = run_files.read_files(files.where(is_small).repartition(tasks, "folder"), address).selectExpr(
+        "try_cast(substring_index(folder, '=', -1) AS BIGINT) AS run_id",
+        f"nullif(regexp_extract(folder, '=([^/]*)'), '{NULL_PARTITION}') AS date_key",
+        "records",
+    )
+    numbered = read.select(*FOLDER_KEY, F.posexplode("records").alias("record_no", "record"))
+    records = numbered.selectExpr("run_id", "bigint(record_no)", "date_key", "string(record)")
+    return records.union(_read_by_lines(spark, path, [f"{path}/{folder}" for folder in others])) if others else records
+
+
+def _read_by_lines(spark: SparkSession, base: str, paths: list[str]) -> DataFrame:
+    """The records in these folders of the export ``base``, through Spark's own reader.
+
     Files are read as lines, a large one by many tasks. Quotes come in pairs, so a line begins a record exactly if the
     lines before it hold an even number of them. Otherwise it continues a quoted field.
     """
-    reader = spark.read.schema("value string, date_key string").option("lineSep", "\n")
-    files = reader.text([path] if folders.exists(spark, path) else [])
+    files = spark.read.schema("value string, date_key string").options(lineSep="\n", basePath=base).text(paths)
     # The column comes from the names of the files' folders, so it is absent where no run has a file.
     if "run_id" not in files.columns:
-        return read_folders(spark, "run_id bigint, record_no bigint, date_key string, record string", [])
+        return read_folders(spark, RECORD_SCHEMA, [])
     files = files.withColumn("run_id", F.col("run_id").cast("bigint"))
     # A split's lines get rising numbers, and splits are ordered by where they start.
     lines = files.selectExpr("*", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS line")
@@ -98,6 +124,22 @@ def read_exported_records(spark: SparkSession, path: str) -> DataFrame:
     return records.selectExpr("run_id", "begun - 1 AS record_no", "date_key", "record")
 
 
+def _in_file_order(mentions: DataFrame, dated: DataFrame, folder_order: list[str]) -> DataFrame:
+    """The header and the mentions of each dated run as texts, one after another in one partition."""
+    headings = (BYTE_ORDER_MARK + CSV_HEADER[0], *CSV_HEADER[1:])
+    # A header has no position, which sorts it first.
+    headers = dated.select("run_id", *(F.lit(heading).alias(name) for heading, name in zip(headings, MENTION_FIELDS)))
+    texts = mentions.selectExpr(*POSITION, *(f"string({name}) AS {name}" for name in MENTION_FIELDS))
+    by_run = texts.unionByName(headers, True).repartition("run_id")
+    placed = by_run.join(dated.hint("shuffle_hash"), "run_id")
+    return placed.sortWithinPartitions(*folder_order, "page_no", "row_pos").select(*FOLDER_KEY, *MENTION_FIELDS)
+
+
+def _overwrite_folders(mentions: DataFrame, dated: DataFrame, path: str) -> None:
+    """Export through Spark's own writer, which reaches any store and replaces whatever a run's folder holds."""
+    _replacing_folders(_in_file_order(mentions, dated, FOLDER_KEY), "mentions").options(**MINIMAL_QUOTING).csv(path)
+
+
 def _replacing_folders(rows: DataFrame, file_name: str) -> DataFrameWriter:
     """A writer that replaces the folders for which it has rows, with files whose names begin as given."""
     options = {"partitionOverwriteMode": "dynamic", "compression": "none", "mapreduce.output.basename": file_name}

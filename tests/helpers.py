@@ -142,3 +142,16 @@ def settings(spark, values: dict):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def shuffled(rows: DataFrame, metric: str) -> int:
+    """Compute the rows, and add up a metric such as ``shuffleRecordsWritten`` over the shuffles of their plan."""
+
+    def total(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+        return own + sum(total(node.children().apply(at)) for at in range(node.children().size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan().executedPlan())
