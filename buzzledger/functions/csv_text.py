@@ -5,6 +5,8 @@ line breaks and doubled quotes; left unclosed, it runs to the end of the text.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +47,7 @@ def join_fields(columns: Sequence[str]) -> Column:
     def field(name: str) -> Column:
         text = F.coalesce(F.col(name).cast("string"), F.lit(""))
         quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(text.rlike(r'[,"\r\n]'), quoted).otherwise(text)
+        # Unlike a pattern, these searches need not decode the text.
+        return F.when(reduce(or_, map(text.contains, ',"\r\n')), quoted).otherwise(text)
 
     return F.concat_ws(",", *map(field, columns))

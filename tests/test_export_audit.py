@@ -2,13 +2,14 @@
 
 from dataclasses import replace
 
-from buzzledger.jobs.export_audit import restore_monitor_exports
+from buzzledger.jobs.export_audit import audit_exports, restore_monitor_exports
 from buzzledger.jobs.monitor import run_incremental
+from buzzledger.operators.mentions import MENTION_SCHEMA
 from buzzledger.plans import repairs
 from buzzledger.plans.sql import statements
 from buzzledger.sources import schemas
-from buzzledger.sources.csv_export import read_exported_records
-from tests.helpers import NOON, assert_same_rows, exported, file_times, page, run_sql, stored_pages
+from buzzledger.sources.csv_export import export_csv, read_exported_records
+from tests.helpers import NOON, assert_same_rows, exported, file_times, page, run_sql, shuffled, stored_pages
 
 DAY = "20250106"
 
@@ -60,3 +61,16 @@ def test_refreshed_files_are_those_of_a_new_export_and_a_second_call_writes_none
     second = repairs.refresh_stale_exports(spark, awkward_dir, str(tmp_path))
     assert {row.finding for row in second.collect()} == {"sound"}
     assert file_times(tmp_path / "csv") == files
+
+
+def test_the_audit_finds_one_changed_letter_without_shuffling_the_titles(spark, tmp_path):
+    def mentions(ending: str):
+        titles = ["t" * 10_000] * 49 + ["t" * 10_000 + ending]
+        rows = [(1, 1, at, "b", "1", title, "l", "p", 1, 0, "s") for at, title in enumerate(titles)]
+        return spark.createDataFrame(rows, MENTION_SCHEMA)
+
+    stamps = spark.createDataFrame([(1, DAY)], "run_id bigint, date_key string")
+    export_csv(mentions("a"), stamps, str(tmp_path))
+    audit = audit_exports(mentions("b"), stamps, str(tmp_path))
+    assert shuffled(audit, "dataSize") < 50_000
+    assert_same_rows(audit, [(1, DAY, 50, 50, 50, "stale")])
