@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from buzzledger.jobs.ingest import PageStore, import_export_folder, import_exports
 from buzzledger.jobs.post_tables import PostState, brand_changes, mention_table, merge_brand_changes
 from buzzledger.operators import extract
+from buzzledger.operators.copies import distinct_records
 from buzzledger.operators.mentions import tag_brand, tag_sentiment
 from buzzledger.operators.records import POSITION, TYPED_COLUMNS, typed_records
 from buzzledger.plans.archive import Archive
@@ -56,7 +57,8 @@ def extract_list_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete records with their link and counts, or the reason why they cannot be read."""
-    return Archive(spark, data_dir).typed.selectExpr(*TYPED_COLUMNS).distinct()
+    archive = Archive(spark, data_dir)
+    return distinct_records(archive.typed.selectExpr(*TYPED_COLUMNS), probe=archive.listed)
 
 
 def tag_titles(spark: SparkSession, data_dir: str) -> DataFrame:
