@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from buzzledger.cli import main
 from buzzledger.jobs.monitor import export_ledger, report_new_runs
@@ -78,3 +79,13 @@ def test_the_command_needs_a_monitor_and_takes_fallback_selectors(spark, watch,
     main(command)
     assert_same_rows(ReportingState(spark, f"{tmp_path}/out").ledger(), [("7", 1)])
     assert len(list(tmp_path.glob("out/supplements/csv/batch=0/date_key=20250106/run_id=1/*.csv"))) == 1
+
+
+def test_tasks_write_the_files_of_a_monitor_and_of_its_supplement(spark, watch, tmp_path, monkeypatch):
+    monkeypatch.setattr(DataFrameWriter, "csv", fail)
+    pages = stored_pages(spark, tmp_path, [page(run, at, (f"{at}{run}", "디올")) for run in range(40) for at in (1, 2)])
+    report_new_runs(pages.where("page_no = 1"), None, f"{tmp_path}/out", watch)
+    assert Supplements(f"{tmp_path}/out", watch).issue(pages)
+    for folder in ("csv", "supplements/csv/batch=0"):
+        records = read_exported_records(spark, f"{tmp_path}/out/{folder}")
+        assert_same_rows(records.select("run_id", "record_no"), [(run, at) for run in range(40) for at in (0, 1)])
