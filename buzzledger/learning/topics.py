@@ -1,13 +1,12 @@
 """Discover what the branded titles talk about, with latent Dirichlet allocation."""
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buzzledger.functions.text import distinct_words
 from buzzledger.learning.features import bucket_counter, bucket_of
+from buzzledger.learning.lda import LDA
 from buzzledger.operators.lexicon import Lexicon
 from buzzledger.operators.skew import use_all_cores
 from buzzledger.sources.tables import materialize
@@ -36,16 +35,15 @@ def brand_topics(posts: DataFrame, brands: Lexicon, topics: int = 8, leading: in
         return posts.sparkSession.createDataFrame([], TOPIC_SCHEMA)
 
     documents = counter.transform(titles)
-    allocation = LDA(k=topics, maxIter=ITERATIONS, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
-    model = allocation.setOptimizeDocConcentration(False).fit(documents)
+    model = LDA(k=topics, maxIter=ITERATIONS, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(documents)
 
-    mixes = model.transform(documents).select("brand", vector_to_array(F.col("topicDistribution")).alias("mix"))
+    mixes = model.mixes(documents.select("brand", "features"))
     weights = mixes.selectExpr(
         "brand", "array_position(mix, array_max(mix)) - 1 AS dominant", "posexplode(mix) AS (topic, weight)"
     )
     by_topic = weights.where("weight > 0").groupBy("brand", "topic")
     shares = by_topic.agg(F.expr("count_if(topic = dominant) AS posts"), F.expr("avg(weight) AS share"))
-    names = _leading_words(titles, model.topicsMatrix().toArray(), vocabulary, leading)
+    names = _leading_words(titles, model.counts.T, vocabulary, leading)
     return shares.withColumn("leading_words", F.get(F.lit(names), "topic"))
 
 
