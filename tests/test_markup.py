@@ -1,4 +1,8 @@
-"""The page reader's short way for elements that hold only text. The broken markup is made up for the test."""
+"""The page reader's short ways for plain elements and recurring tags. The broken markup is made up for the tests."""
+
+import random
+
+import pytest
 
 from buzzledger.operators import markup
 
@@ -11,3 +15,34 @@ def test_only_cells_with_entities_or_inner_tags_are_put_together_from_pieces(mon
     rows = markup.row_reader("tr", [("td", None), ("td b", None)])(page)
     assert rows == [("plain", None), ("", None), ("a&b", None), ("cd", "d"), ("", None), (None, None), ("", None)]
     assert decoded == ["a&amp;b", "c ", "d"]
+
+
+def test_pages_with_familiar_tags_are_not_read_tag_by_tag(monkeypatch):
+    def page(number: int) -> str:
+        row = f'<tr><td class=no> {number} </td><td><a href=" /{number}&amp;">a <b>&lt;{number}</b></a></td></tr>'
+        return f"<script>'<tr>{number}'</script><table>{row}\n{row}<!-- {number} --></table>"
+
+    read_rows = markup.row_reader("table tr", [("td.no", None), ("a", None), ("a", "href"), ("i", None)])
+    for number in range(20):
+        read_rows(page(number))
+    monkeypatch.delattr(markup, "_MARKUP")
+    assert read_rows(page(99)) == [("99", "a<99", " /99&", None)] * 2
+
+
+@pytest.mark.parametrize("row", ["tr", "table tr", "a"])
+def test_patterns_read_what_is_read_tag_by_tag(monkeypatch, row):
+    frames = [
+        *"<tr> <tr> </tr> </tr> <table> </table> <td>@</td> </td> <b>@ </b> </a> <br> <a/> @ <!--@--> <?@>".split(),
+        *["<td class=no>@", '<td class="@">', '<a href="@">@', "<A HREF='@' href=@>", "<a href=@ />", "<a href>@</a>"],
+        *["<script>@</script>", "<style @>", '<a x="@" href=@>', "</a x='@'>", '<a href = "@">', "<tr/>"],
+    ]
+    fillings = ["", "no", " 글 ", "&amp;", "x", "y", "1", "&#32;", "/", ">", '"', "'", "<", "<b>", "-->", "a=b c"]
+    fields = [("td.no", None, "td b"), ("a", None), ("a", "href"), ("td", None), ("br", None)]
+    chance = random.Random(6)
+    for _ in range(150):
+        parts = ("<table><tr>" + "".join(chance.choices(frames, k=10)) + "</tr>@").split("@")
+        pages = ["".join(part + chance.choice(fillings[: 4 + at]) for part in parts) for at in range(30)]
+        monkeypatch.setattr(markup, "REPEATS_FOR_PATTERN", 0)
+        expected = list(map(markup.row_reader(row, fields), pages))
+        monkeypatch.setattr(markup, "REPEATS_FOR_PATTERN", 1)
+        assert list(map(markup.row_reader(row, fields), pages)) == expected
